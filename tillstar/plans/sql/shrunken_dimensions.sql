@@ -1,0 +1,7 @@
+SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY member_id, member_name) AS member_key
+FROM (
+    SELECT 'category' AS dimension, categoryid AS member_id, categoryname AS member_name
+    FROM staged_products
+    UNION
+    SELECT 'region', regionid, regionname FROM stores
+)
