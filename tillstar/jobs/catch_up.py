@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import close_of
 from tillstar.jobs.dimension_refresh import add_members, add_prices
 from tillstar.jobs.fact_refresh import link_keys
+from tillstar.jobs.summaries import refresh_summaries
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.history import timeline
 from tillstar.operators.joins import lookup
@@ -45,6 +46,7 @@ def catch_up(source: Extracts, warehouse: Warehouse, first: date, last: date) ->
         first = max(first, finished + timedelta(days=1))
     if first <= last:
         _stage_nights(source, warehouse, first, last)
+    refresh_summaries(warehouse, close_of(last))
     warehouse.release()
 
 

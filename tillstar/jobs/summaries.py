@@ -125,6 +125,17 @@ def refresh_summaries(warehouse: Warehouse, stamp: datetime) -> None:
     side_by_side(warehouse.spark, [partial(_refresh, one, warehouse, stamp) for one in kept])
 
 
+def restate_snapshots(
+    warehouse: Warehouse, facts: DataFrame, attributes: Sequence[str], stamp: datetime
+) -> None:
+    """Recompute the store days of ``facts`` after their ``attributes`` were corrected in place."""
+    for summary in SUMMARIES:
+        affected = not summary.sums and set(attributes) & set(summary.attributes)
+        if affected and warehouse[summary.spec].exists():
+            with materialized(_recompute_store_days(summary, warehouse, facts)) as touched:
+                warehouse[summary.spec].merge(touched, stamp)
+
+
 def _refresh(summary: Summary, warehouse: Warehouse, stamp: datetime) -> None:
     fact, table = warehouse[layout.FACT], warehouse[summary.spec]
     seen = table.staging.notes.get(FACT_LOAD, 0)

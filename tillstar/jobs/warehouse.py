@@ -83,20 +83,22 @@ class Warehouse:
         for spec in self.tables():
             self[spec].flag_loaded()
 
-    def key_faults(self, specs: Sequence[TableSpec] | None = None) -> DataFrame:
-        """One row per broken key of the published tables, with the number of rows at fault."""
-        specs = self.tables() if specs is None else specs
-        involved = {*specs, *(parent for spec in specs for parent in spec.parents)}
+    def key_faults(self, unique: Sequence[TableSpec], linked: Sequence[TableSpec]) -> DataFrame:
+        """The published rows at fault per broken key, if any.
+
+        Covers the primary keys of the ``unique`` tables and the foreign keys of the ``linked``.
+        """
+        involved = {*unique, *linked, *(parent for spec in linked for parent in spec.parents)}
         published = {spec.name: self[spec].published() for spec in involved}
         faults = [
             key_violations(published[spec.name], spec.key).selectExpr(
                 f"'{spec.name}' AS table_name", "'primary key' AS broken_key", "row_count"
             )
-            for spec in specs
+            for spec in unique
         ]
         foreign_keys = [
             ForeignKey(spec.name, parent.key[0], parent.name)
-            for spec in specs
+            for spec in linked
             for parent in spec.parents
         ]
         if foreign_keys:
@@ -105,13 +107,19 @@ class Warehouse:
         by_key = stack(faults).groupBy("table_name", "broken_key")
         return by_key.agg(F.sum("row_count").alias("row_count"))
 
-    def check_keys(self, specs: Sequence[TableSpec] | None = None) -> None:
-        """Raise ``IntegrityError`` if ``key_faults`` finds any; it yields a row per key at most."""
-        faults = [
-            f"{table} ({key}): {rows} rows" for table, key, rows in self.key_faults(specs).collect()
-        ]
+    def check_keys(self, unique: Sequence[TableSpec] = (), linked: Sequence[TableSpec] = ()) -> None:
+        """Raise ``IntegrityError`` if there are ``key_faults``; by default in any table."""
+        if not unique and not linked:
+            unique = linked = self.tables()
+        faults = sorted(self.key_faults(unique, linked).collect())
         if faults:
-            raise IntegrityError("; ".join(sorted(faults)))
+            raise IntegrityError("; ".join(f"{table} ({key}): {n} rows" for table, key, n in faults))
+
+    def compact(self) -> None:
+        """Merge the small files that many loads have left in either copy of any table."""
+        tables = [self[spec] for spec in self.tables()]
+        copies = [copy for table in tables for copy in (table.staging, table.warehouse)]
+        side_by_side(self.spark, [copy.compact for copy in copies])
 
     def read(
         self, spec: TableSpec, columns: Sequence[str], copy: Copy = StagedTable.published

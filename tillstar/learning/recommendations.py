@@ -74,18 +74,11 @@ def recommend(
     overall = histories.withColumns({"shelf": F.lit(_EVERYTHING), "had": F.col("history")})
     own_taste = F.when(everything, 0).otherwise(F.expr("had / shelf_popularity"))
     taste = (own_taste + strength / all_popularity) / (F.col("history") + strength)
-    heads = (
-        lookup(mixes.join(histories, "customerid").unionByName(overall), shelves, ["shelf"])
-        .withColumns({"taste": taste, "last": F.expr(f"least(last, first + had + {count - 1})")})
-        .selectExpr("customerid", "taste", "last", f"explode(sequence(first, last, {_RUN})) AS run")
-        .hint("rebalance")
-        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
-    )
+    heads = lookup(mixes.join(histories, "customerid").unionByName(overall), shelves, ["shelf"])
+    heads = heads.withColumns({"taste": taste, "enough": F.expr(f"first + had + {count - 1}")})
     best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "productid")
     return (
-        lookup(heads, positions, ["position"])
-        .groupBy("customerid", "productid")
-        .agg(F.max(F.expr("taste * popularity")).alias("score"))
+        _scored_candidates(heads, positions.drop("shelf"))
         .join(had, ["customerid", "productid"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
@@ -93,6 +86,28 @@ def recommend(
     )
 
 
+def _scored_candidates(heads: DataFrame, positions: DataFrame) -> DataFrame:
+    """Score the products from ``first`` to ``enough`` on each of a customer's shelves.
+
+    Any one such stretch fills the customer's list, so what scores below its end is ruled out.
+    """
+    ends = positions.selectExpr("position AS enough", "popularity AS end_popularity")
+    end_score = F.expr("IF(enough <= last, taste * end_popularity, 0)")
+    stretches = (
+        lookup(heads, ends, ["enough"], "left")
+        .withColumn("cutoff", F.max(end_score).over(Window.partitionBy("customerid")))
+        .selectExpr("customerid", "taste", "cutoff", "first", "least(last, enough) AS last")
+        .withColumn("run", F.expr(f"explode(sequence(first, last, {_RUN}))"))
+        .hint("rebalance")
+        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
+    )
+    return (
+        lookup(stretches, positions, ["position"], where="taste * popularity >= cutoff")
+        .groupBy("customerid", "productid")
+        .agg(F.max(F.expr("taste * popularity")).alias("score"))
+    )
+
+
 def _shelf_positions(had: DataFrame, products: DataFrame) -> DataFrame:
     """All shelves laid end to end. A product that nobody has had counts as if one customer had."""
     owners = had.groupBy("productid").agg(F.count("*").alias("owners"))

@@ -58,7 +58,7 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
         tables[parent].selectExpr(f"{number} AS target", f"`{column}` AS value")
         for number, (parent, column) in enumerate(targets)
     )
-    return used.join(known.distinct(), ["target", "value"], "left_anti").select(
+    return used.join(known.distinct(), ["value", "target"], "left_anti").select(
         per_key([key.child for key in keys]).alias("child_table"),
         per_key([key.column for key in keys]).alias("child_column"),
         F.col("value").cast("string").alias("missing_value"),
@@ -66,15 +66,18 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
     )
 
 
-def column_violations(rows: DataFrame, oversize: Mapping[str, Column]) -> DataFrame:
-    """For each column named in ``oversize``, count rows, nulls and rows that meet its test."""
+def column_violations(rows: DataFrame, oversize: Mapping[str, str], copies: str = "1") -> DataFrame:
+    """For each column in ``oversize``, count rows, nulls and rows that meet its SQL condition.
+
+    ``copies`` names the weight of each row, for rows that have been grouped beforehand.
+    """
+
+    def count(condition: str) -> str:
+        return f"coalesce(sum({copies}) FILTER (WHERE {condition}), 0)"
+
     counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_if(too_large).alias("oversize_count"),
-        )
+        f"struct('{name}' AS column_name, {count('true')} AS row_count, "
+        f"{count(f'`{name}` IS NULL')} AS null_count, {count(too_large)} AS oversize_count)"
         for name, too_large in oversize.items()
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))

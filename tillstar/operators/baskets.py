@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import stack
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_all
+
+_PAIR = ("item_a", "item_b")
 
 
 def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -17,69 +19,86 @@ def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` ``baskets``.
 
+    ``baskets_a`` and ``baskets_b`` count the baskets of each item alone.
+
     Pairing off a huge basket is quadratic, and nearly all of its pairs are too rare to matter.
     So each item sets aside up to ``min_baskets - 1`` of its largest baskets above ``block_size``
     (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). A frequent pair still meets in some
     basket that neither item set aside. Only those meetings propose pairs, and the baskets that
     were set aside are then merely probed for the proposed pairs, so every count is exact.
     """
-    items = frequent_items(members, min_baskets).select("item")
-    eligible = lookup(members, items, ["item"])
-    sizes = eligible.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(lookup(eligible, sizes, ["basket"]))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    singles, large_sizes = materialize_all(
+        frequent_items(members, min_baskets), sizes.where(F.col("size") > block_size)
+    )
+    if large_sizes.isEmpty():
+        eligible = lookup(members, singles.selectExpr("item", "0 AS spare"), ["item"])
+        pairs = _count_meetings(_within_small_baskets(eligible))
+    else:
+        sized = lookup(members, large_sizes, ["basket"], "left")
+        pairs = _pairs_with_large_baskets(sized, singles.select("item"), min_baskets, block_size)
+    pairs = pairs.where(F.col("baskets") >= min_baskets).select(*_PAIR, "baskets")
+    for side in ("a", "b"):
+        pairs = lookup(pairs, singles.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
+    return pairs
 
-    large = sized.where(F.col("size") > block_size)
-    if large.isEmpty():
-        return _count_meetings(sized, block_size).where(F.col("baskets") >= min_baskets)
 
+def _pairs_with_large_baskets(
+    sized: DataFrame, items: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """Exact counts for all pairs that could be frequent; only large baskets have a ``size``."""
+    large = materialize(lookup(sized.where("size IS NOT NULL"), items, ["item"]))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = materialize(
         large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("item")
-        .agg(F.collect_list("basket").alias("aside"))
+        .agg(F.collect_list("basket").alias("aside"), F.count("*").alias("spare"))
     )
-    proposing = lookup(sized, set_aside, ["item"], "left").where(
+    spares = items.join(set_aside.drop("aside"), "item", "left")
+    in_small = lookup(sized.where("size IS NULL"), spares, ["item"])
+    in_large = lookup(large, set_aside, ["item"], "left").where(
         "aside IS NULL OR NOT array_contains(aside, basket)"
     )
-    proposed = materialize(_count_meetings(proposing, block_size))
-    return (
-        stack([proposed, _meetings_set_aside(proposed, set_aside, large, min_baskets)])
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    meetings = stack([_within_small_baskets(in_small), _within_large_baskets(in_large, block_size)])
+    proposed = materialize(_count_meetings(meetings).where(f"baskets + spare >= {min_baskets}"))
+
+    probes = proposed
+    for side in ("a", "b"):
+        own = set_aside.selectExpr(f"item AS item_{side}", f"aside AS aside_{side}")
+        probes = lookup(probes, own, [f"item_{side}"])
+    probes = probes.selectExpr(*_PAIR, "explode(array_union(aside_a, aside_b)) AS basket")
+    for item in _PAIR:
+        probes = lookup(probes, large.selectExpr("basket", f"item AS {item}"), [item, "basket"])
+    found = stack([proposed, probes.selectExpr(*_PAIR, "1 AS baskets")])
+    return found.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
-def _count_meetings(sized: DataFrame, block_size: int) -> DataFrame:
-    """Count shared baskets per pair, with a large basket cut into blocks that join separately."""
-    blocks = F.ceil(F.col("size") / block_size)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    own_block = F.pmod(F.xxhash64("item"), blocks)
-    first = sized.select("basket", every_block.alias("block"), F.col("item").alias("item_a"))
-    second = sized.select("basket", own_block.alias("block"), F.col("item").alias("item_b"))
+def _within_small_baskets(members: DataFrame) -> DataFrame:
+    """The meetings (``a``, ``b``) in baskets that are known to fit one block."""
     return (
-        first.join(second, ["basket", "block"])
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("baskets"))
+        members.groupBy("basket")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "spare"))).alias("block"))
+        .selectExpr("block", "posexplode(block) AS (at, a)")
+        .selectExpr("a", "explode(slice(block, at + 2, size(block))) AS b")
     )
 
 
-def _meetings_set_aside(
-    proposed: DataFrame, set_aside: DataFrame, large: DataFrame, min_baskets: int
-) -> DataFrame:
-    """One row per promising pair and basket that holds both items but that either set aside."""
-    for side in ("a", "b"):
-        own = set_aside.toDF(f"item_{side}", f"aside_{side}")
-        proposed = lookup(proposed, own, [f"item_{side}"])
-    at_most = F.col("baskets") + F.least(F.size("aside_a"), F.size("aside_b"))
-    probes = proposed.where(at_most >= min_baskets).select(
-        "item_a", "item_b", F.explode(F.array_union("aside_a", "aside_b")).alias("basket")
+def _within_large_baskets(members: DataFrame, block_size: int) -> DataFrame:
+    """The meetings (``a``, ``b``) in large baskets, whose blocks go to different tasks."""
+    blocks, member = f"ceil(size / {block_size})", "struct(item, spare)"
+    first = members.selectExpr("basket", f"explode(sequence(0, {blocks} - 1)) AS n", f"{member} AS a")
+    second = members.selectExpr("basket", f"pmod(xxhash64(item), {blocks}) AS n", f"{member} AS b")
+    # A broadcast join would leave the whole basket in the task that happened to read it.
+    return first.join(second.hint("merge"), ["basket", "n"]).where("a.item < b.item").select("a", "b")
+
+
+def _count_meetings(meetings: DataFrame) -> DataFrame:
+    """Meetings per pair, and as ``spare`` how many more the baskets set aside could add."""
+    return meetings.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
+        F.count("*").alias("baskets"),
+        F.expr("max(least(coalesce(a.spare, 0), coalesce(b.spare, 0))) AS spare"),
     )
-    for item in ("item_a", "item_b"):
-        probes = lookup(probes, large.select("basket", F.col("item").alias(item)), ["basket", item])
-    return probes.select("item_a", "item_b", F.lit(1).alias("baskets"))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:

@@ -36,14 +36,12 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(
-        *[
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("vertex"))
-            for end in ("a", "b")
-        ]
-    )
+    # The first pass goes by the vertices' own order instead. Callers tie a group to its least
+    # member, and such a star then collapses at once however large it is.
+    rank = f"xxhash64({seed}, {{}})" if seed else "0"
+    ends = [F.expr(f"struct({rank.format(end)} AS rank, {end} AS vertex)") for end in ("a", "b")]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), lesser_end.alias("target"))
+        edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("target"))
         .groupBy("vertex")
         .agg(F.min("target")["vertex"].alias("component"))
     )

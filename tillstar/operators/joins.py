@@ -9,25 +9,37 @@ from pyspark.sql import functions as F
 _PERIOD_DAYS = 32
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast if all the files behind ``table`` together fit the session's threshold.
+
+    For tables with about as many rows as their input or fewer. Spark estimates any join at the
+    product of its sides, and would rather broadcast a million lines than stores joined to regions.
+    """
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return F.broadcast(table) if size <= threshold else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    where: Column | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row or a few for each value of ``on``.
 
-    Null keys match nothing. Spark broadcasts ``table`` if it measures small. Otherwise it splits
-    a hot key over several tasks, but only when both sides come straight from a shuffle and no
-    later step reuses it, and a ``groupBy`` on the same key before or after the join breaks that.
-    Null-safe equality is shuffled by its own expressions, which keeps the split possible.
+    Null keys match nothing. A small ``table`` is broadcast. For a large one Spark splits a hot key
+    over several tasks, but only when both sides come straight from a shuffle and no later step
+    reuses it, and a ``groupBy`` on the same key before or after the join breaks that. Null-safe
+    equality is shuffled by its own expressions, which keeps the split possible.
     """
     theirs = {name: f"_their_{name}" for name in on}
-    known = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
-    match = F.expr(" AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items()))
-    condition = match if where is None else match & where
-    return rows.join(known.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    matches = [f"`{ours}` <=> `{other}` AND `{other}` IS NOT NULL" for ours, other in theirs.items()]
+    condition = F.expr(" AND ".join([*matches, f"({where})"]))
+    renamed = broadcast_if_small(table.withColumnsRenamed(theirs))
+    return rows.join(renamed, condition, how).drop(*theirs.values())
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -74,7 +86,7 @@ def lookup_as_of(
     periods = F.sequence(_period(begins), _period(F.coalesce("_until", begins)))
     spans = spans.withColumn("_period", F.explode(periods)).drop("valid_from", "_n")
 
-    in_force = F.col(day).between(F.coalesce("_from", day), F.coalesce("_until", day))
+    in_force = f"`{day}` >= coalesce(_from, `{day}`) AND `{day}` <= coalesce(_until, `{day}`)"
     joined = lookup(probes, spans, [*on, "_period"], how, where=in_force)
     return joined.drop("_n", "_first", "_last", "_period", "_from", "_until")
 

@@ -73,8 +73,9 @@ def _accumulate(
         .withColumns({name: F.zeroifnull(F.sum(name).over(before)) for name in carried.values()})
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.col(carried[name]) + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    joined = sliced.join(F.broadcast(offsets), "_slice")
-    return joined.withColumns(totals).drop("_slice", *carried.values())
+    return (
+        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(F.broadcast(offsets), "_slice")
+        .withColumns({name: F.col(name) + F.col(carried[name]) for name in amounts})
+        .drop("_slice", *carried.values())
+    )

@@ -42,7 +42,7 @@ def load_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each store's lines arrive, which tells how far back a refresh must reach."""
     source = Extracts(spark, source_dir)
-    return loading.arrival_lateness(facts.delivered_lines(source), facts.headers(source))
+    return loading.arrival_lateness(facts.lines_of_any_type(source), facts.headers(source))
 
 
 def late_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,3 +58,10 @@ def warehouse_reconciliation(
     source = Extracts(spark, source_dir)
     stored = facts.source_facts(source.through(run.last_load_day))
     return loading.reconcile(stored, facts.source_facts(source))
+
+
+def reject_recovery(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -> DataFrame:
+    """What has become of the lines that the last load rejected, and which are rejected anew."""
+    source = Extracts(spark, source_dir)
+    earlier = facts.rejected_lines(source.through(run.last_load_day))
+    return loading.reject_recovery(earlier, facts.rejected_lines(source))

@@ -7,7 +7,8 @@ earlier warehouse.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.jobs import dimension_refresh
+from tillstar.functions.dates import close_of
+from tillstar.jobs import dimension_refresh, placeholders
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.history import timeline
 from tillstar.operators.scd import VALIDITY
@@ -45,6 +46,27 @@ def customers_scd2_refresh(
     return warehouse.read(DIM_CUSTOMER, _CUSTOMER_VERSION)
 
 
+def placeholder_customers_refresh(
+    spark: SparkSession, source_dir: str, run: DryRun = YEAR_END
+) -> DataFrame:
+    """The placeholders made at the last load for unknown customers, after a run completes them.
+
+    ``completed`` is false for those whose account has still not arrived.
+    """
+    source = Extracts(spark, source_dir)
+    warehouse = run.earlier_warehouse(source, [DIM_CUSTOMER])
+    then = run.last_load_day
+    placeholders.add_placeholders(source.through(then), warehouse, close_of(then))
+    made = placeholders.waiting_list(warehouse).read()
+    placeholders.complete_placeholders(source, warehouse, run.stamp)
+    warehouse.release()
+    waiting = placeholders.waiting_list(warehouse).read().withColumn("waits", F.lit(True))
+    members = warehouse[DIM_CUSTOMER].published().join(made, "customerid", "left_semi")
+    return members.join(waiting, "customerid", "left").selectExpr(
+        *_CUSTOMER_VERSION, "waits IS NULL AS completed"
+    )
+
+
 def new_sale_products_refresh(
     spark: SparkSession, source_dir: str, run: DryRun = YEAR_END
 ) -> DataFrame:

@@ -13,10 +13,9 @@ from tillstar.sources.extracts import Extracts
 from tillstar.sources.staging import StagedTable
 from tillstar.star import dimensions, facts, layout
 from tillstar.star.dimensions import PRICE
-from tillstar.star.facts import LINE_KEY
-from tillstar.star.labels import WEEKLY_RENTAL, is_kind, label
+from tillstar.star.facts import LINE_ID, LINE_KEY, TRADE
+from tillstar.star.labels import DAILY_RENTAL, SALE, WEEKLY_RENTAL, RevenueKind, is_kind, label
 
-_TRADE = (*LINE_KEY, "customerid", "storeid", "tdate")
 _MEASURES = ("measure_unit", "units", "revenue")
 
 
@@ -25,14 +24,29 @@ def revenue_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Extracts(spark, source_dir)
     lines, headers = facts.lines(source), facts.headers(source)
     priced = facts.revenue_lines(lines, headers, dimensions.catalogue(source))
-    return priced.select(*_TRADE, *_MEASURES)
+    return priced.select(*TRADE, *_MEASURES)
+
+
+def extract_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sold lines alone, priced per item. No rental table is read."""
+    return _extract(Extracts(spark, source_dir), SALE)
+
+
+def extract_rental_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines rented by the day alone, at the daily price. No sale table is read."""
+    return _extract(Extracts(spark, source_dir), DAILY_RENTAL)
+
+
+def extract_rental_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines rented by the week alone, at the weekly price. No sale table is read."""
+    return _extract(Extracts(spark, source_dir), WEEKLY_RENTAL)
 
 
 def fact_revenue_load(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -> DataFrame:
     """Stage the keyed dimensions and the fact, and read the fact back with its business ids."""
     warehouse = Warehouse.temporary(spark)
     stage_in_full(Extracts(spark, source_dir), warehouse, run.stamp, [layout.FACT])
-    return warehouse.read(layout.FACT, [*_TRADE, "calendarkey", *_MEASURES], StagedTable.staged)
+    return warehouse.read(layout.FACT, [*TRADE, "calendarkey", *_MEASURES], StagedTable.staged)
 
 
 def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,10 +60,10 @@ def fact_reprice(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -
     stage_in_full(source, warehouse, run.stamp, [layout.FACT])
     fact = warehouse[layout.FACT]
     before = fact.staged().where(is_kind(WEEKLY_RENTAL)).selectExpr(*LINE_KEY, "revenue AS loaded")
-    reprice_facts(source, warehouse, run.stamp, WEEKLY_RENTAL)
+    reprice_facts(source, warehouse, WEEKLY_RENTAL)
     amounts = "coalesce(loaded, revenue) AS revenue", "revenue AS restated_revenue"
     compared = fact.staged().join(before, list(LINE_KEY), "left")
-    return compared.selectExpr(*LINE_KEY, "tdate", "units", *amounts)
+    return compared.selectExpr(*LINE_ID, "tdate", "units", *amounts)
 
 
 def fact_asof_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +82,7 @@ def warehouse_initial_load(
     prices = warehouse[layout.DIM_PRICE].published().select(*PRICE.member, "price")
     fact = warehouse[layout.FACT].published().select("*", label("pricetype"))
     columns = [
-        *(*LINE_KEY, "units", "revenue"),
+        *(*LINE_ID, "units", "revenue"),
         *("customerkey", "customerid", "customerzip"),
         *("storekey", "storeid", "regionname"),
         *("productkey", "producttype", "productname", "vendorname", "categoryname", "price"),
@@ -86,3 +100,10 @@ def publish_full(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -
     )
     warehouse.check_keys()
     return control_totals(warehouse, layout.FULL_STAR)
+
+
+def _extract(source: Extracts, kind: RevenueKind) -> DataFrame:
+    lines = facts.lines(source).where(is_kind(kind))
+    headers = facts.headers(source, [kind.producttype])
+    priced = facts.revenue_lines(lines, headers, dimensions.catalogue(source, [kind.producttype]))
+    return priced.select(*TRADE, *_MEASURES)

@@ -1,19 +1 @@
-SELECT l.producttype AS feed, l.tid, l.productid, l.rentaltype, l.units,
-    CASE
-        WHEN l.rentaltype NOT IN ('D', 'W') THEN 'rental_type'
-        WHEN h.tid IS NULL THEN 'header'
-        WHEN p.productid IS NULL THEN 'product'
-        WHEN c.customerid IS NULL THEN 'customer'
-        WHEN s.storeid IS NULL THEN 'store'
-        WHEN d.fulldate IS NULL THEN 'date'
-        WHEN l.units IS NULL OR CASE l.rentaltype
-            WHEN 'D' THEN p.productpricedaily WHEN 'W' THEN p.productpriceweekly ELSE p.productprice
-        END IS NULL THEN 'revenue'
-    END AS reason
-FROM lines l
-LEFT JOIN headers h ON h.producttype = l.producttype AND h.tid = l.tid
-LEFT JOIN products p ON p.producttype = l.producttype AND p.productid = l.productid
-LEFT JOIN customers c ON c.customerid = h.customerid
-LEFT JOIN stores s ON s.storeid = h.storeid
-LEFT JOIN calendar d ON d.fulldate = h.tdate
-WHERE reason IS NOT NULL
+SELECT feed, tid, productid, rentaltype, units, reason FROM rejects

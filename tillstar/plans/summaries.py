@@ -6,6 +6,7 @@ from tillstar.plans.dry_run import YEAR_END
 from tillstar.sources.extracts import Extracts
 from tillstar.star import layout, summaries
 from tillstar.star.facts import source_facts
+from tillstar.star.labels import SALE, is_kind
 from tillstar.star.summaries import DAILY_MEASURES, STORE_DAY
 
 
@@ -13,7 +14,7 @@ def store_daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and check each store's daily revenue, transactions and average ticket."""
     spec = layout.DAILY_SNAPSHOT
     warehouse = YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [spec])
-    warehouse.check_keys([spec])
+    warehouse.check_keys(linked=[spec])
     return warehouse.read(spec, [*STORE_DAY, *DAILY_MEASURES])
 
 
@@ -29,7 +30,7 @@ def store_snapshot_local_footwear(spark: SparkSession, source_dir: str) -> DataF
     """Publish and check each store's daily trade with local customers beside that in footwear."""
     spec = layout.LOCAL_FOOTWEAR_SNAPSHOT
     warehouse = YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [spec])
-    warehouse.check_keys([spec])
+    warehouse.check_keys(linked=[spec])
     measures = ["local_revenue", "local_transactions", "footwear_revenue", "footwear_units"]
     return warehouse.read(spec, [*STORE_DAY, *measures])
 
@@ -38,7 +39,7 @@ def category_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and check the fact with products rolled up to categories, and their dimension."""
     spec = layout.CATEGORY_AGGREGATE
     warehouse = YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [spec])
-    warehouse.check_keys([layout.DIM_CATEGORY, spec])
+    warehouse.check_keys(unique=[layout.DIM_CATEGORY], linked=[spec])
     grain = ["tdate", "customerid", "storeid", "categoryid", "revenue_source"]
     return warehouse.read(spec, [*grain, "categorykey", "measure_unit", "units", "revenue"])
 
@@ -47,7 +48,7 @@ def category_region_aggregate(spark: SparkSession, source_dir: str) -> DataFrame
     """Publish and check the fact rolled up to categories and regions, and their dimensions."""
     spec = layout.CATEGORY_REGION_AGGREGATE
     warehouse = YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [spec])
-    warehouse.check_keys([layout.DIM_CATEGORY, layout.DIM_REGION, spec])
+    warehouse.check_keys(unique=[layout.DIM_CATEGORY, layout.DIM_REGION], linked=[spec])
     grain = ["tdate", "customerid", "regionid", "categoryid", "revenue_source"]
     return warehouse.read(spec, [*grain, "regionkey", "categorykey", "units", "revenue"])
 
@@ -60,3 +61,20 @@ def transaction_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_high_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's daily number of transactions worth more than 100, where there are any."""
     return summaries.high_value_snapshot(source_facts(Extracts(spark, source_dir)))
+
+
+def snapshot_local(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's daily revenue and transactions with local customers, where there are any."""
+    return summaries.local_snapshot(source_facts(Extracts(spark, source_dir)))
+
+
+def snapshot_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's daily revenue and units in footwear, sold or rented, where there are any."""
+    return summaries.footwear_snapshot(source_facts(Extracts(spark, source_dir)))
+
+
+def snapshot_category_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The items of footwear that each store sold per day, on days with a footwear sale."""
+    sales = source_facts(Extracts(spark, source_dir)).where(is_kind(SALE))
+    sold = "footwear_units AS footwear_units_sold"
+    return summaries.footwear_snapshot(sales).selectExpr(*STORE_DAY, sold)

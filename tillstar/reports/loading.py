@@ -101,6 +101,25 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def reject_recovery(earlier: DataFrame, now: DataFrame) -> DataFrame:
+    """How two sets of rejected lines differ: lines per feed, earlier reason and present reason.
+
+    No earlier reason means newly rejected, and no present reason that the line can now be loaded.
+    """
+
+    def side(rejects: DataFrame, name: str) -> DataFrame:
+        return rejects.selectExpr("tid", "productid", "feed", "rentaltype", f"reason AS {name}")
+
+    reasons = ("earlier_reason", "present_reason")
+    return (
+        stack(map(side, (earlier, now), reasons))
+        .groupBy("tid", "productid", "feed", "rentaltype")
+        .agg(*[F.max(name).alias(name) for name in reasons])
+        .groupBy("feed", *reasons)
+        .agg(F.count("*").alias("line_count"))
+    )
+
+
 def publication_status(fact: StagedTable) -> DataFrame:
     """Facts staged, published and not yet flagged, per source and load date.
 

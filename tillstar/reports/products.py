@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL, total, total_if
-from tillstar.operators.baskets import frequent_items, frequent_pairs, frequent_sets
-from tillstar.operators.joins import lookup
+from tillstar.operators.baskets import frequent_pairs, frequent_sets
 from tillstar.operators.numbering import running_totals
 from tillstar.sources.scratch import materialize
 from tillstar.star.dimensions import PRODUCT
@@ -71,12 +70,9 @@ def sale_rental_comparison(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
 def basket_pairs(sold_lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products sold together at least ``min_baskets`` times, with confidence and lift."""
     members = _basket_members(sold_lines)
-    pairs, singles = frequent_pairs(members, min_baskets), frequent_items(members, min_baskets)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, singles.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     lift = F.expr("double(baskets)") * all_baskets / F.expr("double(baskets_a) * baskets_b")
-    return pairs.select(
+    return frequent_pairs(members, min_baskets).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "baskets",

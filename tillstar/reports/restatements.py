@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import total, total_if
 from tillstar.operators.joins import lookup_as_of
 from tillstar.star.dimensions import CUSTOMER, PRODUCT
-from tillstar.star.facts import LINE_KEY, with_historic_revenue
+from tillstar.star.facts import LINE_ID, with_historic_revenue
 from tillstar.star.summaries import is_local
 
 
@@ -23,7 +23,7 @@ def versions_at_trade(
     products = product_history.selectExpr(
         *PRODUCT.member, "valid_from", "version AS product_version", "categoryid"
     )
-    identity = [*LINE_KEY, "tdate", "customerid"]
+    identity = [*LINE_ID, "tdate", "customerid"]
     linked = facts.select(*identity, "producttype")
     linked = lookup_as_of(linked, customers, CUSTOMER.member, "tdate")
     linked = lookup_as_of(linked, products, PRODUCT.member, "tdate")

@@ -74,16 +74,22 @@ def column_faults(source: Extracts) -> DataFrame:
     """Rows, nulls and oversize values per declared column, from one scan of each table."""
 
     def audit(table: str) -> DataFrame:
-        rows = source[table]
+        rows, copies = source[table], "1"
         oversize = {
-            name: F.expr(f"length({name}) > {width}" if width else "false")
+            name: f"length({name}) > {width}" if width else "false"
             for name, width in COLUMN_WIDTHS[table].items()
         }
         if table == "sold_lines":
-            prices = dimensions.catalogue(source, [SALES]).select("productid", "productprice")
-            rows = lookup(rows, prices, ["productid"], "left")
-            rows = rows.withColumn("revenue", F.expr("noofitems * productprice"))
-            oversize["revenue"] = F.abs("revenue") > MAX_LINE_REVENUE
-        return column_violations(rows, oversize).selectExpr(f"'{table}' AS table_name", "*")
+            rows, copies = _sold_revenues(source), "count"
+            oversize["revenue"] = f"abs(revenue) > {MAX_LINE_REVENUE}"
+        return column_violations(rows, oversize, copies).selectExpr(f"'{table}' AS table_name", "*")
 
     return stack(audit(table) for table in COLUMN_WIDTHS)
+
+
+def _sold_revenues(source: Extracts) -> DataFrame:
+    """The ``count`` of sold lines per product and quantity, so that each is priced only once."""
+    quantities = source["sold_lines"].groupBy("productid", "noofitems").count()
+    prices = dimensions.catalogue(source, [SALES]).select("productid", "productprice")
+    priced = lookup(quantities, prices, ["productid"], "left")
+    return priced.withColumn("revenue", F.expr("noofitems * productprice"))

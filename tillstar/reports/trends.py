@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_number, month_year
 from tillstar.functions.money import TOTAL, total, total_if
-from tillstar.operators.rows import stack
+from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 from tillstar.star.labels import SALE, is_kind
 
 CUBE_AXES = ("regionid", "categoryid", "month_year")
 
+# A cell of the cube is one number with a field of bits per axis, in which 0 stands for "all".
+# Masking fields out of a finest cell gives the cells that contain it.
+_FIELD_BITS = 21
+_FIELDS = [(2**_FIELD_BITS - 1) << _FIELD_BITS * index for index in range(len(CUBE_AXES))]
+_LEVEL_MASKS = [sum(kept) for kept in product(*[(field, 0) for field in _FIELDS])]
+
 
 def revenue_cube(facts: DataFrame) -> DataFrame:
     """Revenue and exact distinct transactions and customers for every subset of ``CUBE_AXES``.
@@ -20,49 +26,48 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
     Null in an axis means all of its values.
     """
     facts = materialize(facts.select(*CUBE_AXES, "tid", "customerid", "revenue_source", "revenue"))
-    revenue = facts.groupBy(*CUBE_AXES).agg(
-        total("revenue").alias("revenue"), total_if(is_kind(SALE), "revenue").alias("sales_revenue")
+    # These windows rank the finest cells, which are no more than regions by categories by months.
+    code = sum(
+        F.shiftleft(F.dense_rank().over(Window.orderBy(axis)).cast("long"), _FIELD_BITS * index)
+        for index, axis in enumerate(CUBE_AXES)
     )
-    parts = [
-        revenue.select(F.inline(_enclosing_cells(F.struct(*CUBE_AXES))), "revenue", "sales_revenue"),
-        _cells_visited(facts, "tid").withColumnRenamed("visitors", "transactions"),
-        _cells_visited(facts, "customerid").withColumnRenamed("visitors", "customers"),
-    ]
+    sales = total_if(is_kind(SALE), "revenue").alias("sales_revenue")
+    finest = facts.groupBy(*CUBE_AXES).agg(total("revenue").alias("revenue"), sales)
+    finest = materialize(finest.withColumn("cell", code))
+
+    masked = F.explode(F.array(*[F.expr(f"cell & {mask}") for mask in _LEVEL_MASKS]))
+    labels = {
+        axis: F.expr(f"IF(cell & {field} = 0, NULL, {axis})")
+        for axis, field in zip(CUBE_AXES, _FIELDS, strict=True)
+    }
+    coded = lookup(facts, finest.select(*CUBE_AXES, "cell"), CUBE_AXES)
     return (
-        stack(parts)
-        .groupBy(*CUBE_AXES)
-        .agg(
-            *[total(name).alias(name) for name in ("revenue", "sales_revenue")],
-            *[F.sum(name).alias(name) for name in ("transactions", "customers")],
-        )
+        finest.withColumn("cell", masked)
+        .withColumns(labels)
+        .groupBy("cell", *CUBE_AXES)
+        .agg(total("revenue").alias("revenue"), total("sales_revenue").alias("sales_revenue"))
+        .join(_distinct_per_cell(coded, "tid", "transactions"), "cell")
+        .join(_distinct_per_cell(coded, "customerid", "customers"), "cell")
+        .drop("cell")
     )
 
 
-def _cells_visited(facts: DataFrame, visitor: str) -> DataFrame:
-    """Rows whose ``visitors`` add up, per cell at any level, to its distinct values of ``visitor``.
+def _distinct_per_cell(coded: DataFrame, column: str, name: str) -> DataFrame:
+    """The number of distinct values of ``column`` in every cell of every level.
 
-    Spark's own cube would shuffle eight copies of every fact for each distinct count. Here each
-    visitor's finest cells are gathered once, a set no larger than regions by categories by months,
-    and visitors with the same set are expanded to the coarser levels together.
+    Spark's own cube would shuffle eight copies of each fact for each distinct count. Here a
+    value's finest cells are gathered once, and only that bounded set is expanded.
     """
+    levels = [f"array_distinct(transform(cells, cell -> cell & {mask}))" for mask in _LEVEL_MASKS]
     return (
-        facts.groupBy(visitor)
-        .agg(F.sort_array(F.collect_set(F.struct(*CUBE_AXES))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("*").alias("visitors"))
-        .select(
-            F.inline(F.array_distinct(F.flatten(F.transform("cells", _enclosing_cells)))),
-            "visitors",
-        )
+        coded.groupBy(column)
+        .agg(F.collect_set("cell").alias("cells"))
+        .selectExpr(f"explode(concat({', '.join(levels)})) AS cell")
+        .groupBy("cell")
+        .agg(F.count("*").alias(name))
     )
 
 
-def _enclosing_cells(cell: Column) -> Column:
-    """``cell`` and the seven coarser cells that contain it."""
-    choices = [(cell[axis].alias(axis), F.lit(None).cast("string").alias(axis)) for axis in CUBE_AXES]
-    return F.array(*[F.struct(*fields) for fields in product(*choices)])
-
-
 def rolling_store_revenue(facts: DataFrame) -> DataFrame:
     """Each store's revenue for every day from its first to its last, with running sums.
 

@@ -15,6 +15,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lines compress to a few bytes each, so the default split holds too many for one task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # A month-partitioned table has a few hundred folders, which are quicker listed without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A nightly run compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

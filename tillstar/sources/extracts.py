@@ -40,8 +40,8 @@ class Extracts:
         return Extracts(self.spark, self.root, day)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that arrive in the folder of ``table``, as a stream."""
-        reader = self.spark.readStream.schema(ddl(table))
+        """The files that arrive in or below the folder of ``table``, as a stream."""
+        reader = self.spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self._path(table))

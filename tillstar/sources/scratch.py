@@ -7,10 +7,12 @@ give the optimizer a true size. Only folders made here, under a fresh random nam
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import side_by_side
 from tillstar.sources.files import locate
 
 
@@ -44,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reread(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent results side by side."""
+    return side_by_side(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a copy that is needed only inside a ``with`` block."""

@@ -60,11 +60,20 @@ class StagedTable:
         """The ``load_id`` of the latest load that did more than add rows."""
         return self.staging.notes.get("last_rewrite", 0)
 
+    @property
+    def latest_stamp(self) -> datetime:
+        """The latest load stamp."""
+        return datetime.fromisoformat(self.staging.notes["latest_stamp"])
+
     @property
     def high_water_mark(self) -> date | None:
         """The date of the latest load stamp; ``None`` while the table has no rows."""
-        stamp = self.staging.notes.get("latest_stamp")
-        return datetime.fromisoformat(stamp).date() if stamp and self.staging.has_rows() else None
+        return self.latest_stamp.date() if self.staging.has_rows() else None
+
+    def awaits_release(self, stamp: datetime) -> bool:
+        """Whether the latest load added rows at ``stamp`` and has yet to be flagged loaded."""
+        settled = max(self.last_rewrite, self.staging.notes.get("flagged_load", 0))
+        return self.last_load > settled and self.latest_stamp == stamp
 
     def staged(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
         """Staged rows without audit columns, optionally of some partitions or of later loads."""
@@ -104,7 +113,7 @@ class StagedTable:
     def rewind(self, days: int) -> None:
         """Move the stamps of all staged rows back by ``days``, without rewriting them."""
         notes = self.staging.notes
-        latest = datetime.fromisoformat(notes["latest_stamp"]) - timedelta(days=days)
+        latest = self.latest_stamp - timedelta(days=days)
         rewinds = [*notes.get("rewinds", []), [notes["last_load"], days]]
         self.staging.annotate({"latest_stamp": latest.isoformat(), "rewinds": rewinds})
 

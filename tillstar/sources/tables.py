@@ -8,6 +8,7 @@ A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -81,7 +82,8 @@ class Table:
 
     def has_rows(self) -> bool:
         """Whether the table holds any row."""
-        return bool(self._latest().folders)
+        latest = self._latest()
+        return self._any_rows(latest.folders, latest.schema)
 
     def partitions(self) -> set[str]:
         """The partition values that hold rows."""
@@ -92,15 +94,12 @@ class Table:
         latest = self._latest()
         if latest.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        paths = [
-            f"{self.path}/data/{folder.path}"
+        chosen = [
+            folder
             for folder in latest.folders
             if folder.version > after and (partitions is None or folder.partition in partitions)
         ]
-        if not paths:
-            return no_rows(self.spark, latest.schema)
-        reader = self.spark.read.schema(latest.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*latest.schema.names)
+        return self._scan(chosen, latest.schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, regroup: bool = True) -> None:
         """Make ``rows`` the whole table.
@@ -116,7 +115,7 @@ class Table:
         base = self._latest()
         rows = self._conform(base, rows)
         written = self._write(base, rows, regroup)
-        if written or base.schema is None:
+        if base.schema is None or self._any_rows(written, rows.schema):
             self._commit(base, rows.schema, base.folders + written, notes)
 
     def upsert(
@@ -140,36 +139,72 @@ class Table:
             return
         touched = partition_values(rows, self.partition) if self.partition else {None}
         others = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-        untouched = [folder for folder in base.folders if folder.partition not in touched]
-        written = self._write(base, kept.unionByName(others), regroup=True)
-        self._commit(base, rows.schema, untouched + written, notes)
+        self._swap(base, touched, kept.unionByName(others), notes)
 
     def annotate(self, notes: Notes) -> None:
         """Record ``notes`` without touching any row."""
         base = self._latest()
         self._commit(base, base.schema, base.folders, notes)
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
+        base = self._latest()
+        spread = Counter(folder.partition for folder in base.folders)
+        crowded = {partition for partition, count in spread.items() if count > max_folders}
+        if crowded:
+            self._swap(base, crowded, self.read(crowded), None)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need.
+
+        They are for a retention job to remove, once no reader or writer is still at work on them.
+        """
+        used = {folder.path for folder in self._latest().folders}
+        data = f"{self.path}/data"
+        unused = []
+        for name in files.list_names(self.spark, data):
+            inside = [folder.path for folder in self._folders_of(name, 0)]
+            unused += [name] if used.isdisjoint(inside) else sorted(set(inside) - used)
+        return [f"{data}/{path}" for path in unused]
+
+    def _swap(
+        self, base: _Version, partitions: Collection[str], rows: DataFrame, notes: Notes | None
+    ) -> None:
+        untouched = [folder for folder in base.folders if folder.partition not in partitions]
+        self._commit(base, base.schema, untouched + self._write(base, rows, regroup=True), notes)
+
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*[f"{data}/{folder.path}" for folder in folders]).select(schema.names)
+
+    def _any_rows(self, folders: list[_Folder], schema: StructType) -> bool:
+        # A partition's folder exists only if it has rows; an unpartitioned write always makes one.
+        return bool(folders) and bool(self.partition or not self._scan(folders, schema).isEmpty())
+
     def _conform(self, base: _Version, rows: DataFrame) -> DataFrame:
         return rows if base.schema is None else rows.select(*base.schema.names).to(base.schema)
 
     def _write(self, base: _Version, rows: DataFrame, regroup: bool) -> list[_Folder]:
-        """Write ``rows`` under a new name and return the folders that received any."""
+        """Write ``rows`` under a new name and return the folders made."""
         version = base.number + 1
         name = f"write={version:08d}-{uuid4().hex}"
-        target = f"{self.path}/data/{name}"
-        if self.partition is None:
-            rows.write.parquet(target)
-            empty = self.spark.read.schema(rows.schema).parquet(target).isEmpty()
-            return [] if empty else [_Folder(name, version, None)]
-        if regroup:
+        if self.partition and regroup:
             # Unlike repartition, rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", self.partition)
             rows = rows.sortWithinPartitions(self.partition, *self.sort_by)
-        rows.write.partitionBy(self.partition).parquet(target)
+        rows.write.parquet(f"{self.path}/data/{name}", partitionBy=self.partition)
+        return self._folders_of(name, version)
+
+    def _folders_of(self, write: str, version: int) -> list[_Folder]:
+        if self.partition is None:
+            return [_Folder(write, version, None)]
         prefix = f"{self.partition}="
         return [
-            _Folder(f"{name}/{child}", version, unquote(child.removeprefix(prefix)))
-            for child in files.list_names(self.spark, target)
+            _Folder(f"{write}/{child}", version, unquote(child.removeprefix(prefix)))
+            for child in files.list_names(self.spark, f"{self.path}/data/{write}")
             if child.startswith(prefix)
         ]
 

@@ -5,6 +5,8 @@ calendar are resolved on the headers, vendor and category on the products, and t
 those two results. Columns that a caller does not use are pruned back to the Parquet scans.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,20 @@ from tillstar.operators.rows import stack
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions
 from tillstar.star.calendar import CALENDAR, Calendar
-from tillstar.star.dimensions import LIST_PRICE
+from tillstar.star.dimensions import LIST_PRICE, PRODUCT_TYPES
 from tillstar.star.labels import RENTAL, SALE, SALES, label, rental_source
 
-LINE_KEY = ("revenue_source", "tid", "productid")
+# Keys begin with their most selective column, which is the one that Spark sorts by fastest.
+LINE_KEY = ("tid", "productid", "revenue_source")
 
-# Sales and rentals number their transactions separately, so a header is known by type and id.
-HEADER_KEY = ("producttype", "tid")
+# Sales and rentals number their transactions separately, so a header is known by id and type.
+HEADER_KEY = ("tid", "producttype")
 HEADER_TABLES = {SALES: "sale_transactions", RENTAL: "rental_transactions"}
 
+# How results name a line, and the trade that it belongs to.
+LINE_ID = ("revenue_source", "tid", "productid")
+TRADE = (*LINE_ID, "customerid", "storeid", "tdate")
+
 
 def distinct_headers(rows: DataFrame) -> DataFrame:
     """One header table without its re-sent rows; the time of extraction is ``header_at``."""
@@ -30,11 +37,11 @@ def distinct_headers(rows: DataFrame) -> DataFrame:
     return renamed.dropDuplicates(["tid", "customerid", "storeid", "tdate"])
 
 
-def headers(source: Extracts) -> DataFrame:
+def headers(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
     """The distinct sale and rental headers, told apart by ``producttype``."""
     return stack(
-        distinct_headers(source[table]).withColumn("producttype", F.lit(producttype))
-        for producttype, table in HEADER_TABLES.items()
+        distinct_headers(source[HEADER_TABLES[name]]).withColumn("producttype", F.lit(name))
+        for name in types
     )
 
 
@@ -47,12 +54,17 @@ def conform_lines(sold: DataFrame, rented: DataFrame) -> DataFrame:
     return sales.unionByName(rentals.where("revenue_source IS NOT NULL"))
 
 
+def distinct_lines(conformed: DataFrame) -> DataFrame:
+    """Conformed lines without their re-sent rows. Each task drops its own copies first."""
+    return conformed.dropDuplicates(list(LINE_KEY))
+
+
 def lines(source: Extracts) -> DataFrame:
-    """All lines of the source that can earn revenue, re-sent rows still included."""
-    return conform_lines(source["sold_lines"], source["rented_lines"])
+    """All distinct lines of the source that can earn revenue."""
+    return distinct_lines(conform_lines(source["sold_lines"], source["rented_lines"]))
 
 
-def delivered_lines(source: Extracts) -> DataFrame:
+def lines_of_any_type(source: Extracts) -> DataFrame:
     """Every distinct line, whatever its ``rentaltype``, told apart by ``producttype``."""
     sold = source["sold_lines"].dropDuplicates(["tid", "productid"])
     rented = source["rented_lines"].dropDuplicates(["tid", "productid", "rentaltype"])
@@ -72,16 +84,16 @@ def transactions(
     headers: DataFrame, customers: DataFrame, stores: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The headers with a known day, store and customer, carrying the columns of all three."""
-    return lookup(dated(headers, calendar).join(stores, "storeid"), customers, ["customerid"])
+    at_stores = lookup(dated(headers, calendar), stores, ["storeid"])
+    return lookup(at_stores, customers, ["customerid"])
 
 
 def revenue_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct lines with the columns of their header and product, and ``revenue``.
+    """Distinct ``lines`` with the columns of their header and product, and ``revenue``.
 
     Revenue is units times the product's price for the line's source, and null if either is.
     """
-    distinct = lines.dropDuplicates(list(LINE_KEY))
-    priced = lookup(distinct, dimensions.offers(products), LIST_PRICE.member)
+    priced = lookup(lines, dimensions.offers(products), LIST_PRICE.member)
     with_header = lookup(priced.withColumn("revenue", F.expr("units * price")), headers, HEADER_KEY)
     return with_header.select("*", label("measure_unit"))
 
@@ -115,7 +127,7 @@ def rejected_lines(source: Extracts, calendar: Calendar = CALENDAR) -> DataFrame
     heads = found(headers(source), "has_header", "*").join(stores, "storeid", "left")
 
     earns = F.when(F.col("producttype") == SALES, SALE.revenue_source).otherwise(rental_source())
-    checked = delivered_lines(source).withColumn("revenue_source", earns)
+    checked = lines_of_any_type(source).withColumn("revenue_source", earns)
     priced = found(offers, "has_product", *LIST_PRICE.member, "price")
     checked = lookup(checked, priced, LIST_PRICE.member, "left")
     checked = lookup(checked, lookup(heads, customers, ["customerid"], "left"), HEADER_KEY, "left")

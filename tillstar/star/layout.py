@@ -38,13 +38,13 @@ FACT_COLUMNS = (
 
 CATEGORY_AGGREGATE = TableSpec(
     "category_aggregate",
-    ("calendarkey", "customerkey", "storekey", "categorykey", "revenue_source"),
+    ("customerkey", "calendarkey", "storekey", "categorykey", "revenue_source"),
     parents=(DIM_CALENDAR, DIM_CUSTOMER, DIM_STORE, DIM_CATEGORY),
     **_BY_MONTH,
 )
 CATEGORY_REGION_AGGREGATE = TableSpec(
     "category_region_aggregate",
-    ("calendarkey", "customerkey", "regionkey", "categorykey", "revenue_source"),
+    ("customerkey", "calendarkey", "regionkey", "categorykey", "revenue_source"),
     parents=(DIM_CALENDAR, DIM_CUSTOMER, DIM_REGION, DIM_CATEGORY),
     **_BY_MONTH,
 )

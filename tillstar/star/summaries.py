@@ -96,28 +96,50 @@ def enriched_snapshot(
     return _per_day(transaction_totals(facts, grain, per_transaction), grain, per_day)
 
 
+def local_snapshot(
+    facts: DataFrame, grain: Sequence[str] = STORE_DAY, prefix: int = LOCAL_PREFIX
+) -> DataFrame:
+    """Revenue and transactions with local customers, for store days that have any."""
+    local = is_local(prefix=prefix)
+    return facts.where(local).groupBy(*grain).agg(*_local_measures(local))
+
+
+def footwear_snapshot(
+    facts: DataFrame, grain: Sequence[str] = STORE_DAY, category: str = FEATURED_CATEGORY
+) -> DataFrame:
+    """Revenue and units of the ``facts`` in ``category``, for store days that have any."""
+    featured = F.col("categoryname") == category
+    return facts.where(featured).groupBy(*grain).agg(*_footwear_measures(featured))
+
+
 def local_footwear_snapshot(
     facts: DataFrame,
     grain: Sequence[str] = STORE_DAY,
     category: str = FEATURED_CATEGORY,
     prefix: int = LOCAL_PREFIX,
 ) -> DataFrame:
-    """Trade with local customers beside trade in ``category``, rentals included.
+    """``local_snapshot`` beside ``footwear_snapshot``, from one pass instead of a full join.
 
-    A store's day appears if it has either kind; the measures of a kind it lacks are null.
+    A store's day appears if it has either kind of trade; the measures of the other are then null.
     """
     local, featured = is_local(prefix=prefix), F.col("categoryname") == category
-    local_transactions = F.count_distinct(F.when(local, F.col("tid")))
-    return (
-        facts.where(local | featured)
-        .groupBy(*grain)
-        .agg(
-            total(F.when(local, F.col("revenue"))).alias("local_revenue"),
-            F.nullif(local_transactions, F.lit(0)).alias("local_transactions"),
-            total(F.when(featured, F.col("revenue"))).alias("footwear_revenue"),
-            F.sum(F.when(featured, F.col("units"))).alias("footwear_units"),
-        )
-    )
+    measures = [*_local_measures(local), *_footwear_measures(featured)]
+    return facts.where(local | featured).groupBy(*grain).agg(*measures)
+
+
+def _local_measures(local: Column) -> list[Column]:
+    transactions = F.count_distinct(F.when(local, F.col("tid")))
+    return [
+        total(F.when(local, F.col("revenue"))).alias("local_revenue"),
+        F.nullif(transactions, F.lit(0)).alias("local_transactions"),
+    ]
+
+
+def _footwear_measures(featured: Column) -> list[Column]:
+    return [
+        total(F.when(featured, F.col("revenue"))).alias("footwear_revenue"),
+        F.sum(F.when(featured, F.col("units"))).alias("footwear_units"),
+    ]
 
 
 def _per_day(

@@ -14,7 +14,7 @@ from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table, partition_values
 from tillstar.star.dimensions import CUSTOMER, offers
 from tillstar.star.labels import RENTAL, SALES, label
-from tillstar.streaming.batches import Progress, hash_bucket
+from tillstar.streaming.batches import Progress, append_unseen, hash_bucket
 
 DEFAULT_BUCKETS = 16
 
@@ -40,8 +40,7 @@ class CustomerHistory:
         member = list(CUSTOMER.member)
         states = day_end_states(batch, member, "extracted_at")
         with materialized(states.withColumn("bucket", hash_bucket(*member, self.buckets))) as new:
-            # States stored twice by a replay are harmless: each day is reduced to its last again.
-            self.states.append(new)
+            append_unseen(self.states, new, [*member, "extracted_at"])
             stored = self.states.read(partition_values(new, "bucket"))
             known = day_end_states(stored.join(new, member, "left_semi"), member, "extracted_at")
             history = build_history(known, CUSTOMER)
