@@ -21,7 +21,12 @@ _CODE_TABLES = {
         ("S6", "01234", "R9"),
     ],
     "product_vendors": [("V1", "Acorn"), ("V2", "Acorn"), ("V3", None), ("V4", "Unused")],
-    "product_categories": [("F", "Footwear"), ("FC", "Footwear Care"), ("f", "footwear"), ("N", None)],
+    "product_categories": [
+        ("F", "Footwear"),
+        ("FC", "Footwear Care"),
+        ("f", "footwear"),
+        ("N", None),
+    ],
 }
 _CUSTOMERS = ["walk-in", "", "c1 ", "C1", "kunde-ä", *(f"c{n}" for n in range(25))]
 _PRODUCTS = ["best", "", "P1", "Ａ", "\U0001f3d5", *(f"p{n}" for n in range(25))]

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillstar.plans.expected import with_shared_definitions
 from tillstar.sources import files
 from tillstar.sources.schemas import SCHEMAS
 
@@ -46,6 +47,12 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(source_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL definitions."""
+    table = run_sql(source_dir, with_shared_definitions(statement))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
 def bag(table: pa.Table) -> Counter:
     """The rows of ``table`` regardless of order, with floats cut to twelve digits."""
     return Counter(

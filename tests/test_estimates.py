@@ -2,9 +2,8 @@
 
 import pytest
 
-from tests.support import rows, run_sql
+from tests.support import rows, sql_rows
 from tillstar.plans import analytics
-from tillstar.plans.expected import with_shared_definitions
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -12,27 +11,23 @@ def source_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def _exact(source_dir, statement):
-    table = run_sql(source_dir, with_shared_definitions(statement))
-    return [tuple(row.values()) for row in table.to_pylist()]
-
-
 def test_distinct_customers_are_within_five_percent_at_every_level(spark, source_dir):
-    exact = _exact(
+    exact = sql_rows(
         source_dir,
         """SELECT regionid, strftime(tdate, '%Y%m') AS month, count(*), count(DISTINCT customerid)
         FROM headers JOIN retail_stores USING (storeid)
         WHERE customerid IS NOT NULL AND tdate IS NOT NULL AND regionid IS NOT NULL
         GROUP BY CUBE (regionid, month) HAVING count(*) > 0""",
     )
-    found = {row[:2]: row[2:] for row in rows(analytics.approx_distinct_customers(spark, source_dir))}
+    estimates = analytics.approx_distinct_customers(spark, source_dir)
+    found = {row[:2]: row[2:] for row in rows(estimates)}
     assert len(found) == len(exact)
     for region, month, transactions, customers in exact:
         assert found[region, month] == (transactions, pytest.approx(customers, rel=0.05, abs=2))
 
 
 def test_ticket_quantiles_are_tickets_of_nearly_the_right_rank(spark, source_dir):
-    exact = _exact(
+    exact = sql_rows(
         source_dir,
         """SELECT regionid, calendar_year, list(ticket) FROM (
             SELECT regionid, calendar_year, storeid, tdate, tid, sum(revenue) AS ticket
@@ -59,12 +54,12 @@ def _assert_heavy_products(found, counts):
 
 
 def test_heavy_products_are_found_and_light_ones_are_not(spark, source_dir):
-    counts = dict(_exact(source_dir, "SELECT productid, count(*) FROM sold_lines GROUP BY ALL"))
+    counts = dict(sql_rows(source_dir, "SELECT productid, count(*) FROM sold_lines GROUP BY ALL"))
     _assert_heavy_products(rows(analytics.approx_heavy_products(spark, source_dir)), counts)
 
 
 def test_heavy_products_among_more_than_the_sketch_can_track(spark, tmp_path):
-    product = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' ELSE string(id) END"
+    product = "IF(id % 200 = 0, 'heavy', IF(id % 260 = 1, 'light', string(id)))"
     lines = spark.range(100_000).selectExpr(f"{product} AS productid")
     lines.write.parquet(str(tmp_path / "sold_lines.parquet"))
     counts = dict(lines.groupBy("productid").count().collect())

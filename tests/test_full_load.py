@@ -81,8 +81,8 @@ def test_local_and_footwear_snapshot(star):
 def test_the_published_star_can_be_queried_in_sql(star):
     star.register_views()
     by_type = star.spark.sql(
-        "SELECT producttype, sum(revenue) FROM fact_revenue_load JOIN dim_product USING (productkey)"
-        " WHERE productname LIKE '%Clog' GROUP BY ALL"
+        "SELECT producttype, sum(revenue) FROM fact_revenue_load"
+        " JOIN dim_product USING (productkey) WHERE productname LIKE '%Clog' GROUP BY ALL"
     )
     assert rows(by_type) == _money(("Rental", "16.00"), ("Sales", "30.15"))
 
@@ -94,7 +94,9 @@ def test_audit_columns_stay_in_staging(star):
 
 def test_business_rules_are_parameters(chain):
     monday = facts.source_facts(chain.source(), Calendar(date(2024, 6, 1), days=3))
-    snapshot = summaries.enriched_snapshot(monday, ["calendarkey"], "Shelter", Decimal(90), prefix=0)
+    snapshot = summaries.enriched_snapshot(
+        monday, ["calendarkey"], category="Shelter", threshold=Decimal(90), prefix=0
+    )
     added = "footwear_units_sold", "local_revenue", "high_value_transactions"
     assert rows(snapshot, "calendarkey", *added) == _money((3, 9, "590.15", 3))
 

@@ -60,7 +60,8 @@ def test_merging_one_catalogue_leaves_the_other_type_alone(source, warehouse):
 
 
 def test_a_repaired_history_is_sound_and_needs_no_more_repair(spark, source, tmp_path):
-    repaired, key_map = Table(spark, str(tmp_path / "repaired")), Table(spark, str(tmp_path / "map"))
+    repaired = Table(spark, str(tmp_path / "repaired"))
+    key_map = Table(spark, str(tmp_path / "key_map"))
     write_repair(source["staged_products"], PRODUCT, ORIGIN, repaired, key_map)
     assert audit_intervals(repaired.read(), PRODUCT).isEmpty()
     assert rows(key_map.read(), "productkey") == rows(source["staged_products"], "productkey")

@@ -7,21 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, run_sql
+from tests.support import rows, sql_rows
 from tillstar.learning import recommendations
 from tillstar.learning.returns import score_returns
 from tillstar.learning.traffic import forecast_traffic
 from tillstar.plans import models
-from tillstar.plans.expected import with_shared_definitions
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions, facts
 
 
-def _exact(source_dir, statement):
-    table = run_sql(source_dir, with_shared_definitions(statement))
-    return [tuple(row.values()) for row in table.to_pylist()]
-
-
 @pytest.mark.parametrize(
     "model",
     [
@@ -32,7 +26,9 @@ def _exact(source_dir, statement):
         models.product_recommendations,
     ],
 )
-def test_models_are_repeatable_and_cope_with_any_source(spark, awkward_dir, empty_dir, settings, model):
+def test_models_are_repeatable_and_cope_with_any_source(
+    spark, awkward_dir, empty_dir, settings, model
+):
     assert rows(model(spark, empty_dir)) == []
     first = rows(model(spark, awkward_dir))
     settings({"spark.sql.shuffle.partitions": "3"})
@@ -42,7 +38,7 @@ def test_models_are_repeatable_and_cope_with_any_source(spark, awkward_dir, empt
 
 def test_the_forecast_beats_the_weekday_mean(spark, sample_dir):
     found = rows(models.store_traffic_forecast(spark, sample_dir))
-    stated = _exact(
+    stated = sql_rows(
         sample_dir,
         """SELECT s.storeid, fulldate, count(*) FILTER (tdate = fulldate),
             count(*) FILTER (fulldate - tdate IN (SELECT 7 * unnest(range(60)))
@@ -70,7 +66,7 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, sample_dir):
 
 def test_segments_are_tighter_than_revenue_quintiles(spark, sample_dir):
     found = rows(models.customer_segments(spark, sample_dir))
-    stated = _exact(
+    stated = sql_rows(
         sample_dir,
         """SELECT customerid, greatest(DATE '2024-12-31' - max(tdate), 0), count(DISTINCT tid),
             sum(revenue)
@@ -103,7 +99,7 @@ def _area_under_curve(scores, outcomes):
 
 def test_return_scores_rank_better_than_recency(spark, sample_dir):
     found = rows(models.customer_return_model(spark, sample_dir))
-    stated = _exact(
+    stated = sql_rows(
         sample_dir,
         """SELECT customerid, count(*) FILTER (tdate <= '2024-09-30') AS past,
             DATE '2024-09-30' - max(tdate) FILTER (tdate <= '2024-09-30'),
@@ -127,7 +123,7 @@ def test_return_scores_ignore_later_trade(spark, sample_dir):
 
 
 def test_suggested_categories_are_as_good_as_the_purest_word(spark, sample_dir):
-    products = _exact(
+    products = sql_rows(
         sample_dir,
         """SELECT productid, coalesce(productname, ''), known.categoryid, established
         FROM catalogue
@@ -153,7 +149,7 @@ def test_suggested_categories_are_as_good_as_the_purest_word(spark, sample_dir):
         return min(shares)[1] if shares else "none"
 
     found = rows(models.product_category_suggestion(spark, sample_dir))
-    assert {row[0]: row[1] for row in found} == {p: category for p, (_, category) in held_out.items()}
+    assert [row[:2] for row in found] == sorted((p, actual) for p, (_, actual) in held_out.items())
     assert all(suggested for _, _, suggested in found)
     ours = np.mean([actual == suggested for _, actual, suggested in found if actual])
     rule = np.mean([purest(words) == actual for words, actual in held_out.values() if actual])
@@ -193,4 +189,5 @@ def test_recommendations_are_the_exact_best_by_the_model(spark, awkward_dir):
     every_product = recommendations.recommend(*inputs, count=1000)
     had = inputs[0].join(inputs[1], "customerid").join(inputs[2], "productid").count()
     assert every_product.count() == inputs[1].count() * inputs[2].count() - had
-    assert rows(recommendations.recommend(*inputs, count=2)) == rows(every_product.where("place <= 2"))
+    best_two = recommendations.recommend(*inputs, count=2)
+    assert rows(best_two) == rows(every_product.where("place <= 2"))

@@ -36,13 +36,15 @@ def test_as_of_lookup_finds_the_version_in_force(spark):
         for size in (1, 2, 32, 33, 300)
     }
     versions = [(member, day, day) for member, days in histories.items() for day in days]
-    days = [date(1900, 1, 1), date(9000, 1, 1), *(start + timedelta(days=n) for n in range(-3, 403))]
+    days = [start + timedelta(days=n) for n in range(-3, 403)]
+    days += [date(1900, 1, 1), date(9000, 1, 1)]
     probes = [(member, day) for member in [*histories, "unknown"] for day in [*days, None]]
 
     def in_force(member, day):
         if member not in histories or day is None:
             return None
-        return max([begins for begins in histories[member] if begins <= day] or histories[member][:1])
+        begun = [begins for begins in histories[member] if begins <= day]
+        return max(begun, default=histories[member][0])
 
     found = lookup_as_of(
         spark.createDataFrame(probes, "member string, day date"),
@@ -77,7 +79,8 @@ def test_running_totals_carry_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     amounts = Random(2).choices(range(-5, 50), k=1000)
     frame = spark.createDataFrame(list(enumerate(amounts)), "id int, amount int")
-    totals = running_totals(frame, [F.desc("amount"), "id"], {"n": F.lit(1), "sum": F.col("amount")})
+    summed = {"n": F.lit(1), "sum": F.col("amount")}
+    totals = running_totals(frame, [F.desc("amount"), "id"], summed)
     expected = enumerate(accumulate(sorted(amounts, reverse=True)), start=1)
     assert rows(totals, "n", "sum") == list(expected)
 
@@ -113,8 +116,9 @@ def test_pair_counts_are_exact_whatever_is_set_aside(spark, min_baskets, block_s
     baskets = _random_baskets(4, 40, [40, 30, 20, 20, 12, 9, 7, 7, *[1, 2, 3, 4, 6] * 15])
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets]
-    assert rows(frequent_pairs(_members(spark, baskets), min_baskets, block_size)) == sorted(expected)
+    counted = sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items())
+    found = frequent_pairs(_members(spark, baskets), min_baskets, block_size)
+    assert rows(found) == [pair for pair in counted if pair[2] >= min_baskets]
 
 
 def test_giant_baskets_are_counted_without_being_paired_off(spark):

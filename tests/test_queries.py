@@ -12,8 +12,12 @@ from tillstar import plans
 from tillstar.plans.expected import expected_sql, expected_sql_without_keys
 
 EXPECTED = {**expected_sql(), **expected_sql_without_keys()}
-MODULES = [import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-QUERIES = {name: vars(module)[name] for module in MODULES for name in EXPECTED.keys() & vars(module)}
+QUERIES = {
+    name: query
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for name, query in vars(import_module(module.name)).items()
+    if name in EXPECTED
+}
 
 PRODUCT = ("productid", "producttype")
 
@@ -52,8 +56,12 @@ def results(request, spark, source_dir):
     """The results of the selected queries, several computed at a time because each is small."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compute(name):
+        return QUERIES[name](spark, source_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q: q(spark, source_dir).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(compute, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -64,14 +72,16 @@ def result(results, name):
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_query_returns_what_its_sql_states(result, source_dir, name):
-    stated = result.drop_columns(list(FREE_KEYS.get(name, {})))
+    free = ["member_key"] if name == "shrunken_dimensions" else list(FREE_KEYS.get(name, {}))
+    stated = result.drop_columns(free)
     assert_same_table(stated, run_sql(source_dir, EXPECTED[name]))
 
 
 @pytest.mark.parametrize("name", sorted(FREE_KEYS))
 def test_free_keys_are_positive_and_stand_for_one_thing_each(result, name):
     records = [
-        {**row, "for_sale": row.get("pricetype") == "Unit Sales Price"} for row in result.to_pylist()
+        {**row, "for_sale": row.get("pricetype") == "Unit Sales Price"}
+        for row in result.to_pylist()
     ]
     for key, identity in FREE_KEYS[name].items():
         pairs = {(row[key], tuple(row[column] for column in identity)) for row in records}
@@ -85,9 +95,16 @@ def test_a_new_dimension_is_keyed_from_one_without_gaps(result, name):
     assert sorted(result[key].to_pylist()) == list(range(1, len(result) + 1))
 
 
+@pytest.mark.parametrize("name", ["shrunken_dimensions"])
+def test_each_shrunken_dimension_is_keyed_from_one_without_gaps(result, name):
+    for keys in result.group_by("dimension").aggregate([("member_key", "list")]).to_pylist():
+        assert sorted(keys["member_key_list"]) == list(range(1, len(keys["member_key_list"]) + 1))
+
+
 @pytest.mark.parametrize("name", ["new_customers_refresh", "customers_scd2_refresh"])
 def test_opened_customer_keys_lie_above_all_earlier_ones(result, name):
-    opened = [day == date(2024, 12, 31) for day in result.sort_by("customerkey")["valid_from"].to_pylist()]
+    starts = result.sort_by("customerkey")["valid_from"].to_pylist()
+    opened = [day == date(2024, 12, 31) for day in starts]
     assert opened == sorted(opened)
 
 

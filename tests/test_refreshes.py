@@ -3,10 +3,12 @@
 import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.small_chain import FIRST_LOAD, MONDAY, RUN, RUN_DAY, SmallChain
+from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, MONDAY, RUN, RUN_DAY, SmallChain
 from tests.support import files_under, rows, run_with_failures
 from tillstar.jobs import dimension_refresh, fact_refresh
 from tillstar.jobs.catch_up import catch_up, last_finished_run
@@ -24,7 +26,8 @@ DAY = timedelta(days=1)
 def first_load(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("first_load")
     folders = str(folder / "staging"), str(folder / "warehouse")
-    load_warehouse(spark, SmallChain(spark, folder).source().root, *folders, FIRST_LOAD, layout.TABLES)
+    source = SmallChain(spark, folder).source()
+    load_warehouse(spark, source.root, *folders, FIRST_LOAD, layout.TABLES)
     return folder
 
 
@@ -72,7 +75,9 @@ def _assert_consistent(warehouse):
             assert rows(warehouse[summary.spec].published()) == rows(afresh)
 
 
-def test_the_daily_refresh_takes_later_days_and_the_late_refresh_the_rest(chain, warehouse, start_with):
+def test_the_daily_refresh_takes_later_days_and_the_late_refresh_the_rest(
+    chain, warehouse, start_with
+):
     start_with(*layout.CORE_STAR)
     chain.add("customer_accounts", ("ed", "Ed", "48000"))
     chain.add("sale_transactions", ("new sale", "ed", "H1", RUN_DAY))
@@ -125,8 +130,8 @@ def test_a_second_change_on_one_day_amends_that_days_versions(chain, warehouse,
         dimension_refresh.version_products(source, warehouse, stamp)
         dimension_refresh.version_prices(source, warehouse, stamp)
         warehouse.release()
-    prices = warehouse.read(DIM_PRICE, ["productid", "productkey", "productname", "price", "status"])
-    boot = prices.where("productid = 'boot'")
+    columns = ["productid", "productkey", "productname", "price", "status"]
+    boot = warehouse.read(DIM_PRICE, columns).where("productid = 'boot'")
     assert rows(boot, "productname", "price", "status", "productkey = 7") == [
         ("Boot", 70, "N", False),
         ("Hiking Boot", 100, "C", True),
@@ -140,7 +145,7 @@ def test_history_cannot_be_written_out_of_order(chain, warehouse, start_with):
 
 
 def _eventful_day(chain):
-    """A rename with a new price, a price change, new members and category, and new and late lines."""
+    """A rename, price changes, a move, new members, a new category, and new and late lines."""
     chain.add("sale_products", ("clog", "Garden Clog", Decimal(12), "V2", "F"))
     chain.add("sale_products", ("lamp", "Lamp", Decimal(30), "V1", "L"))
     chain.add("rental_products", ("raft", "Raft", "V1", "B", Decimal(20), Decimal(95)))
@@ -191,6 +196,28 @@ def test_the_nightly_run_survives_a_failure_after_every_step(chain, warehouse, s
     _assert_eventful_day_is_loaded(warehouse)
 
 
+def test_later_nights_load_waiting_lines_without_reading_older_facts(chain, warehouse, start_with):
+    start_with(*layout.CORE_STAR)
+
+    def night(stamp):
+        fact_refresh.stage_backlog(chain.source(), warehouse, stamp)
+        return rows(warehouse[FACT].staged(after=1), "tid", "productid")
+
+    assert night(RUN) == []
+    # Made-up damage: the job fails if it opens any file of the first load from here on.
+    for file in warehouse[FACT].staged().inputFiles():
+        Path(urlparse(file).path).write_text("not Parquet")
+
+    chain.add("sold_lines", ("tent", "s1", 1), ("boot", "s1", 1), at=FIRST_EXTRACT)
+    chain.add("sold_lines", ("tarp", "new sale", 1), at=FIRST_EXTRACT)
+    chain.add("sold_lines", ("tent", "s2", 1))
+    assert night(RUN + DAY) == [("s1", "tent"), ("s2", "tent")]
+
+    chain.add("sale_transactions", ("new sale", "ann", "H1", MONDAY), at=RUN)
+    loaded = [("new sale", "tarp"), ("s1", "tent"), ("s2", "tent")]
+    assert night(RUN + 2 * DAY) == night(RUN + 3 * DAY) == loaded
+
+
 def test_a_placeholder_lets_trade_load_and_is_completed_in_place(chain, warehouse, start_with):
     start_with(*layout.CORE_STAR, layout.ENRICHED_SNAPSHOT)
     chain.add("sale_transactions", ("new sale", "ed", "H1", RUN_DAY))

@@ -6,7 +6,7 @@ from io import StringIO
 
 import pytest
 
-from tillstar.operators.joins import broadcast_if_small
+from tillstar.operators.joins import fits_broadcast
 from tillstar.plans import analytics, audits, dimensions, facts, history, summaries
 from tillstar.sources.extracts import Extracts
 from tillstar.star.dimensions import stores
@@ -65,14 +65,15 @@ def test_extracting_sales_reads_no_rental_table(spark, sample_dir):
 
 
 def test_top_products_are_cut_before_they_are_shuffled(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", _plan(analytics.top_products(spark, sample_dir)))
+    plan = _plan(analytics.top_products(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
 def test_broadcasts_depend_on_measured_size(spark, sample_dir, settings):
     table = stores(Extracts(spark, sample_dir))
-    assert broadcast_if_small(table) is not table
+    assert fits_broadcast(table)
     settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert broadcast_if_small(table) is table
+    assert not fits_broadcast(table)
 
 
 def test_small_sources_are_joined_without_shuffles(spark, sample_dir):
@@ -102,7 +103,11 @@ def test_a_hot_product_transaction_and_customer_are_each_split(spark, settings):
         "1 AS units",
     )
     headers = table(
-        "id AS tid", sale, "IF(id % 3 = 0, 0, id) AS customerid", "id AS storeid", "DATE '2024-06-03' AS tdate"
+        "id AS tid",
+        sale,
+        "IF(id % 3 = 0, 0, id) AS customerid",
+        "id AS storeid",
+        "DATE '2024-06-03' AS tdate",
     )
     customers, shops = table("id AS customerid"), table("id AS storeid")
     products = table("id AS productid", sale, "1.00 AS productprice")

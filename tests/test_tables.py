@@ -113,7 +113,7 @@ def test_rows_are_flagged_only_once_published(staged, frame):
     staged.release()
     staged.append(frame((2, "01", "b")), TUESDAY)
     staged.flag_loaded()
-    assert rows(staged.audited(), "id", "load_ts", "loaded") == [(1, MONDAY, True), (2, TUESDAY, False)]
+    assert rows(staged.audited(), "load_ts", "loaded") == [(MONDAY, True), (TUESDAY, False)]
 
     staged.publish()
     staged.publish()

@@ -6,7 +6,7 @@ from datetime import date
 
 from tillstar.functions.dates import close_of
 from tillstar.jobs.catch_up import catch_up
-from tillstar.jobs.fact_refresh import reprice_facts
+from tillstar.jobs.fact_refresh import refresh_late_facts, reprice_facts
 from tillstar.jobs.full_load import load_warehouse, quarantine_rejects
 from tillstar.jobs.nightly import run_nightly
 from tillstar.jobs.summaries import refresh_summaries
@@ -31,6 +31,11 @@ def _nightly(args: Namespace, warehouse: Warehouse) -> None:
     run_nightly(warehouse.spark, *folders, args.date, args.placeholders)
 
 
+def _late(args: Namespace, warehouse: Warehouse) -> None:
+    """Compare the whole source with the fact, and load whatever is missing."""
+    refresh_late_facts(Extracts(warehouse.spark, args.source), warehouse, close_of(args.date))
+
+
 def _catch_up(args: Namespace, warehouse: Warehouse) -> None:
     """Load the facts of missed nights, each as it would have run."""
     catch_up(Extracts(warehouse.spark, args.source), warehouse, args.first, args.date)
@@ -88,6 +93,7 @@ def _parser() -> ArgumentParser:
     command("nightly", _nightly, dated).add_argument(
         "--placeholders", action="store_true", help="load trade with customers not yet extracted"
     )
+    command("late", _late, dated)
     command("catch-up", _catch_up, dated).add_argument(
         "--first", required=True, type=date.fromisoformat, help="first missed night"
     )

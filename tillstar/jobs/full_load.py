@@ -59,7 +59,7 @@ def stage_in_full(
 
 def quarantine_rejects(source: Extracts, warehouse: Warehouse) -> Table:
     """Write the lines that cannot become facts, each with its reason, to a table in staging."""
-    quarantine = Table(source.spark, f"{warehouse.staging_dir}/fact_rejects")
+    quarantine = warehouse.work_table("fact_rejects")
     quarantine.replace(facts.rejected_lines(source, warehouse.calendar))
     return quarantine
 

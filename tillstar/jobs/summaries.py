@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.numbering import assign_keys
@@ -14,7 +13,7 @@ from tillstar.operators.rows import latest
 from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialized
 from tillstar.sources.staging import StagedTable, TableSpec
-from tillstar.sources.tables import partition_values
+from tillstar.sources.tables import Notes, partition_values
 from tillstar.star import layout, summaries
 
 # The note under which a summary records the last fact load that it includes.
@@ -132,36 +131,35 @@ def restate_snapshots(
     for summary in SUMMARIES:
         affected = not summary.sums and set(attributes) & set(summary.attributes)
         if affected and warehouse[summary.spec].exists():
-            with materialized(_recompute_store_days(summary, warehouse, facts)) as touched:
-                warehouse[summary.spec].merge(touched, stamp)
+            _recompute_store_days(summary, warehouse, facts, stamp)
 
 
 def _refresh(summary: Summary, warehouse: Warehouse, stamp: datetime) -> None:
     fact, table = warehouse[layout.FACT], warehouse[summary.spec]
     seen = table.staging.notes.get(FACT_LOAD, 0)
     progress = {FACT_LOAD: fact.last_load}
+    if fact.last_load <= seen:
+        return
     if fact.last_rewrite > seen:
         table.rebuild(summary.compute(fact.staged(), warehouse), stamp, progress)
-    elif fact.last_load > seen:
-        update = _add_to_stored if summary.sums else _recompute_store_days
-        with materialized(update(summary, warehouse, fact.staged(after=seen))) as touched:
-            table.merge(touched, stamp, progress)
-
-
-def _add_to_stored(summary: Summary, warehouse: Warehouse, added: DataFrame) -> DataFrame:
-    """Sums add up, so earlier facts are not read again."""
-    key, partition = list(summary.spec.key), summary.spec.partition
-    months = partition_values(added, partition) if partition else None
-    stored = warehouse[summary.spec].staged(months)
-    before = stored.select(*key, F.struct(*summary.sums).alias("before"))
-    after = {name: F.expr(f"{name} + coalesce(before.{name}, 0)") for name in summary.sums}
-    increments = summary.compute(added, warehouse)
-    return increments.join(before, key, "left").withColumns(after).drop("before")
-
-
-def _recompute_store_days(summary: Summary, warehouse: Warehouse, added: DataFrame) -> DataFrame:
+    elif summary.sums:
+        added = fact.staged(after=seen)
+        months = fact.staging.partitions(after=seen) if summary.spec.partition else {None}
+        table.accumulate(summary.compute(added, warehouse), summary.sums, months, stamp, progress)
+    else:
+        _recompute_store_days(summary, warehouse, fact.staged(after=seen), stamp, progress)
+
+
+def _recompute_store_days(
+    summary: Summary,
+    warehouse: Warehouse,
+    changed: DataFrame,
+    stamp: datetime,
+    progress: Notes | None = None,
+) -> None:
     """A late line may belong to a transaction already counted, so its whole day is read again."""
     store_day = list(summary.spec.key)
-    facts = warehouse[layout.FACT].staged(partition_values(added, layout.FACT.partition))
-    touched = added.select(*store_day).distinct()
-    return summary.compute(facts.join(touched, store_day, "left_semi"), warehouse)
+    facts = warehouse[layout.FACT].staged(partition_values(changed, layout.FACT.partition))
+    facts = facts.join(changed.select(*store_day).distinct(), store_day, "left_semi")
+    with materialized(summary.compute(facts, warehouse)) as rows:
+        warehouse[summary.spec].merge(rows, stamp, progress)

@@ -13,6 +13,7 @@ from tillstar.operators.rows import stack
 from tillstar.session import side_by_side
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.staging import StagedTable, TableSpec
+from tillstar.sources.tables import Table
 from tillstar.star import layout
 from tillstar.star.calendar import CALENDAR, Calendar
 from tillstar.star.dimensions import CUSTOMER, PRODUCT, STORE
@@ -71,6 +72,10 @@ class Warehouse:
         """The tables that have been staged."""
         return [spec for spec in layout.TABLES if self[spec].exists()]
 
+    def work_table(self, name: str) -> Table:
+        """A table in staging that a job keeps for its own use and never publishes."""
+        return Table(self.spark, f"{self.staging_dir}/{name}")
+
     def publish(self) -> None:
         """Publish all pending rows, each table before the tables that point to it."""
         depth = attrgetter("depth")
@@ -107,13 +112,16 @@ class Warehouse:
         by_key = stack(faults).groupBy("table_name", "broken_key")
         return by_key.agg(F.sum("row_count").alias("row_count"))
 
-    def check_keys(self, unique: Sequence[TableSpec] = (), linked: Sequence[TableSpec] = ()) -> None:
+    def check_keys(
+        self, unique: Sequence[TableSpec] = (), linked: Sequence[TableSpec] = ()
+    ) -> None:
         """Raise ``IntegrityError`` if there are ``key_faults``; by default in any table."""
         if not unique and not linked:
             unique = linked = self.tables()
-        faults = sorted(self.key_faults(unique, linked).collect())
+        one_per_key = sorted(self.key_faults(unique, linked).collect())
+        faults = [f"{table} ({key}): {count} rows" for table, key, count in one_per_key]
         if faults:
-            raise IntegrityError("; ".join(f"{table} ({key}): {n} rows" for table, key, n in faults))
+            raise IntegrityError("; ".join(faults))
 
     def compact(self) -> None:
         """Merge the small files that many loads have left in either copy of any table."""

@@ -23,7 +23,7 @@ def score_returns(headers: DataFrame, accounts: DataFrame, cutoff: date, days: i
     """Each known customer's ``probability`` of trading in the ``days`` after ``cutoff``.
 
     The model is trained on the same question asked ``days`` earlier, so it sees nothing dated
-    after the cutoff. ``returned`` is what then happened, for judging the scores.
+    after the cutoff. ``returned`` is what then happened, for testing the scores.
     """
     visits = materialize(
         headers.where("tdate IS NOT NULL")

@@ -23,9 +23,9 @@ _PRIOR_TRANSACTIONS = 300
 
 
 def forecast_traffic(headers: DataFrame, stores: DataFrame, start: date, days: int) -> DataFrame:
-    """The ``forecast`` for every store and each of ``days`` from ``start``, from earlier trade only.
+    """The ``forecast`` for every store and each of ``days`` from ``start``, by earlier trade.
 
-    ``actual`` and ``baseline``, the mean of the last 52 such weekdays, are there to judge it by.
+    ``actual`` and ``baseline``, the mean of the last 52 such weekdays, are there to test it by.
     """
     end = start + timedelta(days=days - 1)
     counts = (

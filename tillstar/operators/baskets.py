@@ -86,11 +86,14 @@ def _within_small_baskets(members: DataFrame) -> DataFrame:
 
 def _within_large_baskets(members: DataFrame, block_size: int) -> DataFrame:
     """The meetings (``a``, ``b``) in large baskets, whose blocks go to different tasks."""
-    blocks, member = f"ceil(size / {block_size})", "struct(item, spare)"
-    first = members.selectExpr("basket", f"explode(sequence(0, {blocks} - 1)) AS n", f"{member} AS a")
-    second = members.selectExpr("basket", f"pmod(xxhash64(item), {blocks}) AS n", f"{member} AS b")
+    blocks = F.ceil(F.col("size") / block_size)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
+    first = members.select("basket", every_block, F.struct("item", "spare").alias("a"))
+    second = members.select("basket", own_block, F.struct("item", "spare").alias("b"))
     # A broadcast join would leave the whole basket in the task that happened to read it.
-    return first.join(second.hint("merge"), ["basket", "n"]).where("a.item < b.item").select("a", "b")
+    paired = first.join(second.hint("merge"), ["basket", "block"])
+    return paired.where("a.item < b.item").select("a", "b")
 
 
 def _count_meetings(meetings: DataFrame) -> DataFrame:

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 _PERIOD_DAYS = 32
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Ask for a broadcast if all the files behind ``table`` together fit the session's threshold.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether all the files behind ``table`` together fit the session's broadcast threshold.
 
     For tables with about as many rows as their input or fewer. Spark estimates any join at the
     product of its sides, and would rather broadcast a million lines than stores joined to regions.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     scans = table._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return F.broadcast(table) if size <= threshold else table
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -36,10 +35,13 @@ def lookup(
     equality is shuffled by its own expressions, which keeps the split possible.
     """
     theirs = {name: f"_their_{name}" for name in on}
-    matches = [f"`{ours}` <=> `{other}` AND `{other}` IS NOT NULL" for ours, other in theirs.items()]
-    condition = F.expr(" AND ".join([*matches, f"({where})"]))
-    renamed = broadcast_if_small(table.withColumnsRenamed(theirs))
-    return rows.join(renamed, condition, how).drop(*theirs.values())
+    table = table.withColumnsRenamed(theirs)
+    if fits_broadcast(table):
+        table, match = F.broadcast(table), "`{0}` = `{1}`"
+    else:
+        match = "`{0}` <=> `{1}` AND `{1}` IS NOT NULL"
+    conditions = [*(match.format(*names) for names in theirs.items()), f"({where})"]
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Rows are picked by aggregation rather than by a window, so each task reduces its
 and a key with a third of all rows sends one row per task across the network.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_tagged(column: str, frames: Mapping[str | bool, DataFrame]) -> DataFrame:
+    """Like ``stack``, with a ``column`` that tells under which tag each row was given."""
+    return stack(rows.withColumn(column, F.lit(tag)) for tag, rows in frames.items())
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` for each ``key``. Rows that tie must be copies."""
     return _pick(rows, key, order, F.max_by)

@@ -80,7 +80,9 @@ def new_versions(
 ) -> DataFrame:
     """A current version from ``day`` for each of ``members``, keyed above all ``stored`` keys."""
     if dimension.key:
-        members = assign_keys(members, dimension.key, dimension.member, stored, dimension.key_slices)
+        members = assign_keys(
+            members, dimension.key, dimension.member, stored, dimension.key_slices
+        )
     return opened(members, dimension, day)
 
 

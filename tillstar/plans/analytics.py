@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.history import day_end_states
 from tillstar.reports import customers, estimates, products, rentals, restatements, trends
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import scratch_folder
@@ -37,7 +36,7 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sale_rental_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product id's sales beside its rentals, and the rental days that cost as much as buying."""
+    """Each product id's sales beside its rentals, and the rental days that match its price."""
     source = Extracts(spark, source_dir)
     return products.sale_rental_comparison(source_facts(source), dimensions.catalogue(source))
 
@@ -79,21 +78,17 @@ def customer_account_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_revenue_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue by the category that products had at the time and the one they have now."""
-    source = Extracts(spark, source_dir)
-    return restatements.category_movements(source_facts(source), dimensions.catalogue_states(source))
+    return restatements.category_movements(Extracts(spark, source_dir))
 
 
 def local_revenue_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly local revenue per store by where customers live now and where they lived then."""
-    source = Extracts(spark, source_dir)
-    states = day_end_states(source["customer_accounts"], ["customerid"], "extracted_at")
-    return restatements.local_revenue_then_and_now(source_facts(source), states)
+    return restatements.local_revenue_then_and_now(Extracts(spark, source_dir))
 
 
 def price_drift_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue at today's prices against revenue at the prices of the day, per vendor and month."""
-    source = Extracts(spark, source_dir)
-    return restatements.price_drift(source_facts(source), dimensions.price_history(source))
+    return restatements.price_drift(Extracts(spark, source_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:

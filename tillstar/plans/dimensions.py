@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.numbering import assign_keys, assign_keys_in_order
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import stack, stack_tagged
 from tillstar.operators.scd import new_versions, validity_from
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions, facts
@@ -25,7 +25,9 @@ def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def calendar_lookup(spark: SparkSession, source_dir: str, day: date = date(2013, 1, 7)) -> DataFrame:
+def calendar_lookup(
+    spark: SparkSession, source_dir: str, day: date = date(2013, 1, 7)
+) -> DataFrame:
     """The calendar row of ``day`` and of every trading date; null where the calendar has none."""
     source = Extracts(spark, source_dir)
     traded = [source[table].select("tdate").dropna() for table in facts.HEADER_TABLES.values()]
@@ -47,7 +49,7 @@ def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both catalogues as one dimension, with vendor and category flattened into it, keyed from 1."""
+    """Both catalogues as one dimension, with vendor and category names, keyed from 1."""
     members = dimensions.products(Extracts(spark, source_dir))
     return new_versions(members, PRODUCT, CALENDAR.first_day)
 
@@ -83,4 +85,4 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = dimensions.catalogue_rows(source).select(*PRODUCT.member).distinct()
     unseen = listed.join(known, list(PRODUCT.member), "left_anti")
     keyed = assign_keys_in_order(unseen, PRODUCT.key, PRODUCT.member, inherited)
-    return stack([known.withColumn("is_new", F.lit(False)), keyed.withColumn("is_new", F.lit(True))])
+    return stack_tagged("is_new", {False: known, True: keyed})

@@ -34,7 +34,7 @@ class DryRun:
         return _loaded(source, self.stamp, tables)
 
     def inherited_warehouse(self, source: Extracts) -> Warehouse:
-        """A temporary warehouse that has taken over ``staged_products`` as its product dimension."""
+        """A temporary warehouse with ``staged_products`` as its product dimension."""
         warehouse = Warehouse.temporary(source.spark)
         adopt(warehouse[DIM_PRODUCT], source["staged_products"], close_of(self.last_load_day))
         return warehouse

@@ -68,9 +68,7 @@ def fact_reprice(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -
 
 def fact_asof_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact with the versions of its customer and product that were valid on its date."""
-    source = Extracts(spark, source_dir)
-    histories = dimensions.customer_history(source), dimensions.product_history(source)
-    return versions_at_trade(facts.source_facts(source), *histories)
+    return versions_at_trade(Extracts(spark, source_dir))
 
 
 def warehouse_initial_load(

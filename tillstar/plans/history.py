@@ -41,12 +41,9 @@ def price_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the history of every sale, daily and weekly price, each beside the one before it."""
     versions = dimensions.price_history(Extracts(spark, source_dir))
     previous = F.lag("price").over(history.timeline(LIST_PRICE)).alias("previous_price")
+    identity = "productid", label("pricetype"), "valid_from"
     table = Table(spark, scratch_folder(spark))
-    table.replace(
-        versions.select(
-            "productid", label("pricetype"), "valid_from", "price", previous, "valid_until", "status"
-        )
-    )
+    table.replace(versions.select(*identity, "price", previous, "valid_until", "status"))
     return table.read()
 
 

@@ -23,7 +23,9 @@ def store_traffic_forecast(
     return forecast_traffic(headers(source), source["retail_stores"], start, days)
 
 
-def customer_segments(spark: SparkSession, source_dir: str, today: date = YEAR_END.day) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source_dir: str, today: date = YEAR_END.day
+) -> DataFrame:
     """Five segments of customers by recency, frequency and revenue; 4 spends the most."""
     return segment_customers(source_facts(Extracts(spark, source_dir)), today)
 
@@ -45,7 +47,7 @@ def product_category_suggestion(
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every customer, ten products that they have neither bought nor rented, likeliest first."""
+    """For every customer, the ten likeliest products that they have not bought or rented."""
     source = Extracts(spark, source_dir)
     return recommendations.recommend(
         recommendations.acquisitions(source),

@@ -25,7 +25,8 @@ delivered AS (
     UNION ALL BY NAME SELECT 'rental_transactions' AS table_name, * FROM rental_transactions
     UNION ALL BY NAME SELECT 'rented_lines' AS table_name, duration FROM rented_lines
     UNION ALL BY NAME
-    SELECT 'sold_lines' AS table_name, noofitems, noofitems::DECIMAL(20, 0) * productprice AS revenue
+    SELECT 'sold_lines' AS table_name, noofitems,
+        noofitems::DECIMAL(20, 0) * productprice AS revenue
     FROM sold_lines LEFT JOIN (FROM catalogue WHERE producttype = 'Sales') USING (productid)
 ),
 cells AS (

@@ -1,7 +1,7 @@
 WITH RECURSIVE signed AS (
     SELECT DISTINCT customerid, trim(customerzip, ' ') AS zip,
-        translate(trim(customername, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS name
+        translate(trim(customername, ' '),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
     FROM customer_accounts
     WHERE zip <> '' AND name <> ''
 ),

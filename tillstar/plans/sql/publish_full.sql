@@ -1,5 +1,6 @@
 SELECT table_name, n AS staged_rows, n AS published_rows,
-    if(holds_revenue, (SELECT coalesce(sum(revenue), 0) FROM facts), NULL)::DECIMAL(28, 2) AS revenue
+    if(holds_revenue, (SELECT coalesce(sum(revenue), 0) FROM facts), NULL)::DECIMAL(28, 2)
+        AS revenue
 FROM (
     SELECT 'dim_calendar' AS table_name, count(*) AS n, false AS holds_revenue FROM calendar
     UNION ALL SELECT 'dim_customer', count(*), false FROM customers

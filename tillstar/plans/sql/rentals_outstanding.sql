@@ -1,4 +1,5 @@
-SELECT storeid, fulldate, count(*) AS lines_out, count(*) FILTER (calendarkey = starts) AS lines_started,
+SELECT storeid, fulldate, count(*) AS lines_out,
+    count(*) FILTER (calendarkey = starts) AS lines_started,
     count(*) FILTER (calendarkey = ends) AS lines_due
 FROM (
     SELECT storeid, tdate - DATE '2012-12-31' AS starts,

@@ -40,8 +40,8 @@ new_product_prices AS (
 -- Each day's last row. The first row of a member is also in force on all days before it.
 customer_days AS (
     SELECT *, extracted_at::DATE AS valid_from,
-        if(valid_from = min(valid_from) OVER (PARTITION BY customerid), DATE '0001-01-01', valid_from)
-            AS in_force_from
+        if(valid_from = min(valid_from) OVER (PARTITION BY customerid),
+            DATE '0001-01-01', valid_from) AS in_force_from
     FROM customer_accounts
     QUALIFY row_number() OVER (PARTITION BY customerid, valid_from ORDER BY extracted_at DESC) = 1
 ),

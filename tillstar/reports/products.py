@@ -48,7 +48,7 @@ def abc_classes(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 
 def sale_rental_comparison(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Units and revenue per product id and source, and the rental days that match its sale price."""
+    """Units and revenue per product id and source, and the rental days that match its price."""
     names = {
         SALE: ("items_sold", "sales_revenue"),
         DAILY_RENTAL: ("days_rented", "daily_revenue"),

@@ -1,52 +1,56 @@
-"""Revenue as it was at the time, set against revenue as today's members and prices report it.
-
-``states`` arguments hold one row per member and ``valid_from``, as ``day_end_states`` gives them.
-"""
+"""Facts under their members and prices as they were at the time, set against those of today."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total, total_if
 from tillstar.operators.joins import lookup_as_of
+from tillstar.sources.extracts import Extracts
+from tillstar.star import dimensions
 from tillstar.star.dimensions import CUSTOMER, PRODUCT
-from tillstar.star.facts import LINE_ID, with_historic_revenue
+from tillstar.star.facts import LINE_ID, source_facts, with_historic_revenue
 from tillstar.star.summaries import is_local
 
 
-def versions_at_trade(
-    facts: DataFrame, customer_history: DataFrame, product_history: DataFrame
-) -> DataFrame:
+def versions_at_trade(source: Extracts) -> DataFrame:
     """Each fact with the customer version and the product version valid on its date."""
-    customers = customer_history.selectExpr(
-        *CUSTOMER.member, "valid_from", "version AS customer_version", "customerzip"
+    customers = dimensions.customer_history(source).selectExpr(
+        *CUSTOMER.member, "valid_from", "version AS customer_version", "customerzip AS zip_then"
     )
-    products = product_history.selectExpr(
-        *PRODUCT.member, "valid_from", "version AS product_version", "categoryid"
+    products = dimensions.product_history(source).selectExpr(
+        *PRODUCT.member, "valid_from", "version AS product_version", "categoryid AS category_then"
     )
-    identity = [*LINE_ID, "tdate", "customerid"]
-    linked = facts.select(*identity, "producttype")
-    linked = lookup_as_of(linked, customers, CUSTOMER.member, "tdate")
-    linked = lookup_as_of(linked, products, PRODUCT.member, "tdate")
-    return linked.select(
-        *identity, "customer_version", "customerzip", "product_version", "categoryid"
+    facts = source_facts(source, customers_then=customers)
+    return lookup_as_of(facts, products, PRODUCT.member, "tdate").selectExpr(
+        *LINE_ID,
+        "tdate",
+        "customerid",
+        "customer_version",
+        "zip_then AS customerzip",
+        "product_version",
+        "category_then AS categoryid",
     )
 
 
-def category_movements(facts: DataFrame, product_states: DataFrame) -> DataFrame:
+def category_movements(source: Extracts) -> DataFrame:
     """Monthly lines and revenue by the product's category at the time and its category now."""
-    then = product_states.selectExpr(*PRODUCT.member, "valid_from", "categoryid AS category_then")
+    then = dimensions.catalogue_states(source).selectExpr(
+        *PRODUCT.member, "valid_from", "categoryid AS category_then"
+    )
     return (
-        lookup_as_of(facts, then, PRODUCT.member, "tdate")
+        lookup_as_of(source_facts(source), then, PRODUCT.member, "tdate")
         .groupBy("month_year", "category_then", F.col("categoryid").alias("category_now"))
         .agg(F.count("*").alias("line_count"), total("revenue").alias("revenue"))
     )
 
 
-def local_revenue_then_and_now(facts: DataFrame, customer_states: DataFrame) -> DataFrame:
+def local_revenue_then_and_now(source: Extracts) -> DataFrame:
     """Each store's monthly local revenue by customers' present zips and by those at the time."""
-    then = customer_states.selectExpr(*CUSTOMER.member, "valid_from", "customerzip AS zip_then")
+    then = dimensions.customer_states(source).selectExpr(
+        *CUSTOMER.member, "valid_from", "customerzip AS zip_then"
+    )
     return (
-        lookup_as_of(facts, then, CUSTOMER.member, "tdate")
+        source_facts(source, customers_then=then)
         .groupBy("storeid", "month_year")
         .agg(
             total("revenue").alias("total_revenue"),
@@ -56,10 +60,10 @@ def local_revenue_then_and_now(facts: DataFrame, customer_states: DataFrame) ->
     )
 
 
-def price_drift(facts: DataFrame, price_history: DataFrame) -> DataFrame:
+def price_drift(source: Extracts) -> DataFrame:
     """Revenue as loaded against revenue at the prices of the day, per vendor, month and source."""
     return (
-        with_historic_revenue(facts, price_history)
+        with_historic_revenue(source_facts(source), dimensions.price_history(source))
         .groupBy("vendorid", "month_year", "revenue_source")
         .agg(
             total("revenue").alias("loaded_revenue"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.audits import ForeignKey, column_violations, key_violations, orphans
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import stack, stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions
 from tillstar.star.labels import SALES
@@ -57,10 +57,8 @@ MAX_LINE_REVENUE = Decimal("9999999.99")
 
 def primary_key_faults(source: Extracts) -> DataFrame:
     """Key values that are repeated or incomplete in the rows as delivered."""
-    faults = stack(
-        key_violations(source[table], key).withColumn("table_name", F.lit(table))
-        for table, key in PRIMARY_KEYS.items()
-    )
+    by_table = {table: key_violations(source[table], key) for table, key in PRIMARY_KEYS.items()}
+    faults = stack_tagged("table_name", by_table)
     return faults.select("table_name", "key_1", "key_2", "key_3", "row_count", "has_null")
 
 

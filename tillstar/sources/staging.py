@@ -9,7 +9,7 @@ Every change goes through three steps, each of which is atomic and can be repeat
    flagging costs the same for ten rows as for ten billion.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
-from tillstar.sources.tables import Notes, Table
+from tillstar.sources.tables import Notes, Partitions, Table
 
 AUDIT_COLUMNS = ("load_id", "load_ts")
 
@@ -60,6 +60,11 @@ class StagedTable:
         """The ``load_id`` of the latest load that did more than add rows."""
         return self.staging.notes.get("last_rewrite", 0)
 
+    @property
+    def last_rebuild(self) -> int:
+        """The ``load_id`` of the latest load that replaced all rows."""
+        return self.staging.notes.get("last_rebuild", 0)
+
     @property
     def latest_stamp(self) -> datetime:
         """The latest load stamp."""
@@ -75,7 +80,7 @@ class StagedTable:
         settled = max(self.last_rewrite, self.staging.notes.get("flagged_load", 0))
         return self.last_load > settled and self.latest_stamp == stamp
 
-    def staged(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
+    def staged(self, partitions: Partitions | None = None, after: int = 0) -> DataFrame:
         """Staged rows without audit columns, optionally of some partitions or of later loads."""
         return self._loads(partitions, after).drop(*AUDIT_COLUMNS)
 
@@ -110,6 +115,28 @@ class StagedTable:
         progress = {**self._progress(load, stamp), "last_rewrite": load, **(notes or {})}
         self.staging.upsert(_stamped(rows, load, stamp), self.spec.key, progress)
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        sums: Sequence[str],
+        partitions: Partitions,
+        stamp: datetime,
+        notes: Notes | None = None,
+    ) -> None:
+        """Add the ``sums`` of ``rows``, which lie in ``partitions``, to the rows with their key."""
+        load = self.staging.version + 1
+        progress = {**self._progress(load, stamp), "last_rewrite": load, **(notes or {})}
+        merged = (
+            self.staging.read(partitions)
+            .unionByName(_stamped(rows, load, stamp))
+            .groupBy(*[name for name in rows.columns if name not in sums])
+            .agg(
+                *[F.sum(name).alias(name) for name in sums],
+                *[F.max_by(name, "load_id").alias(name) for name in AUDIT_COLUMNS],
+            )
+        )
+        self.staging.replace(merged, progress, partitions)
+
     def rewind(self, days: int) -> None:
         """Move the stamps of all staged rows back by ``days``, without rewriting them."""
         notes = self.staging.notes
@@ -119,17 +146,18 @@ class StagedTable:
 
     def publish(self) -> None:
         """Bring the warehouse level with staging by sending it the loads that it lacks."""
-        staged, published = self.staging.notes, self._published_load()
-        if staged.get("last_load", 0) <= published:
-            return
-        notes = {"published_load": staged["last_load"]}
-        pending = self.staged(after=published)
-        if staged.get("last_rebuild", 0) > published:
-            self.warehouse.replace(pending, notes, regroup=False)
-        elif staged.get("last_rewrite", 0) > published:
-            self.warehouse.upsert(pending, self.spec.key, notes)
-        else:
-            self.warehouse.append(pending, notes, regroup=False)
+        published = self._published_load()
+        notes = {"published_load": self.last_load}
+        if self.last_rebuild > published:
+            self.warehouse.replace(self.staged(), notes, regroup=False)
+        elif self.last_rewrite > published and self.spec.partition:
+            # Staging has merged these partitions already, so copying them saves doing it again.
+            changed = self.staging.partitions(after=published)
+            self.warehouse.replace(self.staged(changed), notes, changed, regroup=False)
+        elif self.last_rewrite > published:
+            self.warehouse.upsert(self.staged(after=published), self.spec.key, notes)
+        elif self.last_load > published:
+            self.warehouse.append(self.staged(after=published), notes, regroup=False)
 
     def flag_loaded(self) -> None:
         """Flag as loaded the staged rows that the warehouse holds, and no others."""
@@ -149,7 +177,7 @@ class StagedTable:
         latest = max(stamp.isoformat(), self.staging.notes.get("latest_stamp", ""))
         return {"last_load": load, "latest_stamp": latest}
 
-    def _loads(self, partitions: Collection[str] | None, after: int) -> DataFrame:
+    def _loads(self, partitions: Partitions | None, after: int) -> DataFrame:
         # A load is numbered by the staging version that wrote it, so older files can be skipped.
         rows = self.staging.read(partitions, after)
         return rows.where(F.col("load_id") > after) if after else rows

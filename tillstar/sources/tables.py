@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillstar.sources import files
 
 Notes = Mapping[str, Any]
+Partitions = Collection[str | None]
 
 
 class _Folder(NamedTuple):
@@ -40,8 +41,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def partition_values(rows: DataFrame, column: str) -> set[str]:
+def partition_values(rows: DataFrame, column: str | None) -> set[str | None]:
     """The partitions that ``rows`` fall in. There are few by design, such as calendar months."""
+    if column is None:
+        return {None}
     return {str(value) for (value,) in rows.select(column).distinct().collect()}
 
 
@@ -85,11 +88,14 @@ class Table:
         latest = self._latest()
         return self._any_rows(latest.folders, latest.schema)
 
-    def partitions(self) -> set[str]:
-        """The partition values that hold rows."""
-        return {folder.partition for folder in self._latest().folders} - {None}
+    def partitions(self, after: int = 0) -> set[str | None]:
+        """The partitions in use, optionally only those written to after a version.
 
-    def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
+        A table without partitions has the single partition ``None``.
+        """
+        return {folder.partition for folder in self._latest().folders if folder.version > after}
+
+    def read(self, partitions: Partitions | None = None, after: int = 0) -> DataFrame:
         """The rows, optionally only of some partitions or of files written after a version."""
         latest = self._latest()
         if latest.schema is None:
@@ -101,14 +107,24 @@ class Table:
         ]
         return self._scan(chosen, latest.schema)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, regroup: bool = True) -> None:
-        """Make ``rows`` the whole table.
+    def replace(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        partitions: Partitions | None = None,
+        regroup: bool = True,
+    ) -> None:
+        """Make ``rows`` the whole table, or all that some of its ``partitions`` hold.
 
         ``regroup=False`` saves the shuffle that gathers each partition into few files; it suits
         rows that come straight from a table with the same partitions.
         """
         base = self._latest()
-        self._commit(base, rows.schema, self._write(base, rows, regroup), notes)
+        kept = []
+        if partitions is not None:
+            rows = self._conform(base, rows)
+            kept = [folder for folder in base.folders if folder.partition not in partitions]
+        self._commit(base, rows.schema, kept + self._write(base, rows, regroup), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None, regroup: bool = True) -> None:
         """Add ``rows``. If there are none, an existing table and its notes stay as they are."""
@@ -131,15 +147,13 @@ class Table:
         fall in are read and rewritten, so a key must never move between partitions. ``rows`` is
         evaluated more than once and should be materialized if it is costly.
         """
-        base = self._latest()
-        rows = self._conform(base, rows)
         kept = rows if keep is None else rows.where(keep)
-        if not base.folders:
+        if not self.exists():
             self.replace(kept, notes)
             return
-        touched = partition_values(rows, self.partition) if self.partition else {None}
+        touched = partition_values(rows, self.partition)
         others = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-        self._swap(base, touched, kept.unionByName(others), notes)
+        self.replace(others.unionByName(kept), notes, touched)
 
     def annotate(self, notes: Notes) -> None:
         """Record ``notes`` without touching any row."""
@@ -147,12 +161,11 @@ class Table:
         self._commit(base, base.schema, base.folders, notes)
 
     def compact(self, max_folders: int = 8) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
-        base = self._latest()
-        spread = Counter(folder.partition for folder in base.folders)
+        """Rewrite each partition that appends have spread over more than ``max_folders``."""
+        spread = Counter(folder.partition for folder in self._latest().folders)
         crowded = {partition for partition, count in spread.items() if count > max_folders}
         if crowded:
-            self._swap(base, crowded, self.read(crowded), None)
+            self.replace(self.read(crowded), partitions=crowded)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need.
@@ -167,12 +180,6 @@ class Table:
             unused += [name] if used.isdisjoint(inside) else sorted(set(inside) - used)
         return [f"{data}/{path}" for path in unused]
 
-    def _swap(
-        self, base: _Version, partitions: Collection[str], rows: DataFrame, notes: Notes | None
-    ) -> None:
-        untouched = [folder for folder in base.folders if folder.partition not in partitions]
-        self._commit(base, base.schema, untouched + self._write(base, rows, regroup=True), notes)
-
     def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)

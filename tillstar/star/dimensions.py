@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.history import build_history, day_end_states
 from tillstar.operators.numbering import assign_keys
-from tillstar.operators.rows import latest, stack
+from tillstar.operators.rows import latest, stack_tagged
 from tillstar.operators.scd import Dimension
 from tillstar.sources.extracts import Extracts
 from tillstar.star.labels import RENTAL, REVENUE_KINDS, SALES, label
@@ -39,7 +39,7 @@ def stores(source: Extracts) -> DataFrame:
 
 def catalogue_rows(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
     """Every extracted row of the catalogues, tagged with its ``producttype``."""
-    return stack(source[CATALOGUES[name]].withColumn("producttype", F.lit(name)) for name in types)
+    return stack_tagged("producttype", {name: source[CATALOGUES[name]] for name in types})
 
 
 def catalogue(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
@@ -76,14 +76,19 @@ def prices(keyed_products: DataFrame) -> DataFrame:
 
 
 def shrink(dimension: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """A coarser dimension: the distinct values of a few code ``columns``, keyed from 1."""
-    return assign_keys(dimension.select(*columns).distinct(), key, columns, slices=1)
+    """A coarser dimension: the distinct values of some ``columns``, keyed from 1."""
+    return assign_keys(dimension.select(*columns).distinct(), key, columns)
+
+
+def customer_states(source: Extracts) -> DataFrame:
+    """Each customer's last row of each extract day, which is its ``valid_from``."""
+    rows = source["customer_accounts"]
+    return day_end_states(rows, CUSTOMER.member, "extracted_at").drop("extracted_at")
 
 
 def customer_history(source: Extracts) -> DataFrame:
     """Every version of every customer, as nightly refreshes would have recorded them."""
-    states = day_end_states(source["customer_accounts"], CUSTOMER.member, "extracted_at")
-    return build_history(states.drop("extracted_at"), CUSTOMER)
+    return build_history(customer_states(source), CUSTOMER)
 
 
 def catalogue_states(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
 from tillstar.operators.joins import lookup, lookup_as_of
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions
 from tillstar.star.calendar import CALENDAR, Calendar
@@ -39,10 +39,8 @@ def distinct_headers(rows: DataFrame) -> DataFrame:
 
 def headers(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
     """The distinct sale and rental headers, told apart by ``producttype``."""
-    return stack(
-        distinct_headers(source[HEADER_TABLES[name]]).withColumn("producttype", F.lit(name))
-        for name in types
-    )
+    tables = {name: distinct_headers(source[HEADER_TABLES[name]]) for name in types}
+    return stack_tagged("producttype", tables)
 
 
 def conform_lines(sold: DataFrame, rented: DataFrame) -> DataFrame:
@@ -68,10 +66,11 @@ def lines_of_any_type(source: Extracts) -> DataFrame:
     """Every distinct line, whatever its ``rentaltype``, told apart by ``producttype``."""
     sold = source["sold_lines"].dropDuplicates(["tid", "productid"])
     rented = source["rented_lines"].dropDuplicates(["tid", "productid", "rentaltype"])
-    return stack(
-        rows.withColumnRenamed(units, "units").withColumn("producttype", F.lit(producttype))
-        for rows, units, producttype in [(sold, "noofitems", SALES), (rented, "duration", RENTAL)]
-    )
+    tables = {
+        SALES: sold.withColumnRenamed("noofitems", "units"),
+        RENTAL: rented.withColumnRenamed("duration", "units"),
+    }
+    return stack_tagged("producttype", tables)
 
 
 def dated(headers: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -103,10 +102,18 @@ def build_facts(lines: DataFrame, transactions: DataFrame, products: DataFrame)
     return revenue_lines(lines, transactions, products).where("revenue IS NOT NULL")
 
 
-def source_facts(source: Extracts, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The facts straight from the extracts, with business ids and today's attributes."""
+def source_facts(
+    source: Extracts, calendar: Calendar = CALENDAR, customers_then: DataFrame | None = None
+) -> DataFrame:
+    """The facts straight from the extracts, with business ids and today's attributes.
+
+    ``customers_then`` has further columns by ``customerid`` and ``valid_from``, to be added as of
+    each fact's date. Doing that here, on the headers, is cheaper than on the finished facts.
+    """
     customers, stores = dimensions.customers(source), dimensions.stores(source)
     known = transactions(headers(source), customers, stores, calendar)
+    if customers_then is not None:
+        known = lookup_as_of(known, customers_then, ["customerid"], "tdate")
     return build_facts(lines(source), known, dimensions.products(source))
 
 

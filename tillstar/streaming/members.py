@@ -5,10 +5,9 @@ the same for the life of a folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators.history import build_history, day_end_states
-from tillstar.operators.rows import latest, stack
+from tillstar.operators.rows import latest, stack_tagged
 from tillstar.operators.scd import VALIDITY
 from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table, partition_values
@@ -61,9 +60,8 @@ class CurrentPrices:
 
     def run(self, sale_products: DataFrame, rental_products: DataFrame, progress: Progress) -> None:
         """Consume the streams of the two catalogues."""
-        catalogues = {SALES: sale_products, RENTAL: rental_products}
-        tagged = [rows.withColumn("producttype", F.lit(name)) for name, rows in catalogues.items()]
-        prices = offers(stack(tagged)).select("productid", label("pricetype"), "price", "extracted_at")
+        listed = stack_tagged("producttype", {SALES: sale_products, RENTAL: rental_products})
+        prices = offers(listed).select("productid", label("pricetype"), "price", "extracted_at")
         progress.run(prices, self.merge)
 
     def merge(self, batch: DataFrame) -> None:
@@ -74,7 +72,8 @@ class CurrentPrices:
             stored = self.table.read().selectExpr(*key, "extracted_at AS stored_at")
             newest = newest.join(stored, key, "left")
             newest = newest.where("stored_at IS NULL OR extracted_at > stored_at").drop("stored_at")
-        with materialized(newest.withColumn("bucket", hash_bucket("productid", self.buckets))) as rows:
+        bucketed = newest.withColumn("bucket", hash_bucket("productid", self.buckets))
+        with materialized(bucketed) as rows:
             self.table.upsert(rows, key)
 
     def prices(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
 from tillstar.operators.joins import lookup, not_yet_stored
-from tillstar.operators.rows import stack
+from tillstar.operators.rows import stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table, partition_values
@@ -32,8 +32,7 @@ class LineMatcher:
 
     def run(self, headers: DataFrame, lines: DataFrame, progress: Progress) -> None:
         """Consume the two streams."""
-        both = [headers.withColumn("is_line", F.lit(False)), lines.withColumn("is_line", F.lit(True))]
-        progress.run(stack(both), self.merge)
+        progress.run(stack_tagged("is_line", {False: headers, True: lines}), self.merge)
 
     def merge(self, batch: DataFrame) -> None:
         """Remember the batch's headers, write the lines that now have one, and hold back the rest.
@@ -59,9 +58,8 @@ class LineMatcher:
 
     def lines(self) -> DataFrame:
         """Every distinct line so far; ``matched`` tells whether its header has come."""
-        paired = self.matched.read().withColumn("matched", F.lit(True))
-        waiting = self.waiting.read().withColumn("matched", F.lit(False))
-        return stack([paired, waiting]).select(
+        both = stack_tagged("matched", {True: self.matched.read(), False: self.waiting.read()})
+        return both.select(
             *_LINE_KEY, "noofitems", "matched", "customerid", "storeid", "tdate", "complete_at"
         )
 
