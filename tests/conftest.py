@@ -1,6 +1,7 @@
 """Fixtures: a Spark session, sources of every kind and an empty warehouse."""
 
 import os
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
@@ -57,15 +58,30 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "staging"), str(tmp_path / "warehouse"))
 
 
+@contextmanager
+def _changed(spark, values):
+    original = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    original = {}
-
-    def change(values):
-        for name, value in values.items():
-            original.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    change(dict(original))
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(_changed(spark, values))
+
+
+@pytest.fixture(scope="module")
+def few_rows(spark):
+    """Settings for jobs on a dozen rows, where replanning and compiling take most of the time."""
+    plain = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with _changed(spark, plain):
+        yield

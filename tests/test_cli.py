@@ -7,6 +7,8 @@ import pytest
 from tests.small_chain import RUN_DAY
 from tillstar import cli
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 @pytest.fixture
 def command(spark, warehouse):

@@ -17,6 +17,8 @@ from tillstar.sources.extracts import Extracts, SchemaMismatch
 from tillstar.star import facts, layout, summaries
 from tillstar.star.calendar import Calendar
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 def _load(source, folder, tables):
     folders = str(folder / "staging"), str(folder / "warehouse")

@@ -15,6 +15,8 @@ from tillstar.star.dimensions import PRODUCT
 from tillstar.star.labels import RENTAL, SALES
 from tillstar.star.layout import DIM_PRODUCT
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 RUN = datetime(2024, 12, 31, 23, 59, 59)
 ORIGIN = date(2013, 1, 1)
 

@@ -18,6 +18,8 @@ from tillstar.jobs.summaries import SUMMARIES, refresh_summaries
 from tillstar.star import layout
 from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT, FACT
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 ORIGIN, OPEN = date(2013, 1, 1), date(2030, 1, 1)
 DAY = timedelta(days=1)
 

@@ -16,6 +16,8 @@ from tillstar.streaming.facts import ingest_facts
 from tillstar.streaming.members import CurrentPrices, CustomerHistory
 from tillstar.streaming.sales import HighValueSales, LineMatcher
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 class Inbox:
     """A folder to which a test delivers files."""

@@ -15,6 +15,8 @@ from tillstar.sources.scratch import materialized, scratch_folder
 from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.sources.tables import Table
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 MONDAY, TUESDAY = datetime(2024, 6, 3, 23), datetime(2024, 6, 4, 23)
 
 

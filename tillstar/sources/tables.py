@@ -68,6 +68,7 @@ class Table:
         self.partition = partition
         self.sort_by = sort_by
         self._seen = _Version(0, None, [], {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def version(self) -> int:
@@ -184,8 +185,13 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         data = f"{self.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*[f"{data}/{folder.path}" for folder in folders]).select(schema.names)
+        paths = tuple(f"{data}/{folder.path}" for folder in folders)
+        # Folders never change once written, so their files need to be listed only once.
+        rows = self._scans.get(paths)
+        if rows is None:
+            reader = self.spark.read.schema(schema).option("basePath", data)
+            rows = self._scans[paths] = reader.parquet(*paths).to(schema.toNullable())
+        return rows
 
     def _any_rows(self, folders: list[_Folder], schema: StructType) -> bool:
         # A partition's folder exists only if it has rows; an unpartitioned write always makes one.
@@ -234,6 +240,7 @@ class Table:
             else:
                 step //= 2
         if number > self._seen.number:
+            self._scans = {}
             content = json.loads(files.read_text(self.spark, self._version_file(number)))
             folders = [_Folder(**entry) for entry in content["folders"]]
             self._seen = _Version(
