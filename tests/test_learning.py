@@ -156,13 +156,13 @@ def test_suggested_categories_are_as_good_as_the_purest_word(spark, sample_dir):
     assert ours >= rule - 0.05
 
 
-def test_recommendations_beat_popularity_on_later_trade(spark, sample_dir):
-    source = Extracts(spark, sample_dir)
+def test_recommendations_beat_popularity_on_later_trade(spark, large_sample_dir):
+    source = Extracts(spark, large_sample_dir)
     acquired = recommendations.acquisitions(source)
     past = acquired.where("tdate < '2024-07-01'")
     later = set(rows(acquired.where("tdate >= '2024-07-01'"), "customerid", "productid"))
-    shelved = recommendations.shelved_products(source)
-    advice = recommendations.recommend(past, dimensions.customers(source), shelved)
+    listed = recommendations.listed_products(source)
+    advice = recommendations.recommend(past, dimensions.customers(source), listed)
     advised = set(rows(advice, "customerid", "productid"))
 
     had = set(rows(past, "customerid", "productid"))
@@ -170,13 +170,13 @@ def test_recommendations_beat_popularity_on_later_trade(spark, sample_dir):
     assert set(customers.values()) == {10} and not advised & had
     assert len(customers) == dimensions.customers(source).count()
 
-    popular = [product for product, _ in Counter(p for _, p in sorted(had)).most_common(200)]
+    popular = [product for product, _ in Counter(p for _, p in sorted(had)).most_common(100)]
     baseline = {
         pair
         for customer in customers
         for pair in [(customer, p) for p in popular if (customer, p) not in had][:10]
     }
-    assert len(advised & later) > len(baseline & later)
+    assert len(advised & later) > 1.05 * len(baseline & later)
 
 
 def test_recommendations_are_the_exact_best_by_the_model(spark, awkward_dir):
@@ -184,7 +184,7 @@ def test_recommendations_are_the_exact_best_by_the_model(spark, awkward_dir):
     inputs = (
         recommendations.acquisitions(source),
         dimensions.customers(source),
-        recommendations.shelved_products(source),
+        recommendations.listed_products(source),
     )
     every_product = recommendations.recommend(*inputs, count=1000)
     had = inputs[0].join(inputs[1], "customerid").join(inputs[2], "productid").count()

@@ -1,37 +1,41 @@
 """What each customer is likely to want next.
 
-The chance that a customer's next new product is ``p`` is modelled as
-
-    P(category of p | customer) x P(p | its category)
-
-Tastes follow a Dirichlet-multinomial: a customer's own mix of categories is blended with the
-chain's, at a strength fitted to how consistent customers turn out to be. Unlike with matrix
-factorisation, the best products can be found exactly without scoring every customer against
-every product, because within a category all customers rank products alike.
+Customers are grouped into audiences by their favourite category, and the model learns from sales
+and rentals what each audience goes on to acquire, in any category. A customer is offered what
+their audience wants most, and after that what everyone does. Unlike with matrix factorisation,
+the best products are found exactly without scoring every customer against every product, because
+all customers of an audience share one ranking.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.numbering import running_totals
+from tillstar.operators.rows import earliest, latest, stack
 from tillstar.sources.extracts import Extracts
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_all
 from tillstar.star import dimensions, facts
 from tillstar.star.labels import label
 
-# A shelf lists products by falling popularity. There is one per category and one of everything.
-_EVERYTHING = "everything"
+# Categories, and the audiences that favour them, are numbered from 1.
+_UNCATEGORISED = 0
+_EVERYONE = -1
 
-# Shelf positions are generated in runs of this length, so that no task generates a whole shelf.
+# An audience is taken to have acquired this many more products, in everyone's proportions.
+_PRIOR = 200
+
+# Places in a ranking are generated in runs of this length, so that no task generates them all.
 _RUN = 1024
 
 
-def shelved_products(source: Extracts) -> DataFrame:
-    """Every ``productid`` with its category's ``shelf``; the sale catalogue's, if in both."""
-    category = F.max_by("categoryid", F.when(F.isnotnull("categoryid"), F.col("producttype")))
-    shelf = F.concat_ws(":", F.lit("category"), category)
-    return dimensions.catalogue(source).groupBy("productid").agg(shelf.alias("shelf"))
+def listed_products(source: Extracts) -> DataFrame:
+    """Every ``productid`` with its ``category`` number; the sale catalogue's, if it is in both."""
+    number = F.row_number().over(Window.orderBy("categoryid")).alias("category")
+    categories = source["product_categories"].select("categoryid", number)
+    products = latest(dimensions.catalogue(source), ["productid"], "producttype")
+    numbered = lookup(products, categories, ["categoryid"], "left")
+    return numbered.select("productid", "category").fillna(_UNCATEGORISED)
 
 
 def acquisitions(source: Extracts) -> DataFrame:
@@ -47,90 +51,102 @@ def acquisitions(source: Extracts) -> DataFrame:
 def recommend(
     acquired: DataFrame, customers: DataFrame, products: DataFrame, count: int = 10
 ) -> DataFrame:
-    """For every customer, the ``count`` likeliest ``shelved_products`` that they have not had.
+    """For every customer, the ``count`` likeliest ``listed_products`` that they have not had.
 
-    ``place`` runs from 1 and ``score`` is the modelled chance. A customer without any history
-    gets the most popular products.
+    ``place`` runs from 1. ``score`` is the product's share of what is acquired by the customer's
+    audience if ``personal``, and otherwise, as for a customer without history, by everyone.
     """
-    customers = customers.select("customerid")
+    customers, products = materialize_all(customers.select("customerid"), products)
     had = lookup(lookup(acquired, customers, ["customerid"]), products, ["productid"])
-    had = materialize(had.select("customerid", "productid", "shelf"))
-    mixes = had.groupBy("customerid", "shelf").agg(F.count("*").alias("had"))
-    strength = _prior_strength(mixes)
-    positions = materialize(_shelf_positions(had, products))
-    shelves = positions.groupBy("shelf").agg(
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-        F.sum("popularity").alias("shelf_popularity"),
+    had = materialize(had.select("customerid", "productid", "category"))
+    tastes = materialize(_tastes(had))
+
+    favourites = tastes.groupBy("customerid").agg(
+        F.max("liking")["category"].alias("audience"), F.sum("had").alias("history")
     )
-    everything = F.col("shelf") == _EVERYTHING
-    all_popularity = shelves.where(everything).select("shelf_popularity").scalar()
-
-    # The best products of a category that the customer knows lie at the head of its shelf, and
-    # the best of all other categories at the head of the shelf of everything. Reading as many
-    # further as the customer has had from a shelf is certain to leave ``count`` new ones.
-    histories = mixes.groupBy("customerid").agg(F.sum("had").alias("history"))
-    histories = customers.join(histories, "customerid", "left").fillna(0)
-    overall = histories.withColumns({"shelf": F.lit(_EVERYTHING), "had": F.col("history")})
-    own_taste = F.when(everything, 0).otherwise(F.expr("had / shelf_popularity"))
-    taste = (own_taste + strength / all_popularity) / (F.col("history") + strength)
-    heads = lookup(mixes.join(histories, "customerid").unionByName(overall), shelves, ["shelf"])
-    heads = heads.withColumns({"taste": taste, "enough": F.expr(f"first + had + {count - 1}")})
-    best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "productid")
+    members = customers.join(favourites, "customerid", "left").fillna({"history": 0})
+    best_first = Window.partitionBy("customerid").orderBy("position")
     return (
-        _scored_candidates(heads, positions.drop("shelf"))
+        _candidates(members, materialize(_rankings(had, tastes, products)), count)
         .join(had, ["customerid", "productid"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
-        .select("customerid", "place", "productid", "score")
+        .select("customerid", "place", "productid", "score", "personal")
     )
 
 
-def _scored_candidates(heads: DataFrame, positions: DataFrame) -> DataFrame:
-    """Score the products from ``first`` to ``enough`` on each of a customer's shelves.
+def _tastes(had: DataFrame) -> DataFrame:
+    """Each customer's ``liking`` of their categories, which is weighed against category size.
 
-    Any one such stretch fills the customer's list, so what scores below its end is ruled out.
+    ``audience`` is the favourite that the customer would have with one product fewer from the
+    category. Learning under that keeps a product from predicting itself.
     """
-    ends = positions.selectExpr("position AS enough", "popularity AS end_popularity")
-    end_score = F.expr("IF(enough <= last, taste * end_popularity, 0)")
-    stretches = (
-        lookup(heads, ends, ["enough"], "left")
-        .withColumn("cutoff", F.max(end_score).over(Window.partitionBy("customerid")))
-        .selectExpr("customerid", "taste", "cutoff", "first", "least(last, enough) AS last")
-        .withColumn("run", F.expr(f"explode(sequence(first, last, {_RUN}))"))
-        .hint("rebalance")
-        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
-    )
+
+    def liking(products: str) -> Column:
+        strength = f"({products}) / sqrt(size) AS strength"
+        return F.expr(f"IF({products} > 0, struct({strength}, category), NULL)")
+
+    sizes = had.groupBy("category").agg(F.count("*").alias("size"))
+    mixes = had.groupBy("customerid", "category").agg(F.count("*").alias("had"))
+    categories = Window.partitionBy("customerid").orderBy("category")
+    others = [
+        F.max("liking").over(categories.rowsBetween(*side))
+        for side in ((Window.unboundedPreceding, -1), (1, Window.unboundedFollowing))
+    ]
+    # There is one size per row of the category code table, and one for the uncategorised.
     return (
-        lookup(stretches, positions, ["position"], where="taste * popularity >= cutoff")
-        .groupBy("customerid", "productid")
-        .agg(F.max(F.expr("taste * popularity")).alias("score"))
+        mixes.join(F.broadcast(sizes), "category")
+        .withColumn("liking", liking("had"))
+        .withColumn("audience", F.greatest(liking("had - 1"), *others)["category"])
     )
 
 
-def _shelf_positions(had: DataFrame, products: DataFrame) -> DataFrame:
-    """All shelves laid end to end. A product that nobody has had counts as if one customer had."""
+def _rankings(had: DataFrame, tastes: DataFrame, products: DataFrame) -> DataFrame:
+    """All audiences' products by falling ``score``, at consecutive positions; everyone's last."""
     owners = had.groupBy("productid").agg(F.count("*").alias("owners"))
-    shelved = products.join(owners, "productid", "left").select(
-        "productid",
-        F.explode(F.array("shelf", F.lit(_EVERYTHING))).alias("shelf"),
-        F.expr("1 + coalesce(owners, 0) AS popularity"),
+    acquired = had.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
+    overall = products.join(owners, "productid", "left").select(
+        "productid", (F.zeroifnull("owners") / acquired).alias("share")
+    )
+    audiences = tastes.where("audience IS NOT NULL")
+    volumes = audiences.groupBy("audience").agg(F.sum("had").alias("volume"))
+    wanted = (
+        lookup(had, audiences, ["customerid", "category"])
+        .groupBy("productid", "audience")
+        .count()
+        .join(overall, "productid")
+        .join(F.broadcast(volumes), "audience")
     )
-    order = ["shelf", F.desc("popularity"), "productid"]
-    return running_totals(shelved, order, {"position": F.lit(1)})
+    score = f"(count + {_PRIOR} * share) / (volume + {_PRIOR}) AS score"
+    scored = [
+        wanted.selectExpr("audience", "productid", score),
+        overall.selectExpr(f"{_EVERYONE} AS audience", "productid", "share AS score"),
+    ]
+    order = [F.desc("audience"), F.desc("score"), "productid"]
+    return running_totals(materialize(stack(scored)), order, {"position": F.lit(1)})
 
 
-def _prior_strength(mixes: DataFrame) -> float:
-    """How many products of the chain's mix to blend into a customer's own.
+def _candidates(members: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The head of each customer's ranking, and of everyone's too if theirs is too short.
 
-    Fitted by the method of moments, from how much likelier two products of one customer are to
-    share a category than two products of different customers.
+    Reading as many places further as the customer has had products is sure to leave ``count``.
     """
-    alike = "try_divide(sum(double(had) * (had - 1)), double(sum(had)) * (sum(had) - 1))"
-    per_customer = mixes.groupBy("customerid").agg(F.expr(f"{alike} AS alike"))
-    per_shelf = mixes.groupBy("shelf").agg(F.sum("had").alias("had"))
-    within, between = per_customer.agg(F.avg("alike"), per_shelf.selectExpr(alike).scalar()).first()
-    if within is None or between is None or between >= 1:
-        return 1.0
-    consistency = min(max((within - between) / (1 - between), 0.001), 0.999)
-    return round(1 / consistency - 1, 3)
+    extents = rankings.groupBy("audience").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    end = F.expr(f"first + history + {count - 1}")
+    own = members.join(F.broadcast(extents), "audience", "left")
+    needed = F.when(end <= F.col("last"), F.array("audience"))
+    needed = needed.otherwise(F.array("audience", F.lit(_EVERYONE)))
+    heads = (
+        own.select("customerid", "history", F.explode(needed).alias("audience"))
+        .join(F.broadcast(extents), "audience")
+        .withColumn("last", F.least("last", end))
+        .selectExpr("customerid", "last", f"explode(sequence(first, last, {_RUN})) AS run")
+        .hint("rebalance")
+        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
+    )
+    offered = lookup(heads, rankings, ["position"]).selectExpr(
+        "customerid", "productid", "position", "score", f"audience != {_EVERYONE} AS personal"
+    )
+    return earliest(offered, ["customerid", "productid"], "position")

@@ -75,33 +75,29 @@ def _pairs_with_large_baskets(
 
 
 def _within_small_baskets(members: DataFrame) -> DataFrame:
-    """The meetings (``a``, ``b``) in baskets that are known to fit one block."""
-    return (
-        members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "spare"))).alias("block"))
-        .selectExpr("block", "posexplode(block) AS (at, a)")
-        .selectExpr("a", "explode(slice(block, at + 2, size(block))) AS b")
-    )
+    """The meetings in baskets that are known to hold no more than one block."""
+    return _meetings(members, members, ["basket"])
 
 
 def _within_large_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    """The meetings (``a``, ``b``) in large baskets, whose blocks go to different tasks."""
+    """The meetings in large baskets, whose blocks go to different tasks."""
     blocks = F.ceil(F.col("size") / block_size)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
-    first = members.select("basket", every_block, F.struct("item", "spare").alias("a"))
-    second = members.select("basket", own_block, F.struct("item", "spare").alias("b"))
-    # A broadcast join would leave the whole basket in the task that happened to read it.
-    paired = first.join(second.hint("merge"), ["basket", "block"])
-    return paired.where("a.item < b.item").select("a", "b")
+    in_every_block = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_own_block = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    return _meetings(in_every_block, in_own_block, ["basket", "block"])
+
+
+def _meetings(first: DataFrame, second: DataFrame, place: list[str]) -> DataFrame:
+    """The pairs that share a ``place``; ``spare`` bounds their meetings in baskets set aside."""
+    first = first.selectExpr(*place, "item AS item_a", "coalesce(spare, 0) AS spare_a")
+    second = second.selectExpr(*place, "item AS item_b", "coalesce(spare, 0) AS spare_b")
+    # A broadcast join would leave a whole basket in the task that happened to read it.
+    paired = first.join(second.hint("merge"), place).where("item_a < item_b")
+    return paired.selectExpr(*_PAIR, "least(spare_a, spare_b) AS spare")
 
 
 def _count_meetings(meetings: DataFrame) -> DataFrame:
-    """Meetings per pair, and as ``spare`` how many more the baskets set aside could add."""
-    return meetings.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
-        F.count("*").alias("baskets"),
-        F.expr("max(least(coalesce(a.spare, 0), coalesce(b.spare, 0))) AS spare"),
-    )
+    return meetings.groupBy(*_PAIR, "spare").agg(F.count("*").alias("baskets"))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:

@@ -52,5 +52,5 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.recommend(
         recommendations.acquisitions(source),
         dimensions.customers(source),
-        recommendations.shelved_products(source),
+        recommendations.listed_products(source),
     )

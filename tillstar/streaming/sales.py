@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
 from tillstar.operators.joins import lookup, not_yet_stored
-from tillstar.operators.rows import stack_tagged
+from tillstar.operators.rows import stack, stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table, partition_values
@@ -39,6 +39,8 @@ class LineMatcher:
 
         A line leaves the waiting table only after it has been written, so no stop can lose it.
         """
+        if self.waiting.exists():
+            batch = stack([batch, self.waiting.read().withColumn("is_line", F.lit(True))])
         with materialized(batch.distinct()) as arrived:
             headers = arrived.where("NOT is_line").select(*_HEADER)
             if self.headers.exists():
@@ -46,8 +48,6 @@ class LineMatcher:
             self.headers.append(headers.withColumnRenamed("extracted_at", "header_at"))
 
             lines = arrived.where("is_line").select(*_LINE)
-            if self.waiting.exists():
-                lines = lines.unionByName(self.waiting.read()).distinct()
             wanted = self.headers.read().join(lines.select("tid").distinct(), "tid", "left_semi")
             with materialized(lookup(lines, wanted, ["tid"], "left")) as tried:
                 paired = tried.where("header_at IS NOT NULL").withColumns(
