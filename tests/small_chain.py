@@ -80,7 +80,7 @@ class SmallChain:
     def __init__(self, spark, folder):
         self.spark = spark
         self.folder = folder
-        self.tables = {**_CODE_TABLES, **{name: [] for name in _FEEDS}}
+        self.tables = {name: list(_CODE_TABLES.get(name, [])) for name in [*_CODE_TABLES, *_FEEDS]}
         self._snapshots = count()
         for name, tuples in _FEEDS.items():
             self.add(name, *tuples, at=FIRST_EXTRACT)

@@ -235,6 +235,20 @@ def test_a_placeholder_lets_trade_load_and_is_completed_in_place(chain, warehous
     _assert_consistent(warehouse)
 
 
+def test_a_summary_can_be_added_later_and_follows_a_new_store(chain, warehouse, start_with):
+    start_with(*layout.CORE_STAR)
+    aggregate = layout.CATEGORY_REGION_AGGREGATE
+    refresh_summaries(warehouse, FIRST_LOAD, add=[aggregate])
+    chain.tables["store_regions"].append(("IS", "Isles"))
+    chain.tables["retail_stores"].append(("I1", "96701", "IS"))
+    chain.add("sale_transactions", ("new sale", "ann", "I1", RUN_DAY))
+    chain.add("sold_lines", ("tarp", "new sale", 1))
+    _nightly(chain.source(), warehouse)
+    isles = warehouse.read(aggregate, ["regionname", "revenue"]).where("regionname = 'Isles'")
+    assert rows(isles) == [("Isles", 25)]
+    _assert_consistent(warehouse)
+
+
 def test_repricing_restates_weekly_rentals_and_their_summaries(chain, warehouse, start_with):
     start_with(*layout.CORE_STAR, layout.DAILY_SNAPSHOT)
     old_prices = ("raft", "Raft", "V1", "B", Decimal(15), Decimal(80))

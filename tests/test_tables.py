@@ -142,6 +142,15 @@ def test_a_rebuild_replaces_the_published_rows(staged, frame):
     assert rows(staged.published(), "id") == [(2,)]
 
 
+def test_a_rebuild_in_a_new_staging_folder_is_published_too(spark, staged, frame, tmp_path):
+    staged.rebuild(frame((1, "01", "a")), MONDAY)
+    staged.release()
+    moved = StagedTable(spark, staged.spec, str(tmp_path / "moved"), str(tmp_path / "warehouse"))
+    moved.rebuild(frame((2, "01", "b")), TUESDAY)
+    moved.release()
+    assert rows(moved.published(), "id") == [(2,)]
+
+
 def test_a_rewind_moves_only_the_stamps_before_it(staged, frame):
     staged.rebuild(frame((1, "01", "a")), TUESDAY)
     staged.rewind(days=1)

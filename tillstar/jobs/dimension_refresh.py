@@ -1,4 +1,4 @@
-"""Keeping the staged customer, product and price tables in step with the extracts.
+"""Keeping the staged dimensions and prices in step with the extracts.
 
 The ``add_`` jobs only append members that are unseen; the ``version_`` jobs also keep Type 2
 history of changes. All of them compare the source with what is stored, so repeating one changes
@@ -16,8 +16,8 @@ from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
 from tillstar.sources.staging import StagedTable
 from tillstar.star import dimensions
-from tillstar.star.dimensions import CUSTOMER, PRICE, PRODUCT, PRODUCT_TYPES
-from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT
+from tillstar.star.dimensions import CUSTOMER, PRICE, PRODUCT, PRODUCT_TYPES, STORE
+from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT, DIM_STORE
 
 
 def add_members(
@@ -47,6 +47,11 @@ def version_members(
             table.merge(scd.apply_changes(stored, changes, dimension, day, amend), stamp)
 
 
+def add_stores(source: Extracts, warehouse: Warehouse, stamp: datetime) -> None:
+    """Append stores that have opened since the last load. Stores keep no history."""
+    add_members(warehouse[DIM_STORE], dimensions.stores(source), STORE, stamp)
+
+
 def add_customers(source: Extracts, warehouse: Warehouse, stamp: datetime) -> None:
     """Append unseen customers; known ones stay as they are."""
     add_members(warehouse[DIM_CUSTOMER], dimensions.customers(source), CUSTOMER, stamp)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -49,10 +50,11 @@ def stage_in_full(
 ) -> None:
     """Stage ``tables``, and the tables that they need, afresh with one set of keys.
 
-    Tables that are already staged are rebuilt too, since their keys would otherwise go stale.
+    Tables that already exist are rebuilt too, since their keys would otherwise go stale.
     Members are current from the calendar's first day. ``lines`` stands in for the source's lines.
     """
-    load = _FullLoad(source, warehouse, stamp, _with_prerequisites([*tables, *warehouse.tables()]))
+    present = [*warehouse.tables(), *warehouse.published_tables()]
+    load = _FullLoad(source, warehouse, stamp, _with_prerequisites([*tables, *present]))
     load.stage_dimensions()
     load.stage_facts_and_summaries(lines)
 
@@ -72,14 +74,14 @@ def _with_prerequisites(tables: Iterable[TableSpec]) -> set[TableSpec]:
     return wanted
 
 
+@dataclass(frozen=True)
 class _FullLoad:
-    def __init__(
-        self, source: Extracts, warehouse: Warehouse, stamp: datetime, wanted: set[TableSpec]
-    ):
-        self.source = source
-        self.warehouse = warehouse
-        self.stamp = stamp
-        self.wanted = wanted
+    """The steps of one full load. Each stages only those of its tables that are ``wanted``."""
+
+    source: Extracts
+    warehouse: Warehouse
+    stamp: datetime
+    wanted: set[TableSpec]
 
     def stage_dimensions(self) -> None:
         source, calendar = self.source, self.warehouse.calendar

@@ -1,6 +1,6 @@
 """The stored aggregates and snapshots, and how they follow the fact."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -109,18 +109,20 @@ SUMMARIES = (
 )
 
 
-def refresh_summaries(warehouse: Warehouse, stamp: datetime) -> None:
+def refresh_summaries(warehouse: Warehouse, stamp: datetime, add: Iterable[TableSpec] = ()) -> None:
     """Fold the fact loads that they have not seen into all staged aggregates and snapshots.
 
-    Only the rows that the added facts touch are replaced. If stored facts have been altered, as
-    by repricing, a summary is computed afresh instead.
+    Only the rows that the added facts touch are replaced. A summary is computed afresh instead if
+    stored facts have been altered, as by repricing, or if it is named in ``add`` and is new.
     """
-    staged = warehouse.tables()
+    wanted = {*warehouse.tables(), *add}
+    wanted |= {parent for spec in wanted for parent in spec.parents}
     for shrunken in SHRUNKEN:
-        if shrunken.spec in staged:
+        if shrunken.spec in wanted:
             table = warehouse[shrunken.spec]
-            table.append(shrunken.members(warehouse, table.staged()), stamp)
-    kept = [summary for summary in SUMMARIES if summary.spec in staged]
+            stored = table.staged() if table.exists() else None
+            table.append(shrunken.members(warehouse, stored), stamp)
+    kept = [summary for summary in SUMMARIES if summary.spec in wanted]
     side_by_side(warehouse.spark, [partial(_refresh, one, warehouse, stamp) for one in kept])
 
 

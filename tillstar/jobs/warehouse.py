@@ -72,6 +72,10 @@ class Warehouse:
         """The tables that have been staged."""
         return [spec for spec in layout.TABLES if self[spec].exists()]
 
+    def published_tables(self) -> list[TableSpec]:
+        """The tables that have been published."""
+        return [spec for spec in layout.TABLES if self[spec].warehouse.exists()]
+
     def work_table(self, name: str) -> Table:
         """A table in staging that a job keeps for its own use and never publishes."""
         return Table(self.spark, f"{self.staging_dir}/{name}")
@@ -149,6 +153,5 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the published tables available to ``spark.sql`` under their names."""
-        for spec in layout.TABLES:
-            if self[spec].warehouse.exists():
-                self[spec].published().createOrReplaceTempView(spec.name)
+        for spec in self.published_tables():
+            self[spec].published().createOrReplaceTempView(spec.name)

@@ -41,8 +41,9 @@ def listed_products(source: Extracts) -> DataFrame:
 def acquisitions(source: Extracts) -> DataFrame:
     """The ``tdate`` on which each customer first bought or rented each product."""
     lines = facts.lines(source).where("units > 0").select("tid", "productid", label("producttype"))
+    headers = facts.headers(source, ["customerid", "tdate"]).where("customerid IS NOT NULL")
     return (
-        lookup(lines, facts.headers(source).where("customerid IS NOT NULL"), facts.HEADER_KEY)
+        lookup(lines, headers, facts.HEADER_KEY)
         .groupBy("customerid", "productid")
         .agg(F.min("tdate").alias("tdate"))
     )

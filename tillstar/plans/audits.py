@@ -42,13 +42,15 @@ def load_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each store's lines arrive, which tells how far back a refresh must reach."""
     source = Extracts(spark, source_dir)
-    return loading.arrival_lateness(facts.lines_of_any_type(source), facts.headers(source))
+    headers = facts.headers(source, ["storeid", "tdate"])
+    return loading.arrival_lateness(facts.lines_of_any_type(source), headers)
 
 
 def late_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who traded before the customer extract knew them, and how long that lasted."""
     source = Extracts(spark, source_dir)
-    return loading.late_customers(facts.headers(source), source["customer_accounts"])
+    headers = facts.headers(source, ["customerid"])
+    return loading.late_customers(headers, source["customer_accounts"])
 
 
 def warehouse_reconciliation(

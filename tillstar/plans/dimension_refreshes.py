@@ -125,14 +125,12 @@ def publish_pending(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END
     table = run.inherited_warehouse(Extracts(spark, source_dir))[DIM_PRODUCT]
     before = table.published().selectExpr("productkey", "true AS was_there")
     table.release()
+    columns = "productkey", *PRODUCT.member, *PRODUCT.tracked, *VALIDITY
     return (
         table.published()
         .join(before, "productkey", "left")
         .join(table.audited().select("productkey", "loaded"), "productkey")
-        .selectExpr(
-            *("productkey", *PRODUCT.member, *PRODUCT.tracked, *VALIDITY),
-            *("was_there IS NULL AS newly_published", "loaded"),
-        )
+        .selectExpr(*columns, "was_there IS NULL AS newly_published", "loaded")
     )
 
 

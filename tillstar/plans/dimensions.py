@@ -17,7 +17,7 @@ from tillstar.star.labels import label
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension, with the number of distinct sale and rental headers of each day."""
-    headers = facts.headers(Extracts(spark, source_dir)).where(CALENDAR.covers("tdate"))
+    headers = facts.headers(Extracts(spark, source_dir), ["tdate"]).where(CALENDAR.covers("tdate"))
     trade = headers.groupBy(F.col("tdate").alias("fulldate")).count()
     days = CALENDAR.dimension(spark)
     return days.join(trade, "fulldate", "left").select(

@@ -79,13 +79,10 @@ def warehouse_initial_load(
     warehouse = load_warehouse(spark, source_dir, empty.staging_dir, empty.warehouse_dir, run.stamp)
     prices = warehouse[layout.DIM_PRICE].published().select(*PRICE.member, "price")
     fact = warehouse[layout.FACT].published().select("*", label("pricetype"))
-    columns = [
-        *(*LINE_ID, "units", "revenue"),
-        *("customerkey", "customerid", "customerzip"),
-        *("storekey", "storeid", "regionname"),
-        *("productkey", "producttype", "productname", "vendorname", "categoryname", "price"),
-        *("tdate", "month_year"),
-    ]
+    customer = "customerkey", "customerid", "customerzip"
+    store = "storekey", "storeid", "regionname"
+    product = "productkey", "producttype", "productname", "vendorname", "categoryname", "price"
+    columns = [*LINE_ID, "units", "revenue", *customer, *store, *product, "tdate", "month_year"]
     priced = lookup(fact.drop("tdate", "month_year"), prices, PRICE.member)
     return warehouse.follow_keys(priced, columns).select(*columns)
 
@@ -102,6 +99,6 @@ def publish_full(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -
 
 def _extract(source: Extracts, kind: RevenueKind) -> DataFrame:
     lines = facts.lines(source).where(is_kind(kind))
-    headers = facts.headers(source, [kind.producttype])
+    headers = facts.headers(source, types=[kind.producttype])
     priced = facts.revenue_lines(lines, headers, dimensions.catalogue(source, [kind.producttype]))
     return priced.select(*TRADE, *_MEASURES)

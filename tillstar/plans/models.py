@@ -20,7 +20,8 @@ def store_traffic_forecast(
 ) -> DataFrame:
     """Forecast each store's daily transactions from ``start``, beside what really happened."""
     source = Extracts(spark, source_dir)
-    return forecast_traffic(headers(source), source["retail_stores"], start, days)
+    trade = headers(source, ["storeid", "tdate"])
+    return forecast_traffic(trade, source["retail_stores"], start, days)
 
 
 def customer_segments(
@@ -35,7 +36,8 @@ def customer_return_model(
 ) -> DataFrame:
     """Each customer's chance of trading in the quarter after ``cutoff``, and whether they did."""
     source = Extracts(spark, source_dir)
-    return score_returns(headers(source), source["customer_accounts"], cutoff, days)
+    trade = headers(source, ["customerid", "tdate"])
+    return score_returns(trade, source["customer_accounts"], cutoff, days)
 
 
 def product_category_suggestion(

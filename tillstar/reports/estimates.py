@@ -10,6 +10,8 @@ from tillstar.star.summaries import STORE_DAY, transaction_totals
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_SKETCH_GROUPS = 1024
+
 
 def customer_sketches(headers: DataFrame, stores: DataFrame, precision: int = 14) -> DataFrame:
     """Transactions and a HyperLogLog sketch of their customers, per region and month.
@@ -49,20 +51,22 @@ def ticket_quantiles(facts: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def heavy_products(lines: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The products in at least ``share`` of all ``lines``, from one scan and no shuffle of rows.
+    """The products in at least ``share`` of all ``lines``, found without shuffling any line.
 
     A count is off by at most ``error`` times the number of lines. Products within twice that of
-    the threshold may be listed too.
+    the threshold may be listed too. The tasks' sketches are merged in groups and the groups'
+    leaders are then added up, so that no single task has to merge a million sketches.
     """
-    threshold = share - error
-    candidates = ceil(1 / (threshold - error))
-    # A frequent-items sketch errs by at most 3.5 times the rows over the items that it tracks.
-    tracked = max(ceil(3.5 / error), candidates)
+    # Half of the error goes to listing only leaders, and half to the frequent-items sketch, which
+    # errs by at most 3.5 times its rows over the number of items that it tracks.
+    listed, tracked = ceil(2 / error), ceil(7 / error)
     return (
-        lines.agg(
-            F.expr(f"approx_top_k(productid, {candidates}, {tracked}) AS leaders"),
-            F.count("*").alias("total_lines"),
-        )
-        .select(F.inline("leaders").alias("productid", "estimated_lines"), "total_lines")
-        .where(F.col("estimated_lines") >= F.col("total_lines") * threshold)
+        lines.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(productid, {listed}, {tracked}) AS leaders"))
+        .select(F.inline("leaders").alias("productid", "lines"))
+        .groupBy("productid")
+        .agg(F.sum("lines").alias("estimated_lines"))
+        .withColumn("total_lines", lines.agg(F.count("*")).scalar())
+        .where(F.col("estimated_lines") >= F.col("total_lines") * (share - error))
     )

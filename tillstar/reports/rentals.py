@@ -21,7 +21,7 @@ def rentals_outstanding(source: Extracts, calendar: Calendar = CALENDAR) -> Data
     A rental is not expanded into its days. It adds one on its first day and takes it off after
     its last, and a running sum over each store's days, bounded by the calendar, does the rest.
     """
-    headers = distinct_headers(source["rental_transactions"].where("tdate IS NOT NULL"))
+    headers = distinct_headers(source["rental_transactions"], ["storeid", "tdate"])
     headers = headers.join(source["retail_stores"], "storeid", "left_semi")
     lines = _earning_lines(source).where("duration > 0")
     lines = lines.dropDuplicates(["tid", "productid", "rentaltype"])
@@ -70,10 +70,10 @@ def rent_then_buy(source: Extracts, within_days: int = 90) -> DataFrame:
 
     def dated(lines: DataFrame, header_table: str) -> DataFrame:
         headers = source[header_table].where("customerid IS NOT NULL AND tdate IS NOT NULL")
-        return lookup(lines, distinct_headers(headers), ["tid"])
+        return lookup(lines, distinct_headers(headers, ["customerid", "tdate"]), ["tid"])
 
     rented = _earning_lines(source).select("tid", "productid").distinct()
-    bought = source["sold_lines"].where("noofitems > 0").select("tid", "productid")
+    bought = source["sold_lines"].where("noofitems > 0").select("tid", "productid").distinct()
     events = [
         dated(rented, "rental_transactions").withColumn("rented", F.lit(True)),
         dated(bought, "sale_transactions").withColumn("bought_on", F.col("tdate")),

@@ -12,6 +12,7 @@ Every change goes through three steps, each of which is atomic and can be repeat
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ class StagedTable:
         """Staged rows with ``load_id``, ``load_ts`` and ``loaded``."""
         notes = self.staging.notes
         load, stamp = F.col("load_id"), F.col("load_ts")
-        for last_load, days in notes.get("rewinds", []):
+        for last_load, days in notes["rewinds"]:
             stamp -= F.make_dt_interval(F.when(load <= last_load, days).otherwise(0))
         loaded = load <= notes.get("flagged_load", 0)
         return self._loads(None, after).withColumns({"load_ts": stamp, "loaded": loaded})
@@ -100,12 +101,21 @@ class StagedTable:
     def rebuild(self, rows: DataFrame, stamp: datetime, notes: Notes | None = None) -> None:
         """Stage ``rows`` in place of everything staged before."""
         load = self.staging.version + 1
-        progress = {"last_load": load, "last_rewrite": load, "last_rebuild": load}
-        progress |= {"latest_stamp": stamp.isoformat(), "rewinds": []}
+        progress = {
+            "generation": uuid4().hex,
+            "last_load": load,
+            "last_rewrite": load,
+            "last_rebuild": load,
+            "latest_stamp": stamp.isoformat(),
+            "rewinds": [],
+        }
         self.staging.replace(_stamped(rows, load, stamp), {**progress, **(notes or {})})
 
     def append(self, rows: DataFrame, stamp: datetime) -> None:
-        """Stage rows whose keys are new. Without any, nothing changes."""
+        """Stage rows whose keys are new. Without any, an existing table does not change."""
+        if not self.exists():
+            self.rebuild(rows, stamp)
+            return
         load = self.staging.version + 1
         self.staging.append(_stamped(rows, load, stamp), self._progress(load, stamp))
 
@@ -141,13 +151,13 @@ class StagedTable:
         """Move the stamps of all staged rows back by ``days``, without rewriting them."""
         notes = self.staging.notes
         latest = self.latest_stamp - timedelta(days=days)
-        rewinds = [*notes.get("rewinds", []), [notes["last_load"], days]]
+        rewinds = [*notes["rewinds"], [notes["last_load"], days]]
         self.staging.annotate({"latest_stamp": latest.isoformat(), "rewinds": rewinds})
 
     def publish(self) -> None:
         """Bring the warehouse level with staging by sending it the loads that it lacks."""
         published = self._published_load()
-        notes = {"published_load": self.last_load}
+        notes = {"generation": self.staging.notes["generation"], "published_load": self.last_load}
         if self.last_rebuild > published:
             self.warehouse.replace(self.staged(), notes, regroup=False)
         elif self.last_rewrite > published and self.spec.partition:
@@ -171,11 +181,13 @@ class StagedTable:
         self.flag_loaded()
 
     def _published_load(self) -> int:
-        return self.warehouse.notes.get("published_load", 0)
+        # Load numbers start over in a new staging folder, so they count only within a generation.
+        published = self.warehouse.notes
+        current = published.get("generation") == self.staging.notes["generation"]
+        return published["published_load"] if current else 0
 
     def _progress(self, load: int, stamp: datetime) -> Notes:
-        latest = max(stamp.isoformat(), self.staging.notes.get("latest_stamp", ""))
-        return {"last_load": load, "latest_stamp": latest}
+        return {"last_load": load, "latest_stamp": max(stamp, self.latest_stamp).isoformat()}
 
     def _loads(self, partitions: Partitions | None, after: int) -> DataFrame:
         # A load is numbered by the staging version that wrote it, so older files can be skipped.

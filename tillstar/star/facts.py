@@ -24,22 +24,29 @@ LINE_KEY = ("tid", "productid", "revenue_source")
 
 # Sales and rentals number their transactions separately, so a header is known by id and type.
 HEADER_KEY = ("tid", "producttype")
+HEADER_COLUMNS = ("customerid", "storeid", "tdate")
 HEADER_TABLES = {SALES: "sale_transactions", RENTAL: "rental_transactions"}
 
 # How results name a line, and the trade that it belongs to.
 LINE_ID = ("revenue_source", "tid", "productid")
-TRADE = (*LINE_ID, "customerid", "storeid", "tdate")
+TRADE = (*LINE_ID, *HEADER_COLUMNS)
 
 
-def distinct_headers(rows: DataFrame) -> DataFrame:
-    """One header table without its re-sent rows; the time of extraction is ``header_at``."""
-    renamed = rows.withColumnRenamed("extracted_at", "header_at")
-    return renamed.dropDuplicates(["tid", "customerid", "storeid", "tdate"])
+def distinct_headers(rows: DataFrame, columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+    """One header table without its re-sent rows: ``tid``, ``columns`` and ``header_at``.
+
+    Grouping by the columns, which copies share anyway, keeps this a hash aggregation. Spark cannot
+    prune them afterwards, so callers that need only some say which.
+    """
+    narrow = rows.selectExpr("tid", *columns, "extracted_at AS header_at")
+    return narrow.dropDuplicates(["tid", *columns])
 
 
-def headers(source: Extracts, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
+def headers(
+    source: Extracts, columns: Sequence[str] = HEADER_COLUMNS, types: Sequence[str] = PRODUCT_TYPES
+) -> DataFrame:
     """The distinct sale and rental headers, told apart by ``producttype``."""
-    tables = {name: distinct_headers(source[HEADER_TABLES[name]]) for name in types}
+    tables = {name: distinct_headers(source[HEADER_TABLES[name]], columns) for name in types}
     return stack_tagged("producttype", tables)
 
 

@@ -7,7 +7,7 @@ the same for the life of a folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.history import build_history, day_end_states
-from tillstar.operators.rows import latest, stack_tagged
+from tillstar.operators.rows import latest, stack, stack_tagged
 from tillstar.operators.scd import VALIDITY
 from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table, partition_values
@@ -65,16 +65,15 @@ class CurrentPrices:
         progress.run(prices, self.merge)
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert those of the batch's prices that are newer than the stored ones."""
+        """Merge the batch into the buckets that it touches; the later extract wins."""
         key = ["productid", "pricetype"]
-        newest = latest(batch, key, "extracted_at")
-        if self.table.exists():
-            stored = self.table.read().selectExpr(*key, "extracted_at AS stored_at")
-            newest = newest.join(stored, key, "left")
-            newest = newest.where("stored_at IS NULL OR extracted_at > stored_at").drop("stored_at")
-        bucketed = newest.withColumn("bucket", hash_bucket("productid", self.buckets))
-        with materialized(bucketed) as rows:
-            self.table.upsert(rows, key)
+        bucketed = batch.withColumn("bucket", hash_bucket("productid", self.buckets))
+        if not self.table.exists():
+            self.table.replace(latest(bucketed, key, "extracted_at"))
+            return
+        touched = partition_values(bucketed, "bucket")
+        merged = latest(stack([self.table.read(touched), bucketed]), key, "extracted_at")
+        self.table.replace(merged, partitions=touched)
 
     def prices(self) -> DataFrame:
         """The prices as they stand."""

@@ -77,7 +77,7 @@ class HighValueSales:
 
     def run(self, lines: DataFrame, source: Extracts, progress: Progress) -> None:
         """Consume the stream of sold ``lines``, with headers and prices from ``source``."""
-        headers = distinct_headers(source["sale_transactions"])
+        headers = distinct_headers(source["sale_transactions"], STORE_DAY)
         headers = headers.select("tid", *STORE_DAY, month_year("header_at").alias("header_month"))
         prices = dimensions.catalogue(source, [SALES]).select("productid", "productprice")
         with materialized(headers) as headers, materialized(prices) as prices:
