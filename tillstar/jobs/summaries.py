@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.numbering import assign_keys
@@ -162,6 +163,8 @@ def _recompute_store_days(
     """A late line may belong to a transaction already counted, so its whole day is read again."""
     store_day = list(summary.spec.key)
     facts = warehouse[layout.FACT].staged(partition_values(changed, layout.FACT.partition))
-    facts = facts.join(changed.select(*store_day).distinct(), store_day, "left_semi")
+    # At most stores by calendar days. A shuffled join would put a busy store's day in one task.
+    touched = F.broadcast(changed.select(*store_day).distinct())
+    facts = facts.join(touched, store_day, "left_semi")
     with materialized(summary.compute(facts, warehouse)) as rows:
         warehouse[summary.spec].merge(rows, stamp, progress)

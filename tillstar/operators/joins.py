@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.sources.scratch import materialize
+
 # An as-of join compares a row with at most this many versions.
 _PERIOD_DAYS = 32
 
@@ -73,6 +75,9 @@ def lookup_as_of(
         .agg(F.count("*").alias("_n"), F.min(begins).alias("_first"), F.max(begins).alias("_last"))
         .where(F.col("_n") > _PERIOD_DAYS)
     )
+    if not fits_broadcast(versions):
+        # Stored so that it can be measured: it is usually tiny, and then spares the rows a shuffle.
+        long_histories = materialize(long_histories)
     within_history = F.greatest("_first", F.least("_last", day))
     probes = lookup(rows, long_histories, on, "left").withColumn("_period", _period(within_history))
 
