@@ -14,6 +14,7 @@ from tillstar.jobs.landing import land_extracts, landed
 from tillstar.jobs.warehouse import IntegrityError
 from tillstar.reports.loading import control_totals
 from tillstar.sources.extracts import Extracts, SchemaMismatch
+from tillstar.sources.schemas import OPERATIONAL_TABLES
 from tillstar.star import facts, layout, summaries
 from tillstar.star.calendar import Calendar
 
@@ -103,6 +104,14 @@ def test_business_rules_are_parameters(chain):
     assert rows(snapshot, "calendarkey", *added) == _money((3, 9, "590.15", 3))
 
 
+def test_the_source_can_be_a_catalog(spark, chain, tmp_path):
+    source = chain.source()
+    for table in OPERATIONAL_TABLES:
+        source[table].withColumn("unused", F.lit(1)).createOrReplaceGlobalTempView(table)
+    warehouse = _load(Extracts(spark, "catalog:global_temp"), tmp_path, [layout.FACT])
+    assert rows(warehouse[layout.FACT].published(), "sum(revenue)") == _money(("1656.15",))
+
+
 def test_a_second_load_replaces_every_staged_table(chain, tmp_path):
     _load(chain.source(), tmp_path, [layout.FACT])
     chain.add("customer_accounts", *[(f"new {n}", "New", "00000") for n in range(9)])

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import files_under, rows
 from tillstar.jobs import dimension_refresh
+from tillstar.jobs.fact_refresh import link_keys
 from tillstar.jobs.history import adopt, expire_superseded, write_repair
 from tillstar.operators.history import audit_intervals, repair_history
 from tillstar.sources.extracts import Extracts
@@ -61,6 +62,14 @@ def test_merging_one_catalogue_leaves_the_other_type_alone(source, warehouse):
         assert rows(rentals[0], *PRODUCT.columns) == rows(rentals[1], *PRODUCT.columns)
 
 
+def test_a_faulty_history_still_gives_each_fact_exactly_one_key(source, warehouse):
+    inherited = source["staged_products"]
+    adopt(warehouse[DIM_PRODUCT], inherited, RUN)
+    days = "explode(array(DATE '2010-01-01', DATE '2016-12-31', DATE '2031-01-01')) AS tdate"
+    trade = inherited.select(*PRODUCT.member).distinct().selectExpr("*", days)
+    assert rows(link_keys(trade, warehouse), *trade.columns) == rows(trade)
+
+
 def test_a_repaired_history_is_sound_and_needs_no_more_repair(spark, source, tmp_path):
     repaired = Table(spark, str(tmp_path / "repaired"))
     key_map = Table(spark, str(tmp_path / "key_map"))

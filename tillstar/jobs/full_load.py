@@ -56,7 +56,7 @@ def stage_in_full(
     present = [*warehouse.tables(), *warehouse.published_tables()]
     load = _FullLoad(source, warehouse, stamp, _with_prerequisites([*tables, *present]))
     load.stage_dimensions()
-    load.stage_facts_and_summaries(lines)
+    side_by_side(source.spark, [partial(load.stage_facts_and_summaries, lines), load.stage_prices])
 
 
 def quarantine_rejects(source: Extracts, warehouse: Warehouse) -> Table:
@@ -92,12 +92,14 @@ class _FullLoad:
             layout.DIM_STORE: lambda: new_versions(dimensions.stores(source), STORE, day),
             layout.DIM_CALENDAR: lambda: calendar.dimension(source.spark),
         }
-        derived = {
-            layout.DIM_PRICE: lambda: opened(dimensions.prices(self._products()), PRICE, day),
-            **{shrunken.spec: partial(shrunken.members, self.warehouse) for shrunken in SHRUNKEN},
-        }
         self._stage(base)
-        self._stage(derived)
+        self._stage({one.spec: partial(one.members, self.warehouse) for one in SHRUNKEN})
+
+    def stage_prices(self) -> None:
+        if layout.DIM_PRICE in self.wanted:
+            prices = dimensions.prices(self._products())
+            current = opened(prices, PRICE, self.warehouse.calendar.first_day)
+            self.warehouse[layout.DIM_PRICE].rebuild(current, self.stamp)
 
     def stage_facts_and_summaries(self, lines: DataFrame | None) -> None:
         summaries = [summary for summary in SUMMARIES if summary.spec in self.wanted]

@@ -11,6 +11,8 @@ from tillstar.functions.dates import moment
 from tillstar.session import side_by_side
 from tillstar.sources.schemas import FEEDS, SCHEMAS, ddl
 
+_CATALOG = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """An extract lacks a declared column or holds it under another type."""
@@ -19,13 +21,16 @@ class SchemaMismatch(ValueError):
 class Extracts:
     """A folder with one Parquet file or folder, ``<table>.parquet``, per operational table.
 
+    A ``root`` of the form ``catalog:<database>`` names tables in one of Spark's catalogs instead,
+    such as a JDBC catalog over a database. Those cannot be streamed.
+
     A table's files are listed once per instance, so all steps of a run see the same rows even
     while further extracts arrive. With ``through``, rows extracted after that day are hidden.
     """
 
     def __init__(self, spark: SparkSession, root: str, through: date | None = None):
         self.spark = spark
-        self.root = root
+        self.root = str(root)
         self._through = through
         self._tables: dict[str, DataFrame] = {}
 
@@ -54,8 +59,7 @@ class Extracts:
         side_by_side(self.spark, [partial(self._verify, table) for table in tables])
 
     def _verify(self, table: str) -> None:
-        delivered = self.spark.read.parquet(self._path(table)).dtypes
-        found = {name.lower(): kind for name, kind in delivered}
+        found = {name.lower(): kind for name, kind in self._open(table, declared=False).dtypes}
         faults = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
             for name, kind in SCHEMAS[table].items()
@@ -65,11 +69,19 @@ class Extracts:
             raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
 
     def _read(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(ddl(table)).parquet(self._path(table))
+        rows = self._open(table, declared=True)
         if self._through is None or table not in FEEDS:
             return rows
         midnight = datetime.combine(self._through + timedelta(days=1), time())
         return rows.where(F.col("extracted_at") < moment(midnight))
 
+    def _open(self, table: str, declared: bool) -> DataFrame:
+        """The table under its declared schema, or else under the one that it was delivered with."""
+        if self.root.startswith(_CATALOG):
+            rows = self.spark.table(f"{self.root.removeprefix(_CATALOG)}.{table}")
+            return rows.select(*SCHEMAS[table]) if declared else rows
+        reader = self.spark.read.schema(ddl(table)) if declared else self.spark.read
+        return reader.parquet(self._path(table))
+
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
