@@ -1,6 +1,5 @@
 """Helpers for writing extracts, comparing results and interrupting jobs."""
 
-from collections import Counter
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -53,19 +52,15 @@ def sql_rows(source_dir: str, statement: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def bag(table: pa.Table) -> Counter:
-    """The rows of ``table`` regardless of order, with floats cut to twelve digits."""
-    return Counter(
-        tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row.values())
-        for row in table.to_pylist()
-    )
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    got, wanted = bag(actual), bag(expected)
-    surplus, missing = list(got - wanted)[:5], list(wanted - got)[:5]
+    with duckdb.connect() as connection:
+        connection.register("actual", actual)
+        connection.register("expected", expected)
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected LIMIT 5").fetchall()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual LIMIT 5").fetchall()
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
 
 

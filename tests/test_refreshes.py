@@ -11,7 +11,7 @@ import pytest
 from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, MONDAY, RUN, RUN_DAY, SmallChain
 from tests.support import files_under, rows, run_with_failures
 from tillstar.jobs import dimension_refresh, fact_refresh
-from tillstar.jobs.catch_up import catch_up, last_finished_run
+from tillstar.jobs.catch_up import catch_up, finished_runs
 from tillstar.jobs.full_load import load_warehouse
 from tillstar.jobs.nightly import run_nightly
 from tillstar.jobs.summaries import SUMMARIES, refresh_summaries
@@ -276,7 +276,7 @@ def test_catching_up_equals_running_each_night_and_resumes(chain, warehouse, sta
     source = chain.source()
 
     assert run_with_failures(lambda: catch_up(source, warehouse, nights[0].date(), RUN_DAY)) > 3
-    assert last_finished_run(warehouse) == RUN_DAY
+    assert finished_runs(warehouse) == [night.date() for night in nights]
     added = warehouse[FACT].audited().where("tid LIKE 'new %'")
     assert rows(added, "tid", "load_ts", "revenue") == [
         ("new 10", nights[0], 26),

@@ -26,13 +26,12 @@ from tillstar.star import dimensions, facts
 from tillstar.star.dimensions import CUSTOMER, PRODUCT
 from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT, FACT, FACT_COLUMNS
 
-_FINISHED = "last_finished_run"
+_FINISHED = "finished_runs"
 
 
-def last_finished_run(warehouse: Warehouse) -> date | None:
-    """The latest night that a catch-up has completed. Nights always finish in order."""
-    day = warehouse[FACT].staging.notes.get(_FINISHED)
-    return date.fromisoformat(day) if day else None
+def finished_runs(warehouse: Warehouse) -> list[date]:
+    """The nights that catch-ups have completed, in order."""
+    return [date.fromisoformat(day) for day in warehouse[FACT].staging.notes.get(_FINISHED, [])]
 
 
 def catch_up(source: Extracts, warehouse: Warehouse, first: date, last: date) -> None:
@@ -41,9 +40,9 @@ def catch_up(source: Extracts, warehouse: Warehouse, first: date, last: date) ->
     Each night sees the rows extracted through its date, and the last sees all. A restart resumes
     after the last finished night.
     """
-    finished = last_finished_run(warehouse)
-    if finished is not None:
-        first = max(first, finished + timedelta(days=1))
+    finished = finished_runs(warehouse)
+    if finished:
+        first = max(first, finished[-1] + timedelta(days=1))
     if first <= last:
         _stage_nights(source, warehouse, first, last)
     refresh_summaries(warehouse, close_of(last))
@@ -85,7 +84,8 @@ def _stage_nights(source: Extracts, warehouse: Warehouse, first: date, last: dat
         for offset in range((last - first).days + 1):
             night = first + timedelta(days=offset)
             fact.append(rows.where(F.col("run_date") == night), close_of(night))
-            fact.staging.annotate({_FINISHED: night.isoformat()})
+            finished = [day.isoformat() for day in (*finished_runs(warehouse), night)]
+            fact.staging.annotate({_FINISHED: finished})
 
 
 def _stage_members(

@@ -1,8 +1,6 @@
 """A warehouse and its staging area: publishing, checking keys and reading the star back."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +79,10 @@ class Warehouse:
         return Table(self.spark, f"{self.staging_dir}/{name}")
 
     def publish(self) -> None:
-        """Publish all pending rows, each table before the tables that point to it."""
-        depth = attrgetter("depth")
-        for _, level in groupby(sorted(self.tables(), key=depth), key=depth):
-            side_by_side(self.spark, [self[spec].publish for spec in level])
+        """Publish all pending rows: dimensions, then prices, then whatever points to them."""
+        staged = self.tables()
+        for wave in layout.PUBLICATION_ORDER:
+            side_by_side(self.spark, [self[spec].publish for spec in wave if spec in staged])
 
     def release(self) -> None:
         """Publish all pending rows and then flag them loaded."""

@@ -6,7 +6,7 @@ the least hash. The graph shrinks by a constant factor per pass whatever its sha
 any length takes a logarithmic number of passes, and a hub is only ever aggregated, never listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
@@ -36,12 +36,17 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    # The first pass goes by the vertices' own order instead. Callers tie a group to its least
-    # member, and such a star then collapses at once however large it is.
-    rank = f"xxhash64({seed}, {{}})" if seed else "0"
-    ends = [F.expr(f"struct({rank.format(end)} AS rank, {end} AS vertex)") for end in ("a", "b")]
+    """For each ``vertex``, the lowest-ranked of itself and its neighbours."""
+
+    def ranked(end: str) -> Column:
+        # The first pass goes by the vertices' own order. Callers tie a group to its least member,
+        # and such a star then collapses at once however large it is.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("vertex"))
+
+    lower_end = F.least(ranked("a"), ranked("b")).alias("target")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("target"))
+        edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end)
         .groupBy("vertex")
         .agg(F.min("target")["vertex"].alias("component"))
     )

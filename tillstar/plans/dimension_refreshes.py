@@ -124,7 +124,8 @@ def publish_pending(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END
     """The warehouse's products after the inherited table's pending rows have been published."""
     table = run.inherited_warehouse(Extracts(spark, source_dir))[DIM_PRODUCT]
     before = table.published().selectExpr("productkey", "true AS was_there")
-    table.release()
+    table.publish()
+    table.flag_loaded()
     columns = "productkey", *PRODUCT.member, *PRODUCT.tracked, *VALIDITY
     return (
         table.published()

@@ -33,11 +33,6 @@ class TableSpec:
     partition: str | None = None
     sort_by: tuple[str, ...] = ()
 
-    @property
-    def depth(self) -> int:
-        """0 for a table without parents, otherwise one more than its deepest parent."""
-        return 1 + max((parent.depth for parent in self.parents), default=-1)
-
 
 class StagedTable:
     """The staging copy and the warehouse copy of one table."""

@@ -58,13 +58,23 @@ DAILY_SNAPSHOT = TableSpec("store_daily_snapshot", **_SNAPSHOT)
 ENRICHED_SNAPSHOT = TableSpec("store_snapshot_enriched", **_SNAPSHOT)
 LOCAL_FOOTWEAR_SNAPSHOT = TableSpec("store_snapshot_local_footwear", **_SNAPSHOT)
 
-CORE_STAR = (DIM_CALENDAR, DIM_CUSTOMER, DIM_STORE, DIM_PRODUCT, DIM_PRICE, FACT)
-FULL_STAR = (
-    *CORE_STAR,
+_DIMENSIONS = (DIM_CALENDAR, DIM_CUSTOMER, DIM_STORE, DIM_PRODUCT)
+_SUMMARIES = (
     CATEGORY_AGGREGATE,
     CATEGORY_REGION_AGGREGATE,
     DAILY_SNAPSHOT,
     ENRICHED_SNAPSHOT,
     LOCAL_FOOTWEAR_SNAPSHOT,
 )
-TABLES = (*FULL_STAR, DIM_CATEGORY, DIM_REGION, REGION_DAILY_AGGREGATE)
+
+# What a load may be asked to build. The category and region dimensions come with the aggregates.
+CORE_STAR = (*_DIMENSIONS, DIM_PRICE, FACT)
+FULL_STAR = (*CORE_STAR, *_SUMMARIES)
+
+# A wave is published only after the one before, so that a reader can always follow a key.
+PUBLICATION_ORDER = (
+    (*_DIMENSIONS, DIM_CATEGORY, DIM_REGION),
+    (DIM_PRICE,),
+    (FACT, *_SUMMARIES, REGION_DAILY_AGGREGATE),
+)
+TABLES = tuple(spec for wave in PUBLICATION_ORDER for spec in wave)
