@@ -1,8 +1,10 @@
 """Streams whose files come late, twice and out of order, and whose batches fail part way."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
+from queue import Queue
 
 import pytest
 
@@ -29,7 +31,10 @@ class Inbox:
         self._files = count()
 
     def deliver(self, table, *tuples):
-        write_rows(self.folder / f"{table}.parquet" / f"{next(self._files)}.parquet", table, tuples)
+        """Write under a name that Spark ignores, so that a running stream sees no half file."""
+        draft = self.folder / f"{table}.parquet" / "_draft"
+        write_rows(draft, table, tuples)
+        draft.rename(draft.with_name(f"{next(self._files)}.parquet"))
 
 
 @pytest.fixture
@@ -61,6 +66,23 @@ def test_streamed_facts_and_summaries_equal_the_batch_ones(chain, warehouse, inb
     assert rows(warehouse[kept[1]].published()) == rows(summaries.roll_up(facts, kept[1].key))
 
 
+def test_a_polling_stream_takes_later_files_until_it_is_stopped(spark, inbox):
+    batches, polling = Queue(), Progress(inbox.progress.checkpoint_dir, "100 milliseconds")
+    inbox.deliver("sold_lines", ("tarp", "s1", 1, FIRST_EXTRACT))
+    with ThreadPoolExecutor(1) as pool:
+        lines = inbox.stream("sold_lines")
+        running = pool.submit(polling.run, lines, lambda batch: batches.put(rows(batch, "tid")))
+        try:
+            assert batches.get(timeout=120) == [("s1",)]
+            inbox.deliver("sold_lines", ("tarp", "s2", 1, LATER_EXTRACT))
+            assert batches.get(timeout=120) == [("s2",)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result()
+
+
 def test_lines_wait_for_their_header(spark, inbox, tmp_path):
     matcher = LineMatcher(spark, str(tmp_path / "tables"))
 
