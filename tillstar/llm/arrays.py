@@ -75,9 +75,9 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.n
     return rows
 
 
-def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A list column whose row ``i`` is ``values[bounds[i] : bounds[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def row_lists(rows: np.ndarray) -> pa.ListArray:
@@ -91,3 +91,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def lower_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all texts, A-Z lower-cased, and each text's bounds."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(column.fill_null("")))
+    words = split.flatten()
+    real = pc.binary_length(words).to_numpy() > 0
+    return words.filter(real), bounds_of(real)[split.offsets.to_numpy()]
+
+
+def eight_byte_words(data: np.ndarray) -> np.ndarray:
+    """For every position of ``data``, the eight bytes from there as a little-endian integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))

@@ -25,6 +25,11 @@ def with_input(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def document_identity() -> Column:
+    """A key named ``document``. Ids may repeat or be null, so it also holds a hash of the text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
+
+
 def or_empty(name: str) -> Column:
     """The string column ``name`` with null read as the empty string."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
@@ -38,3 +43,15 @@ def ascii_lower(text: Column | str) -> Column:
 def all_finite(vector: Column) -> Column:
     """Whether ``vector`` is not null and holds no null, NaN or infinite component."""
     return F.coalesce(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))
+
+
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with null read as empty and broken UTF-8 replaced by U+FFFD."""
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text)
+
+
+def one_vector_per_id(vectors: DataFrame) -> DataFrame:
+    """Each ``vec_id`` that is not null, with the least of its ``embedding`` values."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))

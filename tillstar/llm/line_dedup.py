@@ -8,7 +8,7 @@ estimate is too close to the threshold to trust have their sites counted exactly
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.columns import set_aside, with_input
+from tillstar.llm.columns import document_identity, set_aside, with_input
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialized
 
@@ -53,9 +53,8 @@ def remove_boilerplate(
     site counts as no site, but its documents are cleaned too. Texts are read whole, repeated rows
     add no sites and are cleaned alike, and no rows give no rows.
     """
-    # Ids may repeat or be null, so a document is known by its id and its text together.
-    identity = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
-    documents = set_aside(docs, identity, "text", F.col(site).cast("string").alias("site"))
+    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
+    documents = set_aside(docs, document_identity(), "text", site_hash)
     numbered = (
         documents.select("document", "site", F.posexplode(_lines("text")).alias("number", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))

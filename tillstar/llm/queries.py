@@ -2,14 +2,24 @@
 
 ``source_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars),
 ``labels`` (doc_id, toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
+Tokenizer files are looked for in ``tokenizer_dir``, by default the folder that the environment
+variable ``TOKENIZER_DIR`` names.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.embedding_dedup import embedding_groups
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_dedup import remove_boilerplate
+from tillstar.llm.packing import cut_into_pieces, pack_pieces
+from tillstar.llm.sentence_pieces import encode_pieces
+from tillstar.llm.simhash import simhash_groups
+from tillstar.llm.suffix_dedup import remove_repeats
 from tillstar.llm.top_k import quantize, top_k_search
+from tillstar.llm.toxicity import score_toxicity, train_toxicity_model
 from tillstar.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -75,6 +85,66 @@ def license_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    return packing_manifest(_texts(spark, source_dir), tokenizer_dir)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, with a checksum in place of each piece's ids so that no ids are shuffled."""
+    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def sentence_piece_digests(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """For each document, its number of pieces and digests of their ids and of their decoding."""
+    model_file = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    return encode_pieces(_texts(spark, source_dir), model_file, round_trip=True).select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document, how much repeats an earlier one, and a digest of what remains."""
+    return remove_repeats(_texts(spark, source_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it stands for it."""
+    return embedding_groups(read_table(spark, source_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the labels is ``held_out``, to judge the model by."""
+    docs = _texts(spark, source_dir)
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, source_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, source_dir, "labels").where(~_held_out())
+
+
+def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
+    hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash_groups(_texts(spark, source_dir)).withColumn("fingerprint", hexadecimal)
+
+
 def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the lines that five or more sources share."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
@@ -83,3 +153,11 @@ def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import matrix
-from tillstar.llm.columns import all_finite
+from tillstar.llm.columns import all_finite, one_vector_per_id
 from tillstar.llm.workers import ship_library
 from tillstar.sources.scratch import materialize_all
 
@@ -55,7 +55,7 @@ def top_k_search(
     once, with the least of their vectors. If either input is empty, so is the result.
     """
     ship_library(queries.sparkSession)
-    queries, candidates = materialize_all(_one_per_id(queries), _one_per_id(candidates))
+    queries, candidates = materialize_all(one_vector_per_id(queries), one_vector_per_id(candidates))
     blocks = max(1, ceil(queries.count() / block_rows))
     shards = max(1, ceil(candidates.count() / shard_rows))
 
@@ -73,11 +73,6 @@ def top_k_search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<long>"))
-    return rows.dropna().groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
