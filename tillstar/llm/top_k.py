@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import matrix
 from tillstar.llm.columns import all_finite, one_vector_per_id
 from tillstar.llm.workers import ship_library
-from tillstar.sources.scratch import materialize_all
+from tillstar.sources.scratch import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # So many queries walk the lists together and share their random accesses.
@@ -55,7 +55,7 @@ def top_k_search(
     once, with the least of their vectors. If either input is empty, so is the result.
     """
     ship_library(queries.sparkSession)
-    queries, candidates = materialize_all(one_vector_per_id(queries), one_vector_per_id(candidates))
+    queries, candidates = (materialize(one_vector_per_id(rows)) for rows in (queries, candidates))
     blocks = max(1, ceil(queries.count() / block_rows))
     shards = max(1, ceil(candidates.count() / shard_rows))
 
