@@ -33,7 +33,7 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     originals = unit(draw.standard_normal((3000, 64)))
     partners = _at_cosine(originals, np.tile([0.950001, 0.949999], 1500), draw)
     vectors = np.vstack([originals, 7 * partners])
-    found, expected = (np.array(rows)[:, 1] for rows in (_found(spark, vectors), _brute_force(vectors)))
+    found, expected = np.array([_found(spark, vectors), _brute_force(vectors)])[:, :, 1]
     assert (found <= expected).all()
     assert found.sum() >= 0.98 * expected.sum() > 0
 
@@ -64,7 +64,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [*enumerate(unusable * 2), (20, [1.0]), (21, [1e200, 0.0]), (22, [1e-200, 0.0, 0.0])]
     rows += [(23, [0.0, 1.0]), (23, [0.0, 1.0]), (24, [-1.0, 0.0]), (None, [1.0])]
     expected = [(at, 0, at, True) for at in (*range(12), 24, None)]
-    expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), *[(23, 1, 23, True)] * 2]
+    expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
+    expected += [(23, 1, 23, True)] * 2
     found = embedding_groups(with_clashing_columns(frame(spark, rows, SCHEMA)))
     assert bag(found.collect()) == bag(expected)
 

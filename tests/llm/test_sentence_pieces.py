@@ -48,7 +48,8 @@ def test_ids_and_round_trips_are_those_of_the_library(models, texts):
         assert ids[first:end].tolist() == library.encode(text)
         assert decoded == library.decode(library.encode(text))
         assert (starts[first:end][1:] == ends[first:end][:-1]).all()
-        assert (np.diff([0, *starts[first:end], *ends[first:end][-1:], len(text.encode())]) >= 0).all()
+        edges = [0, *starts[first:end], *ends[first:end][-1:], len(text.encode())]
+        assert edges == sorted(edges)
 
 
 @settings(deadline=None, max_examples=300)

@@ -136,7 +136,7 @@ def _chunks(rows: np.ndarray) -> list[np.ndarray]:
 def _k_means(points: np.ndarray, k: int, passes: int = 8) -> np.ndarray:
     centroids = points[:k].copy()
     for _ in range(passes):
-        nearest = np.concatenate([_distances(some, centroids).argmin(1) for some in _chunks(points)])
+        nearest = np.hstack([_distances(some, centroids).argmin(1) for some in _chunks(points)])
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=k)
         np.add.at(sums, nearest, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]

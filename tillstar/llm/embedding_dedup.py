@@ -41,8 +41,8 @@ def embedding_groups(
     Two rows link if their ``embedding`` values are found to have a cosine of ``threshold`` or more
     in double precision, and never below it. ``component_id`` is the least id reachable by links,
     and the row with that id is kept. The index holds all rows. Its cells, one per ``cell_rows``
-    vectors, are fitted on the ``sample_rows`` vectors of least hash, so that ``recall`` of the pairs
-    right at the threshold are found, and more of the closer ones.
+    vectors, are fitted on the ``sample_rows`` vectors of least hash, so that ``recall`` of the
+    pairs right at the threshold are found, and more of the closer ones.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and so does a row with a null id. Shorter vectors are padded with zeros. Repeated rows
@@ -182,8 +182,8 @@ def _undecided_pairs(
     tile: pa.Table, offsets: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs that the codes cannot rule out, a bounded number at a time."""
-    block = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[f"{end}_block"][0].as_py()) for end in ("low", "high"))
+    low = np.flatnonzero(np.equal(tile["block"], tile["low_block"]))
+    high = np.flatnonzero(np.equal(tile["block"], tile["high_block"]))
     codes = Texts.of(tile["code"].chunk(0)).data.reshape(len(tile), -1)[high]
     factors, step = matrix(tile["factors"])[high], _COMPONENTS_AT_ONCE // offsets.shape[1]
     for first in range(0, len(low), _ROWS_AT_ONCE):

@@ -16,7 +16,7 @@ from tillstar.sources.scratch import materialized
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 2500, max_bytes: int = 10 << 20
 ) -> ToxicityModel:
-    """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
+    """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Of each kind, up to ``max_examples`` documents are drawn by a hash of their id, and used whole
     for as long as they fit into ``max_bytes``. Null ids and other labels are ignored, an id with

@@ -8,6 +8,7 @@ worst window and learns from that.
 """
 
 from dataclasses import dataclass
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +27,13 @@ from tillstar.llm.arrays import (
 )
 from tillstar.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 
-WINDOW_WORDS, WINDOW_STRIDE = 24, 20
+WINDOW_WORDS, WINDOW_STRIDE = 128, 112
 _GRAM_BYTES = (4, 6, 8)
-_PUNCTUATION = ".,:;?\"'()[]"
 _FEATURES, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 1 << 21, 1 << 16, 4, 8
 _PORTION_BYTES, _FEATURES_AT_ONCE, _WINDOWS_AT_ONCE = 2 << 20, 1 << 16, 256
-_PASSES, _STEPS_PER_PASS, _BATCH, _RATE, _EMBEDDING_RATE = 4, 80, 128, 0.02, 0.5
+_PASSES, _STEPS_PER_PASS, _BATCH, _RATE, _WORD_DROPOUT = 3, 60, 24, 0.02, 0.3
+# The share of toxic labels that are taken to have no cause in their text.
+_STRAY_LABELS = 0.05
 
 
 class Reading(NamedTuple):
@@ -50,7 +52,7 @@ class Reading(NamedTuple):
     def of(cls, texts: pa.Array) -> "Reading":
         """Read whole ``texts``; a null or empty one is a single window of filler."""
         words, bounds = lower_words(texts)
-        words = pc.ascii_trim(words, _PUNCTUATION).dictionary_encode()
+        words = pc.ascii_trim(words, punctuation).dictionary_encode()
         overhang = np.maximum(np.diff(bounds) - WINDOW_WORDS, 0)
         counts = 1 - (-overhang // WINDOW_STRIDE)
         text = np.repeat(np.arange(len(counts)), counts)
@@ -74,6 +76,10 @@ class Reading(NamedTuple):
             counts[self.features_of(windows.ravel())[0]] += 1
         return counts
 
+    def worst_scores(self, scores: np.ndarray) -> np.ndarray:
+        """Each text's highest among the ``scores`` of all windows."""
+        return np.maximum.reduceat(scores, self.window_bounds[:-1])
+
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
         """Each text's window with the highest of ``scores``."""
         counts = np.diff(self.window_bounds)
@@ -104,7 +110,7 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Evidence and embeddings by feature, the network's weights, and a shift of its logits.
+    """Evidence and embeddings by feature, the network's weights, and their calibration.
 
     About 9 MB, whatever it was trained on.
     """
@@ -112,15 +118,16 @@ class ToxicityModel:
     evidence: np.ndarray
     embeddings: np.ndarray
     weights: Weights
-    shift: float
+    slope: float = 1.0
+    shift: float = 0.0
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each of ``texts`` is toxic, from all of its windows."""
         worst = [np.empty(0)]
         for part in text_portions(texts, _PORTION_BYTES):
             reading = Reading.of(texts[part])
-            worst.append(np.maximum.reduceat(self.logits(reading), reading.window_bounds[:-1]))
-        return sigmoid(np.concatenate(worst) + self.shift)
+            worst.append(reading.worst_scores(self.logits(reading)))
+        return sigmoid(self.slope * np.concatenate(worst) + self.shift)
 
     def logits(self, reading: Reading) -> np.ndarray:
         """The network's output for every window."""
@@ -158,35 +165,51 @@ class ToxicityModel:
 def fit_model(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> ToxicityModel:
     """Train on examples of both kinds, for a corpus of which ``toxic_share`` is toxic.
 
-    Without both kinds there is nothing to learn, and every text scores about ``toxic_share``.
+    Without both kinds there is nothing to learn, and every text scores ``toxic_share``.
     """
     random = np.random.default_rng(0)
     weights = initial_weights(2 * (1 + _EMBEDDING_SIZE), _HIDDEN, random)
     embeddings = np.zeros((_EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
-    # Training sees both kinds equally often; the shift restores their true odds.
-    shift = float(np.log((toxic_share + 1e-6) / (1 - toxic_share + 1e-6)))
     if not len(clean) or not len(toxic):
-        return ToxicityModel(np.zeros(_FEATURES, np.float32), embeddings, weights, shift)
+        odds = (toxic_share + 1e-9) / (1 - toxic_share + 1e-9)
+        return ToxicityModel(np.zeros(_FEATURES, np.float32), embeddings, weights, 0, np.log(odds))
 
     readings, ratio = [Reading.of(clean), Reading.of(toxic)], len(toxic) / len(clean)
     in_clean, in_toxic = (reading.document_counts() for reading in readings)
     # An example must not vouch for its own words, or the network would trust evidence too much.
     views = [
-        ToxicityModel(_evidence(in_clean - 1, in_toxic, ratio), embeddings, weights, shift),
-        ToxicityModel(_evidence(in_clean, in_toxic - 1, ratio), embeddings, weights, shift),
+        ToxicityModel(_evidence(in_clean - 1, in_toxic, ratio), embeddings, weights),
+        ToxicityModel(_evidence(in_clean, in_toxic - 1, ratio), embeddings, weights),
     ]
-    optimizer = Adam(weights)
+    optimizer, scores = Adam(weights), list(map(_total_evidence, views, readings))
     for number in range(_PASSES):
-        rank = ToxicityModel.logits if number else _strongest_evidence
-        worst = [seen.worst_windows(rank(view, seen)) for view, seen in zip(views, readings)]
+        worst = list(map(Reading.worst_windows, readings, scores))
         for _ in range(_STEPS_PER_PASS):
             of_clean, of_toxic = (
-                _learn(views[label], readings[label], random.choice(worst[label], _BATCH), label)
+                _learn(views[label], readings[label], worst[label], label, random)
                 for label in (0, 1)
             )
             gradients = {name: of_clean[name] + of_toxic[name] for name in weights}
             optimizer.step(gradients, _RATE * (1 - number / _PASSES))
-    return ToxicityModel(_evidence(in_clean, in_toxic, ratio), embeddings, weights, shift)
+        scores = list(map(ToxicityModel.logits, views, readings))
+    slope, shift = _calibrate(*map(Reading.worst_scores, readings, scores), toxic_share)
+    return ToxicityModel(_evidence(in_clean, in_toxic, ratio), embeddings, weights, slope, shift)
+
+
+def _calibrate(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The slope and shift that make logits true to the corpus's odds (Platt scaling)."""
+    sizes = np.array([len(clean), len(toxic)])
+    inputs = np.column_stack([np.concatenate([clean, toxic]), np.ones(sizes.sum())])
+    shares = np.repeat([1 - toxic_share, toxic_share] / sizes, sizes)
+    labels = np.repeat(([0, 1] * sizes + 1) / (sizes + 2), sizes)
+    line = np.zeros(2)
+    for _ in range(25):
+        chances = sigmoid(inputs @ line)
+        # A toxic label on a text that looks harmless must not flatten the curve for all others.
+        targets = labels * chances / (chances + _STRAY_LABELS * toxic_share * (1 - chances))
+        curvature = (inputs.T * shares * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
+        line -= np.linalg.solve(curvature, inputs.T @ (shares * (chances - targets)))
+    return line
 
 
 def _evidence(in_clean: np.ndarray, in_toxic: np.ndarray, ratio: float) -> np.ndarray:
@@ -195,17 +218,26 @@ def _evidence(in_clean: np.ndarray, in_toxic: np.ndarray, ratio: float) -> np.nd
     return np.log(np.maximum((in_toxic + 1) / (expected + 1), 1))
 
 
-def _strongest_evidence(model: ToxicityModel, reading: Reading) -> np.ndarray:
+def _total_evidence(model: ToxicityModel, reading: Reading) -> np.ndarray:
+    """A first guess at each window's toxicity, for as long as the network is untrained."""
     inputs = model.word_inputs(reading, np.arange(len(reading.feature_bounds)))
-    return inputs.max(axis=1)[reading.windows].max(axis=1)
-
-
-def _learn(model: ToxicityModel, reading: Reading, windows: np.ndarray, label: int) -> Weights:
-    """Move the embeddings to lower the log loss, and return the gradients of the other weights."""
-    words, places = np.unique(windows.T, return_inverse=True)
-    inputs = model.word_inputs(reading, words)
-    logits, backward = forward(model.weights, inputs[places])
-    gradients, d_windows = backward((sigmoid(logits) - label) / len(windows))
+    return np.exp(inputs.max(axis=1))[reading.windows].sum(axis=1)
+
+
+def _learn(
+    model: ToxicityModel,
+    reading: Reading,
+    windows: np.ndarray,
+    label: int,
+    random: np.random.Generator,
+) -> Weights:
+    """Move the embeddings to lower the log loss of a batch, and return the other gradients."""
+    words, places = np.unique(random.choice(windows, _BATCH).T, return_inverse=True)
+    # Some words are shown by their n-grams alone, as an unknown spelling would be.
+    shown = np.ones((len(words), 2 * (1 + _EMBEDDING_SIZE)), np.float32)
+    shown[random.random(len(words)) < _WORD_DROPOUT, : 1 + _EMBEDDING_SIZE] = 0
+    logits, backward = forward(model.weights, (shown * model.word_inputs(reading, words))[places])
+    gradients, d_windows = backward((sigmoid(logits) - label) / _BATCH)
     d_inputs = [np.bincount(places.ravel(), d.ravel()) for d in d_windows.transpose(2, 0, 1)]
-    model.move_embeddings(reading, words, -_EMBEDDING_RATE * np.float32(d_inputs).T)
+    model.move_embeddings(reading, words, -_RATE * shown * np.float32(d_inputs).T)
     return gradients
