@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstar.llm.columns import or_empty
 from tillstar.llm.toxicity_model import ToxicityModel, fit_model
 from tillstar.llm.workers import ship_library
-from tillstar.operators.joins import lookup
 from tillstar.operators.rows import stack
 from tillstar.sources.scratch import materialized
 
