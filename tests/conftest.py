@@ -1,14 +1,14 @@
 """Fixtures: a Spark session, sources of every kind and an empty warehouse."""
 
 import os
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_chain
 from tests.small_chain import SmallChain
-from tests.support import write_extracts
+from tests.support import changed_settings, write_extracts
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.session import open_session
 
@@ -30,16 +30,22 @@ def spark():
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample extracts of realistic shape."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Sample extracts that are large enough to tell a good model from a lucky one."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,21 +70,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "staging"), str(tmp_path / "warehouse"))
 
 
-@contextmanager
-def _changed(spark, values):
-    original = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in original.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
     with ExitStack() as changes:
-        yield lambda values: changes.enter_context(_changed(spark, values))
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture(scope="module")
@@ -89,5 +85,5 @@ def few_rows(spark):
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.shuffle.partitions": "2",
     }
-    with _changed(spark, plain):
+    with changed_settings(spark, plain):
         yield

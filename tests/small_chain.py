@@ -9,7 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 
-from tests.support import write_extracts
+from tests.support import write_extracts, write_rows
 from tillstar.sources.extracts import Extracts
 
 MONDAY, WEDNESDAY = date(2024, 6, 3), date(2024, 6, 5)
@@ -82,6 +82,7 @@ class SmallChain:
         self.folder = folder
         self.tables = {name: list(_CODE_TABLES.get(name, [])) for name in [*_CODE_TABLES, *_FEEDS]}
         self._snapshots = count()
+        self._delivered = {}
         for name, tuples in _FEEDS.items():
             self.add(name, *tuples, at=FIRST_EXTRACT)
 
@@ -92,3 +93,15 @@ class SmallChain:
         """The extracts as they now stand, in a folder of their own."""
         folder = self.folder / str(next(self._snapshots))
         return Extracts(self.spark, write_extracts(folder, self.tables))
+
+    def deliver(self) -> Extracts:
+        """The extracts in one lasting folder, where rows added since last time are new files."""
+        inbox, number = self.folder / "in box", next(self._snapshots)
+        for table, tuples in self.tables.items():
+            if len(tuples) != self._delivered.get(table):
+                # Spark ignores this name, so that a running stream sees no half file.
+                draft = inbox / f"{table}.parquet" / "_draft"
+                write_rows(draft, table, tuples[self._delivered.get(table, 0) :])
+                draft.rename(draft.with_name(f"{number}.parquet"))
+                self._delivered[table] = len(tuples)
+        return Extracts(self.spark, str(inbox))

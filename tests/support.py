@@ -1,5 +1,6 @@
 """Helpers for writing extracts, comparing results and interrupting jobs."""
 
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -20,6 +21,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(7,2)": pa.decimal128(7, 2),
+    "decimal(9,2)": pa.decimal128(9, 2),
 }
 
 
@@ -38,6 +40,17 @@ def write_extracts(folder: Path, tables: dict) -> str:
     return str(folder)
 
 
+@contextmanager
+def changed_settings(spark, values):
+    """Change session settings for a ``with`` block."""
+    original = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the extracts."""
     with duckdb.connect() as connection:

@@ -1,21 +1,27 @@
 """Changes to the small chain, and what each refresh makes of them."""
 
+import os
 import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, MONDAY, RUN, RUN_DAY, SmallChain
 from tests.support import files_under, rows, run_with_failures
 from tillstar.jobs import dimension_refresh, fact_refresh
+from tillstar.jobs.backlog import stage_backlog
 from tillstar.jobs.catch_up import catch_up, finished_runs
 from tillstar.jobs.full_load import load_warehouse
+from tillstar.jobs.landing import land_extracts, landed
 from tillstar.jobs.nightly import run_nightly
-from tillstar.jobs.summaries import SUMMARIES, refresh_summaries
-from tillstar.star import layout
+from tillstar.jobs.summaries import SUMMARIES, Summary, refresh_summaries
+from tillstar.jobs.warehouse import Warehouse
+from tillstar.sources.schemas import FEEDS
+from tillstar.star import dimensions, layout
+from tillstar.star.facts import LINE_KEY, source_facts
 from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT, FACT
 
 pytestmark = pytest.mark.usefixtures("few_rows")
@@ -71,6 +77,8 @@ def _assert_consistent(warehouse):
     for spec in warehouse.tables():
         assert rows(warehouse[spec].staged()) == rows(warehouse[spec].published())
         assert warehouse[spec].audited().where("NOT loaded").isEmpty()
+        if "valid_from" in warehouse[spec].published().columns:
+            assert warehouse[spec].published().where("valid_from > valid_until").isEmpty()
     for summary in SUMMARIES:
         if warehouse[summary.spec].exists():
             afresh = summary.compute(warehouse[FACT].staged(), warehouse)
@@ -198,26 +206,150 @@ def test_the_nightly_run_survives_a_failure_after_every_step(chain, warehouse, s
     _assert_eventful_day_is_loaded(warehouse)
 
 
-def test_later_nights_load_waiting_lines_without_reading_older_facts(chain, warehouse, start_with):
+def _damage(files):
+    """Made-up damage that leaves size and time alone: a job fails if it opens any of the files."""
+    for file in files:
+        path = Path(unquote(urlparse(file).path))
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_later_nights_read_neither_old_line_files_nor_facts_of_other_days(
+    chain, warehouse, start_with
+):
     start_with(*layout.CORE_STAR)
 
     def night(stamp):
-        fact_refresh.stage_backlog(chain.source(), warehouse, stamp)
+        source = chain.deliver()
+        stage_backlog(source, dimensions.products(source), warehouse, stamp)
+        _damage(source["sold_lines"].inputFiles() + source["rented_lines"].inputFiles())
         return rows(warehouse[FACT].staged(after=1), "tid", "productid")
 
+    first_load = warehouse[FACT].staged().inputFiles()
     assert night(RUN) == []
-    # Made-up damage: the job fails if it opens any file of the first load from here on.
-    for file in warehouse[FACT].staged().inputFiles():
-        Path(urlparse(file).path).write_text("not Parquet")
-
     chain.add("sold_lines", ("tent", "s1", 1), ("boot", "s1", 1), at=FIRST_EXTRACT)
     chain.add("sold_lines", ("tarp", "new sale", 1), at=FIRST_EXTRACT)
     chain.add("sold_lines", ("tent", "s2", 1))
     assert night(RUN + DAY) == [("s1", "tent"), ("s2", "tent")]
 
-    chain.add("sale_transactions", ("new sale", "ann", "H1", MONDAY), at=RUN)
+    _damage(first_load)
+    chain.add("sale_transactions", ("new sale", "ann", "H1", date(2024, 5, 31)), at=RUN)
     loaded = [("new sale", "tarp"), ("s1", "tent"), ("s2", "tent")]
     assert night(RUN + 2 * DAY) == night(RUN + 3 * DAY) == loaded
+    assert warehouse.work_table("line_backlog").read().isEmpty()
+
+
+@pytest.mark.parametrize("extracts", [SmallChain.deliver, SmallChain.source])
+def test_three_nights_lose_nothing_to_lagging_late_or_future_rows(
+    spark, chain, warehouse, start_with, extracts
+):
+    start_with(*layout.CORE_STAR)
+
+    def night(day):
+        source = extracts(chain)
+        land_extracts(source, warehouse.staging_dir)
+        _nightly(source, warehouse, day)
+        assert rows(warehouse[FACT].published(), *LINE_KEY) == rows(source_facts(source), *LINE_KEY)
+        return source
+
+    chain.add("sold_lines", ("tent", "s1", 1), at=RUN.replace(hour=23, minute=0))
+    chain.add("sold_lines", ("tent", "s2", 1), at=datetime(2031, 1, 1))
+    night(RUN_DAY)
+    chain.add("rental_transactions", ("new lagging", "bo", "S1", RUN_DAY), at=RUN.replace(hour=22))
+    chain.add("rented_lines", ("raft", "new lagging", "W", 2), at=RUN.replace(hour=22))
+    chain.add("sold_lines", ("tent", "s3", 1), at=RUN + DAY)
+    night(RUN_DAY + DAY)
+    chain.add("sold_lines", ("tent", "s4", 1), ("boot", "s1", 1), at=FIRST_EXTRACT)
+    source = night(RUN_DAY + 2 * DAY)
+
+    assert _added(warehouse, "revenue") == [("new lagging", 180)]
+    for feed in FEEDS:
+        staged = landed(spark, warehouse.staging_dir, feed).read()
+        assert rows(staged) == rows(source[feed].distinct())
+
+
+def test_a_late_refresh_searches_even_after_an_interrupted_daily_one(chain, warehouse, start_with):
+    start_with(*layout.CORE_STAR)
+    chain.add("sale_transactions", ("new today", "ann", "H1", RUN_DAY))
+    chain.add("sale_transactions", ("new late", "ann", "H1", MONDAY))
+    chain.add("sold_lines", ("tarp", "new today", 1), ("tarp", "new late", 1))
+    source = chain.source()
+    fact_refresh.stage_facts_after_mark(source, warehouse, RUN)
+    fact_refresh.refresh_late_facts(source, warehouse, RUN)
+    assert _added(warehouse) == [("new late",), ("new today",)]
+
+
+def test_a_price_outlived_on_the_day_it_opened_is_withdrawn(chain, warehouse, start_with):
+    start_with(DIM_PRODUCT, DIM_PRICE)
+    for hour, name in [(9, "Boot"), (15, "Hiking Boot")]:
+        stamp = RUN.replace(hour=hour)
+        chain.add("sale_products", ("boot", name, Decimal(100), "V1", "F"), at=stamp)
+        source = chain.source()
+        dimension_refresh.version_products(source, warehouse, stamp)
+        _twice(warehouse, lambda: dimension_refresh.version_prices(source, warehouse, stamp))
+    prices = warehouse.read(DIM_PRICE, ["productname", "price", "valid_from", "valid_until"])
+    assert rows(prices.where("productname LIKE '%Boot'")) == [
+        ("Boot", 70, ORIGIN, RUN_DAY - DAY),
+        ("Hiking Boot", 100, RUN_DAY, OPEN),
+    ]
+    _assert_consistent(warehouse)
+
+
+def test_summaries_read_and_rewrite_only_the_days_of_late_lines(
+    chain, warehouse, start_with, monkeypatch
+):
+    aggregate = layout.CATEGORY_AGGREGATE
+    start_with(*layout.CORE_STAR, layout.DIM_CATEGORY, aggregate, layout.DAILY_SNAPSHOT)
+    days = [date(2023, month, day) for month in range(1, 13) for day in (1, 2, 3)]
+    chain.add("sale_transactions", *[(f"new {day}", "ann", "H1", day) for day in days])
+    chain.add("sold_lines", *[("tarp", f"new {day}", 1) for day in days])
+    chain.add("sold_lines", *[("boot", f"new {day}", 1) for day in days])
+    fact_refresh.refresh_late_facts(chain.source(), warehouse, RUN)
+
+    copies = warehouse[aggregate].staging, warehouse[aggregate].warehouse
+    plans, compute = {}, Summary.compute
+    versions, last_load = [copy.version for copy in copies], warehouse[aggregate].last_load
+
+    def recording(summary, facts, warehouse):
+        plans[summary.spec] = facts._jdf.queryExecution().executedPlan().toString()
+        return compute(summary, facts, warehouse)
+
+    monkeypatch.setattr(Summary, "compute", recording)
+    chain.add("sold_lines", *[("tent", f"new {day}", 1) for day in days[1::3]])
+    fact_refresh.refresh_late_facts(chain.source(), warehouse, RUN + DAY)
+
+    assert "PushedFilters: [In(calendarkey" in plans[layout.DAILY_SNAPSHOT]
+    assert warehouse[aggregate].staged(after=last_load).count() == 12
+    assert [copy.read(after=version).count() for copy, version in zip(copies, versions)] == [24, 24]
+    _assert_consistent(warehouse)
+    for copy in copies:
+        copy.compact(max_folders=1)
+    _assert_consistent(warehouse)
+
+
+def test_another_session_sees_each_release_and_nothing_else_in_the_catalog(
+    spark, chain, warehouse, start_with, tmp_path
+):
+    start_with(*layout.TABLES)
+    spark.sql(f"CREATE NAMESPACE retail LOCATION '{tmp_path}/catalog'")
+    offered = Warehouse(spark, warehouse.staging_dir, warehouse.warehouse_dir, namespace="retail")
+    reader = spark.newSession()
+    try:
+        offered.release()
+        chain.add("sold_lines", ("tent", "s2", 1))
+        fact_refresh.stage_late_refresh(chain.source(), offered, RUN)
+        assert reader.table(f"retail.{FACT.name}").count() == 12
+
+        _nightly(_eventful_day(chain), warehouse, namespace="retail")
+        for spec in layout.TABLES:
+            seen, published = reader.table(f"retail.{spec.name}"), warehouse[spec].published()
+            assert seen.dtypes == published.dtypes and rows(seen) == rows(published)
+        definition = rows(reader.sql(f"DESCRIBE EXTENDED retail.{FACT.name}"))
+        offered.release()
+        assert rows(reader.sql(f"DESCRIBE EXTENDED retail.{FACT.name}")) == definition
+    finally:
+        spark.sql("DROP NAMESPACE retail CASCADE")
 
 
 def test_a_placeholder_lets_trade_load_and_is_completed_in_place(chain, warehouse, start_with):

@@ -6,13 +6,22 @@ from io import StringIO
 
 import pytest
 
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.joins import fits_broadcast, matching
 from tillstar.plans import analytics, audits, dimensions, facts, history, summaries
 from tillstar.sources.extracts import Extracts
 from tillstar.star.dimensions import stores
-from tillstar.star.facts import build_facts, source_facts, transactions
+from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark's default handling of skew, with its thresholds scaled down to the tests' sizes.
+SMALL_SKEW = {
+    **NO_BROADCAST,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def _plan(frame, mode="simple") -> str:
@@ -81,16 +90,7 @@ def test_small_sources_are_joined_without_shuffles(spark, sample_dir):
 
 
 def test_a_hot_product_transaction_and_customer_are_each_split(spark, settings):
-    settings(
-        {
-            **NO_BROADCAST,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(SMALL_SKEW)
 
     def table(*columns):
         return spark.range(60_000, numPartitions=8).selectExpr(*columns).distinct()
@@ -115,3 +115,25 @@ def test_a_hot_product_transaction_and_customer_are_each_split(spark, settings):
     assert len(built.collect()) == 60_000
     split = re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", _plan(built))
     assert set(split) == {"productid", "tid", "customerid"}
+
+
+def test_a_hot_transaction_is_split_when_recent_lines_are_picked_out(spark, settings):
+    settings(SMALL_SKEW)
+    lines = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 1, 0, id) AS tid", "id AS productid", "'Sales' AS revenue_source"
+    )
+    recent = distinct_lines(matching(lines, spark.range(9000).toDF("tid"), ["tid"]))
+    assert len(recent.collect()) == 26_000
+    assert "Join(skew=true)" in _plan(recent)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_only_the_headers_of_a_small_delta_are_shuffled(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    others = ("customerid", "storeid", "tdate", "producttype", "extracted_at")
+    columns = ["string(id) AS tid", *[f"1 AS {name}" for name in others]]
+    delivered = spark.range(2_000_000, numPartitions=8).selectExpr(*columns)
+    wanted = headers_of(spark.range(0, 7000, 7).selectExpr(columns[0]), delivered)
+    assert len(wanted.collect()) == 1000
+    shuffled = re.findall(r"ShuffleQueryStage .* rowCount=([\d.E+]+)", _plan(wanted, "formatted"))
+    assert shuffled and max(map(float, shuffled)) < 1100

@@ -1,22 +1,30 @@
 """Streams whose files come late, twice and out of order, and whose batches fail part way."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
-from itertools import count
+from itertools import count, permutations
+from pathlib import Path
 from queue import Queue
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.small_chain import FIRST_EXTRACT, LATER_EXTRACT, MONDAY, RUN
+from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, LATER_EXTRACT, MONDAY, RUN, RUN_DAY
 from tests.support import rows, run_with_failures, write_rows
+from tillstar.jobs.full_load import load_warehouse
+from tillstar.jobs.nightly import run_nightly
 from tillstar.sources.extracts import Extracts
+from tillstar.sources.scratch import scratch_folder
 from tillstar.star import layout, summaries
 from tillstar.star.facts import TRADE, source_facts
 from tillstar.streaming.batches import Progress
 from tillstar.streaming.facts import ingest_facts
 from tillstar.streaming.members import CurrentPrices, CustomerHistory
 from tillstar.streaming.sales import HighValueSales, LineMatcher
+from tillstar.streaming.trade import STREAMED_TABLES, TradeLoader
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -49,7 +57,7 @@ def test_streamed_facts_and_summaries_equal_the_batch_ones(chain, warehouse, inb
 
     def ingest():
         lines = inbox.stream("sold_lines"), inbox.stream("rented_lines")
-        ingest_facts(*lines, source, warehouse, inbox.progress, kept, clock=lambda: RUN)
+        ingest_facts(*lines, source, warehouse, inbox.progress, kept, RUN_DAY)
 
     inbox.deliver("sold_lines", *sold[::2], sold[0])
     inbox.deliver("rented_lines", *rented[1:3])
@@ -83,6 +91,112 @@ def test_a_polling_stream_takes_later_files_until_it_is_stopped(spark, inbox):
         running.result()
 
 
+def _follow_lines(source, warehouse, progress):
+    lines = source.stream("sold_lines"), source.stream("rented_lines")
+    ingest_facts(*lines, source, warehouse, progress)
+
+
+def _follow_all_feeds(source, warehouse, progress):
+    streams = {table: source.stream(table) for table in STREAMED_TABLES}
+    TradeLoader(source, warehouse).run(streams, progress)
+
+
+@pytest.mark.parametrize("follow", [_follow_lines, _follow_all_feeds])
+def test_a_polling_stream_loads_new_trade_in_any_order_and_lets_the_night_run(
+    spark, chain, warehouse, tmp_path, follow
+):
+    places = warehouse.staging_dir, warehouse.warehouse_dir
+    source, polling = chain.deliver(), Progress(str(tmp_path / "checkpoint"), "100 milliseconds")
+    load_warehouse(spark, source, *places, FIRST_LOAD)
+    trades = [
+        {
+            "customer_accounts": (f"new {number}", "Ed", "48000"),
+            "sale_transactions": (f"new {number}", f"new {number}", "H1", RUN_DAY),
+            "sold_lines": ("tarp", f"new {number}", 1),
+        }
+        for number in range(6)
+    ]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(follow, source, warehouse, polling)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                for tables in zip(*permutations(trades[0])):
+                    for trade, table in zip(trades, tables):
+                        chain.add(table, trade[table])
+                    # Holding the turn keeps a batch from seeing only a part of the delivery.
+                    with warehouse.turn():
+                        chain.deliver()
+                    query.processAllAvailable()
+                expected = rows(source_facts(source.reopened()), *TRADE)
+                assert rows(warehouse.read(layout.FACT, TRADE)) == expected and len(expected) == 18
+                assert warehouse[layout.FACT].high_water_mark == FIRST_LOAD.date()
+                run_nightly(spark, source.root, *places, RUN_DAY)
+                assert rows(warehouse.read(layout.FACT, TRADE)) == expected
+            finally:
+                query.stop()
+        running.result()
+
+
+def test_all_feeds_fill_an_empty_warehouse_through_failures(spark, chain, warehouse, tmp_path):
+    def follow():
+        _follow_all_feeds(chain.deliver(), warehouse, Progress(str(tmp_path / "checkpoint")))
+
+    chain.add("sale_transactions", ("new", "ed", "H1", MONDAY))
+    chain.add("sold_lines", ("tarp", "new", 1), ("tarp", "none", 1), ("unlisted", "s1", 1))
+    follow()
+    loader, keys = TradeLoader(chain.deliver(), warehouse), warehouse[layout.DIM_CUSTOMER]
+    held = [("none", "waiting", "header"), ("s1", "rejected", "product")]
+    unloaded = loader.lines().where("state != 'loaded'")
+    assert rows(unloaded, "tid", "state", "reason") == [("new", "waiting", "customer"), *held]
+    old_keys = rows(keys.published(), "customerkey", "customerid")
+
+    chain.add("customer_accounts", ("ed", "Ed", "48000"), ("ann", "Anne", "48999"))
+    chain.add("sold_lines", ("boot", "s1", 1), at=FIRST_EXTRACT)
+    assert run_with_failures(follow) > 3
+    assert rows(loader.lines().where("state != 'loaded'"), "tid", "state", "reason") == held
+    assert rows(keys.published(), "customerkey", "customerid") == [*old_keys, (5, "ed")]
+
+    source = chain.deliver()
+    run_nightly(spark, source, warehouse.staging_dir, warehouse.warehouse_dir, RUN_DAY)
+    assert rows(warehouse.read(layout.FACT, TRADE)) == rows(source_facts(source), *TRADE)
+    warehouse.check_keys()
+
+
+def test_a_small_batch_writes_little_to_a_large_store_and_leaves_no_scratch(
+    spark, settings, tmp_path
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = str(tmp_path)
+    history, prices = CustomerHistory(spark, folder), CurrentPrices(spark, folder)
+    matcher, listing = LineMatcher(spark, folder), HighValueSales(spark, folder)
+
+    def batch(count, day, *columns):
+        at = f"TIMESTAMP_NTZ '2024-06-0{day} 12:00:00' AS extracted_at"
+        return spark.range(count).selectExpr(*columns, at)
+
+    def merge(count, day, is_line):
+        header = "id AS tid", "'c' AS customerid", "'s' AS storeid", "current_date AS tdate"
+        line = f"{day} AS productid", "9 AS noofitems"
+        history.merge(batch(count, day, "id customerid", "'' customername", f"{day} customerzip"))
+        prices.merge(batch(count, day, "id AS productid", "'' AS pricetype", f"{day} AS price"))
+        matcher.merge(batch(count, day, *header, *line, f"{is_line} AS is_line"))
+        price_list = batch(3, 1, "id AS productid", "20.00 AS productprice").drop("extracted_at")
+        listing.merge(batch(count, day, "id AS tid", *line), batch(20_000, 1, *header), price_list)
+        return {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*")}
+
+    stored, scratch = merge(20_000, 1, True), Path(urlparse(scratch_folder(spark)).path).parent
+    scratch_before = set(scratch.iterdir())
+    written = merge(100, 2, False)
+    assert sum(written[file] for file in written.keys() - stored.keys()) == 8 * 100
+    assert set(scratch.iterdir()) == scratch_before
+    assert history.versions().count() == 20_100 and prices.prices().count() == 20_000
+    assert rows(matcher.lines().groupBy("matched").count()) == [(False, 19_900), (True, 100)]
+    assert rows(listing.sales().groupBy("line_count").count()) == [(1, 19_900), (2, 100)]
+
+
 def test_lines_wait_for_their_header(spark, inbox, tmp_path):
     matcher = LineMatcher(spark, str(tmp_path / "tables"))
 
@@ -122,7 +236,7 @@ def test_a_refund_withdraws_a_high_value_sale(spark, chain, inbox, tmp_path):
 
 
 def test_a_late_extract_takes_its_place_in_customer_history(spark, inbox, tmp_path):
-    history = CustomerHistory(spark, str(tmp_path / "tables"), buckets=2)
+    history = CustomerHistory(spark, str(tmp_path / "tables"))
 
     def deliver(*states):
         accounts = [(who, None, code, datetime(2024, 6, *when)) for who, code, when in states]
@@ -140,7 +254,7 @@ def test_a_late_extract_takes_its_place_in_customer_history(spark, inbox, tmp_pa
 
 
 def test_an_older_price_never_overwrites_a_newer_one(spark, inbox, tmp_path):
-    prices = CurrentPrices(spark, str(tmp_path / "tables"), buckets=2)
+    prices = CurrentPrices(spark, str(tmp_path / "tables"))
 
     def follow():
         prices.run(inbox.stream("sale_products"), inbox.stream("rental_products"), inbox.progress)

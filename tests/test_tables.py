@@ -1,5 +1,7 @@
 """Stored tables, the staging protocol and scratch space."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillstar.sources import files
+from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.scratch import materialized, scratch_folder
 from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.sources.tables import Table
+from tillstar.sources.turns import writer_turn
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -178,3 +182,36 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_a_change_log_keeps_the_last_rows_and_sheds_the_others(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), ["id"], keep="value IS NOT NULL")
+    log.record(spark.range(4).selectExpr("id", "-1 AS value"))
+    for change in range(17):
+        log.record(spark.range(2).selectExpr("id", f"IF(id = 0, {change}, NULL) AS value"))
+    assert rows(log.read()) == [(0, 16), (2, -1), (3, -1)]
+    assert rows(log.read_matching(spark.range(1, 3), ["id"])) == [(2, -1)]
+    assert log.table.read().count() == 3 + 2 * 2
+
+
+def test_a_table_without_rows_can_be_stated_in_sql(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), partition="month")
+    table.replace(frame())
+    stated = spark.sql(table.select_sql())
+    assert stated.dtypes == frame().dtypes and stated.isEmpty()
+
+
+def test_writers_take_turns_beyond_their_lease_and_outlast_a_dead_one(spark, tmp_path):
+    (tmp_path / f"{time.time() + 1}-dead").touch()
+    events = []
+
+    def write(name):
+        with writer_turn(spark, str(tmp_path), lease_seconds=1.5):
+            events.append(name)
+            time.sleep(2.5)
+            events.append(name)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(write, "ab"))
+    assert "".join(events) in ("aabb", "bbaa")
+    assert [file.name[-4:] for file in tmp_path.iterdir()] == ["dead"]

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators import scd
@@ -86,20 +87,26 @@ def add_prices(products: DataFrame, warehouse: Warehouse, stamp: datetime) -> No
     add_members(warehouse[DIM_PRICE], _current_prices(products, warehouse), PRICE, stamp)
 
 
-def version_prices(source: Extracts, warehouse: Warehouse, stamp: datetime) -> None:
+def version_prices(
+    source: Extracts, warehouse: Warehouse, stamp: datetime, products: DataFrame | None = None
+) -> None:
     """Record new and changed prices, and move the prices of superseded products to their new key.
 
-    A change of price alone does not make a new version of the product.
+    A change of price alone does not make a new version of the product. A price that is outlived on
+    the day it opened never held for a day, and is withdrawn instead of closed. A caller that has
+    worked out the source's ``products`` already can pass them.
     """
     table = warehouse[DIM_PRICE]
     stored, day = table.staged(), _change_day(table, stamp)
     current_keys = warehouse[DIM_PRODUCT].staged().where(scd.is_current()).select(PRODUCT.key)
     outlived = stored.where(scd.is_current()).join(current_keys, PRODUCT.key, "left_anti")
-    listed = _current_prices(dimensions.products(source), warehouse)
+    listed = _current_prices(products or dimensions.products(source), warehouse)
     with materialized(scd.detect_changes(stored, listed, PRICE)) as changes:
         rows = scd.apply_changes(stored, changes, PRICE, day).unionByName(scd.closed(outlived, day))
-        if not (changes.isEmpty() and outlived.isEmpty()):
-            table.merge(rows, stamp)
+        last_opened = outlived.agg(F.max("valid_from")).first()[0]
+        if last_opened or not changes.isEmpty():
+            keep = F.expr("valid_from <= valid_until") if last_opened == day else None
+            table.merge(rows, stamp, keep=keep)
 
 
 def _current_prices(products: DataFrame, warehouse: Warehouse) -> DataFrame:

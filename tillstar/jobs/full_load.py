@@ -23,21 +23,24 @@ from tillstar.star.dimensions import CUSTOMER, PRICE, PRODUCT, STORE
 
 def load_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Extracts,
     staging_dir: str,
     warehouse_dir: str,
     stamp: datetime,
     tables: Iterable[TableSpec] = layout.CORE_STAR,
+    namespace: str | None = None,
 ) -> Warehouse:
     """Check the extracts, stage ``tables`` from them and publish those, dimensions first.
 
-    A second run replaces the tables, history included.
+    A second run replaces the tables, history included. For ``namespace`` see ``Warehouse``.
     """
-    source = Extracts(spark, source_dir)
+    if not isinstance(source, Extracts):
+        source = Extracts(spark, source)
     source.verify(OPERATIONAL_TABLES)
-    warehouse = Warehouse(spark, staging_dir, warehouse_dir)
-    stage_in_full(source, warehouse, stamp, tables)
-    warehouse.release()
+    warehouse = Warehouse(spark, staging_dir, warehouse_dir, namespace=namespace)
+    with warehouse.turn():
+        stage_in_full(source, warehouse, stamp, tables)
+        warehouse.release()
     return warehouse
 
 

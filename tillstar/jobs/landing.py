@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
+from tillstar.operators.joins import matching
 from tillstar.operators.rows import stack
 from tillstar.session import side_by_side
 from tillstar.sources.extracts import Extracts
+from tillstar.sources.receipts import unread
 from tillstar.sources.schemas import FEEDS
+from tillstar.sources.scratch import materialized
 from tillstar.sources.tables import Table
 
 
@@ -19,7 +22,7 @@ def landed(spark: SparkSession, staging_dir: str, feed: str) -> Table:
 
 
 def land_extracts(source: Extracts, staging_dir: str) -> None:
-    """Append to staging the rows of every extract since the last one landed, without repeats.
+    """Append to staging the rows of every file not yet landed, however old, without repeats.
 
     Raises ``SchemaMismatch`` before writing anything if a feed lacks or mistypes a column.
     """
@@ -29,14 +32,21 @@ def land_extracts(source: Extracts, staging_dir: str) -> None:
 
 def _land(source: Extracts, staging_dir: str, feed: str) -> None:
     table = landed(source.spark, staging_dir, feed)
+    rows, receipt = unread(source, feed, table.notes.get("receipt"), f"{table.path}/receipts")
+    notes = {"receipt": receipt}
     if not table.has_rows():
-        table.append(source[feed].distinct())
-        return
-    # A re-sent row keeps the time of the extract that first carried it, so nothing before the
-    # mark is new. The extract at the mark is compared again, as it may have been landed in part.
-    mark = table.read(after=table.version - 1).agg(F.max("extracted_at")).first()[0]
-    since_mark = F.col("extracted_at") >= moment(mark)
-    table.append(source[feed].where(since_mark).subtract(table.read().where(since_mark)))
+        table.append(rows.distinct(), notes)
+    else:
+        digest = F.xxhash64(*rows.columns)
+        with materialized(rows.withColumn("digest", digest)) as new:
+            # A re-sent row keeps the time of the extract that first carried it.
+            earliest = new.agg(F.min("extracted_at")).first()[0]
+            if earliest is not None:
+                stored = table.read().where(F.col("extracted_at") >= moment(earliest))
+                alike = matching(stored.withColumn("digest", digest), new, ["digest"])
+                table.append(new.subtract(alike), notes)
+    if table.notes.get("receipt") != receipt:
+        table.annotate(notes)
 
 
 def delivery_report(source: Extracts, staging_dir: str) -> DataFrame:

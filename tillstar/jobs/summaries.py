@@ -14,7 +14,7 @@ from tillstar.operators.rows import latest
 from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialized
 from tillstar.sources.staging import StagedTable, TableSpec
-from tillstar.sources.tables import Notes, partition_values
+from tillstar.sources.tables import Notes
 from tillstar.star import layout, summaries
 
 # The note under which a summary records the last fact load that it includes.
@@ -146,9 +146,8 @@ def _refresh(summary: Summary, warehouse: Warehouse, stamp: datetime) -> None:
     if fact.last_rewrite > seen:
         table.rebuild(summary.compute(fact.staged(), warehouse), stamp, progress)
     elif summary.sums:
-        added = fact.staged(after=seen)
-        months = fact.staging.partitions(after=seen) if summary.spec.partition else {None}
-        table.accumulate(summary.compute(added, warehouse), summary.sums, months, stamp, progress)
+        with materialized(summary.compute(fact.staged(after=seen), warehouse)) as added:
+            table.accumulate(added, summary.sums, stamp, progress)
     else:
         _recompute_store_days(summary, warehouse, fact.staged(after=seen), stamp, progress)
 
@@ -162,7 +161,7 @@ def _recompute_store_days(
 ) -> None:
     """A late line may belong to a transaction already counted, so its whole day is read again."""
     store_day = list(summary.spec.key)
-    facts = warehouse[layout.FACT].staged(partition_values(changed, layout.FACT.partition))
+    facts = warehouse[layout.FACT].staged_beside(changed)
     # At most stores by calendar days. A shuffled join would put a busy store's day in one task.
     touched = F.broadcast(changed.select(*store_day).distinct())
     facts = facts.join(touched, store_day, "left_semi")

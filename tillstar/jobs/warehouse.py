@@ -1,6 +1,7 @@
 """A warehouse and its staging area: publishing, checking keys and reading the star back."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from tillstar.operators.audits import ForeignKey, key_violations, orphans
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import stack
 from tillstar.session import side_by_side
+from tillstar.sources.catalog import offer_views
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.sources.tables import Table
+from tillstar.sources.turns import writer_turn
 from tillstar.star import layout
 from tillstar.star.calendar import CALENDAR, Calendar
 from tillstar.star.dimensions import CUSTOMER, PRODUCT, STORE
@@ -37,7 +40,8 @@ class IntegrityError(RuntimeError):
 class Warehouse:
     """The star's tables under a staging folder and a warehouse folder.
 
-    The object holds no state of its own; all progress is stored with the tables.
+    The object holds no state of its own; all progress is stored with the tables. With a
+    ``namespace``, each release is also offered there as views in the session's catalog.
     """
 
     def __init__(
@@ -46,6 +50,7 @@ class Warehouse:
         staging_dir: str,
         warehouse_dir: str,
         calendar: Calendar = CALENDAR,
+        namespace: str | None = None,
     ):
         if staging_dir.rstrip("/") == warehouse_dir.rstrip("/"):
             raise ValueError("staging and warehouse need separate folders")
@@ -53,6 +58,7 @@ class Warehouse:
         self.staging_dir = staging_dir
         self.warehouse_dir = warehouse_dir
         self.calendar = calendar
+        self.namespace = namespace
         self._tables = {
             spec: StagedTable(spark, spec, staging_dir, warehouse_dir) for spec in layout.TABLES
         }
@@ -78,6 +84,10 @@ class Warehouse:
         """A table in staging that a job keeps for its own use and never publishes."""
         return Table(self.spark, f"{self.staging_dir}/{name}")
 
+    def turn(self) -> AbstractContextManager[None]:
+        """Wait until no other job or stream batch is writing, and keep them out for a block."""
+        return writer_turn(self.spark, f"{self.staging_dir}/_turns")
+
     def publish(self) -> None:
         """Publish all pending rows: dimensions, then prices, then whatever points to them."""
         staged = self.tables()
@@ -89,6 +99,7 @@ class Warehouse:
         self.publish()
         for spec in self.tables():
             self[spec].flag_loaded()
+        self._offer_in_catalog()
 
     def key_faults(self, unique: Sequence[TableSpec], linked: Sequence[TableSpec]) -> DataFrame:
         """The published rows at fault per broken key, if any.
@@ -130,6 +141,7 @@ class Warehouse:
         tables = [self[spec] for spec in self.tables()]
         copies = [copy for table in tables for copy in (table.staging, table.warehouse)]
         side_by_side(self.spark, [copy.compact for copy in copies])
+        self._offer_in_catalog()
 
     def read(
         self, spec: TableSpec, columns: Sequence[str], copy: Copy = StagedTable.published
@@ -153,3 +165,8 @@ class Warehouse:
         """Make the published tables available to ``spark.sql`` under their names."""
         for spec in self.published_tables():
             self[spec].published().createOrReplaceTempView(spec.name)
+
+    def _offer_in_catalog(self) -> None:
+        if self.namespace:
+            tables = {spec.name: self[spec].warehouse for spec in self.published_tables()}
+            offer_views(self.spark, self.namespace, tables)

@@ -9,6 +9,9 @@ from tillstar.sources.scratch import materialize
 
 # An as-of join compares a row with at most this many versions.
 _PERIOD_DAYS = 32
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast to about 100 MB.
+# It passes under 2% of the unwanted rows for up to 25 million keys, and loses none for any number.
+_FILTER_WORDS = 1 << 22
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -46,14 +49,28 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
 
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a materialized ``batch`` whose ``key`` a far larger table does not hold.
+def matching(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` of a large table that share their ``on`` with a materialized ``batch``.
 
-    An anti join alone must shuffle the large table. Picking out the batch's keys first lets Spark
-    broadcast a batch that measures small, so that the large table is merely scanned.
+    The large table is scanned but not shuffled. If the batch is too large to broadcast, a Bloom
+    filter of its keys goes ahead of the exact join, in which a hot key can be split.
     """
-    known = stored.select(*key).join(batch.select(*key), list(key), "left_semi")
-    return batch.join(known, list(key), "left_anti")
+    keys = batch.select(*on).distinct()
+    if not fits_broadcast(keys):
+        hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+        word = F.expr(f"({hashed} >>> 18) % {_FILTER_WORDS}")
+        bits = F.expr(" | ".join(f"(1L << int(({hashed} >>> {at}) & 63))" for at in (0, 6, 12)))
+        # Equal values of different types hash differently.
+        typed = batch.select([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        bloom = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        rows = rows.join(F.broadcast(bloom), passes, "left_semi")
+    return lookup(rows, keys, on, "left_semi")
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of a materialized ``batch`` whose ``key`` a far larger table lacks."""
+    return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
 
 
 def lookup_as_of(

@@ -1,6 +1,7 @@
 """Readers for the extracts of the operational database."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -25,13 +26,13 @@ class Extracts:
     such as a JDBC catalog over a database. Those cannot be streamed.
 
     A table's files are listed once per instance, so all steps of a run see the same rows even
-    while further extracts arrive. With ``through``, rows extracted after that day are hidden.
+    while further extracts arrive. ``last_days`` hides the rows of a feed that were extracted later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, through: date | None = None):
+    def __init__(self, spark: SparkSession, root: str, last_days: Mapping[str, date] | None = None):
         self.spark = spark
         self.root = str(root)
-        self._through = through
+        self._last_days = last_days or {}
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -40,9 +41,28 @@ class Extracts:
             self._tables.setdefault(table, self._read(table))
         return self._tables[table]
 
-    def through(self, day: date) -> "Extracts":
-        """The same source as it stood at the end of ``day``."""
-        return Extracts(self.spark, self.root, day)
+    def through(self, day: date, feeds: Iterable[str] = FEEDS) -> "Extracts":
+        """The same source with ``feeds`` as they stood at the end of ``day``."""
+        return Extracts(self.spark, self.root, {**self._last_days, **dict.fromkeys(feeds, day)})
+
+    def reopened(self) -> "Extracts":
+        """The same source with the files that have arrived since this one listed them."""
+        return Extracts(self.spark, self.root, self._last_days)
+
+    def files(self, *tables: str) -> DataFrame | None:
+        """The ``path``, ``length`` and ``modificationTime`` of each file of ``tables`` right now.
+
+        ``None`` if the tables are not simply the contents of files.
+        """
+        if self.root.startswith(_CATALOG) or self._last_days.keys() & tables:
+            return None
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([self._path(table) for table in tables]).drop("content")
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the ``files`` of ``table``."""
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        return self.spark.read.schema(ddl(table)).parquet(*literal)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in or below the folder of ``table``, as a stream."""
@@ -70,9 +90,9 @@ class Extracts:
 
     def _read(self, table: str) -> DataFrame:
         rows = self._open(table, declared=True)
-        if self._through is None or table not in FEEDS:
+        if table not in self._last_days:
             return rows
-        midnight = datetime.combine(self._through + timedelta(days=1), time())
+        midnight = datetime.combine(self._last_days[table] + timedelta(days=1), time())
         return rows.where(F.col("extracted_at") < moment(midnight))
 
     def _open(self, table: str, declared: bool) -> DataFrame:
@@ -81,7 +101,7 @@ class Extracts:
             rows = self.spark.table(f"{self.root.removeprefix(_CATALOG)}.{table}")
             return rows.select(*SCHEMAS[table]) if declared else rows
         reader = self.spark.read.schema(ddl(table)) if declared else self.spark.read
-        return reader.parquet(self._path(table))
+        return reader.option("recursiveFileLookup", True).parquet(self._path(table))
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"

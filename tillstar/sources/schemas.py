@@ -68,6 +68,19 @@ SCHEMAS = {
         "loaded": "boolean",
         "extracted_at": "timestamp_ntz",
     },
+    "staged_facts": {
+        "factkey": "bigint",
+        "tid": "string",
+        "revenue_source": "string",
+        "productkey": "bigint",
+        "customerid": "string",
+        "storeid": "string",
+        "tdate": "date",
+        "units": "int",
+        "revenue": "decimal(9,2)",
+        "loaded": "boolean",
+        "extracted_at": "timestamp_ntz",
+    },
 }
 
 # Tables that gain rows with every extract. Any row of theirs may be sent again as an exact copy.
@@ -82,6 +95,8 @@ FEEDS = (
 )
 CODE_TABLES = ("store_regions", "retail_stores", "product_vendors", "product_categories")
 OPERATIONAL_TABLES = CODE_TABLES + FEEDS
+# Staging tables that earlier, faulty loads have left behind.
+INHERITED_TABLES = ("staged_products", "staged_facts")
 
 
 def ddl(table: str) -> str:

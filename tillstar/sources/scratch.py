@@ -7,6 +7,7 @@ give the optimizer a true size. Only folders made here, under a fresh random nam
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.session import side_by_side
 from tillstar.sources.files import locate
 
+_SCOPE: ContextVar[list[str]] = ContextVar("folders of the innermost scratch scope")
+
 
 def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,9 +44,20 @@ def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; the copy lasts until the application ends."""
-    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+    """Compute ``rows`` once and cut their lineage.
+
+    The copy lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    _SCOPE.get([]).append(folder)
+    return _write_and_reread(rows, folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -58,6 +72,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_reread(rows, folder)
     finally:
-        system, location = locate(rows.sparkSession, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _remove(rows.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a ``with`` block, every copy that ``materialize`` made within it."""
+    folders: list[str] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            _remove(spark, folder)

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
+from tillstar.operators.joins import lookup
 from tillstar.sources.tables import Notes, Partitions, Table
 
 AUDIT_COLUMNS = ("load_id", "load_ts")
@@ -25,13 +26,17 @@ AUDIT_COLUMNS = ("load_id", "load_ts")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its primary key, the tables whose keys it holds, and its file layout."""
+    """A warehouse table: its primary key, the tables whose keys it holds, and its file layout.
+
+    A ``sliced`` table is refreshed a slice at a time, such as a day, not a partition at a time.
+    """
 
     name: str
     key: tuple[str, ...]
     parents: tuple["TableSpec", ...] = ()
     partition: str | None = None
     sort_by: tuple[str, ...] = ()
+    sliced: bool = False
 
 
 class StagedTable:
@@ -71,15 +76,14 @@ class StagedTable:
         """The date of the latest load stamp; ``None`` while the table has no rows."""
         return self.latest_stamp.date() if self.staging.has_rows() else None
 
-    def awaits_release(self, stamp: datetime) -> bool:
-        """Whether the latest load added rows at ``stamp`` and has yet to be flagged loaded."""
-        settled = max(self.last_rewrite, self.staging.notes.get("flagged_load", 0))
-        return self.last_load > settled and self.latest_stamp == stamp
-
     def staged(self, partitions: Partitions | None = None, after: int = 0) -> DataFrame:
         """Staged rows without audit columns, optionally of some partitions or of later loads."""
         return self._loads(partitions, after).drop(*AUDIT_COLUMNS)
 
+    def staged_beside(self, rows: DataFrame) -> DataFrame:
+        """The staged rows, without audit columns, of the slices that ``rows`` fall in."""
+        return self.staging.read_slices(self.staging.slices_of(rows)).drop(*AUDIT_COLUMNS)
+
     def audited(self, after: int = 0) -> DataFrame:
         """Staged rows with ``load_id``, ``load_ts`` and ``loaded``."""
         notes = self.staging.notes
@@ -114,33 +118,48 @@ class StagedTable:
         load = self.staging.version + 1
         self.staging.append(_stamped(rows, load, stamp), self._progress(load, stamp))
 
-    def merge(self, rows: DataFrame, stamp: datetime, notes: Notes | None = None) -> None:
-        """Stage rows that are new or that take the place of the row with their key."""
-        load = self.staging.version + 1
-        progress = {**self._progress(load, stamp), "last_rewrite": load, **(notes or {})}
-        self.staging.upsert(_stamped(rows, load, stamp), self.spec.key, progress)
-
-    def accumulate(
+    def merge(
         self,
         rows: DataFrame,
-        sums: Sequence[str],
-        partitions: Partitions,
         stamp: datetime,
         notes: Notes | None = None,
+        keep: Column | None = None,
     ) -> None:
-        """Add the ``sums`` of ``rows``, which lie in ``partitions``, to the rows with their key."""
+        """Stage rows that are new or that take the place of the row with their key.
+
+        Rows that fail ``keep`` only withdraw the staged ones; the table is then published whole.
+        """
         load = self.staging.version + 1
         progress = {**self._progress(load, stamp), "last_rewrite": load, **(notes or {})}
+        if keep is not None:
+            progress["last_rebuild"] = load
+        self.staging.upsert(_stamped(rows, load, stamp), self.spec.key, progress, keep)
+
+    def accumulate(
+        self, rows: DataFrame, sums: Sequence[str], stamp: datetime, notes: Notes | None = None
+    ) -> None:
+        """Add the ``sums`` of the materialized ``rows`` to the staged rows with their key.
+
+        Only those keys are aggregated, and of a sliced table only their slices are rewritten.
+        """
+        load, table, key = self.staging.version + 1, self.staging, self.spec.key
+        progress = {**self._progress(load, stamp), "last_rewrite": load, **(notes or {})}
+        slices = table.slices_of(rows) if self.spec.sliced else None
+        stored = table.read() if slices is None else table.read_slices(slices)
         merged = (
-            self.staging.read(partitions)
+            lookup(stored, rows.select(*key), key, "left_semi")
             .unionByName(_stamped(rows, load, stamp))
             .groupBy(*[name for name in rows.columns if name not in sums])
             .agg(
                 *[F.sum(name).alias(name) for name in sums],
                 *[F.max_by(name, "load_id").alias(name) for name in AUDIT_COLUMNS],
             )
+            .unionByName(lookup(stored, rows.select(*key), key, "left_anti"))
         )
-        self.staging.replace(merged, progress, partitions)
+        if slices is None:
+            table.replace(merged, progress)
+        else:
+            table.replace_slices(merged, slices, progress)
 
     def rewind(self, days: int) -> None:
         """Move the stamps of all staged rows back by ``days``, without rewriting them."""
@@ -155,6 +174,10 @@ class StagedTable:
         notes = {"generation": self.staging.notes["generation"], "published_load": self.last_load}
         if self.last_rebuild > published:
             self.warehouse.replace(self.staged(), notes, regroup=False)
+        elif self.last_rewrite > published and self.spec.sliced:
+            slices = self.staging.slices_of(self.staged(after=published))
+            rows = self.staging.read_slices(slices).drop(*AUDIT_COLUMNS)
+            self.warehouse.replace_slices(rows, slices, notes, regroup=False)
         elif self.last_rewrite > published and self.spec.partition:
             # Staging has merged these partitions already, so copying them saves doing it again.
             changed = self.staging.partitions(after=published)

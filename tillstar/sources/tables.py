@@ -8,25 +8,31 @@ A table has one writer at a time.
 """
 
 import json
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.sources import files
 
 Notes = Mapping[str, Any]
 Partitions = Collection[str | None]
+# For some partitions, some values of the first sort column: days within months, say.
+Slices = Mapping[str, Collection[int]]
 
 
 class _Folder(NamedTuple):
     path: str
     version: int
     partition: str | None
+    # The slices of this folder that later folders have replaced.
+    retired: Sequence[int] = ()
 
 
 class _Version(NamedTuple):
@@ -48,6 +54,13 @@ def partition_values(rows: DataFrame, column: str | None) -> set[str | None]:
     return {str(value) for (value,) in rows.select(column).distinct().collect()}
 
 
+def _by_write(folders: Iterable[_Folder]) -> dict[str, list[_Folder]]:
+    writes = defaultdict(list)
+    for folder in folders:
+        writes[folder.path.partition("/")[0]].append(folder)
+    return writes
+
+
 class Table:
     """A table stored at ``path``, optionally in one folder per value of ``partition``.
 
@@ -108,6 +121,30 @@ class Table:
         ]
         return self._scan(chosen, latest.schema)
 
+    def slices_of(self, rows: DataFrame) -> Slices:
+        """The slices that ``rows`` fall in. There are few by design, such as calendar days."""
+        by_partition = rows.groupBy(self.partition).agg(F.collect_set(self.sort_by[0]))
+        return {str(partition): values for partition, values in by_partition.collect()}
+
+    def read_slices(self, slices: Slices) -> DataFrame:
+        """The rows of some ``slices``; the filter reaches the scan."""
+        return self.read(slices).where(self._in_slices(chain(*slices.values())))
+
+    def select_sql(self) -> str:
+        """A statement that any Spark session can run to read the table as it is now."""
+        latest, selects = self._latest(), []
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in latest.schema}
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        for write, folders in _by_write(latest.folders).items():
+            in_use = "true"
+            if self.partition:
+                partitions = ", ".join(f"'{folder.partition}'" for folder in folders)
+                in_use = f"`{self.partition}` IN ({partitions}) AND NOT {self._retired(folders)}"
+            location = files.qualified(self.spark, f"{self.path}/data/{write}").replace("`", "``")
+            selects.append(f"SELECT {columns} FROM parquet.`{location}` WHERE {in_use}")
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+
     def replace(
         self,
         rows: DataFrame,
@@ -127,6 +164,18 @@ class Table:
             kept = [folder for folder in base.folders if folder.partition not in partitions]
         self._commit(base, rows.schema, kept + self._write(base, rows, regroup), notes)
 
+    def replace_slices(
+        self, rows: DataFrame, slices: Slices, notes: Notes | None = None, regroup: bool = True
+    ) -> None:
+        """Make ``rows`` all that some ``slices`` hold, and leave the rest of their files alone."""
+        base = self._latest()
+        kept = [
+            folder._replace(retired=sorted({*folder.retired, *slices.get(folder.partition, ())}))
+            for folder in base.folders
+        ]
+        written = self._write(base, self._conform(base, rows), regroup)
+        self._commit(base, base.schema, kept + written, notes)
+
     def append(self, rows: DataFrame, notes: Notes | None = None, regroup: bool = True) -> None:
         """Add ``rows``. If there are none, an existing table and its notes stay as they are."""
         base = self._latest()
@@ -190,9 +239,23 @@ class Table:
         rows = self._scans.get(paths)
         if rows is None:
             reader = self.spark.read.schema(schema).option("basePath", data)
-            rows = self._scans[paths] = reader.parquet(*paths).to(schema.toNullable())
+            rows = reader.parquet(*paths)
+            retired = [
+                f"write = '{write.removeprefix('write=')}' AND {self._retired(its_folders)}"
+                for write, its_folders in _by_write(one for one in folders if one.retired).items()
+            ]
+            if retired:
+                rows = rows.where(f"NOT ({' OR '.join(retired)})")
+            rows = self._scans[paths] = rows.to(schema.toNullable())
         return rows
 
+    def _retired(self, folders: list[_Folder]) -> str:
+        return self._in_slices(value for folder in folders for value in folder.retired)
+
+    def _in_slices(self, values: Iterable[int]) -> str:
+        listed = ", ".join(map(str, sorted(values)))
+        return f"`{self.sort_by[0]}` IN ({listed})" if listed else "false"
+
     def _any_rows(self, folders: list[_Folder], schema: StructType) -> bool:
         # A partition's folder exists only if it has rows; an unpartitioned write always makes one.
         return bool(folders) and bool(self.partition or not self._scan(folders, schema).isEmpty())

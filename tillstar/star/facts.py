@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
-from tillstar.operators.joins import lookup, lookup_as_of
+from tillstar.operators.joins import lookup, lookup_as_of, matching
 from tillstar.operators.rows import stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions
@@ -26,6 +26,7 @@ LINE_KEY = ("tid", "productid", "revenue_source")
 HEADER_KEY = ("tid", "producttype")
 HEADER_COLUMNS = ("customerid", "storeid", "tdate")
 HEADER_TABLES = {SALES: "sale_transactions", RENTAL: "rental_transactions"}
+LINE_TABLES = ("sold_lines", "rented_lines")
 
 # How results name a line, and the trade that it belongs to.
 LINE_ID = ("revenue_source", "tid", "productid")
@@ -50,6 +51,17 @@ def headers(
     return stack_tagged("producttype", tables)
 
 
+def header_rows(source: Extracts) -> DataFrame:
+    """The sale and rental headers as delivered, told apart by ``producttype``."""
+    tables = {name: source[table] for name, table in HEADER_TABLES.items()}
+    return stack_tagged("producttype", tables)
+
+
+def headers_of(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distinct ``header_rows`` that materialized ``lines`` name; no others are shuffled."""
+    return distinct_headers(matching(delivered, lines, ["tid"]), [*HEADER_COLUMNS, "producttype"])
+
+
 def conform_lines(sold: DataFrame, rented: DataFrame) -> DataFrame:
     """Sold lines and revenue-earning rented lines in one schema, re-sent rows still included."""
     shared = ("tid", "productid", "extracted_at")
@@ -131,17 +143,33 @@ def arrived_at() -> Column:
 
 def rejected_lines(source: Extracts, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every distinct line that ``source_facts`` leaves out, with the first failed check."""
+    members = dimensions.customers(source), dimensions.stores(source), dimensions.products(source)
+    checked = checked_lines(lines_of_any_type(source), headers(source), *members, calendar)
+    return checked.where("reason IS NOT NULL").selectExpr(
+        "producttype AS feed", "tid", "productid", "rentaltype", "units", "reason"
+    )
+
+
+def checked_lines(
+    lines: DataFrame,
+    headers: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Lines of any type with their header, ``price``, and the ``reason`` why they are no facts."""
 
     def found(rows: DataFrame, flag: str, *columns: str) -> DataFrame:
         return rows.select(*columns, F.lit(True).alias(flag))
 
-    stores = found(dimensions.stores(source), "has_store", "storeid")
-    customers = found(dimensions.customers(source), "has_customer", "customerid")
-    offers = dimensions.offers(dimensions.products(source))
-    heads = found(headers(source), "has_header", "*").join(stores, "storeid", "left")
+    stores = found(stores, "has_store", "storeid")
+    customers = found(customers, "has_customer", "customerid")
+    offers = dimensions.offers(products)
+    heads = found(headers, "has_header", "*").join(stores, "storeid", "left")
 
     earns = F.when(F.col("producttype") == SALES, SALE.revenue_source).otherwise(rental_source())
-    checked = lines_of_any_type(source).withColumn("revenue_source", earns)
+    checked = lines.withColumn("revenue_source", earns)
     priced = found(offers, "has_product", *LIST_PRICE.member, "price")
     checked = lookup(checked, priced, LIST_PRICE.member, "left")
     checked = lookup(checked, lookup(heads, customers, ["customerid"], "left"), HEADER_KEY, "left")
@@ -154,9 +182,7 @@ def rejected_lines(source: Extracts, calendar: Calendar = CALENDAR) -> DataFrame
         .when(F.isnull("tdate") | ~calendar.covers("tdate"), "date")
         .when(F.isnull("units") | F.isnull("price"), "revenue")
     )
-    feed = F.col("producttype").alias("feed")
-    rows = checked.select(feed, "tid", "productid", "rentaltype", "units", reason.alias("reason"))
-    return rows.where("reason IS NOT NULL")
+    return checked.withColumn("reason", reason)
 
 
 def with_historic_revenue(facts: DataFrame, price_history: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def rental_source() -> Column:
     return _translate("rentaltype", pairs).alias("revenue_source")
 
 
+def rental_type() -> Column:
+    """The ``rentaltype`` of a row's ``revenue_source``; null for a sale."""
+    pairs = ((kind.revenue_source, code) for code, kind in RENTAL_TYPES.items())
+    return _translate("revenue_source", pairs).alias("rentaltype")
+
+
 def is_kind(kind: RevenueKind) -> Column:
     """Whether a row's ``revenue_source`` is that of ``kind``."""
     return F.col("revenue_source") == kind.revenue_source

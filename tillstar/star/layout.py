@@ -40,12 +40,14 @@ CATEGORY_AGGREGATE = TableSpec(
     "category_aggregate",
     ("customerkey", "calendarkey", "storekey", "categorykey", "revenue_source"),
     parents=(DIM_CALENDAR, DIM_CUSTOMER, DIM_STORE, DIM_CATEGORY),
+    sliced=True,
     **_BY_MONTH,
 )
 CATEGORY_REGION_AGGREGATE = TableSpec(
     "category_region_aggregate",
     ("customerkey", "calendarkey", "regionkey", "categorykey", "revenue_source"),
     parents=(DIM_CALENDAR, DIM_CUSTOMER, DIM_REGION, DIM_CATEGORY),
+    sliced=True,
     **_BY_MONTH,
 )
 REGION_DAILY_AGGREGATE = TableSpec(

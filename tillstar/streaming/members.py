@@ -1,21 +1,21 @@
 """Keeping customer history and present prices current from streams of extracts.
 
-Tables are kept in ``buckets`` partitions by a hash of the id. The number is free, but must stay
-the same for the life of a folder.
+A batch writes only the rows of its own members, however many are stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.history import build_history, day_end_states
-from tillstar.operators.rows import latest, stack, stack_tagged
+from tillstar.operators.joins import matching
+from tillstar.operators.rows import latest, stack_tagged
 from tillstar.operators.scd import VALIDITY
+from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.scratch import materialized
-from tillstar.sources.tables import Table, partition_values
+from tillstar.sources.tables import Table
 from tillstar.star.dimensions import CUSTOMER, offers
 from tillstar.star.labels import RENTAL, SALES, label
-from tillstar.streaming.batches import Progress, append_unseen, hash_bucket
-
-DEFAULT_BUCKETS = 16
+from tillstar.streaming.batches import Progress, append_once
 
 
 class CustomerHistory:
@@ -25,10 +25,10 @@ class CustomerHistory:
     becomes a change once an earlier day arrives with other values.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self.buckets = buckets
-        self.states = Table(spark, f"{folder}/customer_states", partition="bucket")
-        self.dimension = Table(spark, f"{folder}/customer_history", partition="bucket")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.states = Table(spark, f"{folder}/customer_states")
+        # One row per customer, with at most one version for each day.
+        self.dimension = ChangeLog(spark, f"{folder}/customer_history", CUSTOMER.member)
 
     def run(self, accounts: DataFrame, progress: Progress) -> None:
         """Consume the stream of customer extracts."""
@@ -36,27 +36,25 @@ class CustomerHistory:
 
     def merge(self, batch: DataFrame) -> None:
         """Remember the batch's states, and replace the history of just the customers in it."""
-        member = list(CUSTOMER.member)
-        states = day_end_states(batch, member, "extracted_at")
-        with materialized(states.withColumn("bucket", hash_bucket(*member, self.buckets))) as new:
-            append_unseen(self.states, new, [*member, "extracted_at"])
-            stored = self.states.read(partition_values(new, "bucket"))
-            known = day_end_states(stored.join(new, member, "left_semi"), member, "extracted_at")
-            history = build_history(known, CUSTOMER)
-            with materialized(history.drop("extracted_at", "version")) as versions:
-                self.dimension.upsert(versions, member)
+        member, version = CUSTOMER.member, F.struct(*CUSTOMER.tracked, *VALIDITY)
+        with materialized(day_end_states(batch, member, "extracted_at")) as new:
+            append_once(self.states, new)
+            known = matching(self.states.read(), new, member)
+            history = build_history(day_end_states(known, member, "extracted_at"), CUSTOMER)
+            versions = F.collect_list(version).alias("versions")
+            self.dimension.record(history.groupBy(*member).agg(versions))
 
     def versions(self) -> DataFrame:
         """The dimension as it stands."""
-        return self.dimension.read().select(*CUSTOMER.member, *CUSTOMER.tracked, *VALIDITY)
+        return self.dimension.read().select(*CUSTOMER.member, F.inline("versions"))
 
 
 class CurrentPrices:
     """The latest extracted price per product and price type, in a table under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self.buckets = buckets
-        self.table = Table(spark, f"{folder}/current_prices", partition="bucket")
+    def __init__(self, spark: SparkSession, folder: str):
+        key = ["productid", "pricetype"]
+        self.log = ChangeLog(spark, f"{folder}/current_prices", key, order="extracted_at")
 
     def run(self, sale_products: DataFrame, rental_products: DataFrame, progress: Progress) -> None:
         """Consume the streams of the two catalogues."""
@@ -65,16 +63,9 @@ class CurrentPrices:
         progress.run(prices, self.merge)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge the batch into the buckets that it touches; the later extract wins."""
-        key = ["productid", "pricetype"]
-        bucketed = batch.withColumn("bucket", hash_bucket("productid", self.buckets))
-        if not self.table.exists():
-            self.table.replace(latest(bucketed, key, "extracted_at"))
-            return
-        touched = partition_values(bucketed, "bucket")
-        merged = latest(stack([self.table.read(touched), bucketed]), key, "extracted_at")
-        self.table.replace(merged, partitions=touched)
+        """Upsert the batch's prices without reading the stored ones; the later extract wins."""
+        self.log.record(latest(batch, self.log.key, self.log.order))
 
     def prices(self) -> DataFrame:
         """The prices as they stand."""
-        return self.table.read().drop("bucket")
+        return self.log.read()

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
-from tillstar.operators.joins import lookup, not_yet_stored
+from tillstar.operators.joins import lookup, matching
 from tillstar.operators.rows import stack, stack_tagged
+from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.extracts import Extracts
-from tillstar.sources.scratch import materialized
-from tillstar.sources.tables import Table, partition_values
+from tillstar.sources.scratch import materialize, materialize_all, materialized, scratch_scope
+from tillstar.sources.tables import Table
 from tillstar.star import dimensions
 from tillstar.star.facts import arrived_at, distinct_headers
 from tillstar.star.labels import SALES
 from tillstar.star.summaries import HIGH_VALUE, STORE_DAY, transaction_totals
-from tillstar.streaming.batches import Progress, append_unseen, extract_month
+from tillstar.streaming.batches import Progress, append_once, append_unseen, extract_month
 
 _LINE_KEY = ["tid", "productid"]
 _LINE = [*_LINE_KEY, "noofitems", "extracted_at"]
@@ -28,7 +29,7 @@ class LineMatcher:
     def __init__(self, spark: SparkSession, folder: str):
         self.headers = Table(spark, f"{folder}/headers")
         self.matched = Table(spark, f"{folder}/matched_lines", partition="extract_month")
-        self.waiting = Table(spark, f"{folder}/waiting_lines")
+        self.waiting = ChangeLog(spark, f"{folder}/waiting_lines", _LINE_KEY, keep="waits")
 
     def run(self, headers: DataFrame, lines: DataFrame, progress: Progress) -> None:
         """Consume the two streams."""
@@ -37,24 +38,27 @@ class LineMatcher:
     def merge(self, batch: DataFrame) -> None:
         """Remember the batch's headers, write the lines that now have one, and hold back the rest.
 
-        A line leaves the waiting table only after it has been written, so no stop can lose it.
+        Only the batch's lines and those of its headers are tried, in one scan of the stored
+        headers. A line stops waiting only after it has been written, so no stop can lose it.
         """
-        if self.waiting.exists():
-            batch = stack([batch, self.waiting.read().withColumn("is_line", F.lit(True))])
-        with materialized(batch.distinct()) as arrived:
-            headers = arrived.where("NOT is_line").select(*_HEADER)
-            if self.headers.exists():
-                headers = not_yet_stored(headers, self.headers.read(), ["tid"])
-            self.headers.append(headers.withColumnRenamed("extracted_at", "header_at"))
-
-            lines = arrived.where("is_line").select(*_LINE)
-            wanted = self.headers.read().join(lines.select("tid").distinct(), "tid", "left_semi")
-            with materialized(lookup(lines, wanted, ["tid"], "left")) as tried:
-                paired = tried.where("header_at IS NOT NULL").withColumns(
-                    {"complete_at": arrived_at(), "extract_month": extract_month()}
-                )
-                append_unseen(self.matched, paired.drop("extracted_at", "header_at"), _LINE_KEY)
-                self.waiting.replace(tried.where("header_at IS NULL").select(*_LINE))
+        with scratch_scope(batch.sparkSession):
+            headers, lines = materialize_all(
+                batch.where("NOT is_line").select(*_HEADER).distinct(),
+                batch.where("is_line").selectExpr(*_LINE, "false AS waits").distinct(),
+            )
+            append_once(self.headers, headers)
+            if self.waiting.exists():
+                lines = stack([lines, self.waiting.read_matching(headers, ["tid"])])
+                lines = materialize(lines.groupBy(*_LINE).agg(F.max("waits").alias("waits")))
+            wanted = distinct_headers(matching(self.headers.read(), lines, ["tid"]))
+            tried = materialize(lookup(lines, wanted, ["tid"], "left"))
+            paired = tried.where("header_at IS NOT NULL").withColumns(
+                {"complete_at": arrived_at(), "extract_month": extract_month()}
+            )
+            paired = paired.drop("extracted_at", "header_at", "waits")
+            append_unseen(self.matched, paired, _LINE_KEY)
+            changes = tried.where("waits != (header_at IS NULL)")
+            self.waiting.record(changes.selectExpr(*_LINE, "NOT waits AS waits"))
 
     def lines(self) -> DataFrame:
         """Every distinct line so far; ``matched`` tells whether its header has come."""
@@ -67,32 +71,42 @@ class LineMatcher:
 class HighValueSales:
     """A live list of the sales that total more than ``threshold``, in tables under ``folder``.
 
-    Lines and list are kept by the month of the header's extraction, which all of a sale shares.
+    Counted lines are kept by the day of their header's extraction, which all of a sale shares. A
+    batch reads just the days of its own sales, once, and writes only their lines and totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Decimal = HIGH_VALUE):
-        self.threshold = threshold
-        self.counted = Table(spark, f"{folder}/counted_lines", partition="header_month")
-        self.listed = Table(spark, f"{folder}/high_value_sales", partition="header_month")
+        self.counted = Table(spark, f"{folder}/counted_lines", "header_month", ["header_day"])
+        path = f"{folder}/high_value_sales"
+        self.listed = ChangeLog(spark, path, ["tid"], keep=f"total_revenue > {threshold}")
 
     def run(self, lines: DataFrame, source: Extracts, progress: Progress) -> None:
         """Consume the stream of sold ``lines``, with headers and prices from ``source``."""
-        headers = distinct_headers(source["sale_transactions"], STORE_DAY)
-        headers = headers.select("tid", *STORE_DAY, month_year("header_at").alias("header_month"))
         prices = dimensions.catalogue(source, [SALES]).select("productid", "productprice")
-        with materialized(headers) as headers, materialized(prices) as prices:
+        headers = source["sale_transactions"]
+        with materialized(prices) as prices:
             progress.run(lines, lambda batch: self.merge(batch, headers, prices))
 
     def merge(self, batch: DataFrame, headers: DataFrame, prices: DataFrame) -> None:
         """Count the batch's new lines, then list, update or withdraw the sales that it touches."""
-        priced = lookup(batch.dropDuplicates(_LINE_KEY), prices, ["productid"])
-        priced = priced.selectExpr(*_LINE_KEY, "noofitems * productprice AS revenue")
-        with materialized(lookup(priced.where("revenue IS NOT NULL"), headers, ["tid"])) as arrived:
-            append_unseen(self.counted, arrived, _LINE_KEY)
-            stored = self.counted.read(partition_values(arrived, "header_month"))
-            touched = lookup(stored, arrived.select("tid").distinct(), ["tid"])
-            with materialized(transaction_totals(touched, ["header_month", *STORE_DAY])) as totals:
-                self.listed.upsert(totals, ["tid"], keep=F.col("total_revenue") > self.threshold)
+        with scratch_scope(batch.sparkSession):
+            lines = materialize(batch.dropDuplicates(_LINE_KEY))
+            priced = lookup(lines, matching(prices, lines, ["productid"]), ["productid"])
+            priced = priced.selectExpr(*_LINE_KEY, "noofitems * productprice AS revenue")
+            sales = distinct_headers(matching(headers, lines, ["tid"]), STORE_DAY).select(
+                "tid",
+                *STORE_DAY,
+                month_year("header_at").alias("header_month"),
+                F.unix_date(F.col("header_at").cast("date")).alias("header_day"),
+            )
+            touched = new = materialize(lookup(priced.where("revenue IS NOT NULL"), sales, ["tid"]))
+            if self.counted.exists():
+                days = self.counted.read_slices(self.counted.slices_of(new))
+                known = materialize(matching(days, new, ["tid"]))
+                new = new.join(known, _LINE_KEY, "left_anti")
+                touched = stack([known, new])
+            self.counted.append(new)
+            self.listed.record(transaction_totals(touched, STORE_DAY))
 
     def sales(self) -> DataFrame:
         """The list as it stands."""
