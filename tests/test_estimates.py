@@ -1,9 +1,12 @@
 """Sketches against exact answers."""
 
+from decimal import Decimal
+
 import pytest
 
 from tests.support import rows, sql_rows
 from tillstar.plans import analytics
+from tillstar.reports.estimates import ticket_quantiles
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -45,6 +48,14 @@ def test_ticket_quantiles_are_tickets_of_nearly_the_right_rank(spark, source_dir
             assert sum(ticket <= estimate for ticket in tickets) / count >= share - 0.005
 
 
+def test_a_quantile_is_a_real_ticket_even_beyond_the_precision_of_doubles(spark):
+    ticket = Decimal("214748343025163.55")
+    facts = spark.sql(
+        f"SELECT 'R' regionid, 'S' storeid, DATE '2024-06-03' tdate, 't' tid, {ticket} revenue"
+    )
+    assert rows(ticket_quantiles(facts)) == [("R", 2024, 1, ticket, ticket, ticket)]
+
+
 def _assert_heavy_products(found, counts):
     lines = sum(counts.values())
     assert {product for product, n in counts.items() if n >= 0.005 * lines} <= {r[0] for r in found}

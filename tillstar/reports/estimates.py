@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
+from tillstar.sources.scratch import materialize
 from tillstar.star.summaries import STORE_DAY, transaction_totals
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -38,16 +39,24 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(facts: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Quantiles of transaction value per region and year, within 1 / ``accuracy`` in rank."""
-    quantiles = F.percentile_approx("total_revenue", list(TICKET_QUANTILES.values()), accuracy)
-    return (
-        transaction_totals(facts, ["regionid", *STORE_DAY])
-        .groupBy("regionid", F.year("tdate").alias("calendar_year"))
-        .agg(
-            F.count("*").alias("tickets"),
-            *[quantiles[index].alias(name) for index, name in enumerate(TICKET_QUANTILES)],
-        )
+    """Quantiles of transaction value per region and year, within 1 / ``accuracy`` in rank.
+
+    The sketch works in floating point, so each estimate is traced back to the ticket it came from.
+    """
+    group, rounded = ["regionid", "calendar_year"], F.col("ticket").cast("double")
+    totals = transaction_totals(facts, ["regionid", *STORE_DAY])
+    tickets = materialize(
+        totals.selectExpr("regionid", "year(tdate) AS calendar_year", "total_revenue AS ticket")
     )
+    quantiles = F.percentile_approx(rounded, list(TICKET_QUANTILES.values()), accuracy)
+    # One row per region of the code table and year of the calendar.
+    estimates = F.broadcast(tickets.groupBy(*group).agg(quantiles.alias("estimates")))
+    traced = [
+        F.max(F.when(rounded == F.col("estimates")[index], F.col("ticket"))).alias(name)
+        for index, name in enumerate(TICKET_QUANTILES)
+    ]
+    by_group = tickets.join(estimates, group).groupBy(*group)
+    return by_group.agg(F.count("*").alias("tickets"), *traced)
 
 
 def heavy_products(lines: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
