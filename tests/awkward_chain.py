@@ -115,7 +115,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         distinct = list(generated)
         feeds[name] = distinct + random.choices(distinct, k=len(distinct) // 5)
         random.shuffle(feeds[name])
-    return {**_CODE_TABLES, **feeds, "staged_products": _inherited(random, feeds["sale_products"])}
+    versions = _inherited(random, feeds["sale_products"])
+    inherited = {"staged_products": versions, "staged_facts": _inherited_facts(random, versions)}
+    return {**_CODE_TABLES, **feeds, **inherited}
 
 
 def _inherited(random: Random, sale_products: list[tuple]) -> list[tuple]:
@@ -141,3 +143,16 @@ def _inherited(random: Random, sale_products: list[tuple]) -> list[tuple]:
         (key, *version, random.random() < 0.8, datetime(2022, 12, 30))
         for key, version in zip(keys, versions, strict=True)
     ]
+
+
+def _inherited_facts(random: Random, versions: list[tuple]) -> list[tuple]:
+    """Facts of so few transactions that most lines have copies, and some are in the extracts."""
+    pick = random.choice
+    product_keys = [row[0] for row in versions] + [None, -1] * 5
+    days = [None, date(2011, 1, 1), date(2013, 1, 1), date(2016, 12, 31), date(2024, 12, 30)]
+    return [
+        (key, f"t{random.randrange(255, 270)}", pick(["Sales", "Daily Rental", "Weekly Rental"]))
+        + (pick(product_keys), pick(["c1", None]), pick(["S1", None]), pick(days), pick([-1, 0, 2]))
+        + (pick([Decimal("-0.05"), Decimal("9999999.99")]), key % 5 > 0, datetime(2022, 12, 30))
+        for key in random.sample(range(1, 2**33), 900)
+    ]

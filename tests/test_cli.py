@@ -1,11 +1,10 @@
 """The command line, from an empty folder to a checked warehouse."""
 
-from unittest import mock
-
 import pytest
 
 from tests.small_chain import RUN_DAY
 from tillstar import cli
+from tillstar.star.layout import FACT
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -14,8 +13,7 @@ pytestmark = pytest.mark.usefixtures("few_rows")
 def command(spark, warehouse):
     def run(*arguments):
         folders = "--staging", warehouse.staging_dir, "--warehouse", warehouse.warehouse_dir
-        with mock.patch.object(cli, "open_session", return_value=spark):
-            cli.main([*arguments, *folders])
+        cli.main([*arguments, *folders], spark)
 
     return run
 
@@ -33,6 +31,22 @@ def test_load_refresh_and_check(command, chain, capsys):
     assert "|Sales|product|1|" in shown
     assert "|fact_revenue_load|13|13|1806.15|" in shown
     assert shown.count("1806.15") == 5
+    assert "|dim_product|productid|6|0|6|4|6|" in shown
+
+
+def test_a_rewind_lets_the_daily_refresh_take_a_day_that_it_skipped(command, chain, warehouse):
+    command("load", "--source", chain.source().root, "--date", "2024-06-12")
+    chain.add("sale_transactions", ("s7", "ann", "H1", RUN_DAY))
+    chain.add("sold_lines", ("tent", "s7", 1))
+    daily = "daily", "--source", chain.source().root, "--date", "2024-06-13"
+    fact = warehouse[FACT]
+    command(*daily)
+    assert fact.staged().count() == 12
+    command("rewind")
+    command(*daily, "--stage-only")
+    assert (fact.staged().count(), fact.published().count()) == (13, 12)
+    command(*daily)
+    assert (fact.staged().count(), fact.published().count()) == (13, 13)
 
 
 def test_a_run_needs_its_date(command, capsys):

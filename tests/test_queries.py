@@ -7,7 +7,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, changed_settings, run_sql
 from tillstar import plans
 from tillstar.plans.expected import expected_sql, expected_sql_without_keys
 
@@ -43,12 +43,22 @@ FREE_KEYS = {
     "product_price_cascade": {"productkey": ("productid", "for_sale", "product_version")},
     "customer_history_backfill": {"customerkey": ("customerid", "version")},
     "product_history_backfill": {"productkey": (*PRODUCT, "version")},
+    "warehouse_takeover": {"productkey": (*PRODUCT, "valid_from")},
+}
+
+# Each case's source and settings. Without broadcasts the queries take the plans of a large cluster.
+CASES = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "shuffled": ("awkward_dir", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
 }
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
-def source_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=CASES)
+def source_dir(request, spark):
+    source, values = CASES[request.param]
+    with changed_settings(spark, values):
+        yield request.getfixturevalue(source)
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +118,9 @@ def test_opened_customer_keys_lie_above_all_earlier_ones(result, name):
     assert opened == sorted(opened)
 
 
-@pytest.mark.parametrize("name", [name for name in FREE_KEYS if "_products_" in name])
+@pytest.mark.parametrize(
+    "name", ["warehouse_takeover", *(name for name in FREE_KEYS if "_products_" in name)]
+)
 def test_inherited_keys_stay_and_opened_ones_lie_above_them(result, source_dir, name):
     greatest = run_sql(source_dir, "SELECT max(productkey) FROM staged_products")[0][0].as_py()
     for row in result.to_pylist():

@@ -4,111 +4,163 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from tillstar.functions.dates import close_of
+from tillstar.jobs import fact_refresh
 from tillstar.jobs.catch_up import catch_up
-from tillstar.jobs.fact_refresh import refresh_late_facts, reprice_facts
 from tillstar.jobs.full_load import load_warehouse, quarantine_rejects
 from tillstar.jobs.nightly import run_nightly
 from tillstar.jobs.summaries import refresh_summaries
+from tillstar.jobs.takeover import repair_and_rekey, take_over
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.reports.loading import control_totals
+from tillstar.reports.warehouse_quality import column_faults
 from tillstar.session import open_session
 from tillstar.sources.extracts import Extracts
 from tillstar.star import layout
 from tillstar.streaming.batches import Progress
-from tillstar.streaming.facts import ingest_facts
+from tillstar.streaming.trade import STREAMED_TABLES, TradeLoader
+
+
+def _source(args: Namespace, warehouse: Warehouse) -> Extracts:
+    source = Extracts(warehouse.spark, args.source)
+    return source.through(args.through) if vars(args).get("through") else source
 
 
 def _load(args: Namespace, warehouse: Warehouse) -> None:
     """Build and publish the whole star afresh."""
-    folders = args.source, args.staging, args.warehouse
-    load_warehouse(warehouse.spark, *folders, close_of(args.date), layout.FULL_STAR)
+    places = _source(args, warehouse), args.staging, args.warehouse
+    load_warehouse(warehouse.spark, *places, close_of(args.date), layout.FULL_STAR, args.namespace)
 
 
 def _nightly(args: Namespace, warehouse: Warehouse) -> None:
     """Maintain history, load new and late facts, refresh the summaries and publish."""
-    folders = args.source, args.staging, args.warehouse
-    run_nightly(warehouse.spark, *folders, args.date, args.placeholders)
+    places = _source(args, warehouse), args.staging, args.warehouse
+    run_nightly(warehouse.spark, *places, args.date, args.placeholders, args.namespace)
+
+
+def _daily(args: Namespace, warehouse: Warehouse) -> None:
+    """Load the trade dated after the last load."""
+    with warehouse.turn():
+        fact_refresh.stage_daily_refresh(_source(args, warehouse), warehouse, close_of(args.date))
+        if not args.stage_only:
+            warehouse.release()
+
+
+def _rewind(args: Namespace, warehouse: Warehouse) -> None:
+    """Move the fact's load stamps back, so that the next daily refresh rereads those days."""
+    with warehouse.turn():
+        warehouse[layout.FACT].rewind(args.days)
 
 
 def _late(args: Namespace, warehouse: Warehouse) -> None:
     """Compare the whole source with the fact, and load whatever is missing."""
-    refresh_late_facts(Extracts(warehouse.spark, args.source), warehouse, close_of(args.date))
+    fact_refresh.refresh_late_facts(_source(args, warehouse), warehouse, close_of(args.date))
 
 
 def _catch_up(args: Namespace, warehouse: Warehouse) -> None:
     """Load the facts of missed nights, each as it would have run."""
-    catch_up(Extracts(warehouse.spark, args.source), warehouse, args.first, args.date)
+    with warehouse.turn():
+        catch_up(_source(args, warehouse), warehouse, args.first, args.date)
 
 
 def _reprice(args: Namespace, warehouse: Warehouse) -> None:
     """Restate weekly rentals at the prices of their day, and publish the result."""
-    reprice_facts(Extracts(warehouse.spark, args.source), warehouse)
-    refresh_summaries(warehouse, close_of(args.date))
-    warehouse.release()
+    with warehouse.turn():
+        fact_refresh.reprice_facts(_source(args, warehouse), warehouse)
+        refresh_summaries(warehouse, close_of(args.date))
+        warehouse.release()
 
 
 def _stream(args: Namespace, warehouse: Warehouse) -> None:
-    """Load line files as they arrive in the source's folders."""
-    source = Extracts(warehouse.spark, args.source)
-    lines = [source.stream(table, args.files_per_batch) for table in ("sold_lines", "rented_lines")]
-    ingest_facts(*lines, source, warehouse, Progress(args.checkpoint, args.poll_every))
+    """Load customers, headers and lines as their files arrive in the source's folders."""
+    source = _source(args, warehouse)
+    streams = {table: source.stream(table, args.files_per_batch) for table in STREAMED_TABLES}
+    progress = Progress(args.checkpoint, args.poll_every)
+    TradeLoader(source, warehouse, args.date).run(streams, progress)
+
+
+def _rekey(args: Namespace, warehouse: Warehouse) -> None:
+    """Repair the inherited product history, move the inherited facts to it and publish both."""
+    repair_and_rekey(Extracts(warehouse.spark, args.inherited), warehouse, close_of(args.date))
+
+
+def _take_over(args: Namespace, warehouse: Warehouse) -> None:
+    """Publish one product history and one fact from the inherited tables and the extracts."""
+    places = args.inherited, args.source, args.staging, args.warehouse
+    take_over(warehouse.spark, *places, close_of(args.date))
 
 
 def _rejects(args: Namespace, warehouse: Warehouse) -> None:
     """Quarantine the lines that cannot be loaded, and count them by reason."""
-    quarantine = quarantine_rejects(Extracts(warehouse.spark, args.source), warehouse)
+    quarantine = quarantine_rejects(_source(args, warehouse), warehouse)
     quarantine.read().groupBy("feed", "reason").count().orderBy("feed", "reason").show()
 
 
 def _check(_args: Namespace, warehouse: Warehouse) -> None:
-    """Show control totals, and fail if a published key is broken."""
+    """Show control totals and values that declared columns refuse; fail if a key is broken."""
     control_totals(warehouse, warehouse.tables()).show(truncate=False)
+    column_faults(warehouse).where("null_count + oversize_count > 0").show(100, truncate=False)
     warehouse.check_keys()
 
 
 def _compact(_args: Namespace, warehouse: Warehouse) -> None:
     """Merge the small files that many loads have left."""
-    warehouse.compact()
+    with warehouse.turn():
+        warehouse.compact()
 
 
 def _parser() -> ArgumentParser:
     folders = ArgumentParser(add_help=False)
     folders.add_argument("--staging", required=True, help="folder of the staging tables")
     folders.add_argument("--warehouse", required=True, help="folder of the published tables")
-    reading = ArgumentParser(add_help=False, parents=[folders])
+    folders.add_argument("--namespace", help="catalog namespace in which to offer each release")
+    reading = ArgumentParser(add_help=False)
     reading.add_argument("--source", required=True, help="folder of the extracts")
-    dated = ArgumentParser(add_help=False, parents=[reading])
+    inheriting = ArgumentParser(add_help=False)
+    inheriting.add_argument("--inherited", required=True, help="folder of the inherited tables")
+    dated = ArgumentParser(add_help=False)
     dated.add_argument("--date", required=True, type=date.fromisoformat, help="day of the run")
+    loading = ArgumentParser(add_help=False, parents=[reading, dated])
+    loading.add_argument("--through", type=date.fromisoformat, help="last day of extracts to see")
 
     parser = ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=[options], help=run.__doc__)
+    def command(name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=[folders, *options], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    command("load", _load, dated)
-    command("nightly", _nightly, dated).add_argument(
+    command("load", _load, loading)
+    command("nightly", _nightly, loading).add_argument(
         "--placeholders", action="store_true", help="load trade with customers not yet extracted"
     )
-    command("late", _late, dated)
-    command("catch-up", _catch_up, dated).add_argument(
+    command("daily", _daily, loading).add_argument(
+        "--stage-only", action="store_true", help="leave publishing to the next command"
+    )
+    command("rewind", _rewind).add_argument("--days", type=int, default=1, help="days to go back")
+    command("late", _late, loading)
+    command("catch-up", _catch_up, loading).add_argument(
         "--first", required=True, type=date.fromisoformat, help="first missed night"
     )
-    command("reprice", _reprice, dated)
+    command("reprice", _reprice, loading)
     stream = command("stream", _stream, reading)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--files-per-batch", type=int, help="files per table in one batch")
     stream.add_argument("--poll-every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--date", type=date.fromisoformat, help="business day to stamp rows with")
+    command("rekey", _rekey, inheriting, dated)
+    command("take-over", _take_over, inheriting, reading, dated)
     command("rejects", _rejects, reading)
-    command("check", _check, folders)
-    command("compact", _compact, folders)
+    command("check", _check)
+    command("compact", _compact)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` if given and otherwise in a session of its own."""
     args = _parser().parse_args(arguments)
-    args.run(args, Warehouse(open_session(), args.staging, args.warehouse))
+    folders = args.staging, args.warehouse
+    args.run(args, Warehouse(spark or open_session(), *folders, namespace=args.namespace))

@@ -1,6 +1,7 @@
 """Constraint audits. Parquet enforces no keys or widths, so they are checked by query."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -81,3 +82,24 @@ def column_violations(rows: DataFrame, oversize: Mapping[str, str], copies: str
         for name, too_large in oversize.items()
     ]
     return rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
+
+
+def refused_values(
+    rows: DataFrame, widths: Mapping[str, int | None], limits: Mapping[str, Decimal]
+) -> DataFrame:
+    """For each column in ``widths``, count its nulls and oversize values, all in one scan.
+
+    A value is oversize if it is longer than its width, or beyond its limit either side of zero.
+    ``refused_rows`` counts, once each, the rows with any such fault.
+    """
+    lengths = {name: f"length(`{name}`)" if widths[name] else "int(NULL)" for name in widths}
+    oversize = {name: f"{lengths[name]} > {width or 0}" for name, width in widths.items()}
+    oversize.update({name: f"abs(`{name}`) > {limits[name]}" for name in widths.keys() & limits})
+    refused = " OR ".join(f"`{name}` IS NULL OR {oversize[name]}" for name in widths)
+    counts = [
+        f"struct('{name}' AS column_name, count(*) AS row_count, "
+        f"count_if(`{name}` IS NULL) AS null_count, count_if({oversize[name]}) AS oversize_count, "
+        f"max({lengths[name]}) AS max_length, count_if({refused}) AS refused_rows)"
+        for name in widths
+    ]
+    return rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))

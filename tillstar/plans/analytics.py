@@ -1,8 +1,11 @@
 """The business reports, run straight on the extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.reports import customers, estimates, products, rentals, restatements, trends
+from tillstar.plans.dry_run import YEAR_END
+from tillstar.reports import customers, estimates, pricing, products, rentals, restatements, trends
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import Table
@@ -91,6 +94,14 @@ def price_drift_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatements.price_drift(Extracts(spark, source_dir))
 
 
+def price_change_response(
+    spark: SparkSession, source_dir: str, today: date = YEAR_END.day
+) -> DataFrame:
+    """Each product's daily demand under each of its prices, and how it moved with the price."""
+    source = Extracts(spark, source_dir)
+    return pricing.price_response(source_facts(source), dimensions.price_history(source), today)
+
+
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a customer sketch per region and month, and estimate every level from the sketches."""
     source, sketches = Extracts(spark, source_dir), Table(spark, scratch_folder(spark))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.landing import delivery_report, land_extracts
 from tillstar.plans.dry_run import YEAR_END, DryRun
-from tillstar.reports import loading, source_quality
+from tillstar.reports import loading, source_quality, warehouse_quality
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import scratch_folder
-from tillstar.star import facts
+from tillstar.star import facts, layout
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,6 +25,14 @@ def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_quality.column_faults(Extracts(spark, source_dir))
 
 
+def check_warehouse_columns(
+    spark: SparkSession, source_dir: str, run: DryRun = YEAR_END
+) -> DataFrame:
+    """Publish the star, and count the values and rows that its declared columns would refuse."""
+    warehouse = run.fresh_warehouse(Extracts(spark, source_dir), layout.CORE_STAR)
+    return warehouse_quality.column_faults(warehouse)
+
+
 def source_staging_load(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -> DataFrame:
     """Land the feeds up to the last load and then the rest, and report what each day delivered."""
     source, staging_dir = Extracts(spark, source_dir), scratch_folder(spark)

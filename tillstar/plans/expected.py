@@ -9,8 +9,14 @@ from string import Template
 
 _SQL = Path(__file__).parent / "sql"
 
-# The state of the source is defined twice: from all extracts, and as the last load saw it.
-_ERAS = {"": "infinity", "earlier_": "2024-12-22"}
+# The state of the source is defined several times, by when its sale and its rental feeds end: from
+# all extracts, as the last load saw it, half way since then, and with the rentals lagging.
+_ERAS = {
+    "": ("infinity", "infinity"),
+    "earlier_": ("2024-12-22", "2024-12-22"),
+    "midway_": ("2024-12-27", "2024-12-27"),
+    "lagging_": ("2024-12-31", "2024-12-22"),
+}
 
 
 def with_shared_definitions(statement: str) -> str:
@@ -18,8 +24,9 @@ def with_shared_definitions(statement: str) -> str:
     state = Template((_SQL / "shared" / "source_state.sql").read_text())
     definitions = [
         (_SQL / "shared" / "feeds.sql").read_text(),
-        *(state.substitute(era=era, cutoff=cutoff) for era, cutoff in _ERAS.items()),
+        *(state.substitute(era=era, cutoff=at[0], rentals=at[1]) for era, at in _ERAS.items()),
         (_SQL / "shared" / "changes.sql").read_text(),
+        (_SQL / "shared" / "inherited.sql").read_text(),
     ]
     return "WITH RECURSIVE\n" + ",\n".join(definitions) + f"SELECT * FROM (\n{statement})"
 

@@ -1,23 +1 @@
-WITH dated AS (
-    SELECT productkey, productid, producttype, coalesce(valid_from, DATE '2013-01-01') AS begins,
-        [productname, vendorid, vendorname, categoryid, categoryname] AS attributes
-    FROM staged_products
-),
-winners AS (
-    SELECT * FROM dated
-    QUALIFY productkey = max(productkey) OVER (PARTITION BY productid, producttype, begins)
-),
-survivors AS (
-    SELECT *, lead(begins) OVER (PARTITION BY productid, producttype ORDER BY begins) AS successor
-    FROM (
-        SELECT * FROM winners
-        QUALIFY attributes IS DISTINCT FROM
-            lag(attributes) OVER (PARTITION BY productid, producttype ORDER BY begins)
-    )
-)
-SELECT d.productkey, d.productid, d.producttype, s.productkey AS surviving_key,
-    s.begins AS valid_from, coalesce(s.successor - 1, DATE '2030-01-01') AS valid_until,
-    if(s.successor IS NULL, 'C', 'N') AS status
-FROM dated d
-ASOF JOIN survivors s
-    ON s.productid = d.productid AND s.producttype = d.producttype AND d.begins >= s.begins
+SELECT * FROM repaired_keys

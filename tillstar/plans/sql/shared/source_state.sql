@@ -34,6 +34,7 @@ ${era}facts AS (
     JOIN calendar d ON d.fulldate = h.tdate
     WHERE l.units IS NOT NULL AND p.price IS NOT NULL
         AND l.extracted_at < TIMESTAMP '$cutoff' AND h.extracted_at < TIMESTAMP '$cutoff'
+        AND (l.producttype = 'Sales' OR arrived_at < TIMESTAMP '$rentals')
 ),
 ${era}rejects AS (
     SELECT l.producttype AS feed, l.tid, l.productid, l.rentaltype, l.units,
