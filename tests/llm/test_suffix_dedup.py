@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import bag, numbered, prose, with_clashing_columns
-from tillstar.llm import suffixes
+from tillstar.llm import suffix_dedup, suffixes
 from tillstar.llm.multikey_sort import multikey_sort
 from tillstar.llm.suffix_dedup import remove_repeats
+from tillstar.llm.workers import ship_library
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -54,8 +55,9 @@ def test_multikey_sort_orders_rows_and_finds_equal_ones(rows):
     assert runs.tolist() == sorted({*map(ordered.index, ordered), len(rows)})
 
 
-@pytest.mark.parametrize("bucket_suffixes", [60, 250_000])
-def test_overlapping_passages_match_brute_force(spark, bucket_suffixes):
+@pytest.mark.parametrize("bucket_suffixes, fan_out", [(60, 1000), (60, 2), (250_000, 1000)])
+def test_overlapping_passages_match_brute_force(spark, monkeypatch, bucket_suffixes, fan_out):
+    monkeypatch.setattr(suffix_dedup, "_MAX_FAN_OUT", fan_out)
     texts = list(_patchwork(60))
     found = _found(numbered(spark, texts), bucket_suffixes=bucket_suffixes)
     assert found == bag(_brute_force(enumerate(texts), 50))
@@ -98,5 +100,19 @@ def test_the_text_loses_characters_that_a_span_cuts_in_two(spark):
     )
 
 
+def test_texts_that_are_all_too_short_stay_whole(spark):
+    texts = ["the same short text"] * 40
+    assert _found(numbered(spark, texts)) == bag(_brute_force(enumerate(texts), 50))
+
+
+def test_splitters_spread_the_copies_of_one_text_evenly(spark):
+    ids = np.arange(9000)
+    docs = pa.record_batch({"doc_id": ids, "variant": 0 * ids, "text": ["a" * 50] * len(ids)})
+    ship_library(spark)
+    splitters = suffix_dedup._sample_splitters(spark.createDataFrame(pa.table(docs)), 50, 640)
+    keys = next(suffixes.anchored_suffixes(docs, 50)).sort_keys()
+    assert np.bincount(np.searchsorted(splitters, keys)).max() < 1.5 * 640
+
+
 def test_no_rows_give_no_rows(odd_docs):
     assert remove_repeats(odd_docs.limit(0)).collect() == []

@@ -8,11 +8,11 @@ corpus shares is spread over many buckets. Bytes are compared, never hashes: the
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import run_bounds
@@ -24,10 +24,14 @@ from tillstar.operators.numbering import running_totals
 from tillstar.sources.scratch import materialize, materialized
 
 _DOCUMENT = ["doc_id", "variant"]
+_PARCEL_SCHEMA = "bucket int, places binary, stretches binary"
 _SPAN_SCHEMA = "doc_id long, variant long, start int, end int, undecided binary"
 _SAMPLES_PER_BUCKET = 64
 # Bounds the broadcast splitters, to 60 MB for 50-byte strings. Beyond it, buckets grow instead.
 _MAX_BUCKETS = 1 << 20
+# With more buckets than this, a task would have too few suffixes for each to compress them well,
+# so they travel in two hops: first to a range of buckets, then within it.
+_MAX_FAN_OUT = 1 << 14
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,7 +52,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_suffixes: int = 250
     ship_library(docs.sparkSession)
     rows, texts = _identified(docs)
     splitters = _sample_splitters(texts, length, bucket_suffixes)
-    rows = lookup(rows, _repeated_spans(texts, length, splitters), _DOCUMENT, "left")
+    found = _sorted_buckets(texts, length, splitters)
+    rows = lookup(rows, _repeated_spans(found), _DOCUMENT, "left")
 
     text, spans = F.col("input.text").cast("string"), F.ifnull("spans", F.array())
     untouched = F.col("spans").isNull()
@@ -107,40 +112,57 @@ def _sample_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
     return np.sort(np.array([bytes(row.key) for row in chosen], f"S{length + 8}"))
 
 
-def _repeated_spans(texts: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
-    """The ``spans`` of each document that has any."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(splitters)
+def _sorted_buckets(texts: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
+    """The spans that each bucket finds, or leaves undecided at its ends."""
+    shared, buckets = texts.sparkSession.sparkContext.broadcast(splitters), len(splitters) + 1
+    hop = 1 if buckets <= _MAX_FAN_OUT else isqrt(buckets)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for suffixes in anchored_suffixes(batch, length):
-                buckets = np.searchsorted(shared.value, suffixes.sort_keys()).astype(np.int32)
-                order = np.argsort(buckets, kind="stable")
-                bounds = run_bounds(buckets[order])
-                places, stretches = suffixes.take(order).compress(bounds)
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets[order[bounds[:-1]]],
-                        "places": pa.array(places, pa.binary()),
-                        "stretches": pa.array(stretches, pa.binary()),
-                    }
-                )
-
-    def sort_bucket(parts: pa.Table) -> pa.Table:
-        number = parts["bucket"][0].as_py()
-        places, stretches = parts["places"].to_pylist(), parts["stretches"].to_pylist()
+                yield _parcels(suffixes, shared.value, hop)
+
+    def unpack(parcels: pa.Table) -> Suffixes:
+        places, stretches = parcels["places"].to_pylist(), parcels["stretches"].to_pylist()
+        return Suffixes.decompress(places, stretches, length)
+
+    def forward(parcels: pa.Table) -> pa.Table:
+        return pa.table(_parcels(unpack(parcels), shared.value, 1))
+
+    def sort_bucket(parcels: pa.Table) -> pa.Table:
+        number = parcels["bucket"][0].as_py()
         ends = shared.value[max(number - 1, 0) : number + 1]
-        found = find_repeats(Suffixes.decompress(places, stretches, length), ends)
-        return pa.Table.from_batches(found)
-
-    found = (
-        texts.mapInArrow(route, "bucket int, places binary, stretches binary")
-        .repartitionById(len(splitters) + 1, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(sort_bucket, _SPAN_SCHEMA)
+        return pa.Table.from_batches(find_repeats(unpack(parcels), ends))
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    parcels = texts.mapInArrow(route, _PARCEL_SCHEMA)
+    if hop > 1:
+        parcels = by_bucket(parcels).applyInArrow(forward, _PARCEL_SCHEMA)
+    return by_bucket(parcels).applyInArrow(sort_bucket, _SPAN_SCHEMA)
+
+
+def _parcels(suffixes: Suffixes, splitters: np.ndarray, hop: int) -> pa.RecordBatch:
+    """One compressed row for each range of ``hop`` buckets, addressed to any bucket of it."""
+    ranges = np.searchsorted(splitters, suffixes.sort_keys()) // hop
+    order = np.argsort(ranges, kind="stable")
+    bounds = run_bounds(ranges[order])
+    heads = order[bounds[:-1]]
+    addresses = ranges[heads] * hop + (suffixes.take(heads).hashes() % hop).astype(np.int64)
+    places, stretches = suffixes.take(order).compress(bounds)
+    return pa.record_batch(
+        {
+            "bucket": addresses.astype(np.int32),
+            "places": pa.array(places, pa.binary()),
+            "stretches": pa.array(stretches, pa.binary()),
+        }
     )
-    with _shuffles_freed_at_once(spark), materialized(found) as found:
+
+
+def _repeated_spans(found: DataFrame) -> DataFrame:
+    """Settle the strings at bucket boundaries, and merge each document's ``spans``."""
+    with _shuffles_freed_at_once(found.sparkSession), materialized(found) as found:
         at_boundaries = found.where(F.col("undecided").isNotNull())
         firsts = at_boundaries.groupBy("undecided").agg(F.min("doc_id").alias("first_doc_id"))
         late = lookup(at_boundaries, firsts, ["undecided"], where="doc_id > first_doc_id")
