@@ -19,7 +19,7 @@ def train_toxicity_model(
 
     Of each kind, up to ``max_examples`` documents are drawn by a hash of their id, and used whole
     for as long as they fit into ``max_bytes``. Null ids and other labels are ignored, an id with
-    both labels is toxic, and a repeated text counts once.
+    both labels is toxic, an id with several texts gives the least, and a repeated text counts once.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -35,12 +35,14 @@ def train_toxicity_model(
             docs.select("doc_id", or_empty("text"))
             .join(F.broadcast(drawn), "doc_id")
             .where(size <= max_bytes)
+            .groupBy("toxic", "draw")
+            .agg(F.min("text").alias("text"))
             .groupBy("toxic", "text")
             .agg(F.min("draw").alias("draw"))
             .withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy("draw")))
             .where(F.col("bytes") <= max_bytes)
             .toArrow()
-            .sort_by([("draw", "ascending"), ("text", "ascending")])
+            .sort_by("draw")
         )
     clean, toxic = (examples.filter(pc.field("toxic") == label)["text"] for label in (0, 1))
     return fit_model(clean.combine_chunks(), toxic.combine_chunks(), toxic_share)

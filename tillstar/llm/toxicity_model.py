@@ -29,9 +29,10 @@ from tillstar.llm.recurrent import Adam, Weights, forward, initial_weights, sigm
 
 WINDOW_WORDS, WINDOW_STRIDE = 128, 112
 _GRAM_BYTES = (4, 6, 8)
-_FEATURES, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 1 << 21, 1 << 16, 4, 8
+_SLOT_BITS, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 22, 1 << 16, 4, 8
 _PORTION_BYTES, _FEATURES_AT_ONCE, _WINDOWS_AT_ONCE = 2 << 20, 1 << 16, 256
-_PASSES, _STEPS_PER_PASS, _BATCH, _RATE, _WORD_DROPOUT = 3, 60, 24, 0.02, 0.3
+_PASSES, _STEPS_PER_PASS, _BATCH, _RATE = 3, 60, 24, 0.02
+_WORD_DROPOUT, _HARD_EXAMPLE_BIAS = 0.3, 3
 # The share of toxic labels that are taken to have no cause in their text.
 _STRAY_LABELS = 0.05
 
@@ -69,11 +70,11 @@ class Reading(NamedTuple):
         return self.features[ranges(first, sizes)], sizes
 
     def document_counts(self) -> np.ndarray:
-        """For each feature, the number of texts that have it."""
-        counts = np.zeros(_FEATURES, np.float32)
+        """For each slot, the number of texts that have one of its features."""
+        counts = np.zeros(1 << _SLOT_BITS, np.float32)
         for windows in np.split(self.windows, self.window_bounds[1:-1]):
-            # An indexed addition counts a feature once, however often it is listed.
-            counts[self.features_of(windows.ravel())[0]] += 1
+            # An indexed addition counts a slot once, however often it is listed.
+            counts[_slots(self.features_of(np.unique(windows))[0])] += 1
         return counts
 
     def worst_scores(self, scores: np.ndarray) -> np.ndarray:
@@ -81,14 +82,20 @@ class Reading(NamedTuple):
         return np.maximum.reduceat(scores, self.window_bounds[:-1])
 
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
-        """Each text's window with the highest of ``scores``."""
+        """Each text's window with the highest of ``scores``, from the worst text to the mildest."""
         counts = np.diff(self.window_bounds)
         order = np.lexsort((-scores, np.repeat(np.arange(len(counts)), counts)))
-        return self.windows[order[self.window_bounds[:-1]]]
+        worst = order[self.window_bounds[:-1]]
+        return self.windows[worst[np.argsort(-scores[worst], kind="stable")]]
+
+
+def _slots(features: np.ndarray) -> np.ndarray:
+    """Two table slots for each feature, so that sharing one with an insult does it no harm."""
+    return np.stack([features & ((1 << _SLOT_BITS) - 1), features >> (32 - _SLOT_BITS)])
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    features, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    features, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
     framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     for part in text_portions(framed, _FEATURES_AT_ONCE):
         data, bounds = Texts.of(framed[part])
@@ -103,16 +110,16 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         first = bounds_of(starts)[:-1]
         whole = np.add.reduceat(grams[:, -1] * (2 * offsets + 3).astype(np.uint64), first)
         hashes = np.insert(grams.ravel(), first * len(_GRAM_BYTES), scramble(whole))
-        features.append((hashes & (_FEATURES - 1)).astype(np.int32))
+        features.append(hashes.astype(np.uint32))
         sizes.append(1 + starts * len(_GRAM_BYTES))
     return np.concatenate(features), bounds_of(np.concatenate(sizes))
 
 
 @dataclass
 class ToxicityModel:
-    """Evidence and embeddings by feature, the network's weights, and their calibration.
+    """Evidence by slot, embeddings by feature, the network's weights, and their calibration.
 
-    About 9 MB, whatever it was trained on.
+    About 18 MB, whatever it was trained on.
     """
 
     evidence: np.ndarray
@@ -144,7 +151,7 @@ class ToxicityModel:
         for part in portions(bounds[real + 1] - bounds[real], _FEATURES_AT_ONCE):
             features, sizes = reading.features_of(real[part])
             heads = (bounds_of(sizes)[:-1, None] + [0, 1]).ravel()
-            evidence = np.maximum.reduceat(self.evidence.take(features), heads)
+            evidence = np.maximum.reduceat(self.evidence.take(_slots(features)).min(axis=0), heads)
             vectors = self.embeddings.take(features & (_EMBEDDINGS - 1), axis=1)
             pooled = np.vstack([evidence, np.add.reduceat(vectors, heads, axis=1)])
             inputs[part] = pooled.T.reshape(len(sizes), 2, -1)
@@ -172,7 +179,8 @@ def fit_model(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> ToxicityM
     embeddings = np.zeros((_EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
     if not len(clean) or not len(toxic):
         odds = (toxic_share + 1e-9) / (1 - toxic_share + 1e-9)
-        return ToxicityModel(np.zeros(_FEATURES, np.float32), embeddings, weights, 0, np.log(odds))
+        no_evidence = np.zeros(1 << _SLOT_BITS, np.float32)
+        return ToxicityModel(no_evidence, embeddings, weights, 0, np.log(odds))
 
     readings, ratio = [Reading.of(clean), Reading.of(toxic)], len(toxic) / len(clean)
     in_clean, in_toxic = (reading.document_counts() for reading in readings)
@@ -201,14 +209,16 @@ def _calibrate(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.n
     sizes = np.array([len(clean), len(toxic)])
     inputs = np.column_stack([np.concatenate([clean, toxic]), np.ones(sizes.sum())])
     shares = np.repeat([1 - toxic_share, toxic_share] / sizes, sizes)
-    labels = np.repeat(([0, 1] * sizes + 1) / (sizes + 2), sizes)
-    line = np.zeros(2)
+    labels, line = np.repeat([0, 1], sizes), np.zeros(2)
+    # A weak penalty keeps the curve finite when the two kinds lie wholly apart.
+    penalty = np.diag([0.1, 0.001]) / sizes.sum()
     for _ in range(25):
         chances = sigmoid(inputs @ line)
         # A toxic label on a text that looks harmless must not flatten the curve for all others.
         targets = labels * chances / (chances + _STRAY_LABELS * toxic_share * (1 - chances))
-        curvature = (inputs.T * shares * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (shares * (chances - targets)))
+        curvature = (inputs.T * shares * chances * (1 - chances)) @ inputs + penalty
+        gradient = inputs.T @ (shares * (chances - targets)) + penalty @ line
+        line -= np.linalg.solve(curvature, gradient)
     return line
 
 
@@ -232,7 +242,9 @@ def _learn(
     random: np.random.Generator,
 ) -> Weights:
     """Move the embeddings to lower the log loss of a batch, and return the other gradients."""
-    words, places = np.unique(random.choice(windows, _BATCH).T, return_inverse=True)
+    # Few clean texts are hard to tell from toxic ones, so those are drawn more often.
+    ranks = len(windows) * random.random(_BATCH) ** (1 if label else _HARD_EXAMPLE_BIAS)
+    words, places = np.unique(windows[ranks.astype(int)].T, return_inverse=True)
     # Some words are shown by their n-grams alone, as an unknown spelling would be.
     shown = np.ones((len(words), 2 * (1 + _EMBEDDING_SIZE)), np.float32)
     shown[random.random(len(words)) < _WORD_DROPOUT, : 1 + _EMBEDDING_SIZE] = 0
