@@ -156,11 +156,14 @@ def test_suggested_categories_are_as_good_as_the_purest_word(spark, sample_dir):
     assert ours >= rule - 0.05
 
 
-def test_recommendations_beat_popularity_on_later_trade(spark, large_sample_dir):
+@pytest.mark.parametrize("start, end", [("2024-01-01", "2024-07-01"), ("2024-07-01", "9999-12-31")])
+def test_recommendations_beat_popularity_on_later_trade(spark, large_sample_dir, start, end):
+    """The model was chosen by its hits in the second period, so the first is the fair test."""
     source = Extracts(spark, large_sample_dir)
     acquired = recommendations.acquisitions(source)
-    past = acquired.where("tdate < '2024-07-01'")
-    later = set(rows(acquired.where("tdate >= '2024-07-01'"), "customerid", "productid"))
+    past = acquired.where(f"tdate < '{start}'")
+    period = acquired.where(f"tdate >= '{start}' AND tdate < '{end}'")
+    later = set(rows(period, "customerid", "productid"))
     listed = recommendations.listed_products(source)
     advice = recommendations.recommend(past, dimensions.customers(source), listed)
     advised = set(rows(advice, "customerid", "productid"))
