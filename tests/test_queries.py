@@ -50,7 +50,10 @@ FREE_KEYS = {
 CASES = {
     "sample": ("sample_dir", {}),
     "awkward": ("awkward_dir", {}),
-    "shuffled": ("awkward_dir", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    "shuffled": (
+        "awkward_dir",
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"},
+    ),
 }
 
 
