@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import bag, numbered, prose, with_clashing_columns
+from tests.llm.support import bag, numbered, physical_plan, prose, with_clashing_columns
 from tillstar.llm import suffix_dedup, suffixes
 from tillstar.llm.multikey_sort import multikey_sort
 from tillstar.llm.suffix_dedup import remove_repeats
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -100,6 +100,11 @@ def test_the_text_loses_characters_that_a_span_cuts_in_two(spark):
     )
 
 
+def test_filtering_on_the_new_text_cuts_it_only_once(spark):
+    cleaned = remove_repeats(numbered(spark, [prose(0, 30)] * 2))
+    assert physical_plan(cleaned.where("text != ''").select("text")).count("ArrowEvalPython") == 1
+
+
 def test_texts_that_are_all_too_short_stay_whole(spark):
     texts = ["the same short text"] * 40
     assert _found(numbered(spark, texts)) == bag(_brute_force(enumerate(texts), 50))
@@ -108,7 +113,7 @@ def test_texts_that_are_all_too_short_stay_whole(spark):
 def test_splitters_spread_the_copies_of_one_text_evenly(spark):
     ids = np.arange(9000)
     docs = pa.record_batch({"doc_id": ids, "variant": 0 * ids, "text": ["a" * 50] * len(ids)})
-    ship_library(spark)
+    prepare_workers(spark)
     splitters = suffix_dedup._sample_splitters(spark.createDataFrame(pa.table(docs)), 50, 640)
     keys = next(suffixes.anchored_suffixes(docs, 50)).sort_keys()
     assert np.bincount(np.searchsorted(splitters, keys)).max() < 1.5 * 640

@@ -19,7 +19,7 @@ from tillstar.llm.arrays import Texts, lists, matrix, row_lists
 from tillstar.llm.binary_codes import NO_CLIQUE, Codebook, encode, estimate, rescaled, unit
 from tillstar.llm.columns import all_finite
 from tillstar.llm.groups import Forest, with_components
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialized
 
@@ -51,7 +51,7 @@ def embedding_groups(
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     spark, embedding = embeddings.sparkSession, F.col("embedding")
-    ship_library(spark)
+    prepare_workers(spark)
     usable = all_finite(embedding) & F.exists(embedding, lambda x: x != 0)
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), embedding)), 16, "0") for seed in (0, 1)]
     digest = F.when(usable & F.col("vec_id").isNotNull(), F.unhex(F.concat(*halves)))

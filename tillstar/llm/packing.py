@@ -16,11 +16,11 @@ from tillstar.llm.arrays import Texts, bounds_of, ranges, small_batches
 from tillstar.llm.best_fit import Placement, best_fit_decreasing
 from tillstar.llm.byte_bpe import ByteLevelEncoder
 from tillstar.llm.columns import set_aside, valid_texts, with_input
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers, release_memory
 from tillstar.operators.numbering import running_totals
 from tillstar.sources.scratch import materialized
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def cut_into_pieces(
@@ -33,11 +33,12 @@ def cut_into_pieces(
     or empty text is one piece that holds ``end_id``. Every row is cut, also one that is repeated
     or has a null id; other columns are ignored, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(ByteLevelEncoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in small_batches(batches, _PORTION_BYTES):
             ids, bounds = encoder.value.encode(Texts.of(batch["text"]))
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1

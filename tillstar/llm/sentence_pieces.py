@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import Texts, bounds_of, lists, portions, small_batches
 from tillstar.llm.columns import valid_texts
 from tillstar.llm.piece_model import PieceModel
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 
 _PORTION_BYTES = 2 << 20
 _PORTION_IDS = 1 << 20
@@ -70,5 +70,5 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def _broadcast_model(spark: SparkSession, model_file: str) -> Broadcast[PieceModel]:
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(PieceModel(Path(model_file).read_bytes()))

@@ -23,7 +23,7 @@ from tillstar.llm.arrays import Texts, lower_words, ranges, run_bounds, text_por
 from tillstar.llm.columns import document_identity, or_empty, set_aside, with_input
 from tillstar.llm.gray_index import GrayIndex, shared_bits
 from tillstar.llm.groups import Forest, with_components
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialize_all, materialized
 
@@ -89,7 +89,7 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, page_rows: int) -> DataFrame:
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be between 0 and 15")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:

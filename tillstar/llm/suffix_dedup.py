@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import run_bounds
 from tillstar.llm.columns import set_aside, with_input
 from tillstar.llm.suffixes import ANCHOR_BYTES, Suffixes, anchored_suffixes, find_repeats
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers, release_memory
 from tillstar.operators.joins import lookup
 from tillstar.operators.numbering import running_totals
 from tillstar.sources.scratch import materialize, materialized
@@ -35,7 +35,7 @@ _MAX_FAN_OUT = 1 << 14
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, bucket_suffixes: int = 250_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, bucket_suffixes: int = 160_000) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that a smaller ``doc_id`` also holds.
 
     Texts are read whole, as UTF-8, and strings are judged on the input. Every row is returned with
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_suffixes: int = 250
     """
     if not ANCHOR_BYTES <= length <= 255:
         raise ValueError(f"length must be between {ANCHOR_BYTES} and 255")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows, texts = _identified(docs)
     splitters = _sample_splitters(texts, length, bucket_suffixes)
     found = _sorted_buckets(texts, length, splitters)
@@ -61,7 +61,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_suffixes: int = 250
     # Only the texts that lose something are sent to Python.
     touched = F.when(~untouched, whole)
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
-    kept_bytes, kept_text = F.arrow_udf(_kept_bytes, "binary"), F.arrow_udf(_kept_text, "string")
+    # Marked so that a filter on a result does not get its own copy, and a second Python worker.
+    kept_bytes = F.arrow_udf(_kept_bytes, "binary").asNondeterministic()
+    kept_text = F.arrow_udf(_kept_text, "string").asNondeterministic()
     return with_input(
         rows,
         {
@@ -97,6 +99,7 @@ def _sample_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
     one_in = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for suffixes in anchored_suffixes(batch, length):
                 drawn = suffixes.take(np.flatnonzero(suffixes.hashes() % one_in == 0))
@@ -118,6 +121,7 @@ def _sorted_buckets(texts: DataFrame, length: int, splitters: np.ndarray) -> Dat
     hop = 1 if buckets <= _MAX_FAN_OUT else isqrt(buckets)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for suffixes in anchored_suffixes(batch, length):
                 yield _parcels(suffixes, shared.value, hop)
@@ -145,12 +149,12 @@ def _sorted_buckets(texts: DataFrame, length: int, splitters: np.ndarray) -> Dat
 
 def _parcels(suffixes: Suffixes, splitters: np.ndarray, hop: int) -> pa.RecordBatch:
     """One compressed row for each range of ``hop`` buckets, addressed to any bucket of it."""
-    ranges = np.searchsorted(splitters, suffixes.sort_keys()) // hop
+    ranges = suffixes.buckets(splitters) // hop
     order = np.argsort(ranges, kind="stable")
     bounds = run_bounds(ranges[order])
     heads = order[bounds[:-1]]
     addresses = ranges[heads] * hop + (suffixes.take(heads).hashes() % hop).astype(np.int64)
-    places, stretches = suffixes.take(order).compress(bounds)
+    places, stretches = suffixes.compress(order, bounds)
     return pa.record_batch(
         {
             "bucket": addresses.astype(np.int32),

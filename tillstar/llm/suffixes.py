@@ -14,7 +14,15 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillstar.llm.arrays import Texts, bounds_of, eight_byte_words, ranges, run_bounds, scramble
+from tillstar.llm.arrays import (
+    Texts,
+    bounds_of,
+    eight_byte_words,
+    portions,
+    ranges,
+    run_bounds,
+    scramble,
+)
 from tillstar.llm.multikey_sort import multikey_sort
 
 ANCHOR_BYTES = 12
@@ -24,8 +32,10 @@ _PLACE = np.dtype(
 )
 _PORTION_BYTES = 6 << 20
 _PORTION_SUFFIXES = 350_000
-# Hashes are compared in steps that fit the processor's cache, with their position in the low bits.
-_STEP, _POSITION_BITS = 1 << 14, np.uint64(0xFFFF)
+# Work on every byte is done for so many positions or suffixes at a time, which fit the cache.
+_STEP = 1 << 14
+# A hash carries its position in its low bits.
+_POSITION_BITS = np.uint64(0xFFFF)
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -54,31 +64,48 @@ class Suffixes(NamedTuple):
         """The suffixes with the given row numbers."""
         return Suffixes(self.places.take(rows), self.stretches.take(rows, axis=0), self.length)
 
-    def compress(self, bounds: np.ndarray) -> tuple[list[bytes], list[bytes]]:
-        """The places and the stretches of the rows between consecutive ``bounds``, compressed."""
-        text = self.stretches[_inside(self.places, self.length)]
-        text_bounds = bounds_of(self.places["before"].astype(int) + self.places["after"])[bounds]
-        # Transposed, so that the high bytes of numbers, which hardly vary, lie together.
-        planes = self.places.view(np.uint8).reshape(-1, _PLACE.itemsize).T
-        compress = zstandard.ZstdCompressor(level=3).compress
-        return (
-            [compress(planes[:, a:b].tobytes()) for a, b in zip(bounds, bounds[1:])],
-            [compress(text[a:b]) for a, b in zip(text_bounds, text_bounds[1:])],
-        )
+    def buckets(self, splitters: np.ndarray) -> np.ndarray:
+        """For each suffix, how many of the sorted ``splitters`` lie below its sort key."""
+        buckets = np.empty(len(self.places), np.int32)
+        for some in _steps(len(buckets)):
+            keys = Suffixes(self.places[some], self.stretches[some], self.length).sort_keys()
+            buckets[some] = np.searchsorted(splitters, keys)
+        return buckets
+
+    def compress(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """The compressed places and stretches of each run of ``rows`` between ``bounds``."""
+        compress, places, texts = zstandard.ZstdCompressor(level=3).compress, [], []
+        for runs in portions(np.diff(bounds), _STEP):
+            cuts = bounds[runs.start : runs.stop + 1]
+            some, cuts = self.take(rows[cuts[0] : cuts[-1]]), cuts - cuts[0]
+            text = some.stretches[_inside(some.places, self.length)]
+            text_cuts = bounds_of(some.places["before"].astype(int) + some.places["after"])[cuts]
+            texts += [compress(text[a:b]) for a, b in zip(text_cuts, text_cuts[1:])]
+            # Transposed, so that the high bytes of numbers, which hardly vary, lie together.
+            planes = some.places.view(np.uint8).reshape(-1, _PLACE.itemsize).T
+            places += [compress(planes[:, a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        return places, texts
 
     @classmethod
     def decompress(cls, places: list[bytes], texts: list[bytes], length: int) -> "Suffixes":
-        """All the suffixes of several compressed parts."""
+        """All the suffixes of several compressed runs."""
         expand = zstandard.ZstdDecompressor().decompress
-        planes = [np.frombuffer(expand(part), np.uint8) for part in places]
-        planes = np.hstack([part.reshape(_PLACE.itemsize, -1) for part in planes])
-        joined = np.frombuffer(planes.T.tobytes(), _PLACE)
-        inside = _inside(joined, length)
-        stretches = np.zeros(inside.shape, np.uint8)
-        stretches[inside] = np.frombuffer(b"".join(map(expand, texts)), np.uint8)
+        planes = [np.frombuffer(expand(run), np.uint8) for run in places]
+        planes = [run.reshape(_PLACE.itemsize, -1) for run in planes]
+        joined = np.frombuffer(np.hstack(planes).T.tobytes(), _PLACE)
+        stretches = np.zeros((len(joined), 2 * length - ANCHOR_BYTES), np.uint8)
+        bounds = bounds_of([run.shape[1] for run in planes])
+        for runs in portions(np.diff(bounds), _STEP):
+            some = slice(bounds[runs.start], bounds[runs.stop])
+            text = np.frombuffer(b"".join(map(expand, texts[runs])), np.uint8)
+            stretches[some][_inside(joined[some], length)] = text
         return cls(joined, stretches, length)
 
 
+def _steps(count: int) -> Iterator[slice]:
+    return (slice(first, first + _STEP) for first in range(0, count, _STEP))
+
+
 def anchored_suffixes(docs: pa.RecordBatch, length: int) -> Iterator[Suffixes]:
     """The suffixes of rows of ``doc_id``, ``variant`` and ``text``, a bounded number at a time."""
     texts, reach = Texts.of(docs["text"]), length - ANCHOR_BYTES
@@ -100,7 +127,8 @@ def anchored_suffixes(docs: pa.RecordBatch, length: int) -> Iterator[Suffixes]:
             places["before"] = anchors - first_string
             places["after"] = last_string + length - anchors
             stretches = around[anchors]
-            stretches *= _inside(places, length)
+            for rows in _steps(len(places)):
+                stretches[rows] *= _inside(places[rows], length)
             yield Suffixes(places, stretches, length)
 
 

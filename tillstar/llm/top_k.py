@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import matrix
 from tillstar.llm.columns import all_finite, one_vector_per_id
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 from tillstar.sources.scratch import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
@@ -54,7 +54,7 @@ def top_k_search(
     there are fewer than ``k``. Rows with a null id take no part. Rows that share an id count
     once, with the least of their vectors. If either input is empty, so is the result.
     """
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, candidates = (materialize(one_vector_per_id(rows)) for rows in (queries, candidates))
     blocks = max(1, ceil(queries.count() / block_rows))
     shards = max(1, ceil(candidates.count() / shard_rows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.columns import or_empty
 from tillstar.llm.toxicity_model import ToxicityModel, fit_model
-from tillstar.llm.workers import ship_library
+from tillstar.llm.workers import prepare_workers
 from tillstar.operators.rows import stack
 from tillstar.sources.scratch import materialized
 
@@ -21,6 +21,7 @@ def train_toxicity_model(
     for as long as they fit into ``max_bytes``. Null ids and other labels are ignored, an id with
     both labels is toxic, an id with several texts gives the least, and a repeated text counts once.
     """
+    prepare_workers(docs.sparkSession)
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = marks.join(docs.select("doc_id").distinct(), "doc_id")
@@ -55,7 +56,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     score alike, and a null text scores as an empty one. Other columns are kept unless they have a
     result's name, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -30,7 +30,7 @@ from tillstar.llm.recurrent import Adam, Weights, forward, initial_weights, sigm
 WINDOW_WORDS, WINDOW_STRIDE = 128, 112
 _GRAM_BYTES = (4, 6, 8)
 _SLOT_BITS, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 22, 1 << 16, 4, 8
-_PORTION_BYTES, _FEATURES_AT_ONCE, _WINDOWS_AT_ONCE = 2 << 20, 1 << 16, 256
+_PORTION_BYTES, _FEATURES_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 20, 1 << 16, 192
 _PASSES, _STEPS_PER_PASS, _BATCH, _RATE = 3, 60, 24, 0.02
 _WORD_DROPOUT, _HARD_EXAMPLE_BIAS = 0.3, 3
 # The share of toxic labels that are taken to have no cause in their text.
@@ -119,7 +119,7 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Evidence by slot, embeddings by feature, the network's weights, and their calibration.
 
-    About 18 MB, whatever it was trained on.
+    About 9 MB, whatever it was trained on.
     """
 
     evidence: np.ndarray
@@ -151,7 +151,8 @@ class ToxicityModel:
         for part in portions(bounds[real + 1] - bounds[real], _FEATURES_AT_ONCE):
             features, sizes = reading.features_of(real[part])
             heads = (bounds_of(sizes)[:-1, None] + [0, 1]).ravel()
-            evidence = np.maximum.reduceat(self.evidence.take(_slots(features)).min(axis=0), heads)
+            evidence = self.evidence.take(_slots(features)).astype(np.float32).min(axis=0)
+            evidence = np.maximum.reduceat(evidence, heads)
             vectors = self.embeddings.take(features & (_EMBEDDINGS - 1), axis=1)
             pooled = np.vstack([evidence, np.add.reduceat(vectors, heads, axis=1)])
             inputs[part] = pooled.T.reshape(len(sizes), 2, -1)
@@ -179,16 +180,15 @@ def fit_model(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> ToxicityM
     embeddings = np.zeros((_EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
     if not len(clean) or not len(toxic):
         odds = (toxic_share + 1e-9) / (1 - toxic_share + 1e-9)
-        no_evidence = np.zeros(1 << _SLOT_BITS, np.float32)
+        no_evidence = np.zeros(1 << _SLOT_BITS, np.float16)
         return ToxicityModel(no_evidence, embeddings, weights, 0, np.log(odds))
 
     readings, ratio = [Reading.of(clean), Reading.of(toxic)], len(toxic) / len(clean)
-    in_clean, in_toxic = (reading.document_counts() for reading in readings)
+    counts = [reading.document_counts() for reading in readings]
+    *unvouched, evidence = (_evidence(*counts, ratio, without) for without in (0, 1, None))
+    del counts
     # An example must not vouch for its own words, or the network would trust evidence too much.
-    views = [
-        ToxicityModel(_evidence(in_clean - 1, in_toxic, ratio), embeddings, weights),
-        ToxicityModel(_evidence(in_clean, in_toxic - 1, ratio), embeddings, weights),
-    ]
+    views = [ToxicityModel(table, embeddings, weights) for table in unvouched]
     optimizer, scores = Adam(weights), list(map(_total_evidence, views, readings))
     for number in range(_PASSES):
         worst = list(map(Reading.worst_windows, readings, scores))
@@ -201,7 +201,7 @@ def fit_model(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> ToxicityM
             optimizer.step(gradients, _RATE * (1 - number / _PASSES))
         scores = list(map(ToxicityModel.logits, views, readings))
     slope, shift = _calibrate(*map(Reading.worst_scores, readings, scores), toxic_share)
-    return ToxicityModel(_evidence(in_clean, in_toxic, ratio), embeddings, weights, slope, shift)
+    return ToxicityModel(evidence, embeddings, weights, slope, shift)
 
 
 def _calibrate(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -222,10 +222,17 @@ def _calibrate(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.n
     return line
 
 
-def _evidence(in_clean: np.ndarray, in_toxic: np.ndarray, ratio: float) -> np.ndarray:
-    """By how much more toxic texts have each feature than the clean ones lead one to expect."""
-    expected = (np.maximum(in_clean, 0) + 1) * ratio
-    return np.log(np.maximum((in_toxic + 1) / (expected + 1), 1))
+def _evidence(
+    in_clean: np.ndarray, in_toxic: np.ndarray, ratio: float, without: int | None
+) -> np.ndarray:
+    """By how much more toxic texts have each feature than the clean ones lead one to expect.
+
+    ``without`` is the label of one text with the feature that is not to be counted.
+    """
+    evidence, seen = np.zeros(len(in_toxic), np.float16), np.flatnonzero(in_toxic)
+    expected = (np.maximum(in_clean[seen] - (without == 0), 0) + 1) * ratio
+    evidence[seen] = np.log(np.maximum((in_toxic[seen] - (without == 1) + 1) / (expected + 1), 1))
+    return evidence
 
 
 def _total_evidence(model: ToxicityModel, reading: Reading) -> np.ndarray:

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 
 from tillstar.llm.arrays import Texts, bounds_of
 
-# Together these keep a cache to about 100 MB.
-_MAX_WORDS = 690_000
+# Together these keep a cache to about 40 MB.
+_MAX_WORDS = 170_000
 _MAX_WORD_BYTES = 32
 # New words are segmented so many to a line, which halves a tokenizer's time per word.
 _WORDS_PER_LINE = 64

@@ -1,18 +1,42 @@
-"""Getting this library to the Python workers on the executors."""
+"""Setting up the Python workers on the executors."""
 
+import os
 from io import BytesIO
 from pathlib import Path
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tillstar.sources.files import locate
 from tillstar.sources.scratch import scratch_folder
 
 _ARCHIVE = "tillstar-workers.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the workers this library, and settings that keep each to about 150 MB.
+
+    Settings that the caller has made stay as they are.
+    """
+    # By default a batch holds up to 64 MB, once in the JVM and once in Python.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    # Arrow's own allocator keeps what it has freed, where NumPy cannot use it. That goes for this
+    # process too, in which models are trained.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    if "ARROW_DEFAULT_MEMORY_POOL" not in os.environ:
+        pa.set_memory_pool(pa.system_memory_pool())
+    _ship_library(spark)
+
+
+def release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed, which the allocator would hoard."""
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application.
 
     A package that was itself submitted as an archive is there already.
