@@ -2,7 +2,7 @@
 
 A word enters the network twice: as itself, and as its character n-grams, which carry over to
 inflected and disguised spellings. Each input is a learned embedding together with the evidence,
-a log-odds, that the training documents hold against the word or its worst n-gram. A text is as
+a log-odds, that the training documents hold against the word or its n-grams. A text is as
 toxic as its worst window. Labels cover whole documents, so training keeps choosing each one's
 worst window and learns from that.
 """
@@ -30,6 +30,8 @@ from tillstar.llm.recurrent import Adam, Weights, forward, initial_weights, sigm
 WINDOW_WORDS, WINDOW_STRIDE = 128, 112
 _GRAM_BYTES = (4, 6, 8)
 _SLOT_BITS, _EMBEDDINGS, _EMBEDDING_SIZE, _HIDDEN = 22, 1 << 16, 4, 8
+# The greatest evidence, the mean evidence and the mean embedding.
+_INPUT_SIZE = 2 + _EMBEDDING_SIZE
 _PORTION_BYTES, _FEATURES_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 20, 1 << 16, 192
 _PASSES, _STEPS_PER_PASS, _BATCH, _RATE = 3, 60, 24, 0.02
 _WORD_DROPOUT, _HARD_EXAMPLE_BIAS = 0.3, 3
@@ -145,16 +147,16 @@ class ToxicityModel:
 
     def word_inputs(self, reading: Reading, words: np.ndarray) -> np.ndarray:
         """For each of the ascending ``words``: evidence and embedding, by word and by n-grams."""
-        inputs = np.zeros((len(words), 2, 1 + _EMBEDDING_SIZE), np.float32)
+        inputs = np.zeros((len(words), 2, _INPUT_SIZE), np.float32)
         real = words[words < len(reading.feature_bounds) - 1]
         bounds = reading.feature_bounds
         for part in portions(bounds[real + 1] - bounds[real], _FEATURES_AT_ONCE):
             features, sizes = reading.features_of(real[part])
             heads = (bounds_of(sizes)[:-1, None] + [0, 1]).ravel()
             evidence = self.evidence.take(_slots(features)).astype(np.float32).min(axis=0)
-            evidence = np.maximum.reduceat(evidence, heads)
             vectors = self.embeddings.take(features & (_EMBEDDINGS - 1), axis=1)
-            pooled = np.vstack([evidence, np.add.reduceat(vectors, heads, axis=1)])
+            sums = np.add.reduceat(np.vstack([evidence, vectors]), heads, axis=1)
+            pooled = np.vstack([np.maximum.reduceat(evidence, heads), sums])
             inputs[part] = pooled.T.reshape(len(sizes), 2, -1)
             inputs[part, 1, 1:] /= sizes[:, None] - 1
         return inputs.reshape(len(words), -1)
@@ -164,7 +166,7 @@ class ToxicityModel:
         features, sizes = reading.features_of(words)
         is_gram = np.minimum(ranges(0, sizes), 1)
         word = np.repeat(np.arange(len(words)), sizes)
-        shares = moves.reshape(len(words), 2, -1)[word, is_gram, 1:]
+        shares = moves.reshape(len(words), 2, -1)[word, is_gram, -_EMBEDDING_SIZE:]
         shares /= np.where(is_gram, sizes[word] - 1, 1)[:, None]
         for row, share in zip(self.embeddings, shares.T):
             np.add.at(row, features & (_EMBEDDINGS - 1), share)
@@ -176,7 +178,7 @@ def fit_model(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> ToxicityM
     Without both kinds there is nothing to learn, and every text scores ``toxic_share``.
     """
     random = np.random.default_rng(0)
-    weights = initial_weights(2 * (1 + _EMBEDDING_SIZE), _HIDDEN, random)
+    weights = initial_weights(2 * _INPUT_SIZE, _HIDDEN, random)
     embeddings = np.zeros((_EMBEDDING_SIZE, _EMBEDDINGS), np.float32)
     if not len(clean) or not len(toxic):
         odds = (toxic_share + 1e-9) / (1 - toxic_share + 1e-9)
@@ -252,9 +254,11 @@ def _learn(
     # Few clean texts are hard to tell from toxic ones, so those are drawn more often.
     ranks = len(windows) * random.random(_BATCH) ** (1 if label else _HARD_EXAMPLE_BIAS)
     words, places = np.unique(windows[ranks.astype(int)].T, return_inverse=True)
-    # Some words are shown by their n-grams alone, as an unknown spelling would be.
-    shown = np.ones((len(words), 2 * (1 + _EMBEDDING_SIZE)), np.float32)
-    shown[random.random(len(words)) < _WORD_DROPOUT, : 1 + _EMBEDDING_SIZE] = 0
+    # Some words are shown as an unknown spelling would be: by a part of their n-grams alone.
+    shown = np.ones((len(words), 2 * _INPUT_SIZE), np.float32)
+    disguised = random.random(len(words)) < _WORD_DROPOUT
+    shown[disguised, :_INPUT_SIZE] = 0
+    shown[disguised, _INPUT_SIZE + 1 :] = random.uniform(0.3, 1, (disguised.sum(), 1))
     logits, backward = forward(model.weights, (shown * model.word_inputs(reading, words))[places])
     gradients, d_windows = backward((sigmoid(logits) - label) / _BATCH)
     d_inputs = [np.bincount(places.ravel(), d.ravel()) for d in d_windows.transpose(2, 0, 1)]
