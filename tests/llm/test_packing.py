@@ -1,5 +1,6 @@
 """Packing against the tokenizer itself and against placing items one by one."""
 
+import json
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,11 @@ from tillstar.llm.packing import assemble_sequences, cut_into_pieces, pack_piece
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 _FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0 　'.1é漢<\0", "'s", "the", "<|endoftext|>"]
-_TEXTS = st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join)
+_TEXTS = st.one_of(
+    st.text(),
+    st.text(st.characters(max_codepoint=0x24F)),
+    st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join),
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +67,15 @@ def test_a_full_cache_gives_up_words_but_not_results(encoder, library, monkeypat
         assert len(encoder._cache.known) <= 500
 
 
+def test_merges_that_do_not_follow_the_ids_are_left_to_the_library(tokenizer_file, encoder):
+    settings = json.loads(tokenizer_file.read_text("utf-8"))
+    settings["model"]["merges"].reverse()
+    definition, text = json.dumps(settings), prose(0, 200)
+    ids = ByteLevelEncoder(definition).encode(Texts.of(pa.array([text])))[0]
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
+    assert encoder._ranks
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelEncoder((tokenizer_dir / "word_bpe_49k.json").read_text("utf-8"))

@@ -1,10 +1,16 @@
-"""Token ids by a byte-level BPE file of the ``tokenizers`` library."""
+"""Token ids by a byte-level BPE file of the ``tokenizers`` library.
+
+``tiktoken`` merges five times faster, but by token rank instead of by a list of pairs, and with its
+own Unicode tables. It is given short Latin-script lines, if the vocabulary makes the two agree.
+"""
 
 import json
 import os
-from functools import cached_property
+import re
+from functools import cached_property, partial
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillstar.llm.arrays import Texts
@@ -12,6 +18,10 @@ from tillstar.llm.word_cache import WordCache
 
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How a byte-level tokenizer splits text before it merges, and the bytes that it spells as they are.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SHORT_LATIN = re.compile(r"[\x00-\u024f]{,4096}")
 
 
 class ByteLevelEncoder:
@@ -32,8 +42,12 @@ class ByteLevelEncoder:
             or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
         ):
             raise ValueError("only plain byte-level tokenizers are supported")
-        self._definition = definition
+        tokenizer, self._definition = Tokenizer.from_str(definition), definition
         self._added = {token["id"]: token["content"].encode() for token in added}
+        self._ranks = _ranks(tokenizer) if _merges_by_rank(tokenizer, settings["model"]) else None
+        # A byte-level vocabulary spells each byte as one character.
+        spelled = {number: token for token, number in tokenizer.get_vocab().items()} | self._added
+        self._token_bytes = np.array([len(spelled.get(at, "")) for at in range(max(spelled) + 1)])
         # A space begins a token unless more white space or an added token may follow it.
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(text[0] for text in self._added.values())]] = False
@@ -42,21 +56,54 @@ class ByteLevelEncoder:
         """The ids of all ``texts``, and each one's bounds in them."""
         return self._cache.encode(texts)
 
+    def _segment(self, line: str) -> list[int]:
+        has_added_token = any(text in line.encode() for text in self._added.values())
+        if self._ranks and _SHORT_LATIN.fullmatch(line) and not has_added_token:
+            return self._ranked.encode_ordinary(line)
+        return self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        return np.flatnonzero((data[:-1] == ord(" ")) & self._opens_word.take(data[1:]))
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self._opens_word[data[spaces + 1]]]
 
     @cached_property
-    def _cache(self) -> WordCache:
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        # A byte-level vocabulary spells each byte as one character.
-        spelled = {number: token for token, number in tokenizer.get_vocab().items()} | self._added
-        token_bytes = np.array([len(spelled.get(number, "")) for number in range(max(spelled) + 1)])
+        return tokenizer
+
+    @cached_property
+    def _ranked(self) -> Encoding:
+        return Encoding("ranked", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(partial(map, self._segment), self._token_bytes, self._word_starts)
+
+
+def _merges_by_rank(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether always joining the neighbours that make the least id does what the merges do.
+
+    It does if ids rise with the merges and every token is its own encoding: no other pair than
+    the listed one can then ever spell a token.
+    """
+    made = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    ordinary = model["vocab"].keys() - map(str, tokenizer.get_added_tokens_decoder().values())
+    return (
+        made == sorted(set(made))
+        and len(ordinary) == 256 + len(made)
+        and all(len(tokenizer.model.tokenize(token)) == 1 for token in ordinary)
+    )
 
-        def segment(line: str) -> list[int]:
-            return tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids
 
-        return WordCache(lambda lines: map(segment, lines), token_bytes, self._word_starts)
+def _ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    to_bytes = dict(enumerate(sorted({*range(256)} - _PRINTABLE), start=256))
+    added = tokenizer.get_added_tokens_decoder()
+    return {
+        token.translate(to_bytes).encode("latin-1"): number
+        for token, number in tokenizer.get_vocab().items()
+        if number not in added
+    }
