@@ -48,20 +48,10 @@ _SHORTHANDS = {
     "SA": "share ?alike",
 }
 
-# A text is searched only if one of these expressions occurs in it, in either case.
+# A text is searched only if one of these occurs in it, in either case.
 CUES = (
-    "li[cz]en",
-    "right",
-    "r[eéi]serv",
-    "rechte",
-    "permi",
-    "pro(?:hib|priet)",
-    "public",
-    "distribut",
-    "software",
-    "comm(?:ons|ercial)",
-    "cc[-_ ]?(?:by|0)",
-    "gpl",
-    "bsd",
+    *("licen", "lizenz", "permi", "public", "distribut", "software", "gpl", "bsd"),
+    *("commons", "cc by", "cc-by", "cc_by", "cc0"),
+    *("reserv", "réserv", "riserv", "rechte", "prohibit", "proprietary", "commercial", "be used"),
 )
 SIGNATURES = _read_signatures()

@@ -7,6 +7,8 @@ meet just the signatures whose keyword they contain. Everything happens row by r
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +45,13 @@ def scan_licenses(
         Signature(label, Evidence.HINT, max(phrase.split(), key=len), phrase)
         for phrase, label in (phrases or {}).items()
     ]
-    any_cue = "(?i)" + "|".join(dict.fromkeys([*cues, *(rule.keyword for rule in plain)]))
+    stems = {*cues, *(rule.keyword for rule in plain)}
+    shortest = [stem for stem in stems if not any(other in stem for other in stems - {stem})]
+    has_cue = reduce(or_, map(F.col("lowered").contains, sorted(shortest)), F.lit(False))
     scanned = (
         set_aside(docs, or_empty("text"))
-        .withColumn("words", F.when(F.col("text").rlike(any_cue), _numbered_words("text")))
+        .withColumn("lowered", F.lower("text"))
+        .withColumn("words", F.when(has_cue, _numbered_words("text")))
         .withColumns({"mentions": _matches(plain), "matches": _matches(signatures)})
         .withColumn("detections", _unsuppressed(F.col("matches"), signatures))
     )
