@@ -47,6 +47,42 @@ def _brute_force(text):
     return len(words), tuple(places)
 
 
+def _wordings(pattern):
+    """The texts that ``pattern`` spells out, shortest first, with stand-ins for open classes."""
+    pattern = re.sub(r"\(\?!(?:[^()]|\([^()]*\))*\)", "", pattern)
+    pattern = pattern.replace("[a-z]+", "file").replace(r"\d", "2")
+    pattern = re.sub(r"\[(\w+)]", lambda letters: f"(?:{'|'.join(letters[1])})", pattern)
+    pending, texts = {re.sub(r"([\w ])\?", r"(?:\1)?", f"(?:{pattern})")}, set()
+    while pending:
+        text = pending.pop()
+        if group := re.search(r"\(\?:([^()]*)\)(\??)", text):
+            choices = group[1].split("|") + [""] * len(group[2])
+            pending |= {text[: group.start()] + one + text[group.end() :] for one in choices}
+        else:
+            texts.add(text)
+    return sorted(texts, key=lambda text: (len(text), text))
+
+
+def _detections_without_prefilter(words):
+    found = [
+        (words[: match.start()].count(" "), words[: match.end(1)].count(" "), order, rule)
+        for order, rule in enumerate(SIGNATURES)
+        for match in re.finditer(f"(?<![^ ])(?=({rule.pattern})(?![^ ]))", words)
+    ]
+    return [
+        (rule.label, first, last)
+        for first, last, order, rule in sorted(found)
+        if not any(
+            (start <= last and end >= first and rival.evidence > rule.evidence)
+            or (
+                (start <= first and end >= last and rival.evidence == rule.evidence)
+                and (end - start > last - first or place < order)
+            )
+            for start, end, place, rival in found
+        )
+    ]
+
+
 def test_the_signatures_are_many_distinct_and_of_bounded_length():
     assert len({rule.pattern for rule in SIGNATURES}) == len(SIGNATURES) > 250
     for rule in SIGNATURES:
@@ -60,6 +96,35 @@ def test_the_most_specific_signature_names_the_licence(spark):
     assert not re.search("Python|Arrow|Exchange", physical_plan(scanned))
 
 
+def test_a_notice_needs_no_other_licensing_word(spark):
+    notices = {
+        "Released under Apache 2.0": (["apache-2.0"], 0.8),
+        "Released under MPL 2.0": (["mpl-2.0"], 0.8),
+        "Data available under the ODbL": (["odbl-1.0"], 0.8),
+        "No part of this book may be reproduced": (["proprietary"], 1.0),
+        "For research purposes only": (["research-only"], 0.4),
+        "(CC\nBY 4.0)": (["cc-by-4.0"], 0.8),
+    }
+    rows = scan_licenses(numbered(spark, notices), LICENSE_PHRASES).collect()
+    assert {row.text: (row.labels, row.score) for row in rows} == notices
+
+
+def test_every_wording_of_a_signature_holds_what_the_prefilter_asks_for():
+    for rule in SIGNATURES:
+        needs_stem = rule.requires(licenses._STEM)
+        for text in _wordings(rule.pattern):
+            assert re.fullmatch(rule.pattern, text) and rule.keyword in text, (rule, text)
+            assert licenses._STEM in text or not needs_stem, (rule, text)
+
+
+def test_the_prefilter_changes_nothing_for_the_bare_notices_of_any_signature(spark):
+    texts = {text for rule in SIGNATURES for text in _wordings(rule.pattern)[:20]}
+    expected = {text: _detections_without_prefilter(text) for text in texts}
+    rows = scan_licenses(numbered(spark, texts)).collect()
+    assert all(expected.values())
+    assert {row.text: _spans(row.detections) for row in rows} == expected
+
+
 @pytest.mark.parametrize("neighbours", [1, 64])
 def test_priority_containment_and_order_resolve_overlaps(spark, monkeypatch, neighbours):
     monkeypatch.setattr(licenses, "_NEIGHBOURS", neighbours)
@@ -71,7 +136,7 @@ def test_priority_containment_and_order_resolve_overlaps(spark, monkeypatch, nei
         Signature("overlapping", Evidence.NAME, "g", "g h"),
         Signature("gated", Evidence.WORDING, "absent", "a"),
     ]
-    row = scan_licenses(numbered(spark, ["a b c d e f g h"]), signatures=rules, cues=["a"]).first()
+    row = scan_licenses(numbered(spark, ["a b c d e f g h"]), signatures=rules).first()
     assert _spans(row.detections) == [("outer", 3, 6), ("overlapping", 6, 7)]
     assert (row.labels, row.score) == (["outer", "overlapping"], 0.8)
 

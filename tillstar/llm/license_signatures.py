@@ -1,5 +1,6 @@
 """The signatures that recognise licence statements, read from ``license_signatures.txt``."""
 
+import re
 from enum import IntEnum
 from importlib.resources import files
 from typing import NamedTuple
@@ -26,6 +27,13 @@ class Signature(NamedTuple):
     keyword: str
     pattern: str
 
+    def requires(self, letters: str) -> bool:
+        """Whether every alternative spells out ``letters`` outside its groups and classes."""
+        plain, groups = re.sub(r"\\.|\[(?:\\.|[^]])*]", ".", self.pattern), 1
+        while groups:
+            plain, groups = re.subn(r"\([^()]*\)", ".", plain)
+        return all(re.search(letters + "(?![?*{])", choice) for choice in plain.split("|"))
+
 
 def _read_signatures() -> tuple[Signature, ...]:
     lines = files(__package__).joinpath("license_signatures.txt").read_text("utf-8").splitlines()
@@ -48,10 +56,4 @@ _SHORTHANDS = {
     "SA": "share ?alike",
 }
 
-# A text is searched only if one of these occurs in it, in either case.
-CUES = (
-    *("licen", "lizenz", "permi", "public", "distribut", "software", "gpl", "bsd"),
-    *("commons", "cc by", "cc-by", "cc_by", "cc0"),
-    *("reserv", "réserv", "riserv", "rechte", "prohibit", "proprietary", "commercial", "be used"),
-)
 SIGNATURES = _read_signatures()

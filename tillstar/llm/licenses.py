@@ -1,42 +1,42 @@
 """Finding licence statements with ordered signature rules, in built-in column functions only.
 
-A text without any licensing cue is only counted. The others are rewritten as numbered words,
-`` 0:the 1:mit 2:license``, so that every regular-expression match carries its own position, and
-meet just the signatures whose keyword they contain. Everything happens row by row in one scan.
+Every text is rewritten as lower-case words and meets the signatures whose keyword it contains.
+Where one matches, the words are also numbered, `` 0:the 1:mit 2:license``, so that every
+regular-expression match carries its own position. Everything happens row by row in one scan.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import ascii_lower, or_empty, set_aside, with_input
-from tillstar.llm.license_signatures import CUES, SIGNATURES, Evidence, Signature
+from tillstar.llm.license_signatures import SIGNATURES, Evidence, Signature
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tries the ranges in turn, so the commonest comes first.
+_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 # Overlaps are looked for among so many detections to either side, whenever that is enough.
 _NEIGHBOURS = 64
+# So many patterns require this that one search for it saves most of the keyword searches.
+_STEM = "licen"
 
 
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] | None = None,
     signatures: Sequence[Signature] = SIGNATURES,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Add to every row the licence statements in its whole ``text``.
 
-    ``detections`` lists the matches of ``signatures`` that survive, in texts that contain one of
-    ``cues``. A match goes if it overlaps one of stronger evidence, or lies within one of equal
-    evidence; of two on the very same words the earlier signature wins. ``mentions`` lists every
-    place of the plain ``phrases`` (lower-case words to label), which are never suppressed. Both
-    hold ``label``, ``first_word``, ``last_word`` (from 0) and ``confidence``, in text order.
-    Also added are ``n_words``, the sorted distinct ``labels`` of both lists, and their greatest
-    confidence as ``score``.
+    ``detections`` lists the matches of ``signatures`` that survive. A match goes if it overlaps
+    one of stronger evidence, or lies within one of equal evidence; of two on the very same words
+    the earlier signature wins. ``mentions`` lists every place of the plain ``phrases`` (lower-case
+    words to label), which are never suppressed. Both hold ``label``, ``first_word``, ``last_word``
+    (from 0) and ``confidence``, in text order. Also added are ``n_words``, the sorted distinct
+    ``labels`` of both lists, and their greatest confidence as ``score``.
 
     A null text is an empty one: no words, no labels and score 0. Repeated rows get the same
     result, other columns are kept unless a result has their name, and no rows give no rows.
@@ -45,21 +45,21 @@ def scan_licenses(
         Signature(label, Evidence.HINT, max(phrase.split(), key=len), phrase)
         for phrase, label in (phrases or {}).items()
     ]
-    stems = {*cues, *(rule.keyword for rule in plain)}
-    shortest = [stem for stem in stems if not any(other in stem for other in stems - {stem})]
-    has_cue = reduce(or_, map(F.col("lowered").contains, sorted(shortest)), F.lit(False))
+    any_match = F.array_size(F.concat("phrases", "rules")) > 0
     scanned = (
         set_aside(docs, or_empty("text"))
-        .withColumn("lowered", F.lower("text"))
-        .withColumn("words", F.when(has_cue, _numbered_words("text")))
-        .withColumns({"mentions": _matches(plain), "matches": _matches(signatures)})
+        .withColumn("split", F.regexp_extract_all(ascii_lower("text"), F.lit(_WORD), 0))
+        .withColumn("spaced", F.concat_ws(" ", F.lit(""), "split"))
+        .withColumns({"phrases": _candidates(plain), "rules": _candidates(signatures)})
+        .withColumn("words", F.when(any_match, _numbered_words("split")))
+        .withColumns({"mentions": _matches("phrases"), "matches": _matches("rules")})
         .withColumn("detections", _unsuppressed(F.col("matches"), signatures))
     )
     both = F.concat("mentions", "detections")
     return with_input(
         scanned,
         {
-            "n_words": F.regexp_count("text", F.lit(_WORD)).cast("long"),
+            "n_words": F.array_size("split").cast("long"),
             "mentions": F.transform("mentions", _reported),
             "detections": F.transform("detections", _reported),
             "labels": F.sort_array(F.array_distinct(both["label"])),
@@ -68,29 +68,47 @@ def scan_licenses(
     )
 
 
-def _numbered_words(text: str) -> Column:
-    words = F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+def _numbered_words(words: str) -> Column:
     numbered = F.transform(words, lambda word, at: F.concat(F.lit(" "), at, F.lit(":"), word))
     return F.array_join(numbered, "")
 
 
-def _matches(signatures: Sequence[Signature]) -> Column:
-    """Every match in the column ``words`` of each signature whose keyword occurs there."""
+def _candidates(signatures: Sequence[Signature]) -> Column:
+    """The signatures of each keyword that has a match in the column ``spaced``.
+
+    Signatures that share a keyword are tried together, in one pass over the text.
+    """
+    patterns, rules = defaultdict(list), defaultdict(list)
+    for order, rule in enumerate(signatures):
+        numbered = rule.pattern.replace(" ", r"(?: \d+:)")
+        # The lookahead consumes nothing, so a signature may match again within itself.
+        regex = rf" (?=(\d+:(?:{numbered}))(?![^ ]))"
+        patterns[rule.keyword].append(rule.pattern)
+        rules[rule.keyword].append(
+            {"order": order, "label": rule.label, "evidence": int(rule.evidence), "regex": regex}
+        )
     table = [
-        {
-            "order": order,
-            "label": rule.label,
-            "evidence": int(rule.evidence),
-            "keyword": rule.keyword,
-            # The lookahead consumes nothing, so a signature may match again within itself.
-            "regex": r" (?=(\d+:(?:" + rule.pattern.replace(" ", r"(?: \d+:)") + r"))(?![^ ]))",
-        }
-        for order, rule in enumerate(signatures)
+        {"keyword": keyword, "regex": f" (?:{'|'.join(shared)})(?![^ ])", "rules": rules[keyword]}
+        for keyword, shared in patterns.items()
     ]
-    rules = F.from_json(
-        F.lit(json.dumps(table)),
-        "array<struct<order: int, label: string, evidence: int, keyword: string, regex: string>>",
+    stemless = {rule.keyword for rule in signatures if not rule.requires(_STEM)}
+    every_group, stemless_groups = (
+        F.from_json(
+            F.lit(json.dumps(groups)),
+            "array<struct<keyword: string, regex: string, "
+            "rules: array<struct<order: int, label: string, evidence: int, regex: string>>>>",
+        )
+        for groups in (table, [group for group in table if group["keyword"] in stemless])
+    )
+    matching = F.filter(
+        F.when(F.col("spaced").contains(_STEM), every_group).otherwise(stemless_groups),
+        lambda group: F.contains("spaced", group["keyword"]) & F.rlike("spaced", group["regex"]),
     )
+    return F.flatten(matching["rules"])
+
+
+def _matches(rules: str) -> Column:
+    """Every match in the column ``words`` of each signature in the column ``rules``."""
 
     def matches_of(rule: Column) -> Column:
         def number(word: Column) -> Column:
@@ -105,8 +123,7 @@ def _matches(signatures: Sequence[Signature]) -> Column:
             ),
         )
 
-    gated = F.filter(rules, lambda rule: F.contains("words", rule["keyword"]))
-    found = F.sort_array(F.flatten(F.transform(gated, matches_of)))
+    found = F.sort_array(F.flatten(F.transform(rules, matches_of)))
     return F.when(F.col("words").isNotNull(), found).otherwise(F.array())
 
 
