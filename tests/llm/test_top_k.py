@@ -1,5 +1,7 @@
 """The threshold algorithm against scoring every pair."""
 
+from math import floor
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -20,6 +22,10 @@ def _brute_force(vectors, k):
         yield from ((query_id, rank, at, -score) for rank, (score, at) in enumerate(best, 1))
 
 
+def _as_longs(rows):
+    return [(*row, score if -(2**63) <= score < 2**63 else None) for *row, score in rows]
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     arrays(np.int64, st.tuples(st.integers(4, 30), st.integers(1, 3)), elements=st.integers(-2, 2)),
@@ -48,12 +54,35 @@ def test_blocks_and_shards_give_the_exact_best(spark, sizes):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    left_out = [None, [None], [float("nan")], [1.0, float("inf")], [1e30]]
+    left_out = [None, [None], [float("nan")], [1.0, float("inf")]]
     rows = [*enumerate(left_out), (None, [1.0]), (7, []), (8, [-0.001, 1.0]), (8, [-0.001, 1.0])]
-    rows += [(9, [2.0]), (9, [1.0])]
+    rows += [(9, [2.0]), (9, [1.0]), (4, [1e30])]
     vectors = quantize(with_clashing_columns(frame(spark, rows, SCHEMA)))
     found = top_k_search(with_clashing_columns(vectors), with_clashing_columns(vectors), 5)
-    assert bag(found.collect()) == bag(_brute_force({7: [], 8: [-1, 256], 9: [256]}, 5))
+    kept = {4: [floor(256 * 1e30)], 7: [], 8: [-1, 256], 9: [256]}
+    assert bag(found.collect()) == bag(_as_longs(_brute_force(kept, 5)))
+
+
+@pytest.mark.parametrize("k, sizes", [(3, {}), (20, {"shard_rows": 4, "block_rows": 6})])
+def test_long_vectors_take_part_and_are_ranked_exactly(spark, k, sizes):
+    values = [[1.0, 0.0], [0.0, 1.0], [-0.3, 0.7], [0.0, 0.0], [2e7, 0.0], [3e7, 0.01]]
+    values += [[1e30, 1.0], [1e30, 2.0], [-1e30, 1.0], [1e300, -1e300], [1e300, 1e300]]
+    vectors = quantize(frame(spark, enumerate(values), SCHEMA))
+    whole = {at: [floor(256 * x) for x in vector] for at, vector in enumerate(values)}
+    found = top_k_search(vectors, vectors, k, **sizes)
+    assert bag(found.collect()) == bag(_as_longs(_brute_force(whole, k)))
+
+
+def test_only_scores_beyond_a_long_are_null(spark):
+    whole = dict(enumerate([[1, 1], [2**63 - 1, 0], [2**63 - 1, 1], [-(2**63), -1], [-(2**63), 0]]))
+    vectors = frame(spark, whole.items(), "vec_id long, embedding array<long>")
+    found = top_k_search(vectors, vectors, 5)
+    assert bag(found.collect()) == bag(_as_longs(_brute_force(whole, 5)))
+
+
+def test_a_component_that_cannot_be_scaled_is_an_error(spark):
+    with pytest.raises(Exception, match="exceeds a double"):
+        quantize(frame(spark, [(1, [1e308])], SCHEMA)).collect()
 
 
 def test_no_queries_or_no_candidates_give_no_rows(spark):

@@ -10,6 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tillstar.llm.columns import all_finite, one_vector_per_id
 from tillstar.llm.workers import prepare_workers
 from tillstar.sources.scratch import materialize
 
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_NO_SCORE = -np.inf
 # So many queries walk the lists together and share their random accesses.
 _QUERIES_AT_ONCE = 128
 
@@ -26,17 +27,22 @@ _QUERIES_AT_ONCE = 128
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``embedding`` with each component x turned into floor(``scale`` * x).
 
-    Left out are vectors that are null, hold a null or non-finite component, or are so long that
-    their inner products might not fit 64 bits.
+    The results are whole numbers held as doubles, which keeps them exact beyond 64 bits. Left out
+    are only vectors that are null or hold a null or non-finite component. It is an error if
+    ``scale`` * x is too large even for a double.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    embedding = F.col("embedding")
-    square = F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x * x)
-    return (
-        vectors.select("vec_id", scaled.alias("embedding"))
-        .where(all_finite(embedding) & (square < 9.2e18))
-        .withColumn("embedding", F.transform(embedding, lambda x: F.floor(x)))
-    )
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        # Spark's floor gives a long, but from 2**52 on every double is whole already.
+        return (
+            F.when(F.abs(scaled) < 2**52, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < float("inf"), scaled)
+            .when(F.abs(x) < float("inf"), F.raise_error("a scaled component exceeds a double"))
+        )
+
+    finite = vectors.where(all_finite(F.col("embedding")))
+    return finite.select("vec_id", F.transform("embedding", floored).alias("embedding"))
 
 
 def top_k_search(
@@ -53,6 +59,8 @@ def top_k_search(
     and ties go to the smaller id. A query never finds its own id, and gets all candidates if
     there are fewer than ``k``. Rows with a null id take no part. Rows that share an id count
     once, with the least of their vectors. If either input is empty, so is the result.
+
+    Ranks follow the exact scores at any size; ``score`` is null where it does not fit a long.
     """
     prepare_workers(queries.sparkSession)
     queries, candidates = (materialize(one_vector_per_id(rows)) for rows in (queries, candidates))
@@ -67,9 +75,10 @@ def top_k_search(
     found = (
         asking.groupBy("block", "shard")
         .cogroup(offered.groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, vec_id long, score long, overflow binary")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best_first = F.desc("overflow"), F.desc("score"), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -82,17 +91,40 @@ def _each_of(parts: int) -> Column:
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = []
     if len(block) and len(shard):
-        vectors = matrix(pa.chunked_array(block["embedding"].chunks + shard["embedding"].chunks))
-        query_ids, queries = block["vec_id"].to_numpy(), vectors[: len(block)]
-        index = SortedLists(shard["vec_id"].to_numpy(), vectors[len(block) :])
+        embeddings = block["embedding"], shard["embedding"]
+        width = max(pc.max(pc.list_value_length(column)).as_py() for column in embeddings)
+        queries, vectors = (matrix(column, width) for column in embeddings)
+        query_ids = block["vec_id"].to_numpy()
+        index = SortedLists(shard["vec_id"].to_numpy(), vectors)
         for first in range(0, len(block), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
             ids, scores, _ = index.search(query_ids[part], queries[part], k)
-            rows = np.stack([np.repeat(query_ids[part], k), ids.ravel(), scores.ravel()])
-            found.append(rows[:, scores.ravel() > _NO_SCORE])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            rows = zip(np.repeat(query_ids[part], k), ids.ravel(), scores.ravel())
+            found += [(*pair, *_stored(int(score))) for *pair, score in rows if score > _NO_SCORE]
+    types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
+    columns = [pa.array([row[at] for row in found], kind) for at, kind in enumerate(types)]
+    return pa.table(columns, ["query_id", "vec_id", "score", "overflow"])
+
+
+def _stored(score: int) -> tuple[int | None, bytes]:
+    """``score`` if it fits a long, and bytes that sort all others above or below those that do."""
+    if -(2**63) <= score < 2**63:
+        return score, (2**15).to_bytes(2, "big")
+    size = score.bit_length() // 8 + 1
+    head = 2**15 + (size if score > 0 else -size)
+    return None, head.to_bytes(2, "big") + score.to_bytes(size, "big", signed=True)
+
+
+def _fit_doubles(queries: np.ndarray, largest: np.ndarray | float) -> np.ndarray:
+    """For each query and each ``largest`` component, whether doubles give the exact score."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.outer(np.abs(queries, dtype=float).sum(axis=1), largest) < 2**53
+
+
+def _numbers(values: np.ndarray, kind: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values) if kind is object else values.astype(kind, copy=False)
 
 
 class SortedLists:
@@ -100,18 +132,18 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
-        self._lists = np.argsort(-vectors, axis=0)
-        self._largest = float(np.abs(vectors).max(initial=0))
+        self._lists = np.argsort(vectors, axis=0)[::-1]
+        self._largest = np.abs(vectors, dtype=float).max(axis=1, initial=0)
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` ids and scores for each query, and how deep the lists had to be read."""
         best_ids = np.zeros((len(queries), k), np.int64)
-        best_scores = np.full((len(queries), k), _NO_SCORE)
         seen, active, depth = np.zeros(len(self._ids), bool), np.arange(len(queries)), 0
         # Doubles multiply fastest and are exact below 2**53; Python's integers are at any size.
-        exact = np.float64 if self._largest * np.abs(queries).sum(axis=1).max() < 2**53 else object
+        exact = float if _fit_doubles(queries, self._largest.max(initial=0)).all() else object
+        best_scores = np.full((len(queries), k), _NO_SCORE, exact)
         while len(active) and not seen.all():
             weights = queries[active]
             step = slice(depth, min(2 * depth + 1, len(seen)))
@@ -125,7 +157,7 @@ class SortedLists:
             seen[fresh] = True
 
             # Random access: whole scores for the candidates that have just surfaced.
-            scores = (weights.astype(exact) @ self._vectors[fresh].T.astype(exact)).astype(np.int64)
+            scores = self._scores(weights, fresh, exact)
             scores[query_ids[active, None] == self._ids[fresh]] = _NO_SCORE
             best_ids[active], best_scores[active] = _best(
                 np.hstack([best_ids[active], np.broadcast_to(self._ids[fresh], scores.shape)]),
@@ -135,11 +167,24 @@ class SortedLists:
 
             dimensions = np.arange(queries.shape[1])
             high, low = self._vectors[tops[-1], dimensions], self._vectors[bottoms[-1], dimensions]
-            bound = (weights.astype(exact) * np.where(weights > 0, high, low)).sum(axis=1)
+            reached = np.where(weights > 0, high, low)
+            bound = (_numbers(weights, exact) * _numbers(reached, exact)).sum(axis=1)
             # An unseen candidate that merely ties may still have the smaller id.
             active = active[bound >= best_scores[active, -1]]
         return best_ids, best_scores, depth
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, exact: type) -> np.ndarray:
+        """Inner products with the candidates in ``rows``, in integers where doubles would round."""
+        vectors = self._vectors[rows]
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = _numbers(queries, float) @ _numbers(vectors, float).T
+        if exact is object:
+            scores, large = scores.astype(object), ~_fit_doubles(queries, self._largest[rows])
+            for at in np.flatnonzero(large.any(axis=1)):
+                others = _numbers(vectors[large[at]], object)
+                scores[at, large[at]] = others @ _numbers(queries[at], object)
+        return scores
+
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` entries of each row with the highest scores, ties to the smaller id, in order."""
