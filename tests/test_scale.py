@@ -3,9 +3,14 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest import mock
 
 import pytest
 
+from tests.small_chain import FIRST_EXTRACT
+from tests.support import rows
+from tillstar.jobs.landing import land_extracts, landed
+from tillstar.operators import joins
 from tillstar.operators.joins import fits_broadcast, matching
 from tillstar.plans import analytics, audits, dimensions, facts, history, summaries
 from tillstar.sources.extracts import Extracts
@@ -137,3 +142,35 @@ def test_only_the_headers_of_a_small_delta_are_shuffled(spark, settings, broadca
     assert len(wanted.collect()) == 1000
     shuffled = re.findall(r"ShuffleQueryStage .* rowCount=([\d.E+]+)", _plan(wanted, "formatted"))
     assert shuffled and max(map(float, shuffled)) < 1100
+
+
+def test_a_bloom_filter_has_far_fewer_rows_than_keys(spark, settings):
+    settings(NO_BROADCAST)
+    found = matching(spark.range(0, 400_000, 100), spark.range(200_000), ["id"])
+    assert len(found.collect()) == 2000
+    sent = re.findall(r"BroadcastQueryStage .* rowCount=([\d.E+]+)", _plan(found, "formatted"))
+    assert sent and max(map(float, sent)) <= 5000
+
+
+@pytest.mark.parametrize(("capacity", "let_through"), [(100, 100), (99, 1000)])
+def test_sifting_loses_no_row_with_or_without_a_filter(
+    spark, settings, monkeypatch, capacity, let_through
+):
+    settings(NO_BROADCAST)
+    monkeypatch.setattr(joins, "_MAX_KEYS", capacity)
+    table = spark.range(1000).selectExpr("nullif(id, 999) AS id")
+    likely, others = joins.sifted(table, spark.range(100).selectExpr("int(id) AS id"), ["id"])
+    assert likely.count() == let_through and others.where("id < 100").isEmpty()
+    assert rows(likely.union(others)) == rows(table)
+
+
+def test_landing_whole_feeds_again_sends_nothing_to_every_task(spark, chain, settings, tmp_path):
+    settings(NO_BROADCAST)
+    chain.add("customer_accounts", ("ed", None, None), at=FIRST_EXTRACT)
+    chain.add("customer_accounts", ("flo", None, ""), ("flo", None, ""))
+    source, staging = chain.source(), str(tmp_path / "staging")
+    land_extracts(source.through(FIRST_EXTRACT.date()), staging)
+    with mock.patch("pyspark.sql.functions.broadcast", side_effect=AssertionError):
+        land_extracts(source, staging)
+    accounts = landed(spark, staging, "customer_accounts").read()
+    assert rows(accounts) == rows(source["customer_accounts"].distinct())

@@ -32,10 +32,14 @@ def land_extracts(source: Extracts, staging_dir: str) -> None:
 
 def _land(source: Extracts, staging_dir: str, feed: str) -> None:
     table = landed(source.spark, staging_dir, feed)
-    rows, receipt = unread(source, feed, table.notes.get("receipt"), f"{table.path}/receipts")
+    earlier = table.notes.get("receipt")
+    rows, receipt = unread(source, feed, earlier, f"{table.path}/receipts")
     notes = {"receipt": receipt}
     if not table.has_rows():
         table.append(rows.distinct(), notes)
+    elif not (earlier and receipt):
+        # The whole feed is read again, so a filter would let every stored row through.
+        table.append(rows.subtract(table.read()), notes)
     else:
         digest = F.xxhash64(*rows.columns)
         with materialized(rows.withColumn("digest", digest)) as new:

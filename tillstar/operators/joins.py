@@ -9,9 +9,13 @@ from tillstar.sources.scratch import materialize
 
 # An as-of join compares a row with at most this many versions.
 _PERIOD_DAYS = 32
-# A Bloom filter has at most this many 64-bit words, which bounds its broadcast to about 100 MB.
-# It passes under 2% of the unwanted rows for up to 25 million keys, and loses none for any number.
-_FILTER_WORDS = 1 << 22
+# A Bloom filter is made of blocks of eight words, and a key sets one bit in each word of its block.
+# It grows with its keys to at most about 50 MB, and passes about 1% of the unwanted rows or fewer
+# for up to 25 million keys. Beyond ``_MAX_KEYS`` it would pass too many to be worth building.
+_BLOCK_WORDS, _KEYS_PER_BLOCK = 8, 40
+_MIN_BLOCKS, _MAX_BLOCKS, _MAX_KEYS = 1 << 12, 1 << 19, 1 << 26
+# Every task that builds a part of a filter shuffles a whole one, so few tasks do.
+_FILTER_TASKS = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,17 +61,37 @@ def matching(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     keys = batch.select(*on).distinct()
     if not fits_broadcast(keys):
-        hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
-        word = F.expr(f"({hashed} >>> 18) % {_FILTER_WORDS}")
-        bits = F.expr(" | ".join(f"(1L << int(({hashed} >>> {at}) & 63))" for at in (0, 6, 12)))
-        # Equal values of different types hash differently.
-        typed = batch.select([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-        bloom = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        rows = rows.join(F.broadcast(bloom), passes, "left_semi")
+        rows, _ = sifted(rows, batch, on)
     return lookup(rows, keys, on, "left_semi")
 
 
+def sifted(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their ``on`` with a materialized ``batch``, and all the others.
+
+    Each part scans ``rows`` and neither shuffles them.
+    """
+    if fits_broadcast(batch):
+        keys = batch.select(*on).distinct()
+        return lookup(rows, keys, on, "left_semi"), lookup(rows, keys, on, "left_anti")
+    count = batch.count()
+    if count > _MAX_KEYS:
+        return rows, rows.limit(0)
+    blocks = min(max(count // _KEYS_PER_BLOCK, _MIN_BLOCKS), _MAX_BLOCKS)
+    hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+    block = f"pmod(xxhash64({hashed}), {blocks})"
+    bits = {f"_word{n}": f"(1L << int(({hashed} >>> {6 * n}) & 63))" for n in range(_BLOCK_WORDS)}
+    # Equal values of different types hash differently.
+    typed = batch.select([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    bloom = F.broadcast(
+        typed.coalesce(_FILTER_TASKS)
+        .groupBy(F.expr(block).alias("_block"))
+        .agg(*[F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()])
+    )
+    checks = [f"{block} = _block", *(f"({word} & {bit}) != 0" for word, bit in bits.items())]
+    passes = F.expr(" AND ".join(checks))
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct rows of a materialized ``batch`` whose ``key`` a far larger table lacks."""
     return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
