@@ -1,5 +1,6 @@
 """Helpers for writing extracts, comparing results and interrupting jobs."""
 
+import json
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -88,6 +89,27 @@ def files_under(*folders) -> set[Path]:
     return {file for folder in folders for file in Path(folder).rglob("versions/*.json")}
 
 
+def shuffled_rows(spark, folder: Path, job) -> int:
+    """The rows that ``job`` writes to shuffles, from an event log kept in the empty ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    place = "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log = listener(*place, conf, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "job").open() as events:
+        tasks = filter(None, (json.loads(event).get("Task Metrics") for event in events))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def run_with_failures(job) -> int:
     """Rerun ``job`` until it finishes, letting each attempt commit just one change to one table.
 

@@ -8,12 +8,13 @@ from unittest import mock
 import pytest
 
 from tests.small_chain import FIRST_EXTRACT
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 from tillstar.jobs.landing import land_extracts, landed
 from tillstar.operators import joins
 from tillstar.operators.joins import fits_broadcast, matching
 from tillstar.plans import analytics, audits, dimensions, facts, history, summaries
 from tillstar.sources.extracts import Extracts
+from tillstar.sources.scratch import materialized
 from tillstar.star.dimensions import stores
 from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
 
@@ -174,3 +175,36 @@ def test_landing_whole_feeds_again_sends_nothing_to_every_task(spark, chain, set
         land_extracts(source, staging)
     accounts = landed(spark, staging, "customer_accounts").read()
     assert rows(accounts) == rows(source["customer_accounts"].distinct())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_carried_versions_equal_joined_ones(spark, settings, how):
+    settings(NO_BROADCAST)
+    members = spark.sql("SELECT explode(array(0, 1, 2, 32, 33)) AS member")
+    versions = (
+        members.where("member > 0")
+        .selectExpr("member", "explode(sequence(1, member)) AS version")
+        .selectExpr("*", "DATE '1969-12-01' + 3 * version AS valid_from")
+    )
+    days = "explode(array_append(sequence(DATE '1969-12-01', DATE '1970-04-01'), NULL)) AS day"
+    carried = joins.CarriedVersions(versions, ["member"], how)
+    joined = joins.lookup_as_of(members.selectExpr("*", days), versions, ["member"], "day", how)
+    found = carried.resolve(carried.attach(members).selectExpr("*", days), "day")
+    assert rows(found) == rows(joined)
+
+
+def test_a_batch_that_is_mostly_new_is_not_shuffled_to_find_that_out(spark, settings, tmp_path):
+    settings(NO_BROADCAST)
+
+    def compare():
+        new = joins.not_yet_stored(spark.range(99_990, 200_000), spark.range(100_000), ["id"])
+        assert new.count() == 100_000
+
+    assert shuffled_rows(spark, tmp_path, compare) < 20_000
+
+
+def test_a_compact_write_leaves_the_sessions_split_size_as_it_was(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1g"})
+    with materialized(spark.range(3)) as copy:
+        assert all(file.endswith(".zstd.parquet") for file in copy.inputFiles())
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
