@@ -7,16 +7,15 @@ from tests.small_chain import SmallChain
 from tests.support import changed_settings, shuffled_rows
 
 _PRODUCTS = _SALES = 200
-# The plans of a large cluster, without the replanning and compiling that few rows do not repay.
+# The plans of a large cluster, without the compiling that few rows do not repay.
 _SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "2",
 }
 
 
-def shuffles_per_line(spark, folder, query) -> float:
+def shuffles_per_line(spark, folder, query, adaptive=False) -> float:
     """How many rows ``query`` shuffles for each line. A hundredth of the sales comes late."""
     chain, products = SmallChain(spark, folder / "source"), [f"p{n}" for n in range(_PRODUCTS)]
     chain.add("sale_products", *[(name, name, Decimal(1), "V1", "S") for name in products])
@@ -32,5 +31,5 @@ def shuffles_per_line(spark, folder, query) -> float:
     def job():
         query(spark, source.root).write.format("noop").mode("append").save()
 
-    with changed_settings(spark, _SETTINGS):
+    with changed_settings(spark, {**_SETTINGS, "spark.sql.adaptive.enabled": adaptive}):
         return shuffled_rows(spark, events, job) / (_PRODUCTS * _SALES)

@@ -7,16 +7,19 @@ from unittest import mock
 
 import pytest
 
+from tests.long_sales import shuffles_per_line
 from tests.small_chain import FIRST_EXTRACT
 from tests.support import rows, shuffled_rows
 from tillstar.jobs.landing import land_extracts, landed
 from tillstar.operators import joins
 from tillstar.operators.joins import fits_broadcast, matching
 from tillstar.plans import analytics, audits, dimensions, facts, history, summaries
+from tillstar.plans.dry_run import YEAR_END
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
 from tillstar.star.dimensions import stores
 from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
+from tillstar.star.layout import FACT
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's default handling of skew, with its thresholds scaled down to the tests' sizes.
@@ -208,3 +211,10 @@ def test_a_compact_write_leaves_the_sessions_split_size_as_it_was(spark, setting
     with materialized(spark.range(3)) as copy:
         assert all(file.endswith(".zstd.parquet") for file in copy.inputFiles())
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_a_full_load_shuffles_lines_by_product_transaction_and_day_only(spark, tmp_path):
+    def load(spark, source_dir):
+        return YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [FACT])[FACT].published()
+
+    assert 3 < shuffles_per_line(spark, tmp_path, load, adaptive=True) < 3.5
