@@ -3,10 +3,11 @@
 import pytest
 
 from tests.long_sales import shuffles_per_line
-from tillstar.plans import fact_refreshes
+from tillstar.plans import fact_refreshes, takeover
 
 MOST_SHUFFLES = {
     fact_refreshes.daily_warehouse_run: 9.75,
+    takeover.warehouse_takeover: 3.75,
 }
 
 

@@ -18,14 +18,16 @@ from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.sources.tables import Table
 from tillstar.star import dimensions, inherited
 from tillstar.star.dimensions import PRODUCT
-from tillstar.star.facts import LINE_KEY, TRADE, source_facts
+from tillstar.star.facts import LINE_KEY, TRADE, lines, source_facts
 from tillstar.star.layout import DIM_PRODUCT
 
 # The inherited fact, row for row.
 INHERITED_FACT = TableSpec("inherited_facts", ("factkey",))
 # Inherited and new lines together. Old lines may lack a customer, store or date, so this fact
 # holds their ids and is keyed by product only.
-ALL_REVENUE = TableSpec("fact_revenue_all", LINE_KEY, partition="trade_year", sort_by=("tdate",))
+ALL_REVENUE = TableSpec(
+    "fact_revenue_all", LINE_KEY, partition="trade_year", sort_by=("tdate", "tid")
+)
 
 # Tables in staging: each inherited product key's ``surviving_key``, and the facts set aside.
 KEY_MAP, QUARANTINE = "product_key_map", "inherited_quarantine"
@@ -113,11 +115,13 @@ def take_over(
 
     with warehouse.turn(), scratch_scope(spark):
         old_lines, _ = side_by_side(spark, [sound_inherited_lines, stage_dimension])
-        new_lines = source_facts(source).join(old_lines, list(LINE_KEY), "left_anti")
+        versions = dimension.staged().select(*PRODUCT.member, PRODUCT.key, "valid_from")
+        new_lines = lines(source).join(old_lines, list(LINE_KEY), "left_anti")
         columns = [*TRADE, "producttype", "units", "revenue"]
-        both = {True: old_lines.select(*columns), False: new_lines.select(*columns)}
-        lines = inherited.linked_to_versions(stack_tagged("inherited", both), dimension.staged())
-        fact.rebuild(lines.withColumn("trade_year", F.zeroifnull(F.year("tdate"))), stamp)
+        old = inherited.linked_to_versions(old_lines.select(*columns), versions)
+        new = source_facts(source, products_then=versions, of_lines=new_lines)
+        both = stack_tagged("inherited", {True: old, False: new.select(*old.columns)})
+        fact.rebuild(both.withColumn("trade_year", F.zeroifnull(F.year("tdate"))), stamp)
         _release(dimension, fact)
     if not _keys_in_use(fact).join(dimension.published(), PRODUCT.key, "left_anti").isEmpty():
         raise IntegrityError(f"{fact.spec.name} points to product keys that do not exist")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
-from tillstar.operators.joins import lookup, lookup_as_of, matching
+from tillstar.operators.joins import CarriedVersions, lookup, lookup_as_of, matching
 from tillstar.operators.rows import one_of_each, stack_tagged
 from tillstar.sources.extracts import Extracts
 from tillstar.star import dimensions
@@ -150,18 +150,30 @@ def once_by_day(
 
 
 def source_facts(
-    source: Extracts, calendar: Calendar = CALENDAR, customers_then: DataFrame | None = None
+    source: Extracts,
+    calendar: Calendar = CALENDAR,
+    customers_then: DataFrame | None = None,
+    products_then: DataFrame | None = None,
+    of_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The facts straight from the extracts, with business ids and today's attributes.
 
-    ``customers_then`` has further columns by ``customerid`` and ``valid_from``, to be added as of
-    each fact's date. Doing that here, on the headers, is cheaper than on the finished facts.
+    ``customers_then`` and ``products_then`` have further columns by member and ``valid_from``, to
+    be added as of each fact's date. Doing that here is cheaper than on the finished facts, as is
+    choosing some distinct lines by ``of_lines``.
     """
     customers, stores = dimensions.customers(source), dimensions.stores(source)
-    known = transactions(headers(source), customers, stores, calendar)
-    if customers_then is not None:
-        known = lookup_as_of(known, customers_then, ["customerid"], "tdate")
-    return build_facts(lines(source), known, dimensions.products(source))
+    if customers_then is None:
+        known = transactions(headers(source), customers, stores, calendar)
+    else:
+        then = CarriedVersions(customers_then, dimensions.CUSTOMER.member)
+        known = transactions(headers(source), then.attach(customers), stores, calendar)
+        known = then.resolve(known, "tdate")
+    chosen, products = lines(source) if of_lines is None else of_lines, dimensions.products(source)
+    if products_then is None:
+        return build_facts(chosen, known, products)
+    then = CarriedVersions(products_then, dimensions.PRODUCT.member)
+    return then.resolve(build_facts(chosen, known, then.attach(products)), "tdate")
 
 
 def arrived_at() -> Column:
