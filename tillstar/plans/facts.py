@@ -78,12 +78,15 @@ def warehouse_initial_load(
     empty = Warehouse.temporary(spark)
     warehouse = load_warehouse(spark, source_dir, empty.staging_dir, empty.warehouse_dir, run.stamp)
     prices = warehouse[layout.DIM_PRICE].published().select(*PRICE.member, "price")
-    fact = warehouse[layout.FACT].published().select("*", label("pricetype"))
+    fact = warehouse[layout.FACT].published()
     customer = "customerkey", "customerid", "customerzip"
     store = "storekey", "storeid", "regionname"
     product = "productkey", "producttype", "productname", "vendorname", "categoryname", "price"
     columns = [*LINE_ID, "units", "revenue", *customer, *store, *product, "tdate", "month_year"]
-    priced = lookup(fact.drop("tdate", "month_year"), prices, PRICE.member)
+    # Products and prices meet first and join the facts last, so that their names are not shuffled.
+    with_customer = warehouse.follow_keys(fact.drop("tdate", "month_year"), customer)
+    products = warehouse.follow_keys(prices, product)
+    priced = lookup(with_customer.select("*", label("pricetype")), products, PRICE.member)
     return warehouse.follow_keys(priced, columns).select(*columns)
 
 
