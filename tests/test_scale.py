@@ -8,8 +8,9 @@ from unittest import mock
 import pytest
 
 from tests.long_sales import shuffles_per_line
-from tests.small_chain import FIRST_EXTRACT
+from tests.small_chain import FIRST_EXTRACT, RUN
 from tests.support import rows, shuffled_rows
+from tillstar.jobs.dimension_refresh import add_customers
 from tillstar.jobs.landing import land_extracts, landed
 from tillstar.operators import joins
 from tillstar.operators.joins import fits_broadcast, matching
@@ -19,7 +20,7 @@ from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
 from tillstar.star.dimensions import stores
 from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
-from tillstar.star.layout import FACT
+from tillstar.star.layout import DIM_CUSTOMER, FACT
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's default handling of skew, with its thresholds scaled down to the tests' sizes.
@@ -218,3 +219,17 @@ def test_a_full_load_shuffles_lines_by_product_transaction_and_day_only(spark, t
         return YEAR_END.fresh_warehouse(Extracts(spark, source_dir), [FACT])[FACT].published()
 
     assert 3 < shuffles_per_line(spark, tmp_path, load, adaptive=True) < 3.5
+
+
+def test_only_the_ids_of_known_customers_are_compared(spark, settings, warehouse):
+    settings(NO_BROADCAST)
+
+    def add(count, name):
+        columns = "id AS customerid", f"{name} AS customername", "'' customerzip", "1 extracted_at"
+        accounts = spark.range(count).selectExpr(*columns)
+        add_customers({"customer_accounts": accounts}, warehouse, RUN)
+
+    add(100, "'old'")
+    add(102, "IF(id < 100, raise_error('a known name was used'), 'new')")
+    names = warehouse[DIM_CUSTOMER].staged().groupBy("customername").count()
+    assert rows(names) == [("new", 2), ("old", 100)]
