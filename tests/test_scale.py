@@ -18,6 +18,7 @@ from tillstar.plans import analytics, audits, dimensions, facts, history, summar
 from tillstar.plans.dry_run import YEAR_END
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialized
+from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.star.dimensions import stores
 from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
 from tillstar.star.layout import DIM_CUSTOMER, FACT
@@ -233,3 +234,15 @@ def test_only_the_ids_of_known_customers_are_compared(spark, settings, warehouse
     add(102, "IF(id < 100, raise_error('a known name was used'), 'new')")
     names = warehouse[DIM_CUSTOMER].staged().groupBy("customername").count()
     assert rows(names) == [("new", 2), ("old", 100)]
+
+
+def test_adding_to_a_few_totals_does_not_shuffle_the_others(spark, settings, tmp_path_factory):
+    settings(NO_BROADCAST)
+    staging, published, events = (tmp_path_factory.mktemp("totals") for _ in range(3))
+    spec = TableSpec("totals", ("id",), partition="month")
+    totals = StagedTable(spark, spec, str(staging), str(published))
+    columns = "id", "'01' AS month", "1L AS units"
+    totals.rebuild(spark.range(10_000).selectExpr(*columns), RUN)
+    added = spark.range(9995, 10_005).selectExpr(*columns)
+    assert shuffled_rows(spark, events, lambda: totals.accumulate(added, ["units"], RUN)) < 100
+    assert rows(totals.staged().groupBy("units").count()) == [(1, 10_000), (2, 5)]
