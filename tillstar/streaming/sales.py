@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
 from tillstar.operators.joins import lookup, matching
-from tillstar.operators.rows import stack, stack_tagged
+from tillstar.operators.rows import one_of_each, stack, stack_tagged
 from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import materialize, materialize_all, materialized, scratch_scope
@@ -44,14 +44,18 @@ class LineMatcher:
         with scratch_scope(batch.sparkSession):
             headers, lines = materialize_all(
                 batch.where("NOT is_line").select(*_HEADER).distinct(),
-                batch.where("is_line").selectExpr(*_LINE, "false AS waits").distinct(),
+                batch.where("is_line").selectExpr(*_LINE, "false AS waits"),
             )
             append_once(self.headers, headers)
             if self.waiting.exists():
-                lines = stack([lines, self.waiting.read_matching(headers, ["tid"])])
-                lines = materialize(lines.groupBy(*_LINE).agg(F.max("waits").alias("waits")))
-            wanted = distinct_headers(matching(self.headers.read(), lines, ["tid"]))
-            tried = materialize(lookup(lines, wanted, ["tid"], "left"))
+                woken = self.waiting.read_matching(headers, ["tid"], exact=False)
+                lines = stack([lines, materialize(woken)])
+            wanted = distinct_headers(matching(self.headers.read(), lines, ["tid"], exact=False))
+            # One shuffle brings copies together and gathers the months for writing.
+            order = ["extracted_at", *_LINE_KEY]
+            tried = lookup(lines, wanted, ["tid"], "left").repartitionByRange(*order)
+            same = [*order, "noofitems", "customerid", "storeid", "tdate"]
+            tried = materialize(one_of_each(tried, same, F.desc("waits")))
             paired = tried.where("header_at IS NOT NULL").withColumns(
                 {"complete_at": arrived_at(), "extract_month": extract_month()}
             )
