@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_year
-from tillstar.operators.joins import lookup, matching
+from tillstar.operators.joins import lookup, matching, not_yet_stored
 from tillstar.operators.rows import one_of_each, stack, stack_tagged
 from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.extracts import Extracts
@@ -80,7 +80,8 @@ class HighValueSales:
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Decimal = HIGH_VALUE):
-        self.counted = Table(spark, f"{folder}/counted_lines", "header_month", ["header_day"])
+        order = ["header_day", "tid"]
+        self.counted = Table(spark, f"{folder}/counted_lines", "header_month", order)
         path = f"{folder}/high_value_sales"
         self.listed = ChangeLog(spark, path, ["tid"], keep=f"total_revenue > {threshold}")
 
@@ -94,22 +95,27 @@ class HighValueSales:
     def merge(self, batch: DataFrame, headers: DataFrame, prices: DataFrame) -> None:
         """Count the batch's new lines, then list, update or withdraw the sales that it touches."""
         with scratch_scope(batch.sparkSession):
-            lines = materialize(batch.dropDuplicates(_LINE_KEY))
-            priced = lookup(lines, matching(prices, lines, ["productid"]), ["productid"])
-            priced = priced.selectExpr(*_LINE_KEY, "noofitems * productprice AS revenue")
-            sales = distinct_headers(matching(headers, lines, ["tid"]), STORE_DAY).select(
-                "tid",
-                *STORE_DAY,
-                month_year("header_at").alias("header_month"),
-                F.unix_date(F.col("header_at").cast("date")).alias("header_day"),
+            lines = materialize(batch.select(*_LINE_KEY, "noofitems"))
+            prices = matching(prices, lines, ["productid"], exact=False)
+            sales = distinct_headers(matching(headers, lines, ["tid"], exact=False), STORE_DAY)
+            sales = sales.withColumn("header_day", F.unix_date(F.col("header_at").cast("date")))
+            # One shuffle brings copies together and gathers the days for writing.
+            order = ["header_day", *_LINE_KEY]
+            priced = (
+                lookup(lookup(lines, prices, ["productid"]), sales, ["tid"])
+                .selectExpr(*STORE_DAY, *order, "noofitems * productprice AS revenue")
+                .where("revenue IS NOT NULL")
+                .repartitionByRange(*order)
+                .withColumn("header_month", month_year(F.date_from_unix_date("header_day")))
             )
-            touched = new = materialize(lookup(priced.where("revenue IS NOT NULL"), sales, ["tid"]))
+            touched = new = materialize(one_of_each(priced, [*order, *STORE_DAY], "revenue"))
             if self.counted.exists():
                 days = self.counted.read_slices(self.counted.slices_of(new))
-                known = materialize(matching(days, new, ["tid"]))
-                new = new.join(known, _LINE_KEY, "left_anti")
+                # A sale that merely comes along has all its lines here, and keeps its total.
+                known = materialize(matching(days, new, ["tid"], exact=False))
+                new = not_yet_stored(new, known, _LINE_KEY)
                 touched = stack([known, new])
-            self.counted.append(new)
+            self.counted.append(new, regroup=False)
             self.listed.record(transaction_totals(touched, STORE_DAY))
 
     def sales(self) -> DataFrame:
