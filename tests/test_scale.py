@@ -8,8 +8,9 @@ from unittest import mock
 import pytest
 
 from tests.long_sales import shuffles_per_line
-from tests.small_chain import FIRST_EXTRACT, RUN
+from tests.small_chain import FIRST_EXTRACT, MONDAY, RUN
 from tests.support import rows, shuffled_rows
+from tillstar.jobs.catch_up import catch_up
 from tillstar.jobs.dimension_refresh import add_customers
 from tillstar.jobs.landing import land_extracts, landed
 from tillstar.operators import joins
@@ -246,3 +247,12 @@ def test_adding_to_a_few_totals_does_not_shuffle_the_others(spark, settings, tmp
     added = spark.range(9995, 10_005).selectExpr(*columns)
     assert shuffled_rows(spark, events, lambda: totals.accumulate(added, ["units"], RUN)) < 100
     assert rows(totals.staged().groupBy("units").count()) == [(1, 10_000), (2, 5)]
+
+
+def test_catching_up_shuffles_only_the_headers_of_missing_lines(spark, chain, tmp_path_factory):
+    warehouse, day = YEAR_END.earlier_warehouse(chain.source(), [FACT]), YEAR_END.day
+    chain.add("sale_transactions", *[(f"t{n}", "ann", "H1", MONDAY) for n in range(10_000)])
+    chain.add("sold_lines", ("tarp", "t1", 1))
+    source, events = chain.source(), tmp_path_factory.mktemp("events")
+    assert shuffled_rows(spark, events, lambda: catch_up(source, warehouse, day, day)) < 1000
+    assert warehouse[FACT].published().count() == 13

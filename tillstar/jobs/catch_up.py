@@ -21,7 +21,7 @@ from tillstar.operators.rows import earliest, latest
 from tillstar.operators.scd import Dimension
 from tillstar.session import side_by_side
 from tillstar.sources.extracts import Extracts
-from tillstar.sources.scratch import materialized
+from tillstar.sources.scratch import materialize, materialize_all, materialized, scratch_scope
 from tillstar.star import dimensions, facts
 from tillstar.star.dimensions import CUSTOMER, PRODUCT
 from tillstar.star.layout import DIM_CUSTOMER, DIM_PRICE, DIM_PRODUCT, FACT, FACT_COLUMNS
@@ -44,7 +44,8 @@ def catch_up(source: Extracts, warehouse: Warehouse, first: date, last: date) ->
     if finished:
         first = max(first, finished[-1] + timedelta(days=1))
     if first <= last:
-        _stage_nights(source, warehouse, first, last)
+        with scratch_scope(source.spark):
+            _stage_nights(source, warehouse, first, last)
     refresh_summaries(warehouse, close_of(last))
     warehouse.release()
 
@@ -60,16 +61,16 @@ def _stage_nights(source: Extracts, warehouse: Warehouse, first: date, last: dat
     customers = nightly_states(source["customer_accounts"], CUSTOMER)
     listed = nightly_states(dimensions.catalogue_rows(source), PRODUCT)
     listed = listed.withColumn("replaced_on", F.lead("valid_from").over(timeline(PRODUCT)))
-    products = dimensions.classified(listed, source)
+    customers, products = materialize_all(customers, dimensions.classified(listed, source))
     _stage_members(customers, products, warehouse, first)
 
     fact = warehouse[FACT]
-    missing = facts.lines(source).join(fact.staged(), list(facts.LINE_KEY), "left_anti")
+    lines = facts.lines(source)
+    missing = materialize(lines.join(fact.staged(), list(facts.LINE_KEY), "left_anti"))
+    headers = facts.headers_of(missing, facts.header_rows(source), exact=False)
     known_since = customers.groupBy("customerid").agg(F.min("valid_from").alias("customer_since"))
     # A line meets each nightly state of its product, so at most one per night.
-    chances = facts.build_facts(
-        missing, facts.dated(facts.headers(source), warehouse.calendar), products
-    )
+    chances = facts.build_facts(missing, facts.dated(headers, warehouse.calendar), products)
     chances = (
         lookup(chances, known_since, ["customerid"])
         .withColumn(
