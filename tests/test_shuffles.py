@@ -3,12 +3,13 @@
 import pytest
 
 from tests.long_sales import shuffles_per_line
-from tillstar.plans import fact_refreshes, facts, takeover
+from tillstar.plans import fact_refreshes, facts, models, takeover
 
 MOST_SHUFFLES = {
     fact_refreshes.daily_warehouse_run: 9.75,
     takeover.warehouse_takeover: 3.75,
     facts.warehouse_initial_load: 7.75,
+    models.product_recommendations: 1.5,
 }
 
 

@@ -40,7 +40,9 @@ def listed_products(source: Extracts) -> DataFrame:
 
 def acquisitions(source: Extracts) -> DataFrame:
     """The ``tdate`` on which each customer first bought or rented each product."""
-    lines = facts.lines(source).where("units > 0").select("tid", "productid", label("producttype"))
+    # Re-sent lines cannot change a first date, so they need no shuffle of their own.
+    lines = facts.delivered_lines(source).where("units > 0")
+    lines = lines.select("tid", "productid", label("producttype"))
     headers = facts.headers(source, ["customerid", "tdate"]).where("customerid IS NOT NULL")
     return (
         lookup(lines, headers, facts.HEADER_KEY)
@@ -58,7 +60,7 @@ def recommend(
     audience if ``personal``, and otherwise, as for a customer without history, by everyone.
     """
     customers, products = materialize_all(customers.select("customerid"), products)
-    had = lookup(lookup(acquired, customers, ["customerid"]), products, ["productid"])
+    had = lookup(lookup(acquired, products, ["productid"]), customers, ["customerid"])
     had = materialize(had.select("customerid", "productid", "category"))
     tastes = materialize(_tastes(had))
 
@@ -66,14 +68,20 @@ def recommend(
         F.max("liking")["category"].alias("audience"), F.sum("had").alias("history")
     )
     members = customers.join(favourites, "customerid", "left").fillna({"history": 0})
-    best_first = Window.partitionBy("customerid").orderBy("position")
-    return (
-        _candidates(members, materialize(_rankings(had, tastes, products)), count)
-        .join(had, ["customerid", "productid"], "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= count)
-        .select("customerid", "place", "productid", "score", "personal")
+    members, rankings = materialize_all(members, _rankings(had, tastes, products))
+    is_usual = F.col("history") + count <= _RUN
+    large = materialize(members.where(~is_usual))
+
+    def had_by(how: str) -> DataFrame:
+        return lookup(had, large.select("customerid"), ["customerid"], how)
+
+    offers = (
+        _usual_offers(members.where(is_usual), had_by("left_anti"), rankings, count),
+        _spread_offers(large, had_by("left_semi"), rankings, count),
     )
+    place = F.row_number().over(Window.partitionBy("customerid").orderBy("position"))
+    best = stack(rows.withColumn("place", place).where(F.col("place") <= count) for rows in offers)
+    return best.select("customerid", "place", "productid", "score", "personal")
 
 
 def _tastes(had: DataFrame) -> DataFrame:
@@ -127,27 +135,58 @@ def _rankings(had: DataFrame, tastes: DataFrame, products: DataFrame) -> DataFra
     return running_totals(materialize(stack(scored)), order, {"position": F.lit(1)})
 
 
-def _candidates(members: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+def _usual_offers(members: DataFrame, had: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """What is new to customers who read only one run. Their candidates are never shuffled."""
+    owned = had.groupBy("customerid").agg(F.collect_list("productid").alias("owned"))
+    members = members.repartition("customerid").join(owned, "customerid", "left")
+    # One run for each row of the category code table, the uncategorised and everyone.
+    best = rankings.join(_extents(rankings), "audience").where(f"position < first + {_RUN}")
+    return _each_once(
+        _heads(members, rankings, count)
+        .selectExpr("customerid", "owned", "explode(sequence(first, last)) AS position")
+        .join(F.broadcast(best), "position")
+        .where("owned IS NULL OR NOT array_contains(owned, productid)")
+    )
+
+
+def _spread_offers(
+    members: DataFrame, had: DataFrame, rankings: DataFrame, count: int
+) -> DataFrame:
+    """What is new to customers with histories of any length, each spread over many tasks."""
+    places = (
+        _heads(members, rankings, count)
+        .selectExpr("customerid", "last", f"explode(sequence(first, last, {_RUN})) AS run")
+        .hint("rebalance")
+        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
+    )
+    offered = _each_once(lookup(places, rankings, ["position"]))
+    return offered.join(had, ["customerid", "productid"], "left_anti")
+
+
+def _extents(rankings: DataFrame) -> DataFrame:
+    ends = F.min("position").alias("first"), F.max("position").alias("last")
+    return F.broadcast(rankings.groupBy("audience").agg(*ends))
+
+
+def _heads(members: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """The head of each customer's ranking, and of everyone's too if theirs is too short.
 
     Reading as many places further as the customer has had products is sure to leave ``count``.
     """
-    extents = rankings.groupBy("audience").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
     end = F.expr(f"first + history + {count - 1}")
-    own = members.join(F.broadcast(extents), "audience", "left")
     needed = F.when(end <= F.col("last"), F.array("audience"))
     needed = needed.otherwise(F.array("audience", F.lit(_EVERYONE)))
-    heads = (
-        own.select("customerid", "history", F.explode(needed).alias("audience"))
-        .join(F.broadcast(extents), "audience")
+    return (
+        members.join(_extents(rankings), "audience", "left")
+        .withColumn("audience", F.explode(needed))
+        .drop("first", "last")
+        .join(_extents(rankings), "audience")
         .withColumn("last", F.least("last", end))
-        .selectExpr("customerid", "last", f"explode(sequence(first, last, {_RUN})) AS run")
-        .hint("rebalance")
-        .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
     )
-    offered = lookup(heads, rankings, ["position"]).selectExpr(
+
+
+def _each_once(offered: DataFrame) -> DataFrame:
+    offered = offered.selectExpr(
         "customerid", "productid", "position", "score", f"audience != {_EVERYONE} AS personal"
     )
     return earliest(offered, ["customerid", "productid"], "position")
