@@ -10,6 +10,7 @@ MOST_SHUFFLES = {
     takeover.warehouse_takeover: 3.75,
     facts.warehouse_initial_load: 7.75,
     models.product_recommendations: 1.5,
+    fact_refreshes.late_fact_refresh: 5.75,
 }
 
 
