@@ -11,6 +11,7 @@ MOST_SHUFFLES = {
     facts.warehouse_initial_load: 7.75,
     models.product_recommendations: 1.5,
     fact_refreshes.late_fact_refresh: 5.75,
+    facts.fact_asof_lookup: 3.5,
 }
 
 

@@ -20,8 +20,7 @@ def versions_at_trade(source: Extracts) -> DataFrame:
     products = dimensions.product_history(source).selectExpr(
         *PRODUCT.member, "valid_from", "version AS product_version", "categoryid AS category_then"
     )
-    facts = source_facts(source, customers_then=customers)
-    return lookup_as_of(facts, products, PRODUCT.member, "tdate").selectExpr(
+    return source_facts(source, customers_then=customers, products_then=products).selectExpr(
         *LINE_ID,
         "tdate",
         "customerid",
