@@ -12,6 +12,7 @@ MOST_SHUFFLES = {
     models.product_recommendations: 1.5,
     fact_refreshes.late_fact_refresh: 5.75,
     facts.fact_asof_lookup: 3.5,
+    facts.fact_reprice: 3.75,
 }
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.jobs.fact_refresh import reprice_facts
 from tillstar.jobs.full_load import load_warehouse, quarantine_rejects, stage_in_full
 from tillstar.jobs.warehouse import Warehouse
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, lookup_few
 from tillstar.plans.dry_run import YEAR_END, DryRun
 from tillstar.reports.loading import control_totals
 from tillstar.reports.restatements import versions_at_trade
@@ -62,7 +62,7 @@ def fact_reprice(spark: SparkSession, source_dir: str, run: DryRun = YEAR_END) -
     before = fact.staged().where(is_kind(WEEKLY_RENTAL)).selectExpr(*LINE_KEY, "revenue AS loaded")
     reprice_facts(source, warehouse, WEEKLY_RENTAL)
     amounts = "coalesce(loaded, revenue) AS revenue", "revenue AS restated_revenue"
-    compared = fact.staged().join(before, list(LINE_KEY), "left")
+    compared = lookup_few(fact.staged(), before, LINE_KEY)
     return compared.selectExpr(*LINE_ID, "tdate", "units", *amounts)
 
 

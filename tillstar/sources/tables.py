@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.joins import lookup, sifted
 from tillstar.sources import files
 from tillstar.sources.parquet import write_parquet
+from tillstar.sources.scratch import materialized
 
 Notes = Mapping[str, Any]
 Partitions = Collection[str | None]
@@ -200,16 +202,19 @@ class Table:
         """Put ``rows`` in the place of all stored rows that share their ``key``.
 
         Rows that fail ``keep`` only withdraw the stored ones. Only the partitions that ``rows``
-        fall in are read and rewritten, so a key must never move between partitions. ``rows`` is
-        evaluated more than once and should be materialized if it is costly.
+        fall in are read and rewritten, so a key must never move between partitions. Stored rows
+        that surely stay are copied without a shuffle.
         """
-        kept = rows if keep is None else rows.where(keep)
+        keep = F.lit(True) if keep is None else keep
         if not self.exists():
-            self.replace(kept, notes)
+            self.replace(rows.where(keep), notes)
             return
-        touched = partition_values(rows, self.partition)
-        others = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-        self.replace(others.unionByName(kept), notes, touched)
+        with materialized(rows) as rows:
+            touched = partition_values(rows, self.partition)
+            likely, others = sifted(self.read(touched), rows, key)
+            spared = lookup(likely, rows.select(*key), key, "left_anti")
+            moved = self.regrouped(spared.unionByName(rows.where(keep)))
+            self.replace(others.unionByName(moved), notes, touched, regroup=False)
 
     def annotate(self, notes: Notes) -> None:
         """Record ``notes`` without touching any row."""
