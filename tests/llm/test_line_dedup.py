@@ -5,6 +5,8 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.support import bag, frame, with_clashing_columns
+from tests.support import shuffled_rows
+from tillstar.llm import line_dedup
 from tillstar.llm.line_dedup import boilerplate_lines, remove_boilerplate
 
 pytestmark = pytest.mark.usefixtures("few_rows")
@@ -63,3 +65,25 @@ def test_odd_rows_and_clashing_columns(odd_docs, odd_rows):
 
 def test_no_rows_give_no_rows(odd_docs):
     assert remove_boilerplate(odd_docs.limit(0)).collect() == []
+
+
+def test_texts_are_cleaned_without_being_shuffled(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(at, f"own {at}\nfooter", f"site {at % 7}") for at in range(200)]
+    cleaned = remove_boilerplate(frame(spark, rows, SCHEMA))
+
+    def read():
+        assert {row.text for row in cleaned.collect()} == {f"own {at}" for at in range(200)}
+
+    assert shuffled_rows(spark, tmp_path, read) == 0
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_boilerplate_too_large_to_broadcast_is_removed_alike(spark, monkeypatch, keep_first):
+    rows = [(at, f"menu\nown {at}\n\n footer\nmenu", f"site {at}") for at in (5, 3, None, 9, 3)]
+    rows += [(None, "no id", "a"), (None, "no id", "b"), (1, None, "a"), (2, "", "b")]
+    docs, options = frame(spark, rows, SCHEMA), {"min_sites": 2, "keep_first": keep_first}
+    in_place = _found(docs, **options)
+    monkeypatch.setattr(line_dedup, "_MAX_BROADCAST_LINES", 2)
+    assert _found(docs, **options) == in_place
+    assert (9, "own 9\n", 5, 3) in in_place

@@ -2,18 +2,24 @@
 
 Lines travel as 64-bit hashes. Each task folds the sites of a line into a HyperLogLog sketch, so a
 line on a third of all pages crosses the network as one small sketch per task. Only lines whose
-estimate is too close to the threshold to trust have their sites counted exactly.
+estimate is too close to the threshold to trust have their sites counted exactly. The hashes of the
+boilerplate are then sent to the texts, which are cleaned where they are read.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import document_identity, set_aside, with_input
+from tillstar.llm.workers import prepare_workers
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialized
 
 # An estimate is trusted when it is this many standard errors away from the threshold.
 _STANDARD_ERRORS = 5
+# Bounds the broadcast boilerplate to 64 MB. Beyond it, the texts are shuffled once instead.
+_MAX_BROADCAST_LINES = 1 << 22
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -57,18 +63,18 @@ def remove_boilerplate(
     documents = set_aside(docs, document_identity(), "text", site_hash)
     numbered = (
         documents.select("document", "site", F.posexplode(_lines("text")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("line", F.xxhash64("line"))
     )
     with materialized(numbered) as stored:
         lines = stored.withColumn("doc_id", F.col("document.doc_id"))
-        unwanted = lookup(lines, boilerplate_lines(lines, min_sites), ["line"])
-        if keep_first:
-            unwanted = unwanted.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-        cuts = materialize(unwanted.groupBy("document").agg(F.collect_set("number").alias("cut")))
+        boilerplate = boilerplate_lines(lines, min_sites)
+        if boilerplate.count() <= _MAX_BROADCAST_LINES:
+            rows = _cuts_in_place(documents, boilerplate, keep_first)
+        else:
+            rows = _cuts_by_join(documents, lines, boilerplate, keep_first)
 
-    rows = lookup(documents.select("input", "document"), cuts, ["document"], "left")
     rows = rows.withColumn("lines", _lines("input.text"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cut")
     kept = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
@@ -82,5 +88,48 @@ def remove_boilerplate(
     )
 
 
+def _cuts_in_place(documents: DataFrame, boilerplate: DataFrame, keep_first: bool) -> DataFrame:
+    """Each ``input`` with ``cut``, the numbers of its unwanted lines if any. No row is shuffled."""
+    spark = documents.sparkSession
+    prepare_workers(spark)
+    listed = boilerplate.select("line", F.xxhash64("first_doc_id")).toArrow().sort_by("line")
+    shared = spark.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
+
+    def unwanted(hashes: pa.Array, owners: pa.Array) -> pa.Array:
+        known, first_owners = shared.value
+        bounds = np.pad(np.cumsum(hashes.value_lengths().fill_null(0).to_numpy()), (1, 0))
+        lines = hashes.flatten().to_numpy()
+        places = np.searchsorted(known, lines)
+        found = np.flatnonzero(places < len(known))
+        found = found[known[places[found]] == lines[found]]
+        rows = np.searchsorted(bounds, found, "right") - 1
+        if keep_first:
+            later = first_owners[places[found]] != owners.to_numpy()[rows]
+            found, rows = found[later], rows[later]
+        offsets = np.searchsorted(found, bounds).astype(np.int32)
+        numbers = (found - bounds[rows]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, numbers, mask=pa.array(np.diff(offsets) == 0))
+
+    # Marked so that a filter on a result does not get its own copy, and a second Python worker.
+    search = F.arrow_udf(unwanted, "array<int>").asNondeterministic()
+    hashes = F.transform(_lines("text"), lambda line: F.xxhash64(_trimmed(line)))
+    return documents.select("input", search(hashes, F.xxhash64("document.doc_id")).alias("cut"))
+
+
+def _cuts_by_join(
+    documents: DataFrame, lines: DataFrame, boilerplate: DataFrame, keep_first: bool
+) -> DataFrame:
+    """The rows of ``_cuts_in_place``, for any amount of ``boilerplate``."""
+    unwanted = lookup(lines, boilerplate, ["line"])
+    if keep_first:
+        unwanted = unwanted.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    cuts = materialize(unwanted.groupBy("document").agg(F.collect_set("number").alias("cut")))
+    return lookup(documents.select("input", "document"), cuts, ["document"], "left")
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
 def _lines(text: str) -> Column:
     return F.when(F.col(text) != "", F.split(text, "\n"))
