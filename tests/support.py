@@ -91,6 +91,15 @@ def files_under(*folders) -> set[Path]:
 
 def shuffled_rows(spark, folder: Path, job) -> int:
     """The rows that ``job`` writes to shuffles, from an event log kept in the empty ``folder``."""
+    return _shuffled(spark, folder, job, "Shuffle Records Written")
+
+
+def shuffled_bytes(spark, folder: Path, job) -> int:
+    """Like ``shuffled_rows``, in bytes on disk."""
+    return _shuffled(spark, folder, job, "Shuffle Bytes Written")
+
+
+def _shuffled(spark, folder: Path, job, metric: str) -> int:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -107,7 +116,7 @@ def shuffled_rows(spark, folder: Path, job) -> int:
         log.stop()
     with (folder / "job").open() as events:
         tasks = filter(None, (json.loads(event).get("Task Metrics") for event in events))
-        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        return sum(task["Shuffle Write Metrics"][metric] for task in tasks)
 
 
 def run_with_failures(job) -> int:

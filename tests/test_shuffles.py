@@ -3,7 +3,9 @@
 import pytest
 
 from tests.long_sales import shuffles_per_line
+from tests.support import rows, shuffled_bytes
 from tillstar.plans import fact_refreshes, facts, models, takeover
+from tillstar.star import summaries
 
 MOST_SHUFFLES = {
     fact_refreshes.daily_warehouse_run: 9.75,
@@ -19,3 +21,24 @@ MOST_SHUFFLES = {
 @pytest.mark.parametrize("query", MOST_SHUFFLES, ids=lambda query: query.__name__)
 def test_lines_are_shuffled_no_more_often_than_needed(spark, tmp_path, query):
     assert 0 < shuffles_per_line(spark, tmp_path, query) < MOST_SHUFFLES[query]
+
+
+def test_the_daily_snapshot_shuffles_transactions_without_their_revenue(spark, tmp_path_factory):
+    def cost(amount):
+        columns = "1 AS storeid", "1 AS tdate", "id AS tid", f"decimal({amount}) AS revenue"
+        snapshot = summaries.daily_snapshot(spark.range(0, 50_000, 1, 2).selectExpr(*columns))
+
+        def read():
+            assert [day.num_transactions for day in snapshot.collect()] == [50_000]
+
+        return shuffled_bytes(spark, tmp_path_factory.mktemp("events"), read)
+
+    assert cost("pmod(hash(id), 100000)") < 1.05 * cost("1")
+
+
+def test_the_daily_snapshot_counts_but_does_not_average_transactions_without_revenue(spark):
+    lines = spark.sql(
+        "SELECT 1 AS storeid, * FROM VALUES (1, 'a', 1.0), (1, 'a', 2.0), (1, NULL, 5.0), "
+        "(1, 'b', NULL), (2, 'c', NULL) AS lines(tdate, tid, revenue)"
+    )
+    assert rows(summaries.daily_snapshot(lines)) == [(1, 1, 8, 3, 4), (1, 2, None, 1, None)]

@@ -16,8 +16,12 @@ def total_if(condition: Column, amount: str) -> Column:
     return total(F.when(condition, F.col(amount)).otherwise(0))
 
 
-def average(amount: str, places: int = 2) -> Column:
-    """Mean of ``amount`` to ``places`` decimals, halves going away from zero."""
+def average(amount: str, places: int = 2, per: Column | None = None) -> Column:
+    """Mean of ``amount`` to ``places`` decimals, halves going away from zero.
+
+    With ``per``, the sum of all rows is divided among those that meet this condition.
+    """
+    counted = amount if per is None else F.when(per, F.col(amount))
     # Spark's own avg keeps four more places, and rounding that again can be off by one.
-    mean = F.try_divide(total(amount), F.count(amount))
+    mean = F.try_divide(total(amount), F.count(counted))
     return F.round(mean, places).cast(f"decimal(28,{places})")

@@ -61,7 +61,21 @@ def daily_snapshot(
     facts: DataFrame, grain: Sequence[str] = STORE_DAY, places: int = 2
 ) -> DataFrame:
     """Revenue, transactions and their ratio to ``places`` decimals, per store and trading day."""
-    return _per_day(transaction_totals(facts, grain), grain, places=places)
+    # No measure needs a transaction's own total. Each task sums a day's revenue in one further
+    # row, so that transactions are shuffled as bare ids.
+    counted, revenue = F.col("_counted"), F.col("revenue")
+    parts = facts.withColumn("_counted", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "tid": F.when(counted, F.col("tid")),
+            "revenue": F.when(~counted, revenue).when(revenue.isNotNull(), 0),
+        }
+    )
+    totals = parts.groupBy(*grain, counted, "tid").agg(total("revenue").alias("total_revenue"))
+    return totals.groupBy(*grain).agg(
+        total("total_revenue").alias("total_revenue"),
+        F.count_if(counted).alias("num_transactions"),
+        average("total_revenue", places, per=counted).alias("avg_revenue_per_transaction"),
+    )
 
 
 def high_value_snapshot(
@@ -142,12 +156,10 @@ def _footwear_measures(featured: Column) -> list[Column]:
     ]
 
 
-def _per_day(
-    totals: DataFrame, grain: Sequence[str], also: Sequence[Column] = (), places: int = 2
-) -> DataFrame:
+def _per_day(totals: DataFrame, grain: Sequence[str], also: Sequence[Column]) -> DataFrame:
     return totals.groupBy(*grain).agg(
         total("total_revenue").alias("total_revenue"),
         F.count("*").alias("num_transactions"),
-        average("total_revenue", places).alias("avg_revenue_per_transaction"),
+        average("total_revenue").alias("avg_revenue_per_transaction"),
         *also,
     )
