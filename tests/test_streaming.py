@@ -7,6 +7,7 @@ from decimal import Decimal
 from itertools import count, permutations
 from pathlib import Path
 from queue import Queue
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, LATER_EXTRACT, MONDAY,
 from tests.support import rows, run_with_failures, write_rows
 from tillstar.jobs.full_load import load_warehouse
 from tillstar.jobs.nightly import run_nightly
+from tillstar.operators.joins import lookup
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.scratch import scratch_folder
 from tillstar.star import layout, summaries
@@ -74,6 +76,20 @@ def test_streamed_facts_and_summaries_equal_the_batch_ones(chain, warehouse, inb
     assert rows(warehouse[kept[1]].published()) == rows(summaries.roll_up(facts, kept[1].key))
 
 
+def test_streamed_totals_need_no_second_join_to_the_products(chain, warehouse, inbox, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source, spec = chain.source(), layout.REGION_DAILY_AGGREGATE
+    with mock.patch("tillstar.jobs.warehouse.lookup", wraps=lookup) as joins:
+        for step in (2, 1):
+            for table in ("sold_lines", "rented_lines"):
+                inbox.deliver(table, *chain.tables[table][::step])
+            lines = inbox.stream("sold_lines"), inbox.stream("rented_lines")
+            ingest_facts(*lines, source, warehouse, inbox.progress, [spec], RUN_DAY)
+    expected = summaries.roll_up(source_facts(source), spec.key)
+    assert rows(warehouse[spec].published()) == rows(expected)
+    assert {call.args[2] for call in joins.call_args_list} == {layout.DIM_STORE.key}
+
+
 def test_a_polling_stream_takes_later_files_until_it_is_stopped(spark, inbox):
     batches, polling = Queue(), Progress(inbox.progress.checkpoint_dir, "100 milliseconds")
     inbox.deliver("sold_lines", ("tarp", "s1", 1, FIRST_EXTRACT))
