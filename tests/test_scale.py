@@ -22,7 +22,7 @@ from tillstar.sources.scratch import materialized
 from tillstar.sources.staging import StagedTable, TableSpec
 from tillstar.star.dimensions import stores
 from tillstar.star.facts import build_facts, distinct_lines, headers_of, source_facts, transactions
-from tillstar.star.layout import DIM_CUSTOMER, FACT
+from tillstar.star.layout import CATEGORY_AGGREGATE, DIM_CUSTOMER, FACT
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's default handling of skew, with its thresholds scaled down to the tests' sizes.
@@ -256,3 +256,17 @@ def test_catching_up_shuffles_only_the_headers_of_missing_lines(spark, chain, tm
     source, events = chain.source(), tmp_path_factory.mktemp("events")
     assert shuffled_rows(spark, events, lambda: catch_up(source, warehouse, day, day)) < 1000
     assert warehouse[FACT].published().count() == 13
+
+
+def test_an_aggregate_as_long_as_the_fact_is_shuffled_once(spark, chain, tmp_path_factory):
+    names = [f"n{number}" for number in range(2000)]
+    chain.add("customer_accounts", *[(name, name, "10001") for name in names])
+    chain.add("sale_transactions", *[(name, name, "H1", MONDAY) for name in names])
+    chain.add("sold_lines", *[("tarp", name, 1) for name in names])
+    source = chain.source()
+
+    def cost(*tables):
+        events = tmp_path_factory.mktemp("events")
+        return shuffled_rows(spark, events, lambda: YEAR_END.fresh_warehouse(source, tables))
+
+    assert 1 <= (cost(FACT, CATEGORY_AGGREGATE) - cost(FACT)) / len(names) < 1.5

@@ -1,6 +1,6 @@
 """Building the warehouse from nothing but the extracts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs.summaries import FACT_LOAD, SHRUNKEN, SUMMARIES
+from tillstar.jobs.summaries import FACT_LOAD, SHRUNKEN, SUMMARIES, Summary
 from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.scd import VALIDITY, new_versions, opened
 from tillstar.session import side_by_side
@@ -119,17 +119,23 @@ class _FullLoad:
             built = self._facts(facts.distinct_lines(lines))
         needed = {*layout.FACT_COLUMNS, *attributes}
         built = built.select(*[name for name in built.columns if name in needed])
-        with materialized(built) if readers > 1 else nullcontext(built) as rows:
-            builders = {one.spec: partial(one.compute, rows, self.warehouse) for one in summaries}
-            self._stage({layout.FACT: lambda: rows.select(*layout.FACT_COLUMNS), **builders})
+        stored = readers > 1
+        compute = Summary.compute_gathered if stored else Summary.compute
+        with materialized(built) if stored else nullcontext(built) as rows:
+            builders = {one.spec: partial(compute, one, rows, self.warehouse) for one in summaries}
+            builders = {layout.FACT: lambda: rows.select(*layout.FACT_COLUMNS), **builders}
+            self._stage(builders, gathered=builders if stored else [layout.FACT])
         fact_load = self.warehouse[layout.FACT].last_load
         for summary in summaries:
             self.warehouse[summary.spec].staging.annotate({FACT_LOAD: fact_load})
 
-    def _stage(self, builders: Mapping[TableSpec, Callable[[], DataFrame]]) -> None:
+    def _stage(
+        self,
+        builders: Mapping[TableSpec, Callable[[], DataFrame]],
+        gathered: Collection[TableSpec] = (),
+    ) -> None:
         def stage(spec: TableSpec) -> None:
-            # The facts come gathered by day.
-            self.warehouse[spec].rebuild(builders[spec](), self.stamp, regroup=spec != layout.FACT)
+            self.warehouse[spec].rebuild(builders[spec](), self.stamp, regroup=spec not in gathered)
 
         chosen = [spec for spec in builders if spec in self.wanted]
         side_by_side(self.source.spark, [partial(stage, spec) for spec in chosen])

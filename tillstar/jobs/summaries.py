@@ -68,12 +68,29 @@ class Summary:
 
     def compute(self, facts: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Summarise ``facts``, taking what they lack from the staged dimensions."""
+        return self.measure(self._completed(facts, warehouse), self.grain)
+
+    def compute_gathered(self, facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """``compute`` for materialized ``facts``, with the rows gathered for writing.
+
+        Summing and then gathering shuffles the summary twice. If it has over half as many rows as
+        there are facts, it is cheaper to gather those and sum them where they are.
+        """
+        facts, spec = self._completed(facts, warehouse), self.spec
+        if spec.partition:
+            groups = F.approx_count_distinct(F.xxhash64(*spec.key))
+            if facts.agg(2 * groups > F.count("*")).first()[0]:
+                order = dict.fromkeys([*spec.sort_by, *spec.key])
+                return self.measure(facts.repartitionByRange(*order), self.grain)
+        return warehouse[spec].staging.regrouped(self.measure(facts, self.grain))
+
+    def _completed(self, facts: DataFrame, warehouse: Warehouse) -> DataFrame:
         facts = warehouse.follow_keys(facts, self.attributes, StagedTable.staged)
         for shrunken in SHRUNKEN:
             if shrunken.spec in self.spec.parents:
                 keys = warehouse[shrunken.spec].staged().select(shrunken.code, *shrunken.spec.key)
                 facts = facts.join(keys, shrunken.code)
-        return self.measure(facts, self.grain)
+        return facts
 
 
 SUMMARIES = (
