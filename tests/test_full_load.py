@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,3 +167,12 @@ def test_landing_takes_each_distinct_row_once(chain, tmp_path):
     before = files_under(staging)
     land_extracts(source, staging)
     assert files_under(staging) == before
+
+
+def test_attributes_of_small_tables_are_not_shuffled_with_the_lines(chain, tmp_path):
+    source, spec = chain.source(), layout.ENRICHED_SNAPSHOT
+    with mock.patch.object(facts, "once_by_day", wraps=facts.once_by_day) as gather:
+        loaded = _load(source, tmp_path, [layout.FACT, spec])
+    expected = summaries.enriched_snapshot(facts.source_facts(source))
+    assert rows(loaded.read(spec, expected.columns)) == rows(expected)
+    assert gather.call_args.args[2] == ["customerzip", "categoryid"]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.summaries import FACT_LOAD, SHRUNKEN, SUMMARIES, Summary
 from tillstar.jobs.warehouse import Warehouse
+from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.operators.scd import VALIDITY, new_versions, opened
 from tillstar.session import side_by_side
 from tillstar.sources.extracts import Extracts
@@ -109,9 +110,7 @@ class _FullLoad:
         readers = len(summaries) + (layout.FACT in self.wanted)
         if not readers:
             return
-        # Building the facts joins every dimension anyway. Keeping the few attributes that the
-        # summaries need spares each of them those joins.
-        attributes = sorted({name for summary in summaries for name in summary.attributes})
+        attributes = self._carried({name for summary in summaries for name in summary.attributes})
         lines = facts.delivered_lines(self.source) if lines is None else lines
         if layout.FACT in self.wanted:
             built = facts.once_by_day(self._facts(lines), self.warehouse.calendar, attributes)
@@ -122,13 +121,35 @@ class _FullLoad:
         stored = readers > 1
         compute = Summary.compute_gathered if stored else Summary.compute
         with materialized(built) if stored else nullcontext(built) as rows:
-            builders = {one.spec: partial(compute, one, rows, self.warehouse) for one in summaries}
+            named = self._with_category_names(rows)
+            builders = {one.spec: partial(compute, one, named, self.warehouse) for one in summaries}
             builders = {layout.FACT: lambda: rows.select(*layout.FACT_COLUMNS), **builders}
             self._stage(builders, gathered=builders if stored else [layout.FACT])
         fact_load = self.warehouse[layout.FACT].last_load
         for summary in summaries:
             self.warehouse[summary.spec].staging.annotate({FACT_LOAD: fact_load})
 
+    def _carried(self, attributes: set[str]) -> list[str]:
+        """What the facts must take along for summaries that need ``attributes``.
+
+        Building the facts joins every dimension anyway, and keeping an attribute spares each
+        summary that join. Those of a table that can be broadcast are cheaper looked up again.
+        """
+        stores = self.warehouse[layout.DIM_STORE]
+        if layout.DIM_STORE in self.wanted and fits_broadcast(stores.staged()):
+            attributes = attributes - {*STORE.tracked}
+        if "categoryname" in attributes and fits_broadcast(self.source["product_categories"]):
+            attributes = attributes - {"categoryname"} | {"categoryid"}
+        # What the lines of a transaction share comes first, next to its other columns.
+        return sorted(attributes, key=lambda name: (name in PRODUCT.tracked, name))
+
+    def _with_category_names(self, rows: DataFrame) -> DataFrame:
+        categories = self.source["product_categories"]
+        lacking = "categoryid" in rows.columns and "categoryname" not in rows.columns
+        if lacking and fits_broadcast(categories):
+            return lookup(rows, categories.dropDuplicates(["categoryid"]), ["categoryid"])
+        return rows
+
     def _stage(
         self,
         builders: Mapping[TableSpec, Callable[[], DataFrame]],
