@@ -76,13 +76,15 @@ class Summary:
         Summing and then gathering shuffles the summary twice. If it has over half as many rows as
         there are facts, it is cheaper to gather those and sum them where they are.
         """
-        facts, spec = self._completed(facts, warehouse), self.spec
+        facts, spec = warehouse.follow_keys(facts, self.attributes, StagedTable.staged), self.spec
         if spec.partition:
-            groups = F.approx_count_distinct(F.xxhash64(*spec.key))
-            if facts.agg(2 * groups > F.count("*")).first()[0]:
+            # Codes stand in for the keys of shrunken dimensions, so that counting needs no join.
+            codes = [name for name in (*spec.key, *self.attributes) if name in facts.columns]
+            if facts.agg(2 * F.approx_count_distinct(F.xxhash64(*codes)) > F.count("*")).first()[0]:
                 order = dict.fromkeys([*spec.sort_by, *spec.key])
-                return self.measure(facts.repartitionByRange(*order), self.grain)
-        return warehouse[spec].staging.regrouped(self.measure(facts, self.grain))
+                gathered = self._completed(facts, warehouse).repartitionByRange(*order)
+                return self.measure(gathered, self.grain)
+        return warehouse[spec].staging.regrouped(self.compute(facts, warehouse))
 
     def _completed(self, facts: DataFrame, warehouse: Warehouse) -> DataFrame:
         facts = warehouse.follow_keys(facts, self.attributes, StagedTable.staged)
