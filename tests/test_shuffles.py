@@ -25,7 +25,7 @@ def test_lines_are_shuffled_no_more_often_than_needed(spark, tmp_path, query):
 
 def test_the_daily_snapshot_shuffles_transactions_without_their_revenue(spark, tmp_path_factory):
     def cost(amount):
-        columns = "1 AS storeid", "1 AS tdate", "id AS tid", f"decimal({amount}) AS revenue"
+        columns = "1 AS storeid", "1 AS tdate", "string(id) AS tid", f"decimal({amount}) AS revenue"
         snapshot = summaries.daily_snapshot(spark.range(0, 50_000, 1, 2).selectExpr(*columns))
 
         def read():
