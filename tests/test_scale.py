@@ -8,10 +8,12 @@ from unittest import mock
 import pytest
 
 from tests.long_sales import shuffles_per_line
-from tests.small_chain import FIRST_EXTRACT, MONDAY, RUN
+from tests.small_chain import FIRST_EXTRACT, FIRST_LOAD, MONDAY, RUN, RUN_DAY
 from tests.support import rows, shuffled_rows
 from tillstar.jobs.catch_up import catch_up
 from tillstar.jobs.dimension_refresh import add_customers
+from tillstar.jobs.fact_refresh import stage_facts_after_mark, stage_missing_facts
+from tillstar.jobs.full_load import stage_in_full
 from tillstar.jobs.landing import land_extracts, landed
 from tillstar.operators import joins
 from tillstar.operators.joins import fits_broadcast, matching
@@ -270,3 +272,20 @@ def test_an_aggregate_as_long_as_the_fact_is_shuffled_once(spark, chain, tmp_pat
         return shuffled_rows(spark, events, lambda: YEAR_END.fresh_warehouse(source, tables))
 
     assert 1 <= (cost(FACT, CATEGORY_AGGREGATE) - cost(FACT)) / len(names) < 1.5
+
+
+@pytest.mark.parametrize("stage", [stage_facts_after_mark, stage_missing_facts])
+def test_a_refresh_shuffles_only_the_members_that_its_lines_name(
+    spark, chain, warehouse, settings, tmp_path_factory, stage
+):
+    names = [f"n{number}" for number in range(5000)]
+    chain.add("customer_accounts", *[(name, name, "10001") for name in names])
+    chain.add("sale_products", *[(name, name, 3, "V1", "S") for name in names])
+    stage_in_full(chain.source(), warehouse, FIRST_LOAD, [FACT])
+    chain.add("sale_transactions", ("new", "n1", "H1", RUN_DAY))
+    chain.add("sold_lines", ("n2", "new", 2))
+    source, events = chain.source(), tmp_path_factory.mktemp("events")
+    settings(NO_BROADCAST)
+    assert shuffled_rows(spark, events, lambda: stage(source, warehouse, RUN)) < 1000
+    added = warehouse[FACT].staged().where("tid = 'new'")
+    assert rows(added, "productid", "revenue") == [("n2", 6)]
